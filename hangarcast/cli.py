@@ -1,0 +1,128 @@
+"""The command line: run one of the three core jobs by its code, or all of them."""
+
+import argparse
+import json
+import logging
+from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from hangarcast.domain import DEFAULT_RULE, LabelRule
+from hangarcast.errors import HangarcastError
+from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings
+from hangarcast.operators.splits import DEFAULT_SEED
+from hangarcast.plans.jobs import classify_case
+from hangarcast.plans.workflow import BUILD, CLASSIFY, JOB_CODES, Workflow
+from hangarcast.sources.database import JdbcSource
+from hangarcast.sources.tables import ParquetSource, Source
+
+logger = logging.getLogger("hangarcast")
+
+ALL_JOBS = "all"
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command line and return its exit code."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if missing := [f"--{name}" for name in _needed_options(options) if getattr(options, name) is None]:
+        parser.error(f"job {options.job} needs {', '.join(missing)}")
+    try:
+        rule = LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days)
+        settings = TreeSettings(options.max_depth, options.max_bins, merge_leaves=bool(options.spark_ml_model))
+    except ValueError as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("hangarcast").config("spark.ui.enabled", "false").getOrCreate()
+    try:
+        _run(spark, options, rule, settings)
+    except HangarcastError as error:
+        logger.error("%s", error, exc_info=error.__cause__)
+        return 1
+    return 0
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, rule: LabelRule, settings: TreeSettings) -> None:
+    workflow = Workflow(
+        spark,
+        options.output,
+        sensor_folder=options.sensors,
+        utilization=options.utilization,
+        interruptions=options.interruptions,
+        requests=options.requests,
+        rule=rule,
+        settings=settings,
+        seed=options.seed,
+        single_file=options.single_file,
+        spark_ml_folder=options.spark_ml_model,
+    )
+    if options.job == ALL_JOBS:
+        workflow.run_all(resume=not options.restart)
+    elif _is_single_case(options):
+        model = options.model or workflow.model_folder
+        answer = classify_case(spark, options.sensors, options.utilization, model, options.aircraft, options.date)
+        answer.rows.show(truncate=False)
+    else:
+        workflow.run(options.job)
+
+
+def _is_single_case(options: argparse.Namespace) -> bool:
+    return options.job == CLASSIFY and options.requests is None
+
+
+def _needed_options(options: argparse.Namespace) -> tuple[str, ...]:
+    cases = ("aircraft", "date") if _is_single_case(options) else ("requests",)
+    return {
+        BUILD: ("sensors", "utilization", "interruptions"),
+        CLASSIFY: ("sensors", "utilization", *cases),
+        ALL_JOBS: ("sensors", "utilization", "interruptions", *cases),
+    }.get(options.job, ())
+
+
+def _source(text: str) -> Source:
+    """A `.json` file describes a database table, which keeps credentials off the command line."""
+    if not text.endswith(".json"):
+        return ParquetSource(text)
+    try:
+        return JdbcSource(**json.loads(Path(text).read_text()))
+    except (OSError, ValueError, TypeError) as error:
+        raise argparse.ArgumentTypeError(f"{text} doesn't describe a database table: {error}") from error
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="hangarcast", description="Predict which aircraft face an unscheduled interruption in the coming week."
+    )
+    parser.add_argument(
+        "job", choices=[*JOB_CODES, ALL_JOBS], help="1 builds the training set, 2 trains the model, 3 classifies"
+    )
+    parser.add_argument("--output", required=True, help="folder for the training set, the model and the answers")
+    parser.add_argument("--restart", action="store_true", help="with 'all': run every job instead of resuming")
+
+    sources = parser.add_argument_group("sources", "A table is a Parquet path or a .json file naming a database table.")
+    sources.add_argument("--sensors", help="folder of sensor CSV files")
+    sources.add_argument("--utilization", type=_source, help="table of daily utilisation figures")
+    sources.add_argument("--interruptions", type=_source, help="table of the maintenance log")
+
+    build = parser.add_argument_group("job 1")
+    build.add_argument("--subsystem", default=DEFAULT_RULE.subsystem, help="the subsystem to predict")
+    build.add_argument("--kinds", nargs="+", default=DEFAULT_RULE.kinds, help="the kinds of interruption to predict")
+    build.add_argument("--horizon-days", type=int, default=DEFAULT_RULE.horizon_days, help="how far a label looks ahead")
+    build.add_argument("--single-file", action="store_true", help="write the training set as one CSV file")
+
+    train = parser.add_argument_group("job 2")
+    train.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth, help="depth limit of the tree")
+    train.add_argument("--max-bins", type=int, default=DEFAULT_SETTINGS.max_bins, help="bins per feature")
+    train.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the 70/30 split")
+    train.add_argument("--spark-ml-model", help="fit a Spark ML DecisionTreeClassificationModel and save it here too")
+
+    classify = parser.add_argument_group("job 3", "Give either a table of requests, or one aircraft and date.")
+    classify.add_argument("--requests", type=_source, help="table with request_id, aircraftid and date_text")
+    classify.add_argument("--aircraft", help="a registration, XX-XXX")
+    classify.add_argument("--date", type=date.fromisoformat, help="a day, yyyy-MM-dd")
+    classify.add_argument("--model", help="for one aircraft and date: a model other than the one under --output")
+    return parser

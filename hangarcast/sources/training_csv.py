@@ -1,0 +1,32 @@
+"""The training set as a folder of CSV files: the hand-over from data preparation to model training."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hangarcast.domain import FEATURES
+from hangarcast.errors import MissingInputError
+from hangarcast.sources import filesystem
+
+# The columns of the training CSV, in file order.
+TRAINING_SCHEMA = "flighthours double, flightcycles int, delays int, avg_sensor_val double, label string"
+
+
+def write_training_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Replace the training set with the features and `label` of `rows`, with a header in each file.
+
+    `single_file` is for handing a small set to other tools: the rows are still computed in
+    parallel, but one task writes them all.
+    """
+    training_set = rows.select(*FEATURES, "label")
+    if single_file:
+        training_set = training_set.repartition(1)
+    # By default the writer trims text, which would turn a padded label into a positive one.
+    training_set.write.csv(
+        folder, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
+def read_training_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set; raises `MissingInputError` if none has been written."""
+    if not filesystem.has_file_ending(spark, folder, ".csv"):
+        raise MissingInputError(f"There is no training set in {folder}; build it first (job 1)")
+    return spark.read.csv(folder, schema=TRAINING_SCHEMA, header=True, pathGlobFilter="*.csv")
