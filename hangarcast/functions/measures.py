@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hangarcast.functions.literals import text_sql
+
 
 def all_finite(*columns: str) -> Column:
     """True if none of the columns is null, NaN or infinite; otherwise false or null.
@@ -20,8 +22,9 @@ def is_exactly(column: str, texts: Sequence[str]) -> Column:
     The first test is pushed down to the source. The second stays in Spark, because some databases
     ignore case or trailing spaces when they compare.
     """
-    text = F.col(column)
-    return text.isin(*texts) & text.cast("binary").isin(*(value.encode() for value in texts))
+    literals = [text_sql(text) for text in texts]
+    as_bytes = [f"binary({literal})" for literal in literals]
+    return F.expr(f"`{column}` IN ({', '.join(literals)}) AND binary(`{column}`) IN ({', '.join(as_bytes)})")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -1,7 +1,5 @@
 """Reads the nodes out of Spark ML's tree models."""
 
-from collections.abc import Iterator
-
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
 
@@ -15,20 +13,25 @@ SparkTree = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 def as_tree(model: SparkTree) -> Tree:
     """The nodes of a model that was fitted on the four features and a 0/1 label."""
     classifies = isinstance(model, DecisionTreeClassificationModel)
-    if model.numFeatures != len(FEATURES) or (classifies and model.numClasses > 2):
+    classes = model.numClasses if classifies else 2
+    if model.numFeatures != len(FEATURES) or classes > 2:
         raise InvalidModelError(f"The model must tell two classes apart by {list(FEATURES)}")
 
-    def walk(node, path: str) -> Iterator[Node]:
-        # A classifier keeps a weight per class; a regressor keeps the total weight and the label sum.
-        first, positives = [*node.impurityStats().stats(), 0][:2]
-        counts = int(first if classifies else first - positives), int(positives)
+    def leaf(node, path: str) -> Node:
+        statistics = node.impurityStats()
+        size = round(statistics.count())
+        if classes == 1:
+            return Node.leaf(path, size, 0)
+        positives = round(size * (statistics.prob(1.0) if classifies else statistics.predict()))
+        return Node.leaf(path, size - positives, positives)
+
+    def subtree(node, path: str) -> list[Node]:
         if node.numDescendants() == 0:
-            yield Node.leaf(path, *counts)
-            return
+            return [leaf(node, path)]
         split = node.split()
-        yield Node(path, FEATURES[split.featureIndex()], split.threshold(), *counts)
-        yield from walk(node.leftChild(), path + "L")
-        yield from walk(node.rightChild(), path + "R")
+        left, right = subtree(node.leftChild(), path + "L"), subtree(node.rightChild(), path + "R")
+        counts = left[0].negatives + right[0].negatives, left[0].positives + right[0].positives
+        return [Node(path, FEATURES[split.featureIndex()], split.threshold(), *counts), *left, *right]
 
     # Only the JVM side of a model exposes its nodes.
-    return Tree(walk(model._java_obj.rootNode(), ROOT))
+    return Tree(subtree(model._java_obj.rootNode(), ROOT))

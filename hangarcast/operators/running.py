@@ -79,8 +79,9 @@ def slice_borders(values: DataFrame, column: str) -> list[float]:
 
 def with_value_slices(rows: DataFrame, column: str, borders: Sequence[float], descending: bool = False) -> DataFrame:
     """Add the `slice` for an order by `column`."""
-    sliced = with_bucket(rows, column, borders, SLICE)
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int") * (-1 if descending else 1))
+    # Known to be non-null, the slice adds no filter, so both uses in `with_running` share one shuffle.
+    number = F.expr(f"{'-' if descending else ''}coalesce(int({SLICE}), 0)")
+    return with_bucket(rows, column, borders, SLICE).withColumn(SLICE, number)
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -68,7 +68,7 @@ def answer_cases_as_asked(cases: DataFrame, readings: DataFrame, utilization: Da
     reach = LeafReach(tree)
     # Slicing by the minute keeps a day with very many requests and readings out of a single task.
     timeline = _arrival_timeline(cases, readings, utilization, reach).withColumn(
-        SLICE, F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', requested_at)")
+        SLICE, F.expr("coalesce(timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', requested_at), 0)")
     )
     folds = {name: (SUM, name) for name in (*TOTALS, "utilization_rows")}
     folds |= {name: (BIT_OR, name) for name in reach.columns}

@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
+from hangarcast.functions.literals import double_array
 from hangarcast.functions.measures import all_finite, ratio
-from hangarcast.operators.binning import QUANTILE_ACCURACY
 
 # What must be kept of a day's readings so that later ones can be added to its mean.
 TOTALS = ("readings", "valued", "value_sum")
 TOTALS_SCHEMA = "aircraftid string, timeid date, readings bigint, valued bigint, value_sum double"
 
+# A KLL sketch of this size is exact up to 4,000 values. Beyond, 99% of its quantiles are within
+# 0.0007 of the wanted rank, and an error of 0.002 lies some seven standard deviations out.
+_SKETCH_SIZE = 4000
+
 
 def with_day(readings: DataFrame) -> DataFrame:
     """Add `timeid`, the day on which a data-link reading was measured."""
@@ -86,14 +90,21 @@ def daily_file_means(readings: DataFrame) -> DataFrame:
 def sensor_ranges(readings: DataFrame) -> DataFrame:
     """Each aircraft's exact extremes and approximate 1st, 50th and 99th percentile of finite values."""
     percentiles = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-    sketch = F.percentile_approx("value", list(percentiles.values()), QUANTILE_ACCURACY)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", double_array(percentiles.values()))
     return (
         readings.where(F.col("aircraftid").isNotNull() & all_finite("value"))
         .groupBy("aircraftid")
         .agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
-            *(sketch[position].alias(name) for position, name in enumerate(percentiles)),
             F.max("value").alias("max_value"),
+            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+        )
+        .select(
+            "aircraftid",
+            "readings",
+            "min_value",
+            *(quantiles[position].alias(name) for position, name in enumerate(percentiles)),
+            "max_value",
         )
     )

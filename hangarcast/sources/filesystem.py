@@ -5,8 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,9 +38,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
         return []
-    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    entries = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
     # Joined in the JVM, because fetching the entries one by one takes longer than listing them.
-    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(entries).mkString("\0")
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 

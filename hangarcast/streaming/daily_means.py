@@ -1,18 +1,16 @@
 """Daily sensor means from a stream: revised for ever, or emitted once when the day is closed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
 from hangarcast.operators.sensors import TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
+from hangarcast.runtime import session_settings
 from hangarcast.sources.sensor_folder import stream_sensor_readings
 from hangarcast.sources.tables import SCHEMAS
 from hangarcast.sources.weekly_table import WeeklyTable
-from hangarcast.streaming.running import start_stream
+from hangarcast.streaming.running import await_all, start_stream
 
 
 class SensorFolderMeans:
@@ -31,6 +29,17 @@ class SensorFolderMeans:
         writer = readings.select(*AIRCRAFT_DAY, "value").writeStream.foreachBatch(self._upsert)
         return start_stream(writer, self._table.path, interval)
 
+    def catch_up(self, sensor_folder: str, files_per_batch: int | None = None) -> None:
+        """Count a backlog of files and stop, with the session tuned for very many small files meanwhile."""
+        spark = self._table.spark
+        # By default, Spark launches a task per new file to look up its size, and prices each at 4 MB.
+        small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        with session_settings(spark, small_files):
+            await_all(self.start(sensor_folder, files_per_batch=files_per_batch))
+
     def read(self) -> DataFrame:
         """One row per aircraft-day with its `line_count` and mean."""
         return self._table.read().select(*AIRCRAFT_DAY, F.col("readings").alias("line_count"), mean_of_totals())
@@ -55,20 +64,15 @@ class ClosedDayMeans:
         self._means, self._set_aside = f"{path}/means", f"{path}/set_aside"
         self._delay = f"{delay_hours:d} hours"
 
-    def start(
-        self, readings: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> tuple[StreamingQuery, StreamingQuery]:
+    def start(self, readings: DataFrame, interval: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the stream of means and that of the side table.
 
-        `state_partitions` is fixed by the first start; it defaults to the session's shuffle partitions.
+        The first start fixes the number of state partitions at the session's shuffle partitions.
         """
         judged = readings.withColumn("reason", self._reason_to_set_aside())
         means = self._daily_means(judged.where("reason IS NULL"))
-        with _shuffle_partitions(readings.sparkSession, state_partitions):
-            return (
-                _append(means, self._means, interval),
-                _append(judged.where("reason IS NOT NULL"), self._set_aside, interval),
-            )
+        set_aside = judged.where("reason IS NOT NULL")
+        return _append(means, self._means, interval), _append(set_aside, self._set_aside, interval)
 
     def read(self) -> DataFrame:
         """One row per aircraft and closed day."""
@@ -101,15 +105,3 @@ class ClosedDayMeans:
 
 def _append(rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
     return start_stream(rows.writeStream.format("parquet").option("path", table), table, interval)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the change can be undone right after."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -8,7 +8,6 @@ from hangarcast.functions.weeks import around_weeks, distinct_weeks
 from hangarcast.model.store import ModelInService
 from hangarcast.operators.scoring import answer_cases_as_asked, parse_requests
 from hangarcast.operators.sensors import with_day
-from hangarcast.runtime import cached
 from hangarcast.sources.filesystem import completed_at
 from hangarcast.sources.tables import Source, write_table
 from hangarcast.streaming.running import start_stream
@@ -41,15 +40,14 @@ class LiveAnswers:
             if completed_at(self._spark, folder):
                 return
             model.refresh()
-            with cached(cases):
-                weeks = distinct_weeks(cases)
-                answers = answer_cases_as_asked(
-                    cases,
-                    with_day(readings.read(self._spark).where(around_weeks("read_at", weeks))),
-                    utilization.read(self._spark).where(around_weeks("timeid", weeks)),
-                    model.tree,
-                )
-                write_table(answers.select(self._schema.names), folder)
+            weeks = distinct_weeks(cases)
+            answers = answer_cases_as_asked(
+                cases,
+                with_day(readings.read(self._spark).where(around_weeks("read_at", weeks))),
+                utilization.read(self._spark).where(around_weeks("timeid", weeks)),
+                model.tree,
+            )
+            write_table(answers.select(self._schema.names), folder)
 
         writer = parse_requests(requests).drop("date_text").writeStream.foreachBatch(append)
         return start_stream(writer, self._path, interval)
