@@ -1,4 +1,4 @@
-"""The command line: run one of the three core jobs by its code, or all of them."""
+"""The command line: the three core jobs, the ingest jobs, and the ready-made reports."""
 
 import argparse
 import json
@@ -7,46 +7,51 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.domain import DEFAULT_RULE, LabelRule
-from hangarcast.errors import HangarcastError
-from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings
+from hangarcast.errors import HangarcastError, MissingInputError
+from hangarcast.model.store import MAX_DEPTH
+from hangarcast.model.training import DEFAULT_SETTINGS, MAX_BINS, TreeSettings
 from hangarcast.operators.splits import DEFAULT_SEED
+from hangarcast.plans import ingest
 from hangarcast.plans.jobs import classify_case
-from hangarcast.plans.workflow import BUILD, CLASSIFY, JOB_CODES, Workflow
+from hangarcast.plans.workflow import JOB_CODES, Workflow
+from hangarcast.queries.catalog import QUERIES
+from hangarcast.runtime import session_settings
 from hangarcast.sources.database import JdbcSource
-from hangarcast.sources.tables import ParquetSource, Source
+from hangarcast.sources.tables import ParquetSource, Source, write_table
+from hangarcast.streaming.daily_means import SensorFolderMeans
 
 logger = logging.getLogger("hangarcast")
 
 ALL_JOBS = "all"
+SHOWN_ROWS = 50
+
+_SENSORS = "folder of sensor CSV files"
+_UTILIZATION = "table of daily utilisation figures"
+_INTERRUPTIONS = "table of the maintenance log"
+_RESULT = f"write the whole result here as Parquet, instead of printing its first {SHOWN_ROWS} rows"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit code."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if missing := [f"--{name}" for name in _needed_options(options) if getattr(options, name) is None]:
-        parser.error(f"job {options.job} needs {', '.join(missing)}")
-    try:
-        rule = LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days)
-        settings = TreeSettings(options.max_depth, options.max_bins, merge_leaves=bool(options.spark_ml_model))
-    except ValueError as error:
-        parser.error(str(error))
-
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("hangarcast").config("spark.ui.enabled", "false").getOrCreate()
+    settings = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
     try:
-        _run(spark, options, rule, settings)
+        with session_settings(spark, settings):
+            options.command(spark, options)
     except HangarcastError as error:
         logger.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, rule: LabelRule, settings: TreeSettings) -> None:
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a core job by its code, or all three in turn."""
     workflow = Workflow(
         spark,
         options.output,
@@ -54,75 +59,164 @@ def _run(spark: SparkSession, options: argparse.Namespace, rule: LabelRule, sett
         utilization=options.utilization,
         interruptions=options.interruptions,
         requests=options.requests,
-        rule=rule,
-        settings=settings,
+        rule=LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days),
+        settings=TreeSettings(options.max_depth, options.max_bins, merge_leaves=bool(options.spark_ml_model)),
         seed=options.seed,
         single_file=options.single_file,
         spark_ml_folder=options.spark_ml_model,
     )
     if options.job == ALL_JOBS:
         workflow.run_all(resume=not options.restart)
-    elif _is_single_case(options):
-        model = options.model or workflow.model_folder
-        answer = classify_case(spark, options.sensors, options.utilization, model, options.aircraft, options.date)
-        answer.rows.show(truncate=False)
     else:
         workflow.run(options.job)
 
 
-def _is_single_case(options: argparse.Namespace) -> bool:
-    return options.job == CLASSIFY and options.requests is None
+def classify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the verdict on one aircraft and day; fail if the case lacks data."""
+    answer = classify_case(spark, options.sensors, options.utilization, options.model, options.aircraft, options.date)
+    case = answer.rows.first()
+    if case.verdict is None:
+        raise MissingInputError(f"There is no verdict on {options.aircraft} for {options.date}: {case.status}")
+    print(case.verdict)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the sensor folder into one typed table."""
+    if options.quarantine:
+        ingest.quarantine_sensor_lines(spark, options.sensors, options.output, options.quarantine)
+    else:
+        ingest.ingest_sensor_folder(spark, options.sensors, options.output)
+
+
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Judge the name, header and data of every file in the sensor folder."""
+    _deliver(ingest.audit_sensor_folder(spark, options.sensors, options.strict), options.output)
+
 
+def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the utilisation table and the maintenance log out of their databases."""
+    ingest.snapshot_databases(spark, options.utilization, options.interruptions, options.output)
 
-def _needed_options(options: argparse.Namespace) -> tuple[str, ...]:
-    cases = ("aircraft", "date") if _is_single_case(options) else ("requests",)
-    return {
-        BUILD: ("sensors", "utilization", "interruptions"),
-        CLASSIFY: ("sensors", "utilization", *cases),
-        ALL_JOBS: ("sensors", "utilization", "interruptions", *cases),
-    }.get(options.job, ())
 
+def watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table of daily means current as files reach the sensor folder."""
+    SensorFolderMeans(spark, options.output).run(options.sensors, options.interval)
 
-def _source(text: str) -> Source:
+
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of fleet tables."""
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(rows, output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _database_table(path: str) -> JdbcSource:
     """A `.json` file describes a database table, which keeps credentials off the command line."""
-    if not text.endswith(".json"):
-        return ParquetSource(text)
     try:
-        return JdbcSource(**json.loads(Path(text).read_text()))
+        return JdbcSource(**json.loads(Path(path).read_text()))
     except (OSError, ValueError, TypeError) as error:
-        raise argparse.ArgumentTypeError(f"{text} doesn't describe a database table: {error}") from error
+        raise argparse.ArgumentTypeError(f"{path} doesn't describe a database table: {error}") from error
+
+
+def _table(path: str) -> Source:
+    return _database_table(path) if path.endswith(".json") else ParquetSource(path)
+
+
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of zero or more")
+    return int(text)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="hangarcast", description="Predict which aircraft face an unscheduled interruption in the coming week."
-    )
-    parser.add_argument(
-        "job", choices=[*JOB_CODES, ALL_JOBS], help="1 builds the training set, 2 trains the model, 3 classifies"
+        prog="hangarcast",
+        description="Predict which aircraft face an unscheduled interruption in the coming week.",
+        epilog="A table is a Parquet path, or a .json file that describes a database table.",
     )
-    parser.add_argument("--output", required=True, help="folder for the training set, the model and the answers")
-    parser.add_argument("--restart", action="store_true", help="with 'all': run every job instead of resuming")
+    parser.add_argument("--partitions", type=_count, help="number of shuffle partitions, if not the session's")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, add_options in (
+        (run, _run_options),
+        (classify, _classify_options),
+        (compact, _compact_options),
+        (audit, _audit_options),
+        (snapshot, _snapshot_options),
+        (watch, _watch_options),
+        (report, _report_options),
+    ):
+        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        add_options(options)
+    return parser
 
-    sources = parser.add_argument_group("sources", "A table is a Parquet path or a .json file naming a database table.")
-    sources.add_argument("--sensors", help="folder of sensor CSV files")
-    sources.add_argument("--utilization", type=_source, help="table of daily utilisation figures")
-    sources.add_argument("--interruptions", type=_source, help="table of the maintenance log")
 
-    build = parser.add_argument_group("job 1")
+def _run_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "job", choices=[*JOB_CODES, ALL_JOBS], help="1 builds the training set, 2 trains the model, 3 answers requests"
+    )
+    options.add_argument("--output", required=True, help="folder for the training set, the model and the answers")
+    options.add_argument("--restart", action="store_true", help="with 'all': run every job instead of resuming")
+    options.add_argument("--sensors", help=f"jobs 1 and 3: {_SENSORS}")
+    options.add_argument("--utilization", type=_table, help=f"jobs 1 and 3: {_UTILIZATION}")
+    options.add_argument("--interruptions", type=_table, help=f"job 1: {_INTERRUPTIONS}")
+    options.add_argument("--requests", type=_table, help="job 3: table with request_id, aircraftid and date_text")
+
+    build = options.add_argument_group("job 1")
     build.add_argument("--subsystem", default=DEFAULT_RULE.subsystem, help="the subsystem to predict")
     build.add_argument("--kinds", nargs="+", default=DEFAULT_RULE.kinds, help="the kinds of interruption to predict")
-    build.add_argument("--horizon-days", type=int, default=DEFAULT_RULE.horizon_days, help="how far a label looks ahead")
+    build.add_argument("--horizon-days", type=_count, default=DEFAULT_RULE.horizon_days, help="days to look ahead")
     build.add_argument("--single-file", action="store_true", help="write the training set as one CSV file")
 
-    train = parser.add_argument_group("job 2")
-    train.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth, help="depth limit of the tree")
-    train.add_argument("--max-bins", type=int, default=DEFAULT_SETTINGS.max_bins, help="bins per feature")
+    train = options.add_argument_group("job 2")
+    for name, allowed, default, meaning in (
+        ("--max-depth", range(MAX_DEPTH + 1), DEFAULT_SETTINGS.max_depth, "depth limit of the tree"),
+        ("--max-bins", range(2, MAX_BINS + 1), DEFAULT_SETTINGS.max_bins, "bins per feature"),
+    ):
+        shown = f"{allowed[0]}..{allowed[-1]}"
+        train.add_argument(name, type=int, choices=allowed, default=default, metavar=shown, help=meaning)
     train.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the 70/30 split")
     train.add_argument("--spark-ml-model", help="fit a Spark ML DecisionTreeClassificationModel and save it here too")
 
-    classify = parser.add_argument_group("job 3", "Give either a table of requests, or one aircraft and date.")
-    classify.add_argument("--requests", type=_source, help="table with request_id, aircraftid and date_text")
-    classify.add_argument("--aircraft", help="a registration, XX-XXX")
-    classify.add_argument("--date", type=date.fromisoformat, help="a day, yyyy-MM-dd")
-    classify.add_argument("--model", help="for one aircraft and date: a model other than the one under --output")
-    return parser
+
+def _classify_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("aircraft", help="a registration, XX-XXX")
+    options.add_argument("date", type=date.fromisoformat, help="a day, yyyy-MM-dd")
+    options.add_argument("--sensors", required=True, help=_SENSORS)
+    options.add_argument("--utilization", required=True, type=_table, help=_UTILIZATION)
+    options.add_argument("--model", required=True, help="a model folder, a table of nodes or a Spark ML model")
+
+
+def _compact_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--sensors", required=True, help=_SENSORS)
+    options.add_argument("--output", required=True, help="the Parquet table to replace")
+    options.add_argument("--quarantine", help="write malformed lines to this table instead of keeping them with nulls")
+
+
+def _audit_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--sensors", required=True, help=_SENSORS)
+    options.add_argument("--strict", action="store_true", help="fail if a file has an unexpected header")
+    options.add_argument("--output", help=_RESULT)
+
+
+def _snapshot_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--utilization", required=True, type=_database_table, help=_UTILIZATION)
+    options.add_argument("--interruptions", required=True, type=_database_table, help=_INTERRUPTIONS)
+    options.add_argument("--output", required=True, help="folder for the two copies")
+
+
+def _watch_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--sensors", required=True, help=_SENSORS)
+    options.add_argument("--output", required=True, help="folder of the table, from which a later run resumes")
+    options.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+
+def _report_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
+    options.add_argument("--data", required=True, help="folder that holds the fleet tables")
+    options.add_argument("--output", help=_RESULT)

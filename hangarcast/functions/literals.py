@@ -12,11 +12,6 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
-def text_sql(value: str) -> str:
-    """SQL for exactly this text. It is spelled in hexadecimal, so no character needs escaping."""
-    return f"string(X'{value.encode().hex()}')"
-
-
 def double_array(values: Iterable[float]) -> Column:
     """A constant `array<double>`."""
     return F.expr(f"array({', '.join(map(double_sql, values))})")

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hangarcast.functions.literals import text_sql
-
 
 def all_finite(*columns: str) -> Column:
     """True if none of the columns is null, NaN or infinite; otherwise false or null.
@@ -22,9 +20,8 @@ def is_exactly(column: str, texts: Sequence[str]) -> Column:
     The first test is pushed down to the source. The second stays in Spark, because some databases
     ignore case or trailing spaces when they compare.
     """
-    literals = [text_sql(text) for text in texts]
-    as_bytes = [f"binary({literal})" for literal in literals]
-    return F.expr(f"`{column}` IN ({', '.join(literals)}) AND binary(`{column}`) IN ({', '.join(as_bytes)})")
+    value = F.col(column)
+    return value.isin(*texts) & value.cast("binary").isin(*(text.encode() for text in texts))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -37,9 +34,7 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def gini_decrease(
-    left_rows: Column, left_positives: Column, right_rows: Column, right_positives: Column
-) -> Column:
+def gini_decrease(left_rows: Column, left_positives: Column, right_rows: Column, right_positives: Column) -> Column:
     """How much a split lowers the impurity `2 * positives * negatives / size`; 0 if a side is empty.
 
     Written with the difference of the sides' positive shares, which is the same quantity but does

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ _MAX_RANGES = 32
 
 
 def week_of(day: str) -> Column:
-    """The Monday that starts the day's week, as yyyy-MM-dd text."""
-    return F.trunc(day, "week").cast("string")
+    """The Monday that starts the day's week."""
+    return F.trunc(day, "week")
 
 
 def distinct_weeks(rows: DataFrame) -> list[str]:
-    """The weeks in which `rows` has a `timeid`. The calendar bounds their number, not the data volume."""
-    return sorted(rows.agg(F.collect_set(week_of("timeid"))).first()[0])
+    """The weeks in which `rows` has a `timeid`, as text. The calendar bounds their number, not the data."""
+    return sorted(rows.agg(F.collect_set(week_of("timeid")).cast("array<string>")).first()[0])
 
 
 def around_weeks(column: str, weeks: Iterable[str]) -> Column:
@@ -29,7 +30,7 @@ def around_weeks(column: str, weeks: Iterable[str]) -> Column:
     mondays = sorted(date.fromisoformat(week) for week in weeks)
     if not mondays:
         return F.lit(False)
-    gaps = [(before, after) for before, after in zip(mondays, mondays[1:]) if after - before > _WEEK]
+    gaps = [(before, after) for before, after in pairwise(mondays) if after - before > _WEEK]
     skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
     firsts = [mondays[0], *(after for _, after in skipped)]
     lasts = [*(before for before, _ in skipped), mondays[-1]]

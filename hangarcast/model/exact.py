@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import FEATURES
 from hangarcast.model.tree import ROOT, Node, Tree
 from hangarcast.operators.binning import count_cells
-from hangarcast.operators.thresholds import GAIN_TOLERANCE, exact_borders
+from hangarcast.operators.thresholds import GAIN_TOLERANCE, exact_borders, feature_values
 from hangarcast.runtime import materialize
 
 
@@ -29,15 +29,15 @@ def grow_exact_tree(examples: DataFrame, max_depth: int = 5, bins: int = 32) ->
     those cells, which returns at most `bins` rows per node and feature. Gains that tie go to the
     earlier feature, then to the lower threshold.
     """
-    size, positives = examples.agg(F.count("*"), F.sum("num_label")).first()
-    if size == 0:
+    values = feature_values(examples)
+    if values.size == 0:
         return Tree.untrained()
-    found = exact_borders(examples, size, bins).collect()
+    found = exact_borders(values, bins).collect()
     borders = {name: sorted(row.value for row in found if row.feature == name) for name in FEATURES}
-    upper_ends = {name: [*values, math.inf] for name, values in borders.items()}
+    upper_ends = {name: [*borders[name], math.inf] for name in FEATURES}
     cells = materialize(count_cells(examples, borders, upper_ends, ["num_label"]))
 
-    nodes = {ROOT: Node.leaf(ROOT, size - positives, positives)}
+    nodes = {ROOT: Node.leaf(ROOT, values.size - values.positives, values.positives)}
     for depth in range(max_depth):
         histogram = sorted(_level_histogram(cells, Tree(nodes.values()), depth).collect())
         if not histogram:

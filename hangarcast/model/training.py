@@ -27,6 +27,8 @@ from hangarcast.runtime import concurrently, materialize
 
 MAX_BINS = 128
 
+_QUANTILES_PER_BIN = 15
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -81,8 +83,19 @@ def fit_spark_models(examples: DataFrame, labels: Sequence[str], settings: TreeS
 
 
 def _feature_levels(examples: DataFrame, bins: int) -> dict[str, list[float]]:
-    quantiles = feature_quantiles(examples, [(index + 0.5) / bins for index in range(bins)]).first()
-    return {name: _separable(quantiles[name]) for name in FEATURES} if quantiles.row_count else {}
+    """Up to `bins` values per feature, picked from much finer quantiles.
+
+    A rare count thus gets a level of its own, and a very frequent value uses up only one.
+    """
+    points = bins * _QUANTILES_PER_BIN
+    quantiles = feature_quantiles(examples, [(index + 0.5) / points for index in range(points)]).first()
+    return {name: _thinned(_separable(quantiles[name]), bins) for name in FEATURES} if quantiles.row_count else {}
+
+
+def _thinned(values: Sequence[float], limit: int) -> list[float]:
+    """The middle value of each of `limit` equal stretches, or all values if there are no more than that."""
+    count = min(limit, len(values))
+    return [values[(2 * index + 1) * len(values) // (2 * count)] for index in range(count)]
 
 
 def _separable(values: Sequence[float]) -> list[float]:

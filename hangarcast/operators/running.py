@@ -7,7 +7,7 @@ slices: each slice is accumulated on its own, and only one total per slice is ca
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hangarcast.functions.literals import double_array
@@ -65,16 +65,16 @@ def with_running(
     )
 
 
-def slice_borders(values: DataFrame, column: str) -> list[float]:
-    """Borders that cut a finite double column into about equally filled slices, in one pass.
+def slice_borders(spark: SparkSession, column: str) -> Column:
+    """An aggregate: the borders that cut a finite double column into about equally filled slices.
 
     They only balance the work. No result depends on where they fall.
     """
-    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(tasks * _SLICES_PER_TASK, _MAX_SKETCH_SIZE // 4)
     shares = double_array(index / slices for index in range(1, slices))
-    summary = values.agg(F.count("*").alias("size"), F.kll_sketch_agg_double(column, 4 * slices).alias("sketch"))
-    return summary.select(F.when(F.col("size") > 0, F.kll_sketch_get_quantile_double("sketch", shares))).first()[0] or []
+    borders = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(column, 4 * slices), shares)
+    return F.when(F.count(column) > 0, borders).otherwise(F.array())
 
 
 def with_value_slices(rows: DataFrame, column: str, borders: Sequence[float], descending: bool = False) -> DataFrame:

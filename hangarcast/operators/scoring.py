@@ -83,17 +83,17 @@ def _arrival_timeline(cases: DataFrame, readings: DataFrame, utilization: DataFr
     Whatever arrived before the day's first request is dated to that request. That is nearly
     everything, and it collapses into one row before the shuffle.
     """
-    asked = keyed(cases).select(*AIRCRAFT_DAY, "requested_at")
+    asked = keyed(cases).selectExpr(*AIRCRAFT_DAY, "requested_at AS arrived_at")
     spans = asked.groupBy(*AIRCRAFT_DAY).agg(
-        F.min("requested_at").alias("first_asked"), F.max("requested_at").alias("last_asked")
+        F.min("arrived_at").alias("first_asked"), F.max("arrived_at").alias("last_asked")
     )
     sensed = readings.selectExpr(*AIRCRAFT_DAY, "received_at AS arrived_at", "value", "true AS is_reading")
     flown = utilization_figures(utilization, "loaded_at AS arrived_at", "false AS is_reading")
+    arrivals = sensed.unionByName(flown, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
     return (
-        join_day_facts(sensed.unionByName(flown, allowMissingColumns=True), spans)
+        join_day_facts(arrivals, spans)
         .where("arrived_at <= last_asked")
         .withColumn("requested_at", F.greatest("arrived_at", "first_asked"))
-        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*AIRCRAFT_DAY, "requested_at")
         .agg(
             F.count_if("is_reading").alias("readings"),

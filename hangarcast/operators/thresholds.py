@@ -4,6 +4,8 @@ A sensor mean has nearly as many distinct values as there are examples, so its o
 slices rather than in one window.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,35 @@ from hangarcast.operators.running import MAX, SLICE, SUM, slice_borders, with_ru
 GAIN_TOLERANCE = 1e-12
 
 
+class FeatureValues(NamedTuple):
+    """Class `counts` per feature (by its `position`) and `value`, and the totals of the examples."""
+
+    counts: DataFrame
+    size: int
+    positives: int
+    slice_borders: list[float]
+
+    def sliced(self, descending: bool = False) -> DataFrame:
+        """The counts with the slice of their value, ready for running totals in that direction."""
+        return with_value_slices(self.counts, "value", self.slice_borders, descending)
+
+
+def feature_values(examples: DataFrame) -> FeatureValues:
+    """Find the totals and the slice borders in one pass. The counts are computed when they are used."""
+    values = examples.select("num_label", F.posexplode(F.array(*FEATURES)).alias("position", "value"))
+    size, positives, borders = values.agg(
+        F.expr("count_if(position = 0)"),
+        F.expr("count_if(position = 0 AND num_label = 1)"),
+        slice_borders(examples.sparkSession, "value").alias("borders"),
+    ).first()
+    return FeatureValues(class_counts(values, "position", "value"), size, positives, borders)
+
+
 def single_feature_areas(examples: DataFrame) -> DataFrame:
     """Per feature, its `distinct_values` and its exact `roc_area` and `pr_area` as a score."""
     above = {"positives_above": (SUM, "positives"), "negatives_above": (SUM, "negatives")}
     report = (
-        with_running(_value_counts(examples, descending=True), ["position"], [F.desc("value")], above)
+        with_running(feature_values(examples).sliced(descending=True), ["position"], [F.desc("value")], above)
         .groupBy("position")
         .agg(F.count("*").alias("distinct_values"), *area_columns())
         .select(_feature_name(), "distinct_values", "roc_area", "pr_area")
@@ -30,11 +56,11 @@ def single_feature_areas(examples: DataFrame) -> DataFrame:
 
 def best_thresholds(examples: DataFrame) -> DataFrame:
     """Per feature with two or more values, the midpoint with the best Gini gain; the lowest on a tie."""
-    size, positives = examples.agg(F.count("*"), F.count_if(F.col("num_label") == 1)).first()
+    values = feature_values(examples)
     below = {"left_positives": (SUM, "positives"), "left_negatives": (SUM, "negatives"), "previous": (MAX, "value")}
     sides = ["left_rows", "left_positives", "right_rows", "right_positives"]
     candidates = (
-        with_running(_value_counts(examples), ["position"], ["value"], below)
+        with_running(values.sliced(), ["position"], ["value"], below)
         .where("previous IS NOT NULL")
         .selectExpr(
             "position",
@@ -44,10 +70,10 @@ def best_thresholds(examples: DataFrame) -> DataFrame:
             "IF(previous / 2 + value / 2 < value, previous / 2 + value / 2, previous) AS threshold",
             "left_positives + left_negatives AS left_rows",
             "left_positives",
-            f"{size} - left_positives - left_negatives AS right_rows",
-            f"{positives} - left_positives AS right_positives",
+            f"{values.size} - left_positives - left_negatives AS right_rows",
+            f"{values.positives} - left_positives AS right_positives",
         )
-        .withColumn("gain", gini_decrease(*map(F.col, sides)) / size)
+        .withColumn("gain", gini_decrease(*map(F.col, sides)) / values.size)
     )
     finalists = _lowest_near_best(_lowest_near_best(candidates, "position", SLICE), "position")
     return (
@@ -57,25 +83,18 @@ def best_thresholds(examples: DataFrame) -> DataFrame:
     )
 
 
-def exact_borders(examples: DataFrame, size: int, bins: int) -> DataFrame:
+def exact_borders(values: FeatureValues, bins: int) -> DataFrame:
     """Per feature, its distinct values at the ranks ceil(k * size / bins) for 0 < k < bins."""
     below = {"positives_below": (SUM, "positives"), "negatives_below": (SUM, "negatives")}
-    rows_below = "(positives_below + negatives_below)"
-    next_border = f"({rows_below} * {bins} DIV {size} + 1)"
     return (
-        with_running(_value_counts(examples), ["position"], ["value"], below)
-        .where(f"{next_border} < {bins} AND {next_border} * {size} <= ({rows_below} + positives + negatives) * {bins}")
+        with_running(values.sliced(), ["position"], ["value"], below)
+        .withColumn("rows_below", F.expr("positives_below + negatives_below"))
+        .withColumn("next_border", F.expr(f"rows_below * {bins} DIV {values.size} + 1"))
+        .where(f"next_border < {bins} AND next_border * {values.size} <= (rows_below + positives + negatives) * {bins}")
         .select(_feature_name(), "value")
     )
 
 
-def _value_counts(examples: DataFrame, descending: bool = False) -> DataFrame:
-    """Class counts per feature (by its `position`) and `value`, with the slice of that value."""
-    values = examples.select("num_label", F.posexplode(F.array(*FEATURES)).alias("position", "value"))
-    counts = class_counts(values, "position", "value")
-    return with_value_slices(counts, "value", slice_borders(values, "value"), descending)
-
-
 def _lowest_near_best(candidates: DataFrame, *by: str) -> DataFrame:
     """Keep the few candidates that can still win: near the group's best, and better than all lower ones."""
     group = Window.partitionBy(*by).orderBy("value")

@@ -22,7 +22,7 @@ from hangarcast.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VA
 from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
 from hangarcast.runtime import cached, materialize, small_frame
-from hangarcast.sources.sensor_folder import read_sensor_readings
+from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
 from hangarcast.sources.tables import Source, read_columns, write_table
 from hangarcast.sources.training_csv import read_training_csv, write_training_csv
 
@@ -61,7 +61,8 @@ def build_training_set(
         read_columns(spark, log, LOG_COLUMNS),
         rule,
     )
-    write_training_csv(rows, training_folder, single_file)
+    with many_small_files(spark):
+        write_training_csv(rows, training_folder, single_file)
     return _finished(f"Wrote the training set to {training_folder}", read_training_csv(spark, training_folder), started)
 
 
@@ -128,17 +129,20 @@ def classify_requests(
     """Job 3 for a table of requests: write an answer to each and return the answers as read back."""
     started = time.monotonic()
     tree = load_tree(spark, model_path)
-    answers = write_answers(
-        read_columns(spark, requests, REQUEST_COLUMNS),
-        read_sensor_readings(spark, sensor_folder),
-        read_columns(spark, utilization, UTILIZATION_COLUMNS),
-        tree,
-        answers_table,
-    )
+    with many_small_files(spark):
+        answers = write_answers(
+            read_columns(spark, requests, REQUEST_COLUMNS),
+            read_sensor_readings(spark, sensor_folder),
+            read_columns(spark, utilization, UTILIZATION_COLUMNS),
+            tree,
+            answers_table,
+        )
     return _finished(f"Wrote the answers to {answers_table}", answers, started)
 
 
-def write_answers(requests: DataFrame, readings: DataFrame, utilization: DataFrame, tree: Tree, table: str) -> DataFrame:
+def write_answers(
+    requests: DataFrame, readings: DataFrame, utilization: DataFrame, tree: Tree, table: str
+) -> DataFrame:
     """Replace `table` with one answer per request. A bad request gets a status and never stops the job."""
     answers = answer_cases(parse_requests(requests), readings, utilization, tree)
     return write_table(answers.select("request_id", *AIRCRAFT_DAY, *ANSWER_COLUMNS), table)

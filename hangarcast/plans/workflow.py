@@ -18,6 +18,12 @@ logger = logging.getLogger(__name__)
 
 BUILD, TRAIN, CLASSIFY = JOB_CODES = ("1", "2", "3")
 
+_SOURCES_OF_JOB = {
+    BUILD: ("sensor_folder", "utilization", "interruptions"),
+    TRAIN: (),
+    CLASSIFY: ("sensor_folder", "utilization", "requests"),
+}
+
 
 @dataclass(frozen=True)
 class Workflow:
@@ -58,11 +64,14 @@ class Workflow:
         runners = {BUILD: self._build, TRAIN: self._train, CLASSIFY: self._classify}
         if str(code) not in runners:
             raise ValueError(f"There is no job {code!r}; choose one of {', '.join(JOB_CODES)}")
+        self._check_sources(str(code))
         return runners[str(code)]()
 
     def run_all(self, resume: bool = True) -> dict[str, jobs.JobResult]:
         """Run the jobs in order. With `resume`, go on from the last complete output."""
         codes = self.pending() if resume else JOB_CODES
+        for code in codes:
+            self._check_sources(code)
         logger.info("Jobs to run: %s", ", ".join(codes) or "none, all outputs are complete")
         return {code: self.run(code) for code in codes}
 
@@ -83,7 +92,7 @@ class Workflow:
         return self.spark.read.parquet(self.answers_table)
 
     def _build(self) -> jobs.JobResult:
-        sources = self._require("sensor_folder", "utilization", "interruptions")
+        sources = self.sensor_folder, self.utilization, self.interruptions
         return jobs.build_training_set(self.spark, *sources, self.training_folder, self.rule, self.single_file)
 
     def _train(self) -> jobs.JobResult:
@@ -97,12 +106,10 @@ class Workflow:
         )
 
     def _classify(self) -> jobs.JobResult:
-        sensor_folder, utilization, requests = self._require("sensor_folder", "utilization", "requests")
         return jobs.classify_requests(
-            self.spark, sensor_folder, utilization, self.model_folder, requests, self.answers_table
+            self.spark, self.sensor_folder, self.utilization, self.model_folder, self.requests, self.answers_table
         )
 
-    def _require(self, *names: str) -> list:
-        if missing := [name for name in names if getattr(self, name) is None]:
-            raise MissingInputError(f"This job needs these sources: {', '.join(missing)}")
-        return [getattr(self, name) for name in names]
+    def _check_sources(self, code: str) -> None:
+        if missing := [name for name in _SOURCES_OF_JOB[code] if getattr(self, name) is None]:
+            raise MissingInputError(f"Job {code} needs these sources: {', '.join(missing)}")

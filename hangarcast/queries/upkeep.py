@@ -7,6 +7,7 @@ from hangarcast.plans.incremental import DailyMeansTable, TrainingTable, arrival
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import DAY_RISKS, EVENTS, LABELLED_DAYS, VERDICT, answers, statement
 from hangarcast.runtime import fresh_folder
+from hangarcast.streaming.daily_means import ClosedDayMeans
 from hangarcast.streaming.labels import LiveLabels
 from hangarcast.streaming.requests import LiveAnswers
 from hangarcast.streaming.running import await_all
@@ -61,6 +62,24 @@ REFRESHED_TRAINING_SET_SQL = statement(
 )
 
 
+def stream_closed_day_means(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append each daily mean once, when a one-day watermark closes the day; late readings are set aside.
+
+    A run takes all the files that have arrived since the last one as one micro-batch, so batches
+    follow the order of arrival. Days that are still open wait in the stream's state.
+    """
+    closed = ClosedDayMeans(spark, table or fresh_folder(spark, "closed-days"))
+    await_all(*closed.start(Fleet(spark, data_dir).stream("sensor_readings")))
+    return closed.read()
+
+
+CLOSED_DAY_MEANS_SQL = """
+WITH accepted AS (
+    FROM sensor_readings WHERE aircraftid IS NOT NULL AND received_at BETWEEN read_at AND read_at + INTERVAL 24 HOURS)
+SELECT aircraftid, read_at::DATE AS timeid, count(*) AS readings, avg(value) AS avg_sensor_val
+FROM accepted WHERE read_at::DATE + INTERVAL 48 HOURS <= (SELECT max(read_at) FROM accepted) GROUP BY ALL"""
+
+
 def stream_daily_score(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stream the readings' files into a table of verdicts. Run again on the same table, it takes only new files."""
     fleet = Fleet(spark, data_dir)

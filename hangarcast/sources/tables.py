@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.errors import SourceError
+from hangarcast.functions.weeks import week_of
 
 SCHEMAS = {
     "sensor_files": "file_name string, content string, arrived_at timestamp_ntz",
@@ -109,7 +110,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_by_aircraft(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with few files, each ordered by aircraft and day.
 
-    An aircraft's rows stay together, so lookups skip most row groups. Rebalancing merges small
-    partitions and splits an oversized aircraft; unlike a global sort it needs no sampling pass.
+    An aircraft's week stays together, so lookups skip most of the table, while a high-rate recorder
+    spreads over its weeks. Rebalancing merges small partitions and splits oversized ones; unlike a
+    global sort it needs no sampling pass.
     """
-    return write_table(rows.hint("rebalance", "aircraftid").sortWithinPartitions(*AIRCRAFT_DAY), path)
+    balanced = rows.withColumn("week", week_of("timeid")).hint("rebalance", "aircraftid", "week").drop("week")
+    return write_table(balanced.sortWithinPartitions(*AIRCRAFT_DAY), path)

@@ -47,7 +47,10 @@ class WeeklyTable:
         return [week for week, live in self._live_weeks().items() if live.batch == batch]
 
     def read(self, weeks: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows, of all weeks or of those that start on the given days."""
+        """The committed rows, of all weeks or of those that start on the given days.
+
+        The result stays readable during and after the next batch; the one after that may overwrite it.
+        """
         live = self._live_weeks()
         wanted = live if weeks is None else live.keys() & set(weeks)
         folders = [self._folder(week, live[week].slot) for week in sorted(wanted)]
@@ -80,7 +83,7 @@ class WeeklyTable:
 
     def _write(self, rows: DataFrame, second_slots: list[str]) -> None:
         (
-            rows.withColumn("week", week_of("timeid"))
+            rows.withColumn("week", week_of("timeid").cast("string"))
             .hint("rebalance", "week")
             .withColumn("slot", F.col("week").isin(second_slots).cast("int"))
             .write.mode("overwrite")

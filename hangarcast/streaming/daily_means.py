@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
 from hangarcast.operators.sensors import TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
 from hangarcast.runtime import session_settings
-from hangarcast.sources.sensor_folder import stream_sensor_readings
+from hangarcast.sources.sensor_folder import many_small_files, stream_sensor_readings
 from hangarcast.sources.tables import SCHEMAS
 from hangarcast.sources.weekly_table import WeeklyTable
 from hangarcast.streaming.running import await_all, start_stream
@@ -23,22 +23,16 @@ class SensorFolderMeans:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = WeeklyTable(spark, path, TOTALS_SCHEMA)
 
-    def start(self, sensor_folder: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Count the files that have not been counted yet."""
-        readings = stream_sensor_readings(self._table.spark, sensor_folder, files_per_batch)
+    def start(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Count the folder's files that have not been counted yet."""
+        readings = stream_sensor_readings(self._table.spark, folder, files_per_batch)
         writer = readings.select(*AIRCRAFT_DAY, "value").writeStream.foreachBatch(self._upsert)
         return start_stream(writer, self._table.path, interval)
 
-    def catch_up(self, sensor_folder: str, files_per_batch: int | None = None) -> None:
-        """Count a backlog of files and stop, with the session tuned for very many small files meanwhile."""
-        spark = self._table.spark
-        # By default, Spark launches a task per new file to look up its size, and prices each at 4 MB.
-        small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-            "spark.sql.files.openCostInBytes": "256k",
-        }
-        with session_settings(spark, small_files):
-            await_all(self.start(sensor_folder, files_per_batch=files_per_batch))
+    def run(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> None:
+        """Like `start`, but wait for the stream to end, with the session tuned for small files meanwhile."""
+        with many_small_files(self._table.spark):
+            await_all(self.start(folder, interval, files_per_batch))
 
     def read(self) -> DataFrame:
         """One row per aircraft-day with its `line_count` and mean."""
@@ -64,15 +58,19 @@ class ClosedDayMeans:
         self._means, self._set_aside = f"{path}/means", f"{path}/set_aside"
         self._delay = f"{delay_hours:d} hours"
 
-    def start(self, readings: DataFrame, interval: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    def start(
+        self, readings: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the stream of means and that of the side table.
 
-        The first start fixes the number of state partitions at the session's shuffle partitions.
+        The first start fixes `state_partitions` for good. By default there is one per core.
         """
         judged = readings.withColumn("reason", self._reason_to_set_aside())
         means = self._daily_means(judged.where("reason IS NULL"))
         set_aside = judged.where("reason IS NOT NULL")
-        return _append(means, self._means, interval), _append(set_aside, self._set_aside, interval)
+        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
+        with session_settings(self._spark, {"spark.sql.shuffle.partitions": partitions}):
+            return _append(means, self._means, interval), _append(set_aside, self._set_aside, interval)
 
     def read(self) -> DataFrame:
         """One row per aircraft and closed day."""

@@ -1,16 +1,13 @@
-"""Verdicts that follow the live sensor stream, and the retraining that goes on beside it."""
+"""Verdicts that follow the live sensor stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, SENSOR_FEATURE, LabelRule
+from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
 from hangarcast.functions.verdicts import is_warned, label_text
 from hangarcast.functions.weeks import around_weeks, distinct_weeks
-from hangarcast.model.store import ModelInService, save_tree
-from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_tree
-from hangarcast.operators.features import complete
-from hangarcast.operators.labels import labelled_rows_from_means, without_open_look_ahead
+from hangarcast.model.store import ModelInService
 from hangarcast.operators.reach import LeafReach
 from hangarcast.operators.scoring import daily_reach
 from hangarcast.operators.sensors import TOTALS, TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
@@ -29,7 +26,8 @@ class LiveVerdicts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._table = WeeklyTable(spark, path, f"{TOTALS_SCHEMA}, probability double, model_version int, verdict string")
+        schema = f"{TOTALS_SCHEMA}, probability double, model_version int, verdict string"
+        self._table = WeeklyTable(spark, path, schema)
 
     def start(
         self, readings: DataFrame, utilization: Source, model_path: str, interval: str | None = None
@@ -59,36 +57,6 @@ class LiveVerdicts:
         return self._table.read().select(*AIRCRAFT_DAY, mean_of_totals())
 
 
-def start_retraining(
-    verdicts: LiveVerdicts,
-    new_entries: DataFrame,
-    utilization: Source,
-    log: Source,
-    model_folder: str,
-    interval: str | None = None,
-    rule: LabelRule = DEFAULT_RULE,
-    settings: TreeSettings = DEFAULT_SETTINGS,
-) -> StreamingQuery:
-    """Save a new model version whenever `new_entries`, the stream of the `log`, has brought more labels.
-
-    The tree is fitted on the daily means that the scoring stream has already stored, so no reading
-    is read twice, and only on days whose look-ahead the log covers. It is saved if it has seen both
-    classes. The scoring stream picks it up at its next micro-batch and never waits for the fit.
-    """
-    spark = new_entries.sparkSession
-
-    def retrain(_entries: DataFrame, _batch: int) -> None:
-        whole_log = log.read(spark)
-        labelled = labelled_rows_from_means(verdicts.daily_means(), utilization.read(spark), whole_log, rule)
-        settled = complete(without_open_look_ahead(labelled, whole_log, rule.horizon_days))
-        with cached(settled.select(*FEATURES, "num_label")) as examples:
-            tree = fit_tree(examples, settings)
-        if tree.root.positives and tree.root.negatives:
-            save_tree(spark, tree, model_folder)
-
-    return start_stream(new_entries.writeStream.foreachBatch(retrain), model_folder, interval)
-
-
 def _revised(stored: DataFrame, changes: DataFrame, utilization: DataFrame, model: ModelInService) -> DataFrame:
     """Add the changes to the stored totals, and score the changed days again."""
     reach = LeafReach(model.tree)

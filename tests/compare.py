@@ -38,7 +38,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True)), (result.dtypes, expected.columns, types)
+        columns = list(zip(expected.columns, types, strict=True))
+        assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         assert_rows(result, expected.fetchall())
 
 
