@@ -7,7 +7,7 @@ slices: each slice is accumulated on its own, and only one total per slice is ca
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hangarcast.functions.literals import double_array
@@ -22,15 +22,19 @@ _MAX_SKETCH_SIZE = 65535
 
 
 class Fold(NamedTuple):
-    """An aggregate, and how two of its results are combined when either may be null."""
+    """An aggregate that can be applied to its own results, and its value for no rows."""
 
     aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
+    empty: int | None = None
 
+    def over(self, column: str, window: WindowSpec) -> Column:
+        """The aggregate of the column over a window."""
+        return F.coalesce(self.aggregate(column).over(window), F.lit(self.empty))
 
-SUM = Fold(F.sum, lambda first, second: F.coalesce(first + second, first, second, F.lit(0)))
-MAX = Fold(F.max, F.greatest)
-BIT_OR = Fold(F.bit_or, lambda first, second: F.coalesce(first.bitwiseOR(second), first, second))
+
+SUM = Fold(F.sum, 0)
+MAX = Fold(F.max)
+BIT_OR = Fold(F.bit_or)
 
 
 def with_running(
@@ -42,27 +46,23 @@ def with_running(
 ) -> DataFrame:
     """Add, for each `name: (fold, column)`, the fold over the earlier rows of the same group.
 
-    `rows` needs a `slice` column that never falls along `order`; neither it nor `by` may be null.
-    With `inclusive`, the row itself counts too.
+    `rows` needs a `slice` column that never falls along `order`. With `inclusive`, the row itself
+    counts too.
     """
     keys = [*by, SLICE]
-    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    carried = {name: f"{name}_carried" for name in folds}
-    carry = (
-        rows.groupBy(*keys)
-        .agg(*(fold.aggregate(column).alias(name) for name, (fold, column) in folds.items()))
-        .select(
-            *keys,
-            *(fold.aggregate(name).over(earlier_slices).alias(carried[name]) for name, (fold, _) in folds.items()),
-        )
-    )
-    return (
-        rows.withColumns({name: fold.aggregate(column).over(in_slice) for name, (fold, column) in folds.items()})
-        .join(carry, keys)
-        .withColumns({name: fold.combine(F.col(carried[name]), F.col(name)) for name, (fold, _) in folds.items()})
-        .drop(*carried.values())
-    )
+
+    def accumulated(entries: DataFrame, window: WindowSpec, last: int) -> DataFrame:
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        return entries.withColumns({name: fold.over(name, frame) for name, (fold, _) in folds.items()})
+
+    own = rows.withColumns({name: F.col(column) for name, (_, column) in folds.items()})
+    slice_totals = own.groupBy(*keys).agg(*(fold.aggregate(name).alias(name) for name, (fold, _) in folds.items()))
+    carried = accumulated(slice_totals, Window.partitionBy(*by).orderBy(SLICE), -1)
+    # What the earlier slices hold opens each slice as one more row. A join would add filters to only
+    # one of the two uses of `rows`, which could then no longer share a scan.
+    opened = own.unionByName(carried.withColumn("opens_slice", F.lit(True)), allowMissingColumns=True)
+    in_slice = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("opens_slice"), *order)
+    return accumulated(opened, in_slice, 0 if inclusive else -1).where("opens_slice IS NULL").drop("opens_slice")
 
 
 def slice_borders(spark: SparkSession, column: str) -> Column:
@@ -79,9 +79,8 @@ def slice_borders(spark: SparkSession, column: str) -> Column:
 
 def with_value_slices(rows: DataFrame, column: str, borders: Sequence[float], descending: bool = False) -> DataFrame:
     """Add the `slice` for an order by `column`."""
-    # Known to be non-null, the slice adds no filter, so both uses in `with_running` share one shuffle.
-    number = F.expr(f"{'-' if descending else ''}coalesce(int({SLICE}), 0)")
-    return with_bucket(rows, column, borders, SLICE).withColumn(SLICE, number)
+    number = F.col(SLICE).cast("int")
+    return with_bucket(rows, column, borders, SLICE).withColumn(SLICE, -number if descending else number)
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
