@@ -18,10 +18,11 @@ def is_exactly(column: str, texts: Sequence[str]) -> Column:
     """Whether the column equals one of the texts byte for byte.
 
     The first test is pushed down to the source. The second stays in Spark, because some databases
-    ignore case or trailing spaces when they compare.
+    ignore case or trailing spaces when they compare. It isn't written as a comparison, which the
+    optimizer would drop as implied by the first.
     """
     value = F.col(column)
-    return value.isin(*texts) & value.cast("binary").isin(*(text.encode() for text in texts))
+    return value.isin(*texts) & F.array_contains(F.lit(list(texts)), value)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
