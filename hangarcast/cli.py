@@ -1,6 +1,7 @@
 """The command line: the three core jobs, the ingest jobs, and the ready-made reports."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -13,15 +14,19 @@ from hangarcast.domain import DEFAULT_RULE, LabelRule
 from hangarcast.errors import HangarcastError, MissingInputError
 from hangarcast.model.store import MAX_DEPTH
 from hangarcast.model.training import DEFAULT_SETTINGS, MAX_BINS, TreeSettings
+from hangarcast.operators.sensors import with_day
 from hangarcast.operators.splits import DEFAULT_SEED
 from hangarcast.plans import ingest
 from hangarcast.plans.jobs import classify_case
 from hangarcast.plans.workflow import JOB_CODES, Workflow
-from hangarcast.queries.catalog import QUERIES
+from hangarcast.queries.catalog import QUERIES, purpose_of
+from hangarcast.queries.fleet import Fleet
 from hangarcast.runtime import session_settings
 from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.tables import ParquetSource, Source, write_table
 from hangarcast.streaming.daily_means import SensorFolderMeans
+from hangarcast.streaming.retraining import LiveRetraining
+from hangarcast.streaming.running import await_all
 
 logger = logging.getLogger("hangarcast")
 
@@ -32,6 +37,17 @@ _SENSORS = "folder of sensor CSV files"
 _UTILIZATION = "table of daily utilisation figures"
 _INTERRUPTIONS = "table of the maintenance log"
 _RESULT = f"write the whole result here as Parquet, instead of printing its first {SHOWN_ROWS} rows"
+_DATA = "folder that holds the fleet tables"
+_INTERVAL = "keep running and look this often, such as '1 minute'"
+
+# The parameters that some of the ready-made queries take, with their type and meaning.
+_QUERY_OPTIONS = {
+    "model_path": (str, "the model to apply, if not the folder's stored_tree"),
+    "model_folder": (str, "where to save the fitted model"),
+    "table": (str, "where to keep the query's table; streams and merges resume from it"),
+    "interval": (str, f"streams: {_INTERVAL}"),
+    "batch_bytes": (int, "streams: read at most this many bytes per micro-batch"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,7 +76,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         interruptions=options.interruptions,
         requests=options.requests,
         rule=LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days),
-        settings=TreeSettings(options.max_depth, options.max_bins, merge_leaves=bool(options.spark_ml_model)),
+        settings=TreeSettings(options.max_depth, options.max_bins),
         seed=options.seed,
         single_file=options.single_file,
         spark_ml_folder=options.spark_ml_model,
@@ -103,9 +119,21 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     SensorFolderMeans(spark, options.output).run(options.sensors, options.interval)
 
 
+def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save a new model version whenever new readings have arrived."""
+    fleet = Fleet(spark, options.data)
+    readings = with_day(fleet.stream("sensor_readings"))
+    sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")
+    await_all(LiveRetraining(spark, options.table).start(readings, *sources, options.model_folder, options.interval))
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of fleet tables."""
-    _deliver(QUERIES[options.name](spark, options.data), options.output)
+    query = QUERIES[options.name]
+    given = {name: getattr(options, name) for name in _QUERY_OPTIONS if getattr(options, name) is not None}
+    if refused := given.keys() - inspect.signature(query).parameters.keys():
+        raise HangarcastError(f"{options.name} doesn't take {', '.join(map(_flag, sorted(refused)))}")
+    _deliver(query(spark, options.data, **given), options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -148,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         (audit, _audit_options),
         (snapshot, _snapshot_options),
         (watch, _watch_options),
+        (retrain, _retrain_options),
         (report, _report_options),
     ):
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -213,10 +242,25 @@ def _snapshot_options(options: argparse.ArgumentParser) -> None:
 def _watch_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--sensors", required=True, help=_SENSORS)
     options.add_argument("--output", required=True, help="folder of the table, from which a later run resumes")
-    options.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    options.add_argument("--interval", help=_INTERVAL)
+
+
+def _retrain_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--data", required=True, help=_DATA)
+    options.add_argument("--table", required=True, help="folder for the daily means, from which a later run resumes")
+    options.add_argument("--model-folder", required=True, help="where to save the model versions")
+    options.add_argument("--interval", help=_INTERVAL)
 
 
 def _report_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
-    options.add_argument("--data", required=True, help="folder that holds the fleet tables")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "queries:\n" + "\n".join(f"  {name}\n      {purpose_of(name)}" for name in QUERIES)
+    options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    options.add_argument("--data", required=True, help=_DATA)
     options.add_argument("--output", help=_RESULT)
+    for name, (kind, meaning) in _QUERY_OPTIONS.items():
+        options.add_argument(_flag(name), type=kind, help=meaning)
+
+
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")

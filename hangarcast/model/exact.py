@@ -1,6 +1,5 @@
 """Grows a Gini tree with no approximation and fixed tie rules, so equal data gives an equal model."""
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
 from hangarcast.model.tree import ROOT, Node, Tree
-from hangarcast.operators.binning import count_cells
+from hangarcast.operators.binning import binned_features, count_cells
 from hangarcast.operators.thresholds import GAIN_TOLERANCE, exact_borders, feature_values
 from hangarcast.runtime import materialize
 
@@ -32,10 +31,7 @@ def grow_exact_tree(examples: DataFrame, max_depth: int = 5, bins: int = 32) ->
     values = feature_values(examples)
     if values.size == 0:
         return Tree.untrained()
-    found = exact_borders(values, bins).collect()
-    borders = {name: sorted(row.value for row in found if row.feature == name) for name in FEATURES}
-    upper_ends = {name: [*borders[name], math.inf] for name in FEATURES}
-    cells = materialize(count_cells(examples, borders, upper_ends, ["num_label"]))
+    cells = materialize(count_cells(examples, binned_features(exact_borders(values, bins)), ["num_label"]))
 
     nodes = {ROOT: Node.leaf(ROOT, values.size - values.positives, values.positives)}
     for depth in range(max_depth):

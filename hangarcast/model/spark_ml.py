@@ -1,7 +1,10 @@
-"""Reads the nodes out of Spark ML's tree models."""
+"""Between this library and Spark ML: feature vectors, the nodes of its tree models, and its evaluator."""
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import DataFrame
 
 from hangarcast.domain import FEATURES
 from hangarcast.errors import InvalidModelError
@@ -10,6 +13,20 @@ from hangarcast.model.tree import ROOT, Node, Tree
 SparkTree = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 
 
+def with_feature_vector(rows: DataFrame) -> DataFrame:
+    """Add `features`, the vector that Spark ML's models take. The four features must be finite."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+
+
+def evaluator_area(outcomes: DataFrame, metric: str, score: str) -> float:
+    """Spark ML's `areaUnderROC` or `areaUnderPR` of a model's output column, with every score a point.
+
+    Each row of `outcomes` stands for `size` examples.
+    """
+    evaluator = BinaryClassificationEvaluator(labelCol="num_label", weightCol="size", rawPredictionCol=score, numBins=0)
+    return evaluator.setMetricName(metric).evaluate(outcomes)
+
+
 def as_tree(model: SparkTree) -> Tree:
     """The nodes of a model that was fitted on the four features and a 0/1 label."""
     classifies = isinstance(model, DecisionTreeClassificationModel)

@@ -13,16 +13,15 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
-from hangarcast.model.spark_ml import SparkTree, as_tree
+from hangarcast.model.spark_ml import SparkTree, as_tree, with_feature_vector
 from hangarcast.model.store import MAX_DEPTH
 from hangarcast.model.tree import Tree
-from hangarcast.operators.binning import count_cells, feature_quantiles
+from hangarcast.operators.binning import binned_features, count_cells, feature_quantiles
 from hangarcast.runtime import concurrently, materialize
 
 MAX_BINS = 128
@@ -72,8 +71,8 @@ def fit_spark_models(examples: DataFrame, labels: Sequence[str], settings: TreeS
     if not levels or not labels:
         return []
     borders = {name: [(low + high) / 2 for low, high in pairwise(values)] for name, values in levels.items()}
-    cells = materialize(count_cells(examples, borders, levels, labels))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
+    cells = materialize(count_cells(examples, binned_features(borders, levels), labels))
+    vectors = with_feature_vector(cells)
 
     def fit(label: str) -> SparkTree:
         classes = F.expr(f"stack(2, 0D, size - `{label}`, 1D, `{label}`)").alias("label", "weight")

@@ -83,6 +83,25 @@ class Tree:
         """The nodes in which rows end."""
         return [node for node in self.nodes.values() if node.is_leaf]
 
+    def thresholds(self, feature: str) -> list[float]:
+        """The distinct values at which the tree splits on a feature, ascending."""
+        return sorted({node.threshold for node in self.nodes.values() if node.feature == feature})
+
+    def rule_of(self, node: Node) -> str:
+        """The condition under which a row reaches a node, with only the tightest bounds of each feature."""
+        lower, upper = {}, {}
+        for depth, turn in enumerate(node.path[1:], start=1):
+            split = self.nodes[node.path[:depth]]
+            bounds, tightest = (upper, min) if turn == "L" else (lower, max)
+            bounds[split.feature] = tightest(bounds.get(split.feature, split.threshold), split.threshold)
+        tests = (
+            f"{name} {comparison} {bounds[name]!r}"
+            for name in FEATURES
+            for comparison, bounds in ((">", lower), ("<=", upper))
+            if name in bounds
+        )
+        return " AND ".join(tests) or "true"
+
     def cut(self, depth: int) -> "Tree":
         """The top of this tree. Splits are chosen greedily, so it is the tree of that depth limit."""
         return Tree(
@@ -99,9 +118,11 @@ class Tree:
         """The positive training share of that leaf."""
         return F.expr(self.to_sql(lambda leaf: double_sql(leaf.probability)))
 
-    def to_sql(
-        self, at_leaf: Callable[[Node], str], at_split: Callable[[Node, str, str], str] | None = None
-    ) -> str:
+    def rule(self) -> Column:
+        """The `rule_of` that leaf."""
+        return F.expr(self.to_sql(lambda leaf: f"'{self.rule_of(leaf)}'"))
+
+    def to_sql(self, at_leaf: Callable[[Node], str], at_split: Callable[[Node, str, str], str] | None = None) -> str:
         """Fold the tree into SQL. `at_split` joins the SQL of two children; it defaults to `branch_sql`."""
         combine = at_split or branch_sql
 

@@ -4,13 +4,15 @@ The input is `scoring.day_risks`, one row per aircraft and calendar day. A windo
 is therefore bounded by the calendar, however many readings that aircraft has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, LabelRule
+from hangarcast.functions.measures import ratio, total
 from hangarcast.functions.verdicts import is_warned, label_text
 from hangarcast.operators.labels import covered_days, is_positive, positive_days, relevant_entries
 from hangarcast.operators.running import with_rank
+from hangarcast.runtime import materialize
 
 
 def watchlist(risks: DataFrame) -> DataFrame:
@@ -50,14 +52,50 @@ def episodes(risks: DataFrame, log: DataFrame, rule: LabelRule = DEFAULT_RULE) -
 
 def warning_leads(risks: DataFrame, log: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Per day with a relevant interruption: the scored and warned days leading up to it, and the earliest warning."""
+    return _run_ups(risks, log, rule).agg(
+        F.count("probability").cast("int").alias("scored_days"),
+        F.count_if(is_warned()).cast("int").alias("warned_days"),
+        F.max(F.when(is_warned(), F.col("days_ahead"))).alias("lead_days"),
+    )
+
+
+def threshold_tradeoff(
+    risks: DataFrame, log: DataFrame, rule: LabelRule = DEFAULT_RULE, notice_days: int = 1
+) -> DataFrame:
+    """What warning at or above each of the tree's probabilities would cost and catch.
+
+    `warned_days` would be inspected, `false_days` of them in vain. Of the days with an interruption,
+    `announced` had such a warning within the horizon and at least `notice_days` before.
+    """
+    # Both halves read the risks, which are few next to the readings behind them.
+    risks = materialize(risks)
+    days = risks.join(positive_days(log, rule), list(AIRCRAFT_DAY), "left").select(
+        "probability", F.lit(1).alias("warned_days"), (~is_positive()).cast("int").alias("false_days")
+    )
+    in_time = F.when(F.col("days_ahead") >= notice_days, F.col("probability"))
+    events = _run_ups(risks, log, rule).agg(F.max(in_time).alias("probability"), F.lit(1).alias("announced"))
+    counts = ("warned_days", "false_days", "announced")
+    # The windows see one row per leaf at most.
+    descending = Window.orderBy(F.desc_nulls_last("threshold"))
+    whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        days.unionByName(events, allowMissingColumns=True)
+        .groupBy(F.col("probability").alias("threshold"))
+        .agg(*(total(name).alias(name) for name in counts))
+        .select(
+            "threshold",
+            *(F.sum(name).over(descending).alias(name) for name in counts),
+            ratio(F.sum("announced").over(descending), F.sum("announced").over(whole)).alias("announced_share"),
+        )
+        .where("threshold IS NOT NULL")
+    )
+
+
+def _run_ups(risks: DataFrame, log: DataFrame, rule: LabelRule) -> GroupedData:
+    """For each day with a relevant interruption, the days that look ahead to it, with their risk if they have one."""
     event_days = relevant_entries(log, rule).select(*AIRCRAFT_DAY).distinct()
     return (
         covered_days(event_days, rule.horizon_days)
         .join(risks, list(AIRCRAFT_DAY), "left")
         .groupBy("aircraftid", F.date_add("timeid", "days_ahead").alias("timeid"))
-        .agg(
-            F.count("probability").cast("int").alias("scored_days"),
-            F.count_if(is_warned()).cast("int").alias("warned_days"),
-            F.max(F.when(is_warned(), F.col("days_ahead"))).alias("lead_days"),
-        )
     )

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
@@ -13,6 +13,8 @@ from hangarcast.functions.literals import double_sql
 # An approximate quantile is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 1000
 
+PerFeature = Mapping[str, Sequence[float]]
+
 
 def feature_quantiles(examples: DataFrame, shares: Sequence[float]) -> DataFrame:
     """One row with `row_count` and, per feature, the array of its approximate quantiles."""
@@ -39,19 +41,21 @@ def with_bucket(rows: DataFrame, value: str, borders: Sequence[float], name: str
     return Bucketizer(splits=splits, inputCol=value, outputCol=name).transform(rows)
 
 
-def count_cells(
-    examples: DataFrame,
-    borders: Mapping[str, Sequence[float]],
-    bin_values: Mapping[str, Sequence[float]],
-    labels: Sequence[str],
-) -> DataFrame:
-    """Count the examples (`size`) and sum each of `labels` per combination of feature bins.
+def binned_features(borders: PerFeature, bin_values: PerFeature | None = None) -> list[Column]:
+    """Each feature replaced by the value that stands for its bin; by default that is the bin's upper end.
+
+    A feature's ascending `borders` belong to the bin below them.
+    """
+    values = bin_values or {name: [*borders[name], math.inf] for name in FEATURES}
+    return [F.expr(_bin_sql(name, borders[name], values[name])).alias(name) for name in FEATURES]
+
+
+def count_cells(examples: DataFrame, features: Sequence[Column], labels: Sequence[str]) -> DataFrame:
+    """Count the examples (`size`) and sum each of `labels` per combination of `binned_features`.
 
-    A feature's ascending `borders` belong to the bin below them, and `bin_values` stand for its
-    bins in the result. The number of cells is bounded by the bins, not by the input.
+    The number of cells is bounded by the bins, not by the input.
     """
-    binned = (F.expr(_bin_sql(name, borders[name], bin_values[name])).alias(name) for name in FEATURES)
-    return examples.groupBy(*binned).agg(F.count("*").alias("size"), *(F.sum(name).alias(name) for name in labels))
+    return examples.groupBy(*features).agg(F.count("*").alias("size"), *(F.sum(name).alias(name) for name in labels))
 
 
 def _bin_sql(feature: str, borders: Sequence[float], values: Sequence[float]) -> str:

@@ -18,9 +18,14 @@ _SKETCH_POINTS = 500
 _SKETCH_ACCURACY = 1000
 
 
+def with_classes(examples: DataFrame) -> DataFrame:
+    """Each example as a group of its own, with either one of `positives` or one of `negatives`."""
+    return examples.selectExpr("*", "num_label AS positives", "1 - num_label AS negatives")
+
+
 def class_counts(examples: DataFrame, *by: Column | str) -> DataFrame:
     """The `positives` and `negatives` of each group."""
-    return examples.groupBy(*by).agg(F.expr("sum(num_label) AS positives"), F.expr("sum(1 - num_label) AS negatives"))
+    return regrouped(with_classes(examples), *by)
 
 
 def regrouped(counts: DataFrame, *by: Column | str) -> DataFrame:

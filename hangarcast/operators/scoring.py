@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import AIRCRAFT_DAY, FEATURES, SENSOR_FEATURE
 from hangarcast.functions.measures import all_finite
 from hangarcast.functions.parsing import parse_day
-from hangarcast.functions.verdicts import verdict_columns
+from hangarcast.functions.verdicts import is_warned, verdict_columns
 from hangarcast.model.tree import Tree
 from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.reach import LeafReach
@@ -24,6 +24,12 @@ def score_rows(rows: DataFrame, tree: Tree) -> DataFrame:
     return walked.withColumns(verdict_columns())
 
 
+def explained_warnings(rows: DataFrame, tree: Tree) -> DataFrame:
+    """The feature rows that raise an alarm, with their `probability` and the `rule` of their leaf."""
+    warned = rows.where(all_finite(*FEATURES)).withColumn("probability", tree.probability()).where(is_warned())
+    return warned.withColumn("rule", tree.rule())
+
+
 def daily_reach(utilization: DataFrame, reach: LeafReach) -> DataFrame:
     """Per aircraft-day, its number of `utilization_rows` and the leaves that their figures allow."""
     return (

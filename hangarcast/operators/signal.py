@@ -28,14 +28,13 @@ def label_balance(
 
     Each day gets its distance to the next interruption of each kind, so one pass serves all horizons.
     """
-    distance_of = {kind: f"days_to_{position}" for position, kind in enumerate([*rule.kinds, ANY_KIND])}
+    kinds = rule.kinds
+    distance_of = {kind: f"days_to_{position}" for position, kind in enumerate([*kinds, ANY_KIND])}
+    nearest = (F.min(F.when(F.col("kind") == kind, F.col("days_ahead"))).alias(distance_of[kind]) for kind in kinds)
     distances = (
         covered_days(relevant_entries(log, rule), max(horizons))
         .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            *(F.min(F.when(F.col("kind") == kind, F.col("days_ahead"))).alias(distance_of[kind]) for kind in rule.kinds),
-            F.min("days_ahead").alias(distance_of[ANY_KIND]),
-        )
+        .agg(*nearest, F.min("days_ahead").alias(distance_of[ANY_KIND]))
     )
     rows_per_day = utilization_figures(utilization).groupBy(*AIRCRAFT_DAY).agg(F.count("*").alias("row_count"))
     days = rows_per_day.join(readings.select(*AIRCRAFT_DAY).distinct(), list(AIRCRAFT_DAY))
@@ -52,7 +51,8 @@ def label_balance(
         days.join(distances, list(AIRCRAFT_DAY), "left")
         .agg(total("row_count").alias("row_count"), F.array(*cases).alias("cases"))
         .select("row_count", F.inline("cases"))
-        .select("horizon_days", "kind", "row_count", "positives", ratio("positives", "row_count").alias("positive_share"))
+        .select("horizon_days", "kind", "row_count", "positives")
+        .withColumn("positive_share", ratio("positives", "row_count"))
     )
 
 
@@ -85,5 +85,6 @@ def series_roc(readings: DataFrame, log: DataFrame, rule: LabelRule = DEFAULT_RU
         .groupBy(*AIRCRAFT_DAY, "series")
         .agg(F.avg("value").alias("score"))
     )
-    labelled = join_day_facts(cases, positive_days(log, rule), "left").withColumn("num_label", is_positive().cast("int"))
+    matched = join_day_facts(cases, positive_days(log, rule), "left")
+    labelled = matched.withColumn("num_label", is_positive().cast("int"))
     return approximate_roc_area(labelled, ["series"]).withColumnRenamed("row_count", "cases")

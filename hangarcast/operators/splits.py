@@ -19,7 +19,9 @@ DEFAULT_SEED = 17
 _HASH_DIGITS = 4
 
 
-def random_part(weights: Sequence[float] = DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED, row_id: str | None = None) -> Column:
+def random_part(
+    weights: Sequence[float] = DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED, row_id: str | None = None
+) -> Column:
     """An independent draw for every row.
 
     With the name of a unique `row_id` column, the draw depends on that id and the seed alone.

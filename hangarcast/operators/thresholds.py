@@ -83,16 +83,18 @@ def best_thresholds(examples: DataFrame) -> DataFrame:
     )
 
 
-def exact_borders(values: FeatureValues, bins: int) -> DataFrame:
-    """Per feature, its distinct values at the ranks ceil(k * size / bins) for 0 < k < bins."""
+def exact_borders(values: FeatureValues, bins: int) -> dict[str, list[float]]:
+    """Per feature, its distinct values at the ranks ceil(k * size / bins) for 0 < k < bins, ascending."""
     below = {"positives_below": (SUM, "positives"), "negatives_below": (SUM, "negatives")}
-    return (
+    borders = (
         with_running(values.sliced(), ["position"], ["value"], below)
         .withColumn("rows_below", F.expr("positives_below + negatives_below"))
         .withColumn("next_border", F.expr(f"rows_below * {bins} DIV {values.size} + 1"))
         .where(f"next_border < {bins} AND next_border * {values.size} <= (rows_below + positives + negatives) * {bins}")
         .select(_feature_name(), "value")
+        .collect()
     )
+    return {name: sorted(row.value for row in borders if row.feature == name) for name in FEATURES}
 
 
 def _lowest_near_best(candidates: DataFrame, *by: str) -> DataFrame:

@@ -13,7 +13,8 @@ from hangarcast.domain import FEATURES
 from hangarcast.functions.literals import double_sql
 from hangarcast.functions.measures import gini_decrease, ratio, total
 from hangarcast.model.tree import Tree
-from hangarcast.operators.metrics import areas, class_counts, for_each_of, regrouped
+from hangarcast.operators.binning import binned_features
+from hangarcast.operators.metrics import areas, class_counts, for_each_of, regrouped, with_classes
 
 # Below this total decrease in impurity, a tree separates nothing.
 _NO_SEPARATION = 1e-9
@@ -29,12 +30,25 @@ def tree_areas(examples: DataFrame, tree: Tree, by: Sequence[str], *more: Column
     return areas(probability_counts(examples, tree, *by), by, *more)
 
 
-def compare_scores(examples: DataFrame, scores: Mapping[str | int, Column]) -> DataFrame:
-    """`row_count` and both areas for each named score with few values, in one pass; always one row per `name`."""
-    columns = [f"score_{position}" for position in range(len(scores))]
-    counts = class_counts(examples, *(score.alias(column) for score, column in zip(scores.values(), columns)))
+def cell_counts(examples: DataFrame, tree: Tree) -> DataFrame:
+    """Class counts of the examples that no threshold of the tree tells apart, with features that stand for them.
+
+    A deep tree's expression is too long for the JVM to compile. Applied to these few cells instead
+    of to every example, that doesn't matter.
+    """
+    borders = {name: tree.thresholds(name) for name in FEATURES}
+    return class_counts(examples, *binned_features(borders))
+
+
+def compare_scores(counts: DataFrame, scores: Mapping[str | int, Column]) -> DataFrame:
+    """`row_count` and both areas for each named score with few values, in one pass; always one row per `name`.
+
+    `counts` has `positives`, `negatives` and whatever the scores are computed from.
+    """
+    columns = {f"score_{position}": score for position, score in enumerate(scores.values())}
+    combinations = regrouped(counts, *(score.alias(column) for column, score in columns.items()))
     named = F.map_from_arrays(F.lit(list(scores)), F.array(*columns))
-    per_score = regrouped(counts.select("*", F.explode(named).alias("name", "score")), "name", "score")
+    per_score = regrouped(combinations.select("*", F.explode(named).alias("name", "score")), "name", "score")
     return for_each_of(areas(per_score, ["name"]), "name", list(scores), ["row_count"])
 
 
@@ -44,8 +58,8 @@ def raw_and_probability_areas(examples: DataFrame, tree: Tree) -> DataFrame:
     `raw` is what Spark ML's `BinaryClassificationEvaluator` reports by default. It favours large
     leaves, so `prob` is the one to judge a model by.
     """
-    raw = F.expr(tree.to_sql(lambda leaf: double_sql(leaf.positives)))
-    return compare_scores(examples, {"raw": raw, "prob": tree.probability()}).withColumnRenamed("name", "score")
+    scores = {"raw": F.expr(tree.to_sql(lambda leaf: double_sql(leaf.positives))), "prob": tree.probability()}
+    return compare_scores(with_classes(examples), scores).withColumnRenamed("name", "score")
 
 
 def node_drift(examples: DataFrame, tree: Tree) -> DataFrame:
@@ -56,13 +70,14 @@ def node_drift(examples: DataFrame, tree: Tree) -> DataFrame:
         ratio("positives", F.expr("negatives + positives")).alias("stored_positive_share"),
     )
     reached = regrouped(_counts_along_paths(examples, tree), "node")
+    root_count = F.max("row_count").over(Window.partitionBy(F.substring("node", 1, 1)))
     return (
         stored.join(reached, "node", "left")
         .withColumn("row_count", F.expr("coalesce(positives + negatives, 0)"))
         .select(
             "node",
             "row_count",
-            ratio("row_count", F.max("row_count").over(Window.partitionBy(F.substring("node", 1, 1)))).alias("row_share"),
+            ratio("row_count", root_count).alias("row_share"),
             ratio("positives", "row_count").alias("positive_share"),
             "stored_row_share",
             "stored_positive_share",
@@ -80,8 +95,8 @@ def feature_importance(examples: DataFrame, tree: Tree) -> DataFrame:
     def summary(feature: str) -> Column:
         nodes = [node.path for node in tree.nodes.values() if node.feature == feature]
         share = ratio(total(F.when(F.col("node").isin(nodes), F.col("decrease"))), total("decrease"))
-        importance = F.when(total("decrease") >= _NO_SEPARATION, share).otherwise(0.0)
-        return F.struct(F.lit(feature).alias("feature"), F.lit(len(nodes)).alias("splits"), importance.alias("importance"))
+        importance = F.when(total("decrease") >= _NO_SEPARATION, share).otherwise(0.0).alias("importance")
+        return F.struct(F.lit(feature).alias("feature"), F.lit(len(nodes)).alias("splits"), importance)
 
     return decreases.agg(F.array(*map(summary, FEATURES)).alias("features")).select(F.inline("features"))
 

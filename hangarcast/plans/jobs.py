@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, SENSOR_FEATURE, LabelRule
 from hangarcast.functions.measures import all_finite
+from hangarcast.functions.weeks import around_weeks, distinct_weeks
 from hangarcast.model.spark_ml import as_tree
 from hangarcast.model.store import load_tree, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
@@ -21,7 +23,7 @@ from hangarcast.operators.scoring import SCORED, answer_cases, parse_requests
 from hangarcast.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VALIDATION, random_part
 from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
-from hangarcast.runtime import cached, materialize, small_frame
+from hangarcast.runtime import cached, small_frame
 from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
 from hangarcast.sources.tables import Source, read_columns, write_table
 from hangarcast.sources.training_csv import read_training_csv, write_training_csv
@@ -77,10 +79,12 @@ def train_model(
 ) -> JobResult:
     """Job 2: split the training CSV at random, fit and save the tree, and report its validation areas.
 
-    Rows with a missing feature are skipped and counted. With `spark_ml_folder`, the fitted Spark ML
-    model is saved there too, for programs that load it with Spark ML.
+    Rows with a missing feature are skipped and counted. With `spark_ml_folder`, the tree is fitted as
+    a `DecisionTreeClassificationModel` and saved there too, for programs that load it with Spark ML.
     """
     started = time.monotonic()
+    if spark_ml_folder:
+        settings = replace(settings, merge_leaves=True)
     part = F.when(all_finite(*FEATURES), random_part(weights, seed))
     training_set = with_num_label(read_training_csv(spark, training_folder))
     with cached(training_set.select(*FEATURES, "num_label", part.alias("part"))) as rows:
@@ -116,11 +120,11 @@ def classify_case(
         read_sensor_readings(spark, sensor_folder, aircraft).where(is_case),
         utilization_figures(read_columns(spark, utilization, UTILIZATION_COLUMNS)).where(is_case),
         tree,
-    )
-    answer = materialize(answer.select(*AIRCRAFT_DAY, *ANSWER_COLUMNS))
-    case = answer.first()
+    ).select(*AIRCRAFT_DAY, *ANSWER_COLUMNS)
+    with many_small_files(spark):
+        (case,) = answer.collect()
     outcome = f"{case.verdict} (probability {case.probability:.3f})" if case.status == SCORED else case.status
-    return _finished(f"{aircraft} on {day}: {outcome}", answer, started)
+    return _finished(f"{aircraft} on {day}: {outcome}", small_frame(spark, [case], answer.schema), started)
 
 
 def classify_requests(
@@ -143,8 +147,13 @@ def classify_requests(
 def write_answers(
     requests: DataFrame, readings: DataFrame, utilization: DataFrame, tree: Tree, table: str
 ) -> DataFrame:
-    """Replace `table` with one answer per request. A bad request gets a status and never stops the job."""
-    answers = answer_cases(parse_requests(requests), readings, utilization, tree)
+    """Replace `table` with one answer per request. A bad request gets a status and never stops the job.
+
+    Requests are mostly about recent days, so history outside the requested weeks is skipped at the source.
+    """
+    cases = parse_requests(requests)
+    is_wanted = around_weeks("timeid", distinct_weeks(cases))
+    answers = answer_cases(cases, readings.where(is_wanted), utilization.where(is_wanted), tree)
     return write_table(answers.select("request_id", *AIRCRAFT_DAY, *ANSWER_COLUMNS), table)
 
 

@@ -19,10 +19,11 @@ from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_tree,
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import complete
 from hangarcast.operators.labels import busiest_subsystems, labelled_for_subsystems
+from hangarcast.operators.metrics import with_classes
 from hangarcast.operators.scoring import score_rows
 from hangarcast.operators.splits import TRAIN, VALIDATION, part_by_aircraft, part_by_row_number
-from hangarcast.operators.tree_reports import compare_scores, tree_areas
-from hangarcast.runtime import concurrently, materialize, small_frame
+from hangarcast.operators.tree_reports import cell_counts, compare_scores, tree_areas
+from hangarcast.runtime import cached, concurrently, materialize, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def retrain_and_promote(
     rows = examples.withColumn("part", part_by_row_number())
     trees = {"new": fit_tree(_part(rows, TRAIN), settings), "stored": in_service}
     scores = {name: tree.probability() for name, tree in trees.items()}
-    new, stored = sorted(compare_scores(_part(rows, VALIDATION), scores).collect())
+    new, stored = sorted(compare_scores(with_classes(_part(rows, VALIDATION)), scores).collect())
     winner = new if new.roc_area is not None and new.roc_area > stored.roc_area else stored
     save_tree(spark, trees[winner.name], model_folder)
     logger.info("ROC area: new %s, stored %s; the %s model is current", new.roc_area, stored.roc_area, winner.name)
@@ -75,22 +76,24 @@ def cross_validate_depth(
 ) -> DataFrame:
     """Choose the depth with the best mean ROC area, and save the tree of that depth on all examples.
 
-    A shallow tree is the top of a deep one. So each fold, and the whole set, is fitted once at the
-    greatest depth, all at the same time, and cut as needed.
+    The examples are read once. A shallow tree is the top of a deep one, so each fold, and the whole
+    set, is fitted once at the greatest depth, all at the same time, and cut as needed.
     """
     spark = examples.sparkSession
     deepest = TreeSettings(max(depths), max_bins)
-    fold_of_row = F.pmod("row_id", folds)
-    training_sets = [examples.where(fold_of_row != fold) for fold in range(folds)]
-    *fold_trees, whole_tree = concurrently(spark, lambda rows: fit_tree(rows, deepest), [*training_sets, examples])
+    rows = examples.select(*FEATURES, "num_label", F.pmod("row_id", folds).alias("fold"))
 
-    def validate(fold: int) -> list[tuple]:
-        tree = fold_trees[fold]
-        scores = {depth: tree.cut(depth).probability() for depth in depths}
-        measured = compare_scores(examples.where(fold_of_row == fold), scores).collect()
-        return [(row.name, fold, tree.root.size, row.row_count, row.roc_area) for row in measured]
+    def fit_and_validate(fold: int | None) -> tuple[Tree, list[tuple]]:
+        if fold is None:
+            return fit_tree(rows, deepest), []
+        tree = fit_tree(rows.where(F.col("fold") != fold), deepest)
+        held_out = cell_counts(rows.where(F.col("fold") == fold), tree)
+        measured = compare_scores(held_out, {depth: tree.cut(depth).probability() for depth in depths}).collect()
+        return tree, [(row.name, fold, tree.root.size, row.row_count, row.roc_area) for row in measured]
 
-    results = [row for rows in concurrently(spark, validate, range(folds)) for row in rows]
+    with cached(rows):
+        (whole_tree, _), *validated = concurrently(spark, fit_and_validate, [None, *range(folds)])
+    results = [result for _, fold_results in validated for result in fold_results]
 
     def mean_area(candidate: int) -> float:
         return fmean([area for depth, *_, area in results if depth == candidate and area is not None] or [0.0])
@@ -155,7 +158,8 @@ def fit_subsystem_trees(
         return small_frame(spark, [], schema)
     labels = {f"label_{position}": code for position, code in enumerate(subsystems)}
     rows = complete(labelled_for_subsystems(readings, utilization, log, labels, rule))
-    trees = dict(zip(subsystems, fit_trees(materialize(rows.select(*FEATURES, *labels)), list(labels), settings)))
+    fitted = fit_trees(materialize(rows.select(*FEATURES, *labels)), list(labels), settings)
+    trees = dict(zip(subsystems, fitted, strict=True))
 
     def save(subsystem: str) -> tuple:
         tree = trees[subsystem]

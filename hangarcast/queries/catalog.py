@@ -5,11 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast.queries import evaluation, features, labels, scoring, sensors, splits, training, upkeep
+from hangarcast.queries import evaluation, features, labels, monitoring, scoring, sensors, splits, training, upkeep
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (sensors, features, labels, splits, training, evaluation, scoring, upkeep)
+    for module in (sensors, features, labels, splits, training, evaluation, scoring, monitoring, upkeep)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def purpose_of(name: str) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(QUERIES[name]).partition("\n")[0]

@@ -18,31 +18,35 @@ from hangarcast.queries.shared_sql import (
 )
 
 
-def stored_tree_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tree_areas(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored tree's exact ROC and precision-recall areas, ranked by raw leaf count and by probability."""
     fleet = Fleet(spark, data_dir)
-    return tree_reports.raw_and_probability_areas(fleet.examples, fleet.load_tree())
+    return tree_reports.raw_and_probability_areas(fleet.examples, fleet.load_tree(model_path))
 
 
 STORED_TREE_AREAS_SQL = statement(
     EXAMPLES,
     scored("examples"),
-    curve_areas("SELECT unnest(['raw', 'prob']) AS name, unnest([raw_score, probability]) AS score, num_label FROM scored"),
+    curve_areas(
+        "SELECT unnest(['raw', 'prob']) AS name, unnest([raw_score, probability]) AS score, num_label FROM scored"
+    ),
     """
     SELECT name AS score, coalesce(row_count, 0) AS row_count, roc_area, pr_area
     FROM (SELECT unnest(['raw', 'prob']) AS name) LEFT JOIN areas USING (name)""",
 )
 
 
-def stored_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tree_confusion(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored tree's confusion matrix, accuracy, precision, recall and F1."""
     fleet = Fleet(spark, data_dir)
-    return metrics.confusion_report(tree_reports.probability_counts(fleet.examples, fleet.load_tree()))
+    return metrics.confusion_report(tree_reports.probability_counts(fleet.examples, fleet.load_tree(model_path)))
 
 
 _CONFUSION = """
-    count(*) FILTER (probability > 0.5 AND num_label = 1) AS tp, count(*) FILTER (probability > 0.5 AND num_label = 0) AS fp,
-    count(*) FILTER (probability <= 0.5 AND num_label = 0) AS tn, count(*) FILTER (probability <= 0.5 AND num_label = 1) AS fn"""
+    count(*) FILTER (probability > 0.5 AND num_label = 1) AS tp,
+    count(*) FILTER (probability > 0.5 AND num_label = 0) AS fp,
+    count(*) FILTER (probability <= 0.5 AND num_label = 0) AS tn,
+    count(*) FILTER (probability <= 0.5 AND num_label = 1) AS fn"""
 
 STORED_TREE_CONFUSION_SQL = statement(
     EXAMPLES,
@@ -54,10 +58,10 @@ STORED_TREE_CONFUSION_SQL = statement(
 )
 
 
-def stored_tree_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tree_curve(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored tree's ROC and precision-recall points, from which planners choose an alarm threshold."""
     fleet = Fleet(spark, data_dir)
-    return metrics.curve_points(tree_reports.probability_counts(fleet.examples, fleet.load_tree()))
+    return metrics.curve_points(tree_reports.probability_counts(fleet.examples, fleet.load_tree(model_path)))
 
 
 STORED_TREE_CURVE_SQL = statement(
@@ -73,10 +77,10 @@ STORED_TREE_CURVE_SQL = statement(
 )
 
 
-def stored_tree_node_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tree_node_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Drift: where the fleet's labelled days land in the stored tree, beside what it was trained on."""
     fleet = Fleet(spark, data_dir)
-    return tree_reports.node_drift(complete(fleet.labelled), fleet.load_tree())
+    return tree_reports.node_drift(complete(fleet.labelled), fleet.load_tree(model_path))
 
 
 STORED_TREE_NODE_REPORT_SQL = statement(
@@ -85,16 +89,17 @@ STORED_TREE_NODE_REPORT_SQL = statement(
     """
     SELECT node, count(num_label) AS row_count,
            count(num_label) / nullif((SELECT count(*) FROM scored), 0) AS row_share, avg(num_label) AS positive_share,
-           (negatives + positives) / (SELECT negatives + positives FROM stored_tree WHERE node = 'T') AS stored_row_share,
+           (negatives + positives) / (SELECT negatives + positives FROM stored_tree WHERE node = 'T')
+               AS stored_row_share,
            positives / (negatives + positives) AS stored_positive_share
     FROM stored_tree LEFT JOIN walk USING (node) GROUP BY node, negatives, positives""",
 )
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_feature_importance(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How much each feature contributes to the stored tree's separation of the training set."""
     fleet = Fleet(spark, data_dir)
-    return tree_reports.feature_importance(fleet.examples, fleet.load_tree())
+    return tree_reports.feature_importance(fleet.examples, fleet.load_tree(model_path))
 
 
 TREE_FEATURE_IMPORTANCE_SQL = statement(
@@ -132,11 +137,12 @@ FEATURE_AREAS_SQL = statement(
 )
 
 
-def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_backtest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored tree's verdicts against the interruptions that really followed, month by month."""
     fleet = Fleet(spark, data_dir)
+    tree = fleet.load_tree(model_path)
     examples = complete(fleet.labelled).withColumn("month_start", F.trunc("timeid", "month"))
-    months = tree_reports.tree_areas(examples, fleet.load_tree(), ["month_start"], *metrics.confusion_columns())
+    months = tree_reports.tree_areas(examples, tree, ["month_start"], *metrics.confusion_columns())
     return months.select("month_start", "tp", "fp", "tn", "fn", "roc_area")
 
 

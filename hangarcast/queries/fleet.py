@@ -38,6 +38,10 @@ class Fleet(FleetTables):
         """The complete rows of the archived training set."""
         return training_examples(self.read("training_rows"))
 
-    def load_tree(self) -> Tree:
+    def model_path(self, chosen: str | None = None) -> str:
+        """Where the model in service is: at the chosen path, or else in the folder's `stored_tree` table."""
+        return chosen or self.path("stored_tree")
+
+    def load_tree(self, model_path: str | None = None) -> Tree:
         """The model in service; raises `MissingInputError` if there is none."""
-        return load_tree(self.spark, self.path("stored_tree"))
+        return load_tree(self.spark, self.model_path(model_path))

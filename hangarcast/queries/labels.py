@@ -33,7 +33,9 @@ INTERRUPTION_WINDOWS_SQL = statement(
 )
 
 
-def labelled_days(spark: SparkSession, data_dir: str, rule: LabelRule = DEFAULT_RULE, table: str | None = None) -> DataFrame:
+def labelled_days(
+    spark: SparkSession, data_dir: str, rule: LabelRule = DEFAULT_RULE, table: str | None = None
+) -> DataFrame:
     """Store the labelled feature rows in files ordered by aircraft and day, and return them as read back."""
     fleet = Fleet(spark, data_dir)
     rows = labels.labelled_rows(fleet.readings, fleet.utilization, fleet.log, rule)

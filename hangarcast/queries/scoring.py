@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.operators import alerts
 from hangarcast.operators.features import feature_rows
-from hangarcast.operators.scoring import day_risks, score_rows
+from hangarcast.operators.scoring import day_risks, explained_warnings, score_rows
 from hangarcast.plans.jobs import write_answers
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import (
@@ -24,10 +24,12 @@ from hangarcast.runtime import fresh_folder
 from hangarcast.sources.tables import write_table
 
 
-def score_fleet_days(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def score_fleet_days(
+    spark: SparkSession, data_dir: str, table: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store the leaf, probability and verdict of every feature row, and return them as read back."""
     fleet = Fleet(spark, data_dir)
-    scores = score_rows(feature_rows(fleet.readings, fleet.utilization), fleet.load_tree())
+    scores = score_rows(feature_rows(fleet.readings, fleet.utilization), fleet.load_tree(model_path))
     columns = [*AIRCRAFT_DAY, "leaf", "probability", "prediction", "verdict"]
     return write_table(scores.select(columns), table or fresh_folder(spark, "fleet-scores"))
 
@@ -43,10 +45,12 @@ FLEET_SCORES_SQL = statement(
 )
 
 
-def score_request_batch(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def score_request_batch(
+    spark: SparkSession, data_dir: str, table: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store an answer to every request, with the reason where it can't be scored; return them as read back."""
     fleet = Fleet(spark, data_dir)
-    tree = fleet.load_tree()
+    tree = fleet.load_tree(model_path)
     requests = fleet.read("scoring_requests")
     stored = write_answers(requests, fleet.readings, fleet.utilization, tree, table or fresh_folder(spark, "answers"))
     return stored.drop("aircraftid")
@@ -61,9 +65,9 @@ REQUEST_ANSWERS_SQL = statement(
 )
 
 
-def fleet_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_watchlist(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The whole fleet, ranked by each aircraft's most recent risk."""
-    return alerts.watchlist(_risks(Fleet(spark, data_dir)))
+    return alerts.watchlist(_risks(Fleet(spark, data_dir), model_path))
 
 
 FLEET_WATCHLIST_SQL = statement(
@@ -75,10 +79,10 @@ FLEET_WATCHLIST_SQL = statement(
 )
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Consecutive warning days merged into alerts, each marked as confirmed or false."""
     fleet = Fleet(spark, data_dir)
-    return alerts.episodes(_risks(fleet), fleet.log)
+    return alerts.episodes(_risks(fleet, model_path), fleet.log)
 
 
 ALERT_EPISODES_SQL = statement(
@@ -99,10 +103,10 @@ ALERT_EPISODES_SQL = statement(
 )
 
 
-def interruption_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def interruption_warning_lead(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """For every day with a relevant interruption: did the model warn of it, and how many days ahead?"""
     fleet = Fleet(spark, data_dir)
-    return alerts.warning_leads(_risks(fleet), fleet.log)
+    return alerts.warning_leads(_risks(fleet, model_path), fleet.log)
 
 
 INTERRUPTION_WARNING_LEAD_SQL = statement(
@@ -118,5 +122,37 @@ INTERRUPTION_WARNING_LEAD_SQL = statement(
 )
 
 
-def _risks(fleet: Fleet) -> DataFrame:
-    return day_risks(fleet.readings, fleet.utilization, fleet.load_tree())
+def warning_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every warned feature row with the rule that raised the alarm, so that a mechanic can see why."""
+    fleet = Fleet(spark, data_dir)
+    return explained_warnings(feature_rows(fleet.readings, fleet.utilization), fleet.load_tree(model_path))
+
+
+def alarm_threshold_tradeoff(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per possible alarm threshold: the inspections it asks for, and the interruptions it announces a day ahead."""
+    fleet = Fleet(spark, data_dir)
+    return alerts.threshold_tradeoff(_risks(fleet, model_path), fleet.log)
+
+
+ALARM_THRESHOLD_TRADEOFF_SQL = statement(
+    *DAY_RISKS,
+    EVENTS,
+    """
+    event_days AS (
+        SELECT DISTINCT aircraftid, timeid FROM relevant WHERE aircraftid IS NOT NULL AND timeid IS NOT NULL),
+    followed AS (
+        SELECT r.*, e.timeid AS event_day
+        FROM risks r
+        LEFT JOIN event_days e ON e.aircraftid = r.aircraftid AND e.timeid BETWEEN r.timeid AND r.timeid + 7)""",
+    """
+    SELECT threshold, count(DISTINCT (aircraftid, timeid)) AS warned_days,
+           count(*) FILTER (event_day IS NULL) AS false_days,
+           count(DISTINCT (aircraftid, event_day)) FILTER (event_day > timeid) AS announced,
+           announced / nullif((SELECT count(*) FROM event_days), 0) AS announced_share
+    FROM (SELECT DISTINCT probability AS threshold FROM risks) JOIN followed ON probability >= threshold
+    GROUP BY threshold""",
+)
+
+
+def _risks(fleet: Fleet, model_path: str | None) -> DataFrame:
+    return day_risks(fleet.readings, fleet.utilization, fleet.load_tree(model_path))

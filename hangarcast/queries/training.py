@@ -8,6 +8,7 @@ from hangarcast.operators.binning import approximate_borders
 from hangarcast.operators.features import complete
 from hangarcast.operators.thresholds import best_thresholds
 from hangarcast.plans import modelling
+from hangarcast.plans.export import export_spark_ml_model
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import EXAMPLES, FEATURE_VALUES, statement
 from hangarcast.runtime import fresh_folder
@@ -61,10 +62,18 @@ def saved_tree_nodes(spark: SparkSession, data_dir: str, model_folder: str | Non
     return _published(spark, tree)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def spark_ml_export(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Save the tree as a plain Spark ML model, and report how that does when loaded and measured by Spark ML."""
+    return export_spark_ml_model(Fleet(spark, data_dir).examples, model_folder or fresh_folder(spark, "spark-ml-model"))
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Retrain, compare with the stored tree on held-out rows, and save the better model as the current one."""
     fleet = Fleet(spark, data_dir)
-    return modelling.retrain_and_promote(fleet.examples, fleet.load_tree(), model_folder or fresh_folder(spark, "model"))
+    folder = model_folder or fresh_folder(spark, "model")
+    return modelling.retrain_and_promote(fleet.examples, fleet.load_tree(model_path), folder)
 
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
@@ -82,10 +91,10 @@ def unseen_aircraft_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.validate_on_unseen_aircraft(complete(Fleet(spark, data_dir).labelled))
 
 
-def trees_per_subsystem(spark: SparkSession, data_dir: str, models_folder: str | None = None) -> DataFrame:
+def trees_per_subsystem(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Fit and save a tree for each of the five subsystems that interrupt operations most often."""
     fleet = Fleet(spark, data_dir)
-    folder = models_folder or fresh_folder(spark, "models")
+    folder = model_folder or fresh_folder(spark, "models")
     return modelling.fit_subsystem_trees(fleet.readings, fleet.utilization, fleet.log, folder)
 
 

@@ -1,4 +1,9 @@
-"""Tables that are kept current as data arrives, by numbered batches or by a stream."""
+"""Tables that are kept current as data arrives, by numbered batches or by a stream.
+
+Run again on the same `table`, each goes on where it stopped. A stream ends once it has taken what has
+arrived, unless it is given an `interval` at which to look for more. With `batch_bytes`, it works
+off a backlog in micro-batches of that size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,14 +67,19 @@ REFRESHED_TRAINING_SET_SQL = statement(
 )
 
 
-def stream_closed_day_means(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def stream_closed_day_means(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Append each daily mean once, when a one-day watermark closes the day; late readings are set aside.
 
-    A run takes all the files that have arrived since the last one as one micro-batch, so batches
-    follow the order of arrival. Days that are still open wait in the stream's state.
+    Files are taken in the order of their arrival. Days that are still open wait in the stream's state.
     """
     closed = ClosedDayMeans(spark, table or fresh_folder(spark, "closed-days"))
-    await_all(*closed.start(Fleet(spark, data_dir).stream("sensor_readings")))
+    closed.run(Fleet(spark, data_dir).stream("sensor_readings", batch_bytes), interval)
     return closed.read()
 
 
@@ -80,24 +90,39 @@ SELECT aircraftid, read_at::DATE AS timeid, count(*) AS readings, avg(value) AS
 FROM accepted WHERE read_at::DATE + INTERVAL 48 HOURS <= (SELECT max(read_at) FROM accepted) GROUP BY ALL"""
 
 
-def stream_daily_score(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Stream the readings' files into a table of verdicts. Run again on the same table, it takes only new files."""
+def stream_daily_score(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    model_path: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Stream the readings' files into a table of verdicts, revising a day's verdict when its mean changes."""
     fleet = Fleet(spark, data_dir)
     verdicts = LiveVerdicts(spark, table or fresh_folder(spark, "verdicts"))
-    readings = with_day(fleet.stream("sensor_readings"))
-    await_all(verdicts.start(readings, fleet.source("aircraftutilization"), fleet.path("stored_tree")))
+    readings = with_day(fleet.stream("sensor_readings", batch_bytes))
+    await_all(verdicts.start(readings, fleet.source("aircraftutilization"), fleet.model_path(model_path), interval))
     return verdicts.read().drop("model_version")
 
 
 DAILY_VERDICTS_SQL = statement(*DAY_RISKS, f"SELECT *, {VERDICT} AS verdict FROM risks")
 
 
-def stream_request_scoring(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def stream_request_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    model_path: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Stream the requests' files, answering each request from the data that had arrived when it was asked."""
     fleet = Fleet(spark, data_dir)
     service = LiveAnswers(spark, table or fresh_folder(spark, "answers"))
     sources = fleet.source("sensor_readings"), fleet.source("aircraftutilization")
-    await_all(service.start(fleet.stream("scoring_requests"), *sources, fleet.path("stored_tree")))
+    requests = fleet.stream("scoring_requests", batch_bytes)
+    await_all(service.start(requests, *sources, fleet.model_path(model_path), interval))
     return service.read().select("request_id", "status", "avg_sensor_val", "probability", "verdict")
 
 
@@ -107,11 +132,18 @@ ANSWERS_AS_ASKED_SQL = statement(
 )
 
 
-def stream_label_updates(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def stream_label_updates(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Stream the utilisation table and the log into a table of current labels."""
     fleet = Fleet(spark, data_dir)
     labels = LiveLabels(spark, table or fresh_folder(spark, "labels"))
-    await_all(labels.start(fleet.stream("aircraftutilization"), fleet.stream("operationinterruption")))
+    streams = (fleet.stream(name, batch_bytes) for name in ("aircraftutilization", "operationinterruption"))
+    await_all(labels.start(*streams, interval))
     return labels.read()
 
 

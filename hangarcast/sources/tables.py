@@ -33,6 +33,9 @@ SCHEMAS = {
     "stored_tree": "node string, feature string, threshold double, negatives bigint, positives bigint",
 }
 
+# By default, a stream passes over a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Source(Protocol):
     """Where a table lives. Its text form names it in errors and must not reveal credentials."""
@@ -95,10 +98,13 @@ class FleetTables:
         """The table as it is now."""
         return self.source(name).read(self.spark)
 
-    def stream(self, name: str) -> DataFrame:
-        """The table's present and future files as a stream."""
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """The table's present and future files as a stream, oldest first; a backlog in batches of the given size."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A stream's path must be a folder or a pattern; as a pattern it matches a single file too.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+        return reader.options(**FILES_OF_ANY_AGE).parquet(self.path(f"{{{name}}}"))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
+from hangarcast.errors import SourceError
 from hangarcast.operators.sensors import TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
 from hangarcast.runtime import session_settings
 from hangarcast.sources.sensor_folder import many_small_files, stream_sensor_readings
@@ -12,6 +13,14 @@ from hangarcast.sources.tables import SCHEMAS
 from hangarcast.sources.weekly_table import WeeklyTable
 from hangarcast.streaming.running import await_all, start_stream
 
+# The open days of a whole fleet, let alone those of a backlog, don't fit into the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class SensorFolderMeans:
     """Watches the sensor folder and keeps a table of daily means current.
@@ -69,9 +78,18 @@ class ClosedDayMeans:
         means = self._daily_means(judged.where("reason IS NULL"))
         set_aside = judged.where("reason IS NOT NULL")
         partitions = state_partitions or self._spark.sparkContext.defaultParallelism
-        with session_settings(self._spark, {"spark.sql.shuffle.partitions": partitions}):
+        with session_settings(self._spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
             return _append(means, self._means, interval), _append(set_aside, self._set_aside, interval)
 
+    def run(self, readings: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> None:
+        """Like `start`, but wait for the streams to end.
+
+        Spark silently drops a reading whose day is closed already. That can only happen to a stream
+        that is out of arrival order, and here it raises `SourceError`.
+        """
+        means, set_aside = self.start(readings, interval, state_partitions)
+        await_all(means, set_aside, check=lambda: _require_arrival_order(means))
+
     def read(self) -> DataFrame:
         """One row per aircraft and closed day."""
         schema = "aircraftid string, timeid date, readings bigint, avg_sensor_val double"
@@ -103,3 +121,9 @@ class ClosedDayMeans:
 
 def _append(rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
     return start_stream(rows.writeStream.format("parquet").option("path", table), table, interval)
+
+
+def _require_arrival_order(means: StreamingQuery) -> None:
+    for progress in means.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise SourceError(f"Micro-batch {progress.batchId} is out of arrival order: it has readings of closed days")

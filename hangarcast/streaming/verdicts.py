@@ -21,7 +21,8 @@ class LiveVerdicts:
     """A table with one verdict per aircraft-day, revised whenever a reading changes the day's mean.
 
     Each micro-batch reads the utilisation figures afresh and uses the newest saved model. Days
-    without new readings keep their verdict and the version of the model that gave it.
+    without new readings keep their verdict and the version of the model that gave it. A day whose
+    figures were loaded after its last reading is scored by the next batch that touches its week.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,14 +53,11 @@ class LiveVerdicts:
         scored = self._table.read().where("probability IS NOT NULL")
         return scored.select(*AIRCRAFT_DAY, mean_of_totals(), "probability", "verdict", "model_version")
 
-    def daily_means(self) -> DataFrame:
-        """The sensor mean of every day seen so far."""
-        return self._table.read().select(*AIRCRAFT_DAY, mean_of_totals())
-
 
 def _revised(stored: DataFrame, changes: DataFrame, utilization: DataFrame, model: ModelInService) -> DataFrame:
-    """Add the changes to the stored totals, and score the changed days again."""
+    """Add the changes to the stored totals, and score the days that changed or still lack a verdict."""
     reach = LeafReach(model.tree)
+    is_due = F.col("changed") | F.col("probability").isNull()
     fresh = {
         "probability": F.when(reach.can_score(), reach.highest_probability()),
         "model_version": F.lit(model.version).cast("int"),
@@ -72,6 +70,6 @@ def _revised(stored: DataFrame, changes: DataFrame, utilization: DataFrame, mode
     return (
         days.join(daily_reach(utilization, reach), list(AIRCRAFT_DAY), "left")
         .withColumn(SENSOR_FEATURE, mean_of_totals())
-        .withColumns({name: F.when(F.col("changed"), value).otherwise(F.col(name)) for name, value in fresh.items()})
+        .withColumns({name: F.when(is_due, value).otherwise(F.col(name)) for name, value in fresh.items()})
         .select(*AIRCRAFT_DAY, *TOTALS, *fresh, label_text(is_warned()).alias("verdict"))
     )

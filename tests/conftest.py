@@ -15,7 +15,8 @@ from tests.odd_fleet import odd_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its zone isn't UTC and has daylight saving, since no result may depend on that."""
     scratch = tmp_path_factory.mktemp("session")
-    # The tests run many short queries, for which the JVM's optimising compiler costs more than it saves.
+    # The tests run many short queries. For those, the JVM's optimising compiler costs more than it saves,
+    # and so does a class loader per session, through which all generated code would be compiled twice.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
         SparkSession.builder.master("local[*]")
@@ -24,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={scratch}")
         .getOrCreate()

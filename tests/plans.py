@@ -10,8 +10,8 @@ from hangarcast.runtime import session_settings
 
 def plan_of(rows: DataFrame) -> str:
     """The plan that adaptive execution settled on when computing the rows."""
-    rows.collect()
     with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        rows.collect()
         with redirect_stdout(io.StringIO()) as text:
             rows.explain()
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]

@@ -17,7 +17,18 @@ from hangarcast.sources.tables import ParquetSource
 from hangarcast.sources.training_csv import read_training_csv, write_training_csv
 from hangarcast.streaming.daily_means import SensorFolderMeans
 from tests.brute_force import read_examples, roc_area
-from tests.builders import AIRCRAFT, HEADER_LINE, SMALL_TREE, day, entry, flown, request, write_files, write_tables
+from tests.builders import (
+    AIRCRAFT,
+    HEADER_LINE,
+    SMALL_TREE,
+    day,
+    entry,
+    flown,
+    reading,
+    request,
+    write_files,
+    write_tables,
+)
 from tests.compare import assert_rows
 
 DAYS = range(60)
@@ -111,7 +122,8 @@ def test_one_case_is_classified_from_the_raw_sources(spark, raw, workflow):
 
 def test_the_command_line_trains_a_spark_ml_model_and_classifies_with_it(spark, raw, tmp_path, capsys):
     sources = ["--sensors", f"{raw}/sensors", "--utilization", f"{raw}/aircraftutilization.parquet"]
-    tables = ["--interruptions", f"{raw}/operationinterruption.parquet", "--requests", f"{raw}/scoring_requests.parquet"]
+    tables = ["--interruptions", f"{raw}/operationinterruption.parquet"]
+    tables += ["--requests", f"{raw}/scoring_requests.parquet"]
     outputs = ["--output", f"{tmp_path}/out", "--spark-ml-model", f"{tmp_path}/ml"]
     assert main(["--partitions", "2", "run", "all", *sources, *tables, *outputs]) == 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
@@ -135,6 +147,24 @@ def test_the_command_line_runs_the_sensor_jobs_and_reports(spark, raw, tmp_path,
     assert "dl_AB-CDE.csv" in capsys.readouterr().out
 
 
+def test_the_command_line_retrains_and_scores_with_the_new_model(spark, tmp_path, caplog):
+    readings = [reading(number, 70.0 if number in POSITIVE_DAYS else 60.0) for number in DAYS]
+    tables = {"aircraftutilization": map(flown, DAYS), "operationinterruption": [entry(20), entry(50)]}
+    data, model = ["--data", write_tables(tmp_path / "data", sensor_readings=readings, **tables)], f"{tmp_path}/model"
+    assert main(["retrain", *data, "--table", f"{tmp_path}/means", "--model-folder", model]) == 0
+    assert main(["report", "score_fleet_days", *data, "--model-path", model, "--table", f"{tmp_path}/scores"]) == 0
+    warned = spark.read.parquet(f"{tmp_path}/scores").where("prediction = 1").select("timeid")
+    assert_rows(warned, [(day(number),) for number in POSITIVE_DAYS])
+    assert main(["report", "daily_features", *data, "--model-path", model]) == 1
+    assert "daily_features doesn't take --model-path" in caplog.text
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    assert "fleet_watchlist\n      The whole fleet, ranked" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -35,6 +35,17 @@ def test_cutting_turns_splits_into_leaves():
     assert SMALL_TREE.cut(5) == SMALL_TREE
 
 
+def test_a_rule_names_only_the_tightest_bounds():
+    deeper = [Node("TL", "avg_sensor_val", 60.0, 80, 20), Node.leaf("TLL", 70, 10), Node.leaf("TLR", 10, 10)]
+    tree = Tree([NODES[0], *deeper, *NODES[2:]])
+    assert [tree.rule_of(tree.nodes[path]) for path in ("T", "TLL", "TLR", "TRL")] == [
+        "true",
+        "avg_sensor_val <= 60.0",
+        "avg_sensor_val > 60.0 AND avg_sensor_val <= 65.0",
+        "flighthours <= 2.0 AND avg_sensor_val > 65.0",
+    ]
+
+
 def test_a_new_version_replaces_the_earlier_one_which_can_still_be_loaded(spark, tmp_path):
     folder = str(tmp_path)
     assert [save_tree(spark, tree, folder) for tree in (SMALL_TREE, OTHER_TREE)] == [1, 2]

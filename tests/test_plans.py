@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hangarcast.errors import HangarcastError
+from hangarcast.functions.weeks import around_weeks
 from hangarcast.operators.features import feature_rows
 from hangarcast.operators.scoring import answer_cases, answer_cases_as_asked, parse_requests
 from hangarcast.queries import evaluation, labels, scoring, sensors, training
@@ -64,6 +65,12 @@ def test_answering_as_asked_scans_the_readings_once(spark, sample_fleet):
     assert len(scans_of(plan, "sensor_readings")) == 1
 
 
+def test_a_filter_on_weeks_reaches_the_scan_of_the_readings(spark, sample_fleet):
+    readings = Fleet(spark, sample_fleet).readings.where(around_weeks("timeid", ["2024-03-11"]))
+    (scan,) = scans_of(plan_of(readings), "sensor_readings")
+    assert "GreaterThanOrEqual(read_at,2024-03-11T00:00), LessThan(read_at,2024-03-18T00:00)" in scan
+
+
 def test_an_aircraft_day_with_a_third_of_the_rows_is_split_among_tasks(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "id",

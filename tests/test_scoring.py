@@ -3,14 +3,18 @@
 import math
 import random
 from collections import defaultdict
+from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 from hangarcast.errors import MissingInputError
+from hangarcast.model.store import save_tree
 from hangarcast.operators import alerts
 from hangarcast.operators.features import complete, feature_rows
 from hangarcast.operators.scoring import answer_cases, answer_cases_as_asked, day_risks, parse_requests
 from hangarcast.queries import scoring, upkeep
+from hangarcast.queries.fleet import Fleet
 from hangarcast.runtime import small_frame
 from tests.brute_force import walk
 from tests.builders import (
@@ -46,8 +50,9 @@ def risks(spark, rows):
 
 @pytest.mark.parametrize("operator", [answer_cases, answer_cases_as_asked])
 def test_a_request_gets_the_first_status_that_applies(spark, operator):
-    readings = [reading(1, 70.0), reading(2, None), reading(3, 70.0), reading(4, 70.0), reading(5, 70.0), reading(6, 65.0)]
-    utilization = [flown(0), flown(2), flown(3, math.nan), flown(4, 1.0), flown(4), flown(4, None), flown(5, 2.0), flown(6)]
+    readings = [reading(number, 70.0) for number in (1, 3, 4, 5)] + [reading(2, None), reading(6, 65.0)]
+    utilization = [flown(0), flown(2), flown(3, math.nan), flown(5, 2.0), flown(6)]
+    utilization += [flown(4, 1.0), flown(4), flown(4, None)]
     requests = [request(number, number) for number in range(7)] + [request(7, "2024-02-30"), request(8, 4, None)]
     expected = [
         (0, "no_sensor", None, None, None),
@@ -94,7 +99,8 @@ def test_a_days_risk_is_the_highest_of_walking_each_of_its_rows(spark, depth):
 
 
 def test_a_day_without_a_warning_or_a_score_ends_an_episode(spark):
-    days = [(AIRCRAFT, n, p) for n, p in ((0, 0.6), (1, 0.9), (2, 0.5), (3, 0.7), (5, 0.8))] + [(OTHER_AIRCRAFT, 4, 0.6)]
+    days = [(AIRCRAFT, n, p) for n, p in ((0, 0.6), (1, 0.9), (2, 0.5), (3, 0.7), (5, 0.8))]
+    days.append((OTHER_AIRCRAFT, 4, 0.6))
     assert_rows(
         alerts.episodes(risks(spark, days), table(spark, "operationinterruption", [entry(10), entry(-1)])),
         [
@@ -121,3 +127,30 @@ def test_scoring_refuses_to_start_without_a_model(spark, tmp_path, query):
     with pytest.raises(MissingInputError, match="no saved model"):
         query(spark, data_dir)
     assert not spark.streams.active
+
+
+def test_a_warnings_rule_holds_for_exactly_the_rows_of_its_leaf(spark, odd_fleet):
+    fleet = Fleet(spark, odd_fleet)
+    tree, rows = fleet.load_tree(), complete(feature_rows(fleet.readings, fleet.utilization))
+    rules = [tree.rule_of(leaf) for leaf in tree.leaves]
+    expected = []
+    for row in rows.withColumn("holds", F.array(*map(F.expr, rules))).collect():
+        leaf = walk(tree, row)
+        assert list(compress(tree.leaves, row.holds)) == [leaf]
+        if leaf.probability > 0.5:
+            expected.append((*row[:-1], leaf.probability, tree.rule_of(leaf)))
+    assert expected
+    assert_rows(scoring.warning_reasons(spark, odd_fleet), expected)
+
+
+def test_a_warning_on_the_day_itself_is_not_in_vain_but_announces_nothing(spark):
+    days = [(AIRCRAFT, 0, 0.9), (AIRCRAFT, 9, 0.2), (AIRCRAFT, 10, 0.9)]
+    log = table(spark, "operationinterruption", [entry(10), entry(10.5), entry(50)])
+    assert_rows(alerts.threshold_tradeoff(risks(spark, days), log), [(0.9, 2, 1, 0, 0.0), (0.2, 3, 1, 1, 0.5)])
+
+
+def test_a_query_applies_the_model_that_it_is_pointed_at(spark, tmp_path):
+    data_dir = write_tables(tmp_path, sensor_readings=[reading(0, 70.0)], aircraftutilization=[flown(0)])
+    save_tree(spark, SMALL_TREE, f"{tmp_path}/model")
+    watchlist = scoring.fleet_watchlist(spark, data_dir, model_path=f"{tmp_path}/model")
+    assert_rows(watchlist, [(AIRCRAFT, day(0), 0.9, "Maintenance", 0, 1)])

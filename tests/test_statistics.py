@@ -37,7 +37,8 @@ def assert_range_of(row, values) -> None:
 def test_areas_equal_those_of_spark_mls_evaluator(spark):
     draw = random.Random(1)
     scores = [float(draw.randint(0, 20)) for _ in range(500)]
-    rows = small_frame(spark, [(1, s, int(draw.uniform(0, 40) < s)) for s in scores], "g int, score double, num_label int")
+    examples = [(1, score, int(draw.uniform(0, 40) < score)) for score in scores]
+    rows = small_frame(spark, examples, "g int, score double, num_label int")
     found = areas(class_counts(rows, "g", "score"), ["g"]).first()
     for metric, area in (("areaUnderROC", found.roc_area), ("areaUnderPR", found.pr_area)):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="num_label", metricName=metric)

@@ -1,10 +1,12 @@
 """Streams over several deliveries: late data, stops and restarts, and switching models."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hangarcast.errors import SourceError
 from hangarcast.model.store import current_version, load_tree, save_tree
 from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.sensors import with_day
@@ -24,7 +26,6 @@ from tests.builders import (
     flown,
     moment,
     reading,
-    request,
     write_files,
     write_tables,
 )
@@ -68,7 +69,8 @@ def test_each_sensor_file_counts_once_however_late(spark, tmp_path, inbox, outpu
 
 def test_a_day_is_emitted_once_when_the_watermark_closes_it(spark, inbox, output):
     accepted = [reading(0, 60.0), reading(0.5, 70.0, received=1.5), reading(2 - MICROSECOND, aircraft=OTHER_AIRCRAFT)]
-    refused = [reading(0.5, received=1.5 + MICROSECOND), reading(9, received=1), reading(1, aircraft=None), reading(None)]
+    refused = [reading(0.5, received=1.5 + MICROSECOND), reading(9, received=1)]
+    refused += [reading(1, aircraft=None), reading(None)]
     data_dir = write_tables(inbox, sensor_readings=accepted + refused)
     assert upkeep.stream_closed_day_means(spark, data_dir, output).isEmpty()
     for delivery in ([reading(1 - MICROSECOND, None, received=2 - MICROSECOND), reading(2)], [reading(2.5)]):
@@ -86,6 +88,30 @@ def test_closed_days_release_their_state(spark, inbox, output):
     assert (state.numRowsTotal, state.numShufflePartitions) == (2, 2)
 
 
+def test_a_reading_of_a_closed_day_is_not_dropped_in_silence(spark, inbox, output):
+    data_dir = write_tables(inbox, sensor_readings=[reading(0), reading(9)])
+    upkeep.stream_closed_day_means(spark, data_dir, output)
+    write_tables(inbox, sensor_readings=[reading(0.5)])
+    with pytest.raises(SourceError, match="out of arrival order"):
+        upkeep.stream_closed_day_means(spark, data_dir, output)
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, inbox, output):
+    for value in (60.0, 70.0, 80.0):
+        data_dir = write_tables(inbox, sensor_readings=[reading(0, value)])
+    write_tables(inbox, aircraftutilization=[flown(0)], stored_tree=TREE_ROWS)
+    verdicts = upkeep.stream_daily_score(spark, data_dir, output, batch_bytes=1)
+    assert_rows(verdicts, [(AIRCRAFT, day(0), 70.0, 0.9, "Maintenance")])
+    assert len(list(Path(output, "_checkpoint", "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_day_is_scored_once_its_figures_are_loaded_even_without_a_further_reading(spark, inbox, output):
+    data_dir = write_tables(inbox, sensor_readings=[reading(0)], aircraftutilization=[], stored_tree=TREE_ROWS)
+    assert upkeep.stream_daily_score(spark, data_dir, output).isEmpty()
+    write_tables(inbox, sensor_readings=[reading(1)], aircraftutilization=[flown(0)])
+    assert_rows(upkeep.stream_daily_score(spark, data_dir, output), [(AIRCRAFT, day(0), 60.0, 0.2, "NonMaintenance")])
+
+
 @pytest.mark.parametrize(
     ("query", "statement", "streamed"),
     [

@@ -15,7 +15,9 @@ from hangarcast.model.store import load_tree
 from hangarcast.model.training import TreeSettings, fit_tree
 from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.features import training_examples
+from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.plans import modelling
+from hangarcast.plans.export import export_spark_ml_model
 from hangarcast.queries import training
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import COMPLETE, LABELLED_DAYS, statement
@@ -29,6 +31,10 @@ def sensor_area(examples) -> float:
     return roc_area([example.avg_sensor_val for example in examples], [example.num_label for example in examples])
 
 
+def tree_area(tree: Tree, examples) -> float:
+    return roc_area([walk(tree, row).probability for row in examples], [row.num_label for row in examples])
+
+
 def labelled_examples(data_dir: str, columns: str) -> list[tuple]:
     return sql_rows(data_dir, statement(*LABELLED_DAYS, f"SELECT {columns} FROM labelled WHERE {COMPLETE}"))
 
@@ -103,15 +109,11 @@ def test_holdout_probabilities_come_from_the_training_rows_alone(spark, odd_flee
 def test_retraining_measures_both_models_on_the_same_rows_and_saves_the_winner(spark, larger_fleet, tmp_path):
     new, stored = sorted(training.retrain_and_promote(spark, larger_fleet, str(tmp_path)).collect())
     held_out = [example for example in read_examples(larger_fleet) if example.row_id % 10 >= 7]
-
-    def area_of(tree: Tree) -> float:
-        return roc_area([walk(tree, row).probability for row in held_out], [row.num_label for row in held_out])
-
     assert new.validation_rows == stored.validation_rows == len(held_out)
-    assert stored.roc_area == pytest.approx(area_of(Fleet(spark, larger_fleet).load_tree()))
+    assert stored.roc_area == pytest.approx(tree_area(Fleet(spark, larger_fleet).load_tree(), held_out))
     assert new.roc_area > sensor_area(held_out) - 0.03
     assert (new.is_current, stored.is_current) == (new.roc_area > stored.roc_area, new.roc_area <= stored.roc_area)
-    assert area_of(load_tree(spark, str(tmp_path))) == pytest.approx(max(new.roc_area, stored.roc_area))
+    assert tree_area(load_tree(spark, str(tmp_path)), held_out) == pytest.approx(max(new.roc_area, stored.roc_area))
 
 
 def test_a_better_tree_is_promoted_but_an_equal_one_is_not(spark, odd_fleet, tmp_path):
@@ -136,6 +138,33 @@ def test_cross_validation_saves_the_depth_with_the_best_mean_area(spark, larger_
     assert (saved.root.size, max(leaf.depth for leaf in saved.leaves)) == (len(examples), best)
 
 
+def test_cross_validation_areas_are_those_of_walking_every_held_out_row(spark, odd_fleet, tmp_path):
+    examples = Fleet(spark, odd_fleet).examples
+    report = modelling.cross_validate_depth(examples, str(tmp_path), depths=(1, 7), folds=2).where("fold = 0")
+    tree = fit_tree(examples.where("pmod(row_id, 2) != 0"), TreeSettings(max_depth=7))
+    held_out = [example for example in read_examples(odd_fleet) if example.row_id % 2 == 0]
+    expected = [(depth, tree_area(tree.cut(depth), held_out)) for depth in (1, 7)]
+    assert_rows(report.select("max_depth", "roc_area"), expected)
+
+
+@pytest.mark.parametrize("fleet", ["larger_fleet", "odd_fleet"])
+def test_the_exported_model_measures_in_spark_ml_as_it_does_here(spark, request, fleet, tmp_path):
+    data_dir = request.getfixturevalue(fleet)
+    report = training.spark_ml_export(spark, data_dir, f"{tmp_path}/ml")
+    tree = load_tree(spark, f"{tmp_path}/ml")
+    held_out = Fleet(spark, data_dir).examples.where("pmod(row_id, 10) >= 7")
+    prob, raw = sorted(raw_and_probability_areas(held_out, tree).collect())
+    assert prob.roc_area == pytest.approx(tree_area(tree, held_out.collect()))
+    assert tree.root.size + prob.row_count == len(read_examples(data_dir))
+    counts = len(tree.leaves), tree.root.size, prob.row_count
+    assert_rows(report, [(*counts, raw.roc_area, raw.pr_area, prob.roc_area, prob.pr_area)])
+
+
+def test_an_export_without_both_classes_has_no_areas(spark, tmp_path):
+    examples = training_examples(table(spark, "training_rows", [(n, 5.0, 2, 0, 60.0, None) for n in range(10)]))
+    assert_rows(export_spark_ml_model(examples, f"{tmp_path}/ml"), [(1, 7, 3, None, None, None, None)])
+
+
 def test_walk_forward_fits_only_on_labels_that_were_final(spark, larger_fleet):
     days = labelled_examples(larger_fleet, "date_trunc('month', timeid)::DATE, timeid + 7, avg_sensor_val, num_label")
     report = training.walk_forward_validation(spark, larger_fleet).collect()
@@ -178,6 +207,7 @@ def test_each_busy_subsystem_gets_its_own_labels_and_model(spark, odd_fleet, tmp
     [
         (training.exact_tree_growth, 0),
         (training.saved_tree_nodes, 0),
+        (training.spark_ml_export, 0),
         (training.tree_holdout_predictions, 0),
         (training.retrain_and_promote, 2),
         (training.tree_depth_cross_validation, 9),
