@@ -24,6 +24,7 @@ from hangarcast.queries.fleet import Fleet
 from hangarcast.runtime import session_settings
 from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.tables import ParquetSource, Source, write_table
+from hangarcast.sources.training_set import FILE_FORMATS
 from hangarcast.streaming.daily_means import SensorFolderMeans
 from hangarcast.streaming.retraining import LiveRetraining
 from hangarcast.streaming.running import await_all
@@ -78,7 +79,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         rule=LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days),
         settings=TreeSettings(options.max_depth, options.max_bins),
         seed=options.seed,
+        file_format=options.file_format,
         single_file=options.single_file,
+        strict_header=options.strict_header,
+        settled_only=options.settled_only,
         spark_ml_folder=options.spark_ml_model,
     )
     if options.job == ALL_JOBS:
@@ -200,7 +204,10 @@ def _run_options(options: argparse.ArgumentParser) -> None:
     build.add_argument("--subsystem", default=DEFAULT_RULE.subsystem, help="the subsystem to predict")
     build.add_argument("--kinds", nargs="+", default=DEFAULT_RULE.kinds, help="the kinds of interruption to predict")
     build.add_argument("--horizon-days", type=_count, default=DEFAULT_RULE.horizon_days, help="days to look ahead")
-    build.add_argument("--single-file", action="store_true", help="write the training set as one CSV file")
+    build.add_argument("--file-format", choices=FILE_FORMATS, default="csv", help="format of the training set")
+    build.add_argument("--single-file", action="store_true", help="write the training set as one file")
+    build.add_argument("--strict-header", action="store_true", help="fail if a sensor file has an unexpected header")
+    build.add_argument("--settled-only", action="store_true", help="leave out days that look past the log's end")
 
     train = options.add_argument_group("job 2")
     for name, allowed, default, meaning in (

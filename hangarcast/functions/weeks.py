@@ -21,12 +21,14 @@ def distinct_weeks(rows: DataFrame) -> list[str]:
     return sorted(rows.agg(F.collect_set(week_of("timeid")).cast("array<string>")).first()[0])
 
 
-def around_weeks(column: str, weeks: Iterable[str]) -> Column:
-    """A filter on a date or timestamp column that passes at least the given weeks.
+def around_weeks(column: str, weeks: Iterable[str] | None) -> Column:
+    """A filter on a date or timestamp column that passes at least the given weeks; for None, everything.
 
     It consists of a few plain ranges, which sources use to skip files and row groups. When the
     weeks are too scattered for that, the narrowest gaps between them are passed as well.
     """
+    if weeks is None:
+        return F.lit(True)
     mondays = sorted(date.fromisoformat(week) for week in weeks)
     if not mondays:
         return F.lit(False)

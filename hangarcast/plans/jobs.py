@@ -18,21 +18,25 @@ from hangarcast.model.store import load_tree, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import with_num_label
-from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows
+from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows, without_open_look_ahead
 from hangarcast.operators.scoring import SCORED, answer_cases, parse_requests
 from hangarcast.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VALIDATION, random_part
 from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
+from hangarcast.plans.ingest import audit_sensor_folder
 from hangarcast.runtime import cached, small_frame
 from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
 from hangarcast.sources.tables import Source, read_columns, write_table
-from hangarcast.sources.training_csv import read_training_csv, write_training_csv
+from hangarcast.sources.training_set import FileFormat, read_training_set, write_training_set
 
 logger = logging.getLogger(__name__)
 
 ANSWER_COLUMNS = ("status", SENSOR_FEATURE, "probability", "prediction", "verdict")
 REQUEST_COLUMNS = ("request_id", "aircraftid", "date_text")
 
+# Up to this many requested aircraft, their sensor files are picked by name. Beyond it, the whole folder is read.
+FEW_AIRCRAFT = 200
+
 _TRAINING_REPORT = (
     "used_rows bigint, skipped_rows bigint, train_rows bigint, validation_rows bigint, "
     "roc_raw double, pr_raw double, roc_prob double, pr_prob double"
@@ -53,19 +57,27 @@ def build_training_set(
     log: Source,
     training_folder: str,
     rule: LabelRule = DEFAULT_RULE,
+    *,
+    file_format: FileFormat = "csv",
     single_file: bool = False,
+    strict_header: bool = False,
+    settled_only: bool = False,
 ) -> JobResult:
-    """Job 1: write the labelled training CSV, replacing any earlier one, and return it as read back."""
+    """Job 1: write the labelled training set, replacing any earlier one, and return it as read back.
+
+    With `strict_header`, a sensor file with an unexpected header stops the job instead of being read
+    by position. With `settled_only`, days whose look-ahead runs past the end of the log are left out.
+    """
     started = time.monotonic()
-    rows = labelled_rows(
-        read_sensor_readings(spark, sensor_folder),
-        read_columns(spark, utilization, UTILIZATION_COLUMNS),
-        read_columns(spark, log, LOG_COLUMNS),
-        rule,
-    )
+    readings, entries = read_sensor_readings(spark, sensor_folder), read_columns(spark, log, LOG_COLUMNS)
+    rows = labelled_rows(readings, read_columns(spark, utilization, UTILIZATION_COLUMNS), entries, rule)
+    if strict_header:
+        audit_sensor_folder(spark, sensor_folder, strict=True)
+    if settled_only:
+        rows = without_open_look_ahead(rows, entries, rule.horizon_days)
     with many_small_files(spark):
-        write_training_csv(rows, training_folder, single_file)
-    return _finished(f"Wrote the training set to {training_folder}", read_training_csv(spark, training_folder), started)
+        write_training_set(rows, training_folder, file_format, single_file)
+    return _finished(f"Wrote the training set to {training_folder}", read_training_set(spark, training_folder), started)
 
 
 def train_model(
@@ -77,7 +89,7 @@ def train_model(
     seed: int = DEFAULT_SEED,
     spark_ml_folder: str | None = None,
 ) -> JobResult:
-    """Job 2: split the training CSV at random, fit and save the tree, and report its validation areas.
+    """Job 2: split the training set at random, fit and save the tree, and report its validation areas.
 
     Rows with a missing feature are skipped and counted. With `spark_ml_folder`, the tree is fitted as
     a `DecisionTreeClassificationModel` and saved there too, for programs that load it with Spark ML.
@@ -86,7 +98,7 @@ def train_model(
     if spark_ml_folder:
         settings = replace(settings, merge_leaves=True)
     part = F.when(all_finite(*FEATURES), random_part(weights, seed))
-    training_set = with_num_label(read_training_csv(spark, training_folder))
+    training_set = with_num_label(read_training_set(spark, training_folder))
     with cached(training_set.select(*FEATURES, "num_label", part.alias("part"))) as rows:
         models = fit_spark_models(rows.where(F.col("part") == TRAIN), ["num_label"], settings)
         tree = as_tree(models[0]) if models else Tree.untrained()
@@ -117,7 +129,7 @@ def classify_case(
     is_case = (F.col("aircraftid") == aircraft) & (F.col("timeid") == day)
     answer = answer_cases(
         small_frame(spark, [(aircraft, day)], "aircraftid string, timeid date"),
-        read_sensor_readings(spark, sensor_folder, aircraft).where(is_case),
+        read_sensor_readings(spark, sensor_folder, [aircraft]).where(is_case),
         utilization_figures(read_columns(spark, utilization, UTILIZATION_COLUMNS)).where(is_case),
         tree,
     ).select(*AIRCRAFT_DAY, *ANSWER_COLUMNS)
@@ -130,17 +142,17 @@ def classify_case(
 def classify_requests(
     spark: SparkSession, sensor_folder: str, utilization: Source, model_path: str, requests: Source, answers_table: str
 ) -> JobResult:
-    """Job 3 for a table of requests: write an answer to each and return the answers as read back."""
+    """Job 3 for a table of requests: write an answer to each and return the answers as read back.
+
+    If the requests name few aircraft, only the sensor files of those are opened.
+    """
     started = time.monotonic()
     tree = load_tree(spark, model_path)
+    asked = read_columns(spark, requests, REQUEST_COLUMNS)
+    figures = read_columns(spark, utilization, UTILIZATION_COLUMNS)
+    readings = read_sensor_readings(spark, sensor_folder, _aircraft_if_few(asked))
     with many_small_files(spark):
-        answers = write_answers(
-            read_columns(spark, requests, REQUEST_COLUMNS),
-            read_sensor_readings(spark, sensor_folder),
-            read_columns(spark, utilization, UTILIZATION_COLUMNS),
-            tree,
-            answers_table,
-        )
+        answers = write_answers(asked, readings, figures, tree, answers_table)
     return _finished(f"Wrote the answers to {answers_table}", answers, started)
 
 
@@ -157,6 +169,11 @@ def write_answers(
     return write_table(answers.select("request_id", *AIRCRAFT_DAY, *ANSWER_COLUMNS), table)
 
 
+def _aircraft_if_few(requests: DataFrame) -> list[str] | None:
+    found = requests.select("aircraftid").dropna().distinct().take(FEW_AIRCRAFT + 1)
+    return [row.aircraftid for row in found] if len(found) <= FEW_AIRCRAFT else None
+
+
 def _finished(summary: str, rows: DataFrame, started: float) -> JobResult:
     seconds = time.monotonic() - started
     logger.info("%s [%.1f s]", summary, seconds)

@@ -13,6 +13,7 @@ from hangarcast.operators.splits import DEFAULT_SEED
 from hangarcast.plans import jobs
 from hangarcast.sources.filesystem import completed_at
 from hangarcast.sources.tables import Source
+from hangarcast.sources.training_set import FileFormat
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ _SOURCES_OF_JOB = {
 class Workflow:
     """The way from raw sources to verdicts. All outputs lie under `output`.
 
-    A source may be left out if the jobs that will be run don't read it.
+    A source may be left out if the jobs that will be run don't read it. The other fields are the
+    options of `jobs.build_training_set` and `jobs.train_model`.
     """
 
     spark: SparkSession
@@ -41,7 +43,10 @@ class Workflow:
     rule: LabelRule = DEFAULT_RULE
     settings: TreeSettings = DEFAULT_SETTINGS
     seed: int = DEFAULT_SEED
+    file_format: FileFormat = "csv"
     single_file: bool = False
+    strict_header: bool = False
+    settled_only: bool = False
     spark_ml_folder: str | None = None
 
     @property
@@ -92,8 +97,18 @@ class Workflow:
         return self.spark.read.parquet(self.answers_table)
 
     def _build(self) -> jobs.JobResult:
-        sources = self.sensor_folder, self.utilization, self.interruptions
-        return jobs.build_training_set(self.spark, *sources, self.training_folder, self.rule, self.single_file)
+        return jobs.build_training_set(
+            self.spark,
+            self.sensor_folder,
+            self.utilization,
+            self.interruptions,
+            self.training_folder,
+            self.rule,
+            file_format=self.file_format,
+            single_file=self.single_file,
+            strict_header=self.strict_header,
+            settled_only=self.settled_only,
+        )
 
     def _train(self) -> jobs.JobResult:
         return jobs.train_model(

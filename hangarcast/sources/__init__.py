@@ -1 +1 @@
-"""Reading and writing: sensor folders, databases, Parquet tables and the training CSV."""
+"""Reading and writing: sensor folders, databases, Parquet tables and the training set."""

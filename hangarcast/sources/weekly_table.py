@@ -1,7 +1,8 @@
 """Upserts into a Parquet table of aircraft-days that survive a stop at any point."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from hangarcast.functions.weeks import distinct_weeks, week_of
 from hangarcast.runtime import cached, small_frame
 from hangarcast.sources import filesystem
 
+# Commit files are kept in numbered folders, so that finding the newest stays quick after years of batches.
+_COMMITS_PER_FOLDER = 1000
+
 
 class _LiveWeek(NamedTuple):
     slot: int
@@ -26,6 +30,8 @@ class WeeklyTable:
     the batch overwrites the idle one, and then a small commit file names the live slot of every
     week. A batch that stops earlier leaves the table as it was, a committed one is never applied
     again, and the table never takes more than twice its size.
+
+    A week is named by its Monday as text. In place of a list of weeks, None stands for all of them.
     """
 
     spark: SparkSession
@@ -34,8 +40,11 @@ class WeeklyTable:
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
-        commits = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name.removesuffix(".json")) for name in commits if name.endswith(".json")), default=None)
+        for folder in reversed(filesystem.list_names(self.spark, f"{self.path}/commits")):
+            names = filesystem.list_names(self.spark, f"{self.path}/commits/{folder}")
+            if batches := [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]:
+                return max(batches)
+        return None
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch is already part of the table."""
@@ -46,14 +55,14 @@ class WeeklyTable:
         """The weeks that this batch was the last to write."""
         return [week for week, live in self._live_weeks().items() if live.batch == batch]
 
-    def read(self, weeks: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows, of all weeks or of those that start on the given days.
+    def read(self, weeks: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows of these weeks.
 
         The result stays readable during and after the next batch; the one after that may overwrite it.
         """
         live = self._live_weeks()
         wanted = live if weeks is None else live.keys() & set(weeks)
-        folders = [self._folder(week, live[week].slot) for week in sorted(wanted)]
+        folders = [f"{self.path}/data/week={week}/slot={live[week].slot}" for week in sorted(wanted)]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -66,26 +75,39 @@ class WeeklyTable:
         """
         if self.has_batch(batch):
             return
-        with cached(changes):
-            weeks = distinct_weeks(changes)
+        with self.weeks_touched_by(changes) as weeks:
             self.replace_weeks(batch, weeks, merge(self.read(weeks).unionByName(changes)))
 
-    def replace_weeks(self, batch: int, weeks: Iterable[str], rows: DataFrame) -> None:
+    @contextmanager
+    def weeks_touched_by(self, changes: DataFrame) -> Iterator[list[str] | None]:
+        """The weeks to rewrite for `changes`, which are kept for the length of the block to be read again.
+
+        An empty table has no week to spare. Its first batch, as a rule by far the largest, therefore
+        goes straight through in one pass.
+        """
+        if not self._live_weeks():
+            yield None
+            return
+        with cached(changes):
+            yield distinct_weeks(changes)
+
+    def replace_weeks(self, batch: int, weeks: Sequence[str] | None, rows: DataFrame) -> None:
         """Commit `rows` as the new content of `weeks`. A week that has rows can't be emptied."""
         live = self._live_weeks()
-        idle = {week: 1 - live[week].slot if week in live else 0 for week in weeks}
-        if idle:
-            self._write(rows, second_slots=[week for week, slot in idle.items() if slot == 1])
-        for week, slot in idle.items():
-            if week in live or filesystem.exists(self.spark, self._folder(week, slot)):
-                live[week] = _LiveWeek(slot, batch)
+        idle_slots = {week: 1 - current.slot for week, current in live.items()}
+        if weeks is None or weeks:
+            self._write(rows, second_slots=[week for week, slot in idle_slots.items() if slot == 1])
+        for name in filesystem.list_names(self.spark, f"{self.path}/data"):
+            column, _, week = name.partition("=")
+            if column == "week" and (weeks is None or week in weeks):
+                live[week] = _LiveWeek(idle_slots.get(week, 0), batch)
         filesystem.publish_text(self.spark, self._commit_file(batch), json.dumps(live, sort_keys=True))
 
     def _write(self, rows: DataFrame, second_slots: list[str]) -> None:
         (
-            rows.withColumn("week", week_of("timeid").cast("string"))
+            rows.withColumn("week", week_of("timeid"))
             .hint("rebalance", "week")
-            .withColumn("slot", F.col("week").isin(second_slots).cast("int"))
+            .withColumn("slot", F.col("week").cast("string").isin(second_slots).cast("int"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week", "slot")
@@ -99,8 +121,5 @@ class WeeklyTable:
         commit = json.loads(filesystem.read_text(self.spark, self._commit_file(last)))
         return {week: _LiveWeek(*live) for week, live in commit.items()}
 
-    def _folder(self, week: str, slot: int) -> str:
-        return f"{self.path}/data/week={week}/slot={slot}"
-
     def _commit_file(self, batch: int) -> str:
-        return f"{self.path}/commits/{batch:012d}.json"
+        return f"{self.path}/commits/{batch // _COMMITS_PER_FOLDER:016d}/{batch}.json"

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
 from hangarcast.functions.verdicts import is_warned, label_text
-from hangarcast.functions.weeks import around_weeks, distinct_weeks
+from hangarcast.functions.weeks import around_weeks
 from hangarcast.model.store import ModelInService
 from hangarcast.operators.reach import LeafReach
 from hangarcast.operators.scoring import daily_reach
 from hangarcast.operators.sensors import TOTALS, TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
-from hangarcast.runtime import cached
 from hangarcast.sources.tables import Source
 from hangarcast.sources.weekly_table import WeeklyTable
 from hangarcast.streaming.running import start_stream
@@ -40,8 +39,8 @@ class LiveVerdicts:
             if self._table.has_batch(batch):
                 return
             model.refresh()
-            with cached(daily_totals(new_readings)) as changes:
-                weeks = distinct_weeks(changes)
+            changes = daily_totals(new_readings)
+            with self._table.weeks_touched_by(changes) as weeks:
                 figures = utilization.read(self._spark).where(around_weeks("timeid", weeks))
                 self._table.replace_weeks(batch, weeks, _revised(self._table.read(weeks), changes, figures, model))
 

@@ -1,5 +1,6 @@
 """Tables that are merged batch by batch: late rows, replays, and stops at awkward moments."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,16 @@ def test_a_stopped_batch_is_invisible_and_counts_once_when_repeated(spark, tmp_p
     assert_rows(tallies.read(), [(day(0), 2), (day(7), 1)])
 
 
+def test_a_stopped_first_batch_and_distant_batch_numbers_count_once(spark, tmp_path):
+    tallies = WeeklyTable(spark, str(tmp_path), TALLY)
+    for committed, batch in pairwise([None, 999, 20_000]):
+        with pytest.raises(Stop), stopped_before_commit():
+            add_tallies(tallies, batch, 0)
+        assert tallies.last_batch() == committed
+        add_tallies(tallies, batch, 0)
+    assert_rows(tallies.read(), [(day(0), 2)])
+
+
 def test_late_readings_correct_an_old_day(spark, tmp_path):
     batches = [[reading(0, 60.0), reading(0, 60.0), reading(1, None)], [reading(0, 66.0, received=40), reading(None)]]
     for number, rows in [*enumerate(batches), *enumerate(batches)]:

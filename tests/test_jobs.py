@@ -14,7 +14,7 @@ from hangarcast.plans import jobs
 from hangarcast.plans.workflow import Workflow
 from hangarcast.queries.fleet import Fleet
 from hangarcast.sources.tables import ParquetSource
-from hangarcast.sources.training_csv import read_training_csv, write_training_csv
+from hangarcast.sources.training_set import FILE_FORMATS, read_training_set, write_training_set
 from hangarcast.streaming.daily_means import SensorFolderMeans
 from tests.brute_force import read_examples, roc_area
 from tests.builders import (
@@ -96,15 +96,36 @@ def test_the_training_set_is_replaced_and_survives_an_unreadable_source(spark, w
     assert len(lines) == len(DAYS)
 
 
-def test_the_training_csv_round_trips_odd_values(spark, odd_fleet, tmp_path):
+def test_the_training_set_can_be_limited_to_settled_days(workflow):
+    training_set = replace(workflow, settled_only=True, file_format="parquet").run(1).rows
+    assert_rows(training_set.groupBy("label").count(), [("Maintenance", 9), ("NonMaintenance", 35)])
+    assert list(Path(workflow.training_folder).glob("*.parquet"))
+
+
+def test_a_strict_build_writes_nothing_if_a_header_is_swapped(workflow, tmp_path):
+    sensors = write_files(tmp_path / "sensors", {"swapped_AB-CDE.csv": "series;date;value\n"})
+    with pytest.raises(SourceError, match="swapped_AB-CDE.csv"):
+        replace(workflow, sensor_folder=sensors, strict_header=True).run(1)
+    assert not Path(workflow.training_folder).exists()
+
+
+@pytest.mark.parametrize("few_aircraft", [0, 1])
+def test_answers_are_the_same_whether_files_are_picked_or_all_read(spark, workflow, monkeypatch, few_aircraft):
+    monkeypatch.setattr(jobs, "FEW_AIRCRAFT", few_aircraft)
+    save_tree(spark, SMALL_TREE, workflow.model_folder)
+    assert_rows(workflow.run(3).rows.select("request_id", "status", "verdict"), ANSWERS)
+
+
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_the_training_set_round_trips_odd_values(spark, odd_fleet, tmp_path, file_format):
     rows = Fleet(spark, odd_fleet).read("training_rows")
-    write_training_csv(rows, str(tmp_path))
-    assert_rows(read_training_csv(spark, str(tmp_path)), rows.drop("row_id"))
+    write_training_set(rows, str(tmp_path), file_format)
+    assert_rows(read_training_set(spark, str(tmp_path)), rows.drop("row_id"))
 
 
 def test_training_accounts_for_every_row_and_keeps_validation_out_of_the_fit(spark, larger_fleet, tmp_path):
     rows, examples = Fleet(spark, larger_fleet).read("training_rows"), read_examples(larger_fleet)
-    write_training_csv(rows, f"{tmp_path}/csv")
+    write_training_set(rows, f"{tmp_path}/csv")
     report = jobs.train_model(spark, f"{tmp_path}/csv", f"{tmp_path}/model").rows.first()
     assert (report.used_rows, report.skipped_rows) == (len(examples), rows.count() - len(examples))
     assert report.train_rows == load_tree(spark, f"{tmp_path}/model").root.size
