@@ -33,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it is escaped in the URIs that Spark reports, without a closing slash."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().getRawPath().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, empty files included; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)

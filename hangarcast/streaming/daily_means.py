@@ -21,6 +21,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A watermark needs an instant, and counting from a fixed day gives one without the session's time zone.
+# Spark drops instants below zero, so that day lies 2,000 years before 1970; progress reports show 2024 as 4024.
+_CLOCK_ZERO = "-0030-01-01"
+
 
 class SensorFolderMeans:
     """Watches the sensor folder and keeps a table of daily means current.
@@ -107,9 +111,8 @@ class ClosedDayMeans:
         )
 
     def _daily_means(self, accepted: DataFrame) -> DataFrame:
-        # Watermarks need an instant. Counting from the epoch gives one without the session's time zone.
-        instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', read_at))")
-        day = F.expr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400))")
+        instant = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{_CLOCK_ZERO}', read_at))")
+        day = F.expr(f"date_add(DATE '{_CLOCK_ZERO}', int(unix_seconds(window.start) DIV 86400))")
         return (
             accepted.select("aircraftid", "value", instant.alias("measured"))
             .withWatermark("measured", self._delay)

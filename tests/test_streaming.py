@@ -67,6 +67,20 @@ def test_each_sensor_file_counts_once_however_late(spark, tmp_path, inbox, outpu
     assert_rows(means.read(), [(AIRCRAFT, day(0), 5, 62.0)])
 
 
+def test_brackets_in_a_name_double_no_file_and_subfolders_are_not_read(spark, tmp_path, output):
+    content, folder = f"{HEADER_LINE}{day(0)};egt;60", tmp_path / "Änderung 100%"
+    write_files(folder, dict.fromkeys(["[1]_AB-CDE.csv", "{2}_AB-CDE.csv", "3_AB-CDE.csv"], content))
+    write_files(folder / "archive", {"4_AB-CDE.csv": content})
+    means = SensorFolderMeans(spark, output)
+    means.run(f"{folder}/")
+    assert_rows(means.read(), [(AIRCRAFT, day(0), 3, 60.0)])
+
+
+def test_a_day_before_1970_is_closed_like_any_other(spark, inbox, output):
+    data_dir = write_tables(inbox, sensor_readings=[reading(-30_000.5), reading(0)])
+    assert_rows(upkeep.stream_closed_day_means(spark, data_dir, output), [(AIRCRAFT, day(-30_001), 1, 60.0)])
+
+
 def test_a_day_is_emitted_once_when_the_watermark_closes_it(spark, inbox, output):
     accepted = [reading(0, 60.0), reading(0.5, 70.0, received=1.5), reading(2 - MICROSECOND, aircraft=OTHER_AIRCRAFT)]
     refused = [reading(0.5, received=1.5 + MICROSECOND), reading(9, received=1)]
