@@ -26,7 +26,7 @@ from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.tables import ParquetSource, Source, write_table
 from hangarcast.sources.training_set import FILE_FORMATS
 from hangarcast.streaming.daily_means import SensorFolderMeans
-from hangarcast.streaming.retraining import LiveRetraining
+from hangarcast.streaming.retraining import LiveRetraining, SelfRefreshingVerdicts
 from hangarcast.streaming.running import await_all
 
 logger = logging.getLogger("hangarcast")
@@ -131,6 +131,20 @@ def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     await_all(LiveRetraining(spark, options.table).start(readings, *sources, options.model_folder, options.interval))
 
 
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score new readings and retrain on them side by side, switching to each new model."""
+    fleet = Fleet(spark, options.data)
+    streams = SelfRefreshingVerdicts(spark, options.output).start(
+        with_day(fleet.stream("sensor_readings")),
+        fleet.source("aircraftutilization"),
+        fleet.source("operationinterruption"),
+        fleet.model_path(options.model_path),
+        options.interval,
+        options.retrain_interval,
+    )
+    await_all(*streams)
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of fleet tables."""
     query = QUERIES[options.name]
@@ -181,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         (snapshot, _snapshot_options),
         (watch, _watch_options),
         (retrain, _retrain_options),
+        (follow, _follow_options),
         (report, _report_options),
     ):
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -259,6 +274,14 @@ def _retrain_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--interval", help=_INTERVAL)
 
 
+def _follow_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--data", required=True, help=_DATA)
+    options.add_argument("--output", required=True, help="folder for verdicts and models; a later run resumes from it")
+    options.add_argument("--model-path", help="the model to begin with, if not the folder's stored_tree")
+    options.add_argument("--interval", help=f"scoring: {_INTERVAL}")
+    options.add_argument("--retrain-interval", help=f"retraining: {_INTERVAL}")
+
+
 def _report_options(options: argparse.ArgumentParser) -> None:
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "queries:\n" + "\n".join(f"  {name}\n      {purpose_of(name)}" for name in QUERIES)

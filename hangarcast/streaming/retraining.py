@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
-from hangarcast.model.store import save_tree
+from hangarcast.model.store import current_version, load_tree, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_tree
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import complete
@@ -13,6 +13,7 @@ from hangarcast.plans.incremental import DailyMeansTable
 from hangarcast.runtime import cached
 from hangarcast.sources.tables import Source
 from hangarcast.streaming.running import start_stream
+from hangarcast.streaming.verdicts import LiveVerdicts
 
 
 class LiveRetraining:
@@ -50,3 +51,36 @@ class LiveRetraining:
         settled = complete(without_open_look_ahead(labelled, log, self._rule.horizon_days))
         with cached(settled.select(*FEATURES, "num_label")) as examples:
             return fit_tree(examples, self._settings)
+
+
+class SelfRefreshingVerdicts:
+    """Scoring and retraining side by side on one stream of readings, with all that they store under `path`."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE, settings: TreeSettings = DEFAULT_SETTINGS
+    ) -> None:
+        self._spark = spark
+        self._verdicts = LiveVerdicts(spark, f"{path}/verdicts")
+        self._retraining = LiveRetraining(spark, f"{path}/retraining", rule, settings)
+        self.model_folder = f"{path}/model"
+
+    def start(
+        self,
+        readings: DataFrame,
+        utilization: Source,
+        log: Source,
+        first_model: str,
+        score_interval: str | None = None,
+        retrain_interval: str | None = None,
+    ) -> tuple[StreamingQuery, StreamingQuery]:
+        """Start both streams. On the very first start, the model at `first_model` becomes version 1."""
+        if current_version(self._spark, self.model_folder) is None:
+            save_tree(self._spark, load_tree(self._spark, first_model), self.model_folder)
+        return (
+            self._verdicts.start(readings, utilization, self.model_folder, score_interval),
+            self._retraining.start(readings, utilization, log, self.model_folder, retrain_interval),
+        )
+
+    def read(self) -> DataFrame:
+        """The verdict on every day that could be scored, with the `model_version` that gave it."""
+        return self._verdicts.read()

@@ -9,13 +9,14 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 
 from hangarcast.cli import main
 from hangarcast.errors import MissingInputError, SourceError
-from hangarcast.model.store import load_tree, save_tree
+from hangarcast.model.store import current_version, load_tree, save_tree
 from hangarcast.plans import jobs
 from hangarcast.plans.workflow import Workflow
 from hangarcast.queries.fleet import Fleet
 from hangarcast.sources.tables import ParquetSource
 from hangarcast.sources.training_set import FILE_FORMATS, read_training_set, write_training_set
 from hangarcast.streaming.daily_means import SensorFolderMeans
+from hangarcast.streaming.retraining import SelfRefreshingVerdicts
 from tests.brute_force import read_examples, roc_area
 from tests.builders import (
     AIRCRAFT,
@@ -176,6 +177,10 @@ def test_the_command_line_retrains_and_scores_with_the_new_model(spark, tmp_path
     assert main(["report", "score_fleet_days", *data, "--model-path", model, "--table", f"{tmp_path}/scores"]) == 0
     warned = spark.read.parquet(f"{tmp_path}/scores").where("prediction = 1").select("timeid")
     assert_rows(warned, [(day(number),) for number in POSITIVE_DAYS])
+    assert main(["follow", *data, "--model-path", model, "--output", f"{tmp_path}/live"]) == 0
+    live = SelfRefreshingVerdicts(spark, f"{tmp_path}/live")
+    assert_rows(live.read().where("verdict = 'Maintenance'").select("timeid"), warned)
+    assert current_version(spark, live.model_folder) == 2
     assert main(["report", "daily_features", *data, "--model-path", model]) == 1
     assert "daily_features doesn't take --model-path" in caplog.text
 
