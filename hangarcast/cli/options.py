@@ -1,38 +1,21 @@
-"""The command line: the three core jobs, the ingest jobs, and the ready-made reports."""
+"""The options of each command."""
 
 import argparse
-import inspect
 import json
-import logging
-from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hangarcast.domain import DEFAULT_RULE, LabelRule
-from hangarcast.errors import HangarcastError, MissingInputError
+from hangarcast.cli import commands
+from hangarcast.cli.commands import ALL_JOBS, QUERY_OPTIONS, SHOWN_ROWS, flag_of
+from hangarcast.domain import DEFAULT_RULE
 from hangarcast.model.store import MAX_DEPTH
-from hangarcast.model.training import DEFAULT_SETTINGS, MAX_BINS, TreeSettings
-from hangarcast.operators.sensors import with_day
+from hangarcast.model.training import DEFAULT_SETTINGS, MAX_BINS
 from hangarcast.operators.splits import DEFAULT_SEED
-from hangarcast.plans import ingest
-from hangarcast.plans.jobs import classify_case
-from hangarcast.plans.workflow import JOB_CODES, Workflow
+from hangarcast.plans.workflow import JOB_CODES
 from hangarcast.queries.catalog import QUERIES, purpose_of
-from hangarcast.queries.fleet import Fleet
-from hangarcast.runtime import session_settings
 from hangarcast.sources.database import JdbcSource
-from hangarcast.sources.tables import ParquetSource, Source, write_table
+from hangarcast.sources.tables import ParquetSource, Source
 from hangarcast.sources.training_set import FILE_FORMATS
-from hangarcast.streaming.daily_means import SensorFolderMeans
-from hangarcast.streaming.retraining import LiveRetraining, SelfRefreshingVerdicts
-from hangarcast.streaming.running import await_all
-
-logger = logging.getLogger("hangarcast")
-
-ALL_JOBS = "all"
-SHOWN_ROWS = 50
 
 _SENSORS = "folder of sensor CSV files"
 _UTILIZATION = "table of daily utilisation figures"
@@ -41,164 +24,28 @@ _RESULT = f"write the whole result here as Parquet, instead of printing its firs
 _DATA = "folder that holds the fleet tables"
 _INTERVAL = "keep running and look this often, such as '1 minute'"
 
-# The parameters that some of the ready-made queries take, with their type and meaning.
-_QUERY_OPTIONS = {
-    "model_path": (str, "the model to apply, if not the folder's stored_tree"),
-    "model_folder": (str, "where to save the fitted model"),
-    "table": (str, "where to keep the query's table; streams and merges resume from it"),
-    "interval": (str, f"streams: {_INTERVAL}"),
-    "batch_bytes": (int, "streams: read at most this many bytes per micro-batch"),
-}
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command line and return its exit code."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("hangarcast").config("spark.ui.enabled", "false").getOrCreate()
-    settings = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
-    try:
-        with session_settings(spark, settings):
-            options.command(spark, options)
-    except HangarcastError as error:
-        logger.error("%s", error, exc_info=error.__cause__)
-        return 1
-    return 0
-
-
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a core job by its code, or all three in turn."""
-    workflow = Workflow(
-        spark,
-        options.output,
-        sensor_folder=options.sensors,
-        utilization=options.utilization,
-        interruptions=options.interruptions,
-        requests=options.requests,
-        rule=LabelRule(options.subsystem, tuple(options.kinds), options.horizon_days),
-        settings=TreeSettings(options.max_depth, options.max_bins),
-        seed=options.seed,
-        file_format=options.file_format,
-        single_file=options.single_file,
-        strict_header=options.strict_header,
-        settled_only=options.settled_only,
-        spark_ml_folder=options.spark_ml_model,
-    )
-    if options.job == ALL_JOBS:
-        workflow.run_all(resume=not options.restart)
-    else:
-        workflow.run(options.job)
-
-
-def classify(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Give the verdict on one aircraft and day; fail if the case lacks data."""
-    answer = classify_case(spark, options.sensors, options.utilization, options.model, options.aircraft, options.date)
-    case = answer.rows.first()
-    if case.verdict is None:
-        raise MissingInputError(f"There is no verdict on {options.aircraft} for {options.date}: {case.status}")
-    print(case.verdict)
-
-
-def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the sensor folder into one typed table."""
-    if options.quarantine:
-        ingest.quarantine_sensor_lines(spark, options.sensors, options.output, options.quarantine)
-    else:
-        ingest.ingest_sensor_folder(spark, options.sensors, options.output)
-
-
-def audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Judge the name, header and data of every file in the sensor folder."""
-    _deliver(ingest.audit_sensor_folder(spark, options.sensors, options.strict), options.output)
-
 
-def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the utilisation table and the maintenance log out of their databases."""
-    ingest.snapshot_databases(spark, options.utilization, options.interruptions, options.output)
-
-
-def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a table of daily means current as files reach the sensor folder."""
-    SensorFolderMeans(spark, options.output).run(options.sensors, options.interval)
-
-
-def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Save a new model version whenever new readings have arrived."""
-    fleet = Fleet(spark, options.data)
-    readings = with_day(fleet.stream("sensor_readings"))
-    sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")
-    await_all(LiveRetraining(spark, options.table).start(readings, *sources, options.model_folder, options.interval))
-
-
-def follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score new readings and retrain on them side by side, switching to each new model."""
-    fleet = Fleet(spark, options.data)
-    streams = SelfRefreshingVerdicts(spark, options.output).start(
-        with_day(fleet.stream("sensor_readings")),
-        fleet.source("aircraftutilization"),
-        fleet.source("operationinterruption"),
-        fleet.model_path(options.model_path),
-        options.interval,
-        options.retrain_interval,
-    )
-    await_all(*streams)
-
-
-def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of fleet tables."""
-    query = QUERIES[options.name]
-    given = {name: getattr(options, name) for name in _QUERY_OPTIONS if getattr(options, name) is not None}
-    if refused := given.keys() - inspect.signature(query).parameters.keys():
-        raise HangarcastError(f"{options.name} doesn't take {', '.join(map(_flag, sorted(refused)))}")
-    _deliver(query(spark, options.data, **given), options.output)
-
-
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        write_table(rows, output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
-
-
-def _database_table(path: str) -> JdbcSource:
-    """A `.json` file describes a database table, which keeps credentials off the command line."""
-    try:
-        return JdbcSource(**json.loads(Path(path).read_text()))
-    except (OSError, ValueError, TypeError) as error:
-        raise argparse.ArgumentTypeError(f"{path} doesn't describe a database table: {error}") from error
-
-
-def _table(path: str) -> Source:
-    return _database_table(path) if path.endswith(".json") else ParquetSource(path)
-
-
-def _count(text: str) -> int:
-    if not text.isdecimal():
-        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of zero or more")
-    return int(text)
-
-
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
+    """The parser, whose result has the function to call as `command`."""
     parser = argparse.ArgumentParser(
         prog="hangarcast",
         description="Predict which aircraft face an unscheduled interruption in the coming week.",
         epilog="A table is a Parquet path, or a .json file that describes a database table.",
     )
     parser.add_argument("--partitions", type=_count, help="number of shuffle partitions, if not the session's")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, add_options in (
-        (run, _run_options),
-        (classify, _classify_options),
-        (compact, _compact_options),
-        (audit, _audit_options),
-        (snapshot, _snapshot_options),
-        (watch, _watch_options),
-        (retrain, _retrain_options),
-        (follow, _follow_options),
-        (report, _report_options),
+        (commands.run, _run_options),
+        (commands.classify, _classify_options),
+        (commands.compact, _compact_options),
+        (commands.audit, _audit_options),
+        (commands.snapshot, _snapshot_options),
+        (commands.watch, _watch_options),
+        (commands.retrain, _retrain_options),
+        (commands.follow, _follow_options),
+        (commands.report, _report_options),
     ):
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        options = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         add_options(options)
     return parser
@@ -288,9 +135,23 @@ def _report_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     options.add_argument("--data", required=True, help=_DATA)
     options.add_argument("--output", help=_RESULT)
-    for name, (kind, meaning) in _QUERY_OPTIONS.items():
-        options.add_argument(_flag(name), type=kind, help=meaning)
+    for name, (kind, meaning) in QUERY_OPTIONS.items():
+        options.add_argument(flag_of(name), type=kind, help=meaning)
 
 
-def _flag(parameter: str) -> str:
-    return "--" + parameter.replace("_", "-")
+def _database_table(path: str) -> JdbcSource:
+    """A `.json` file describes a database table, which keeps credentials off the command line."""
+    try:
+        return JdbcSource(**json.loads(Path(path).read_text()))
+    except (OSError, ValueError, TypeError) as error:
+        raise argparse.ArgumentTypeError(f"{path} doesn't describe a database table: {error}") from error
+
+
+def _table(path: str) -> Source:
+    return _database_table(path) if path.endswith(".json") else ParquetSource(path)
+
+
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of zero or more")
+    return int(text)

@@ -71,8 +71,8 @@ def label_counts(rows: DataFrame, *by: str) -> DataFrame:
 
 def _part_by_hash(text: Column, weights: Sequence[float]) -> Column:
     # With the default weights, the digests that start below b333 train.
-    leading_digits = F.conv(F.substring(F.md5(text), 1, _HASH_DIGITS), 16, 10).cast("int")
-    return _part(leading_digits < math.floor(_train_share(weights) * 16**_HASH_DIGITS))
+    last_to_train = math.floor(_train_share(weights) * 16**_HASH_DIGITS) - 1
+    return _part(F.substring(F.md5(text), 1, _HASH_DIGITS) <= f"{last_to_train:0{_HASH_DIGITS}x}")
 
 
 def _train_share(weights: Sequence[float]) -> Fraction:

@@ -52,7 +52,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions and release them afterwards. Lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, and a small micro-batch takes thousands of tasks.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -50,6 +50,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """The number of files behind a DataFrame, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def has_file_ending(spark: SparkSession, folder: str, suffix: str) -> bool:
     """Whether the folder holds a visible file with this ending. The listing stops at the first one."""
     filesystem, location = _locate(spark, folder)
