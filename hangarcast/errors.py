@@ -13,6 +13,10 @@ class MissingInputError(HangarcastError):
     """A job can't start because its sensor files, training set or model don't exist."""
 
 
+class OutputError(HangarcastError):
+    """A job would replace something that isn't an earlier output."""
+
+
 class InvalidModelError(HangarcastError):
     """A stored model isn't one whole binary tree over the known features."""
 

@@ -16,6 +16,7 @@ MAX_DEPTH = 10
 MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
 
 _VERSION = "version="
+_SPARK_ML_PARTS = ("data", "metadata")
 
 
 def save_tree(spark: SparkSession, tree: Tree, folder: str) -> int:
@@ -32,6 +33,12 @@ def save_tree(spark: SparkSession, tree: Tree, folder: str) -> int:
     return version
 
 
+def save_spark_ml_model(spark: SparkSession, model: DecisionTreeClassificationModel, folder: str) -> None:
+    """Save a model in Spark ML's own format, in place of an earlier one. Anything else there raises `OutputError`."""
+    filesystem.require_replaceable(spark, folder, _SPARK_ML_PARTS)
+    model.write().overwrite().save(folder)
+
+
 def current_version(spark: SparkSession, folder: str) -> int | None:
     """The newest version that was saved completely."""
     newest_first = sorted(_versions(spark, folder), reverse=True)
@@ -60,7 +67,7 @@ def load_tree(spark: SparkSession, path: str) -> Tree:
         version = current_version(spark, path)
         if version is not None:
             return _read_nodes(spark, version_path(path, version))
-    if {"data", "metadata"} <= set(names):
+    if set(_SPARK_ML_PARTS) <= set(names):
         return as_tree(DecisionTreeClassificationModel.load(path))
     return _read_nodes(spark, path)
 

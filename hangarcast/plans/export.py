@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.errors import InvalidModelError
 from hangarcast.model.spark_ml import as_tree, evaluator_area, with_feature_vector
+from hangarcast.model.store import save_spark_ml_model
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
 from hangarcast.operators.scoring import score_rows
 from hangarcast.operators.splits import TRAIN, part_by_row_number
@@ -35,7 +36,7 @@ def export_spark_ml_model(examples: DataFrame, folder: str, settings: TreeSettin
     models = fit_spark_models(examples.where(trains), ["num_label"], replace(settings, merge_leaves=True))
     if not models:
         return small_frame(spark, [], _REPORT)
-    models[0].write().overwrite().save(folder)
+    save_spark_ml_model(spark, models[0], folder)
 
     tree, loaded = as_tree(models[0]), DecisionTreeClassificationModel.load(folder)
     held_out = with_feature_vector(score_rows(examples.where(~trains), tree))

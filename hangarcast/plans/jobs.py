@@ -14,7 +14,7 @@ from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, SENSOR_FEATU
 from hangarcast.functions.measures import all_finite
 from hangarcast.functions.weeks import around_weeks, distinct_weeks
 from hangarcast.model.spark_ml import as_tree
-from hangarcast.model.store import load_tree, save_tree
+from hangarcast.model.store import load_tree, save_spark_ml_model, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import with_num_label
@@ -107,7 +107,7 @@ def train_model(
         skipped = rows.where("part IS NULL").count()
     save_tree(spark, tree, model_folder)
     if spark_ml_folder and models:
-        models[0].write().overwrite().save(spark_ml_folder)
+        save_spark_ml_model(spark, models[0], spark_ml_folder)
     counts = (tree.root.size + prob.row_count, skipped, tree.root.size, prob.row_count)
     report = small_frame(spark, [(*counts, raw.roc_area, raw.pr_area, prob.roc_area, prob.pr_area)], _TRAINING_REPORT)
     summary = (

@@ -128,3 +128,15 @@ def series_roc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each series alone predicts an interruption, to judge whether pooling them loses signal."""
     fleet = Fleet(spark, data_dir)
     return signal.series_roc(fleet.readings, fleet.log)
+
+
+# The cases whose exact area the query estimates.
+SERIES_CASES_SQL = statement(
+    EVENTS,
+    """
+    SELECT series, score, EXISTS (FROM relevant e WHERE e.aircraftid = c.aircraftid
+                                  AND e.timeid BETWEEN c.timeid AND c.timeid + 7)::INT AS num_label
+    FROM (SELECT series, aircraftid, read_at::DATE AS timeid, avg(value) AS score FROM sensor_readings
+          WHERE isfinite(value) GROUP BY ALL) c
+    WHERE series IS NOT NULL AND aircraftid IS NOT NULL AND timeid IS NOT NULL""",
+)

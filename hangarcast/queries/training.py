@@ -10,7 +10,7 @@ from hangarcast.operators.thresholds import best_thresholds
 from hangarcast.plans import modelling
 from hangarcast.plans.export import export_spark_ml_model
 from hangarcast.queries.fleet import Fleet
-from hangarcast.queries.shared_sql import EXAMPLES, FEATURE_VALUES, statement
+from hangarcast.queries.shared_sql import COMPLETE, EXAMPLES, FEATURE_VALUES, LABELLED_DAYS, statement
 from hangarcast.runtime import fresh_folder
 
 
@@ -98,6 +98,19 @@ def trees_per_subsystem(spark: SparkSession, data_dir: str, model_folder: str |
     return modelling.fit_subsystem_trees(fleet.readings, fleet.utilization, fleet.log, folder)
 
 
+# The columns of the query that don't depend on the fit.
+SUBSYSTEM_LABEL_COUNTS_SQL = statement(
+    *LABELLED_DAYS,
+    f"""
+    SELECT subsystem, (SELECT count(*) FROM feature_rows WHERE {COMPLETE}) AS row_count,
+           (SELECT count(*) FROM feature_rows f WHERE {COMPLETE} AND EXISTS (
+                FROM unscheduled e WHERE e.subsystem = busy.subsystem AND e.aircraftid = f.aircraftid
+                                     AND e.timeid BETWEEN f.timeid AND f.timeid + 7)) AS positives
+    FROM (SELECT subsystem FROM unscheduled WHERE subsystem IS NOT NULL
+          GROUP BY subsystem ORDER BY count(*) DESC, subsystem LIMIT 5) busy""",
+)
+
+
 def _published(spark: SparkSession, tree: Tree) -> DataFrame:
     """The node table; empty for a tree that saw no examples."""
     return tree.to_frame(spark).where("negatives + positives > 0")

@@ -1,9 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangarcast.errors import OutputError
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -50,6 +54,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str]) -> None:
+    """Raise `OutputError` if `path` is a file, or a folder with a visible name that fits no pattern of `own_names`.
+
+    Spark's overwrite removes whatever it finds, so a mistyped path could otherwise cost a job its input.
+    """
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return
+    if not filesystem.isDirectory(location):
+        raise OutputError(f"{path} is a file, not the folder of an earlier output")
+    for name in list_names(spark, path):
+        if not re.fullmatch("|".join(["[._].*", *own_names]), name):
+            raise OutputError(f"{path} holds {name}, which is not part of an earlier output")
+
+
 def count_input_files(rows: DataFrame) -> int:
     """The number of files behind a DataFrame, without fetching their names."""
     return len(rows._jdf.inputFiles())

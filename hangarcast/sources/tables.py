@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.errors import SourceError
 from hangarcast.functions.weeks import week_of
+from hangarcast.sources import filesystem
 
 SCHEMAS = {
     "sensor_files": "file_name string, content string, arrived_at timestamp_ntz",
@@ -108,7 +109,9 @@ class FleetTables:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as read back."""
+    """Replace the Parquet table at `path` and return it as read back. Anything else there raises `OutputError`."""
+    own_names = [r"part-\d+-.*\.parquet", *(f"{column}=.*" for column in partition_by)]
+    filesystem.require_replaceable(rows.sparkSession, path, own_names)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -28,6 +28,7 @@ def write_training_set(
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    filesystem.require_replaceable(rows.sparkSession, folder, [r"part-\d+-.*"])
     training_set = rows.select(*FEATURES, "label")
     if single_file:
         training_set = training_set.repartition(1)

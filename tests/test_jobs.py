@@ -8,12 +8,12 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
 from hangarcast.cli import main
-from hangarcast.errors import MissingInputError, SourceError
+from hangarcast.errors import MissingInputError, OutputError, SourceError
 from hangarcast.model.store import current_version, load_tree, save_tree
 from hangarcast.plans import jobs
 from hangarcast.plans.workflow import Workflow
 from hangarcast.queries.fleet import Fleet
-from hangarcast.sources.tables import ParquetSource
+from hangarcast.sources.tables import ParquetSource, write_table
 from hangarcast.sources.training_set import FILE_FORMATS, read_training_set, write_training_set
 from hangarcast.streaming.daily_means import SensorFolderMeans
 from hangarcast.streaming.retraining import SelfRefreshingVerdicts
@@ -97,6 +97,15 @@ def test_the_training_set_is_replaced_and_survives_an_unreadable_source(spark, w
     assert len(lines) == len(DAYS)
 
 
+@pytest.mark.parametrize("write", [write_table, write_training_set])
+def test_an_output_never_replaces_what_is_not_an_earlier_output(spark, odd_fleet, tmp_path, write):
+    folder = write_files(tmp_path, {"dl_AB-CDE.csv": HEADER_LINE})
+    for mistyped in (folder, f"{folder}/dl_AB-CDE.csv"):
+        with pytest.raises(OutputError, match="dl_AB-CDE.csv"):
+            write(Fleet(spark, odd_fleet).read("training_rows"), mistyped)
+    assert (tmp_path / "dl_AB-CDE.csv").read_text() == HEADER_LINE
+
+
 def test_the_training_set_can_be_limited_to_settled_days(workflow):
     training_set = replace(workflow, settled_only=True, file_format="parquet").run(1).rows
     assert_rows(training_set.groupBy("label").count(), [("Maintenance", 9), ("NonMaintenance", 35)])

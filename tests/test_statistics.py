@@ -14,7 +14,6 @@ from hangarcast.operators.metrics import approximate_roc_area, areas, class_coun
 from hangarcast.operators.running import MAX, SUM, slice_borders, with_rank, with_running, with_value_slices
 from hangarcast.operators.sensors import sensor_ranges
 from hangarcast.queries import labels, sensors, training
-from hangarcast.queries.shared_sql import EVENTS, statement
 from hangarcast.runtime import small_frame
 from tests.brute_force import is_near_quantile, read_examples, roc_area
 from tests.compare import assert_rows, sql_rows
@@ -73,13 +72,7 @@ def test_split_candidates_are_near_the_exact_borders(spark, request, fleet):
 
 
 def test_series_areas_are_near_the_exact_ones(spark, odd_fleet):
-    cases = """
-        SELECT series, score, EXISTS (FROM relevant e WHERE e.aircraftid = c.aircraftid
-                                      AND e.timeid BETWEEN c.timeid AND c.timeid + 7)::INT
-        FROM (SELECT series, aircraftid, read_at::DATE AS timeid, avg(value) AS score FROM sensor_readings
-              WHERE isfinite(value) GROUP BY ALL) c
-        WHERE series IS NOT NULL AND aircraftid IS NOT NULL AND timeid IS NOT NULL"""
-    expected = grouped(sql_rows(odd_fleet, statement(EVENTS, cases)))
+    expected = grouped(sql_rows(odd_fleet, labels.SERIES_CASES_SQL))
     report = labels.series_roc_approx(spark, odd_fleet).collect()
     assert sorted(row.series for row in report) == sorted(expected)
     for row in report:

@@ -188,14 +188,7 @@ def test_unseen_aircraft_are_measured_apart(spark, larger_fleet):
 
 def test_each_busy_subsystem_gets_its_own_labels_and_model(spark, odd_fleet, tmp_path):
     report = training.trees_per_subsystem(spark, odd_fleet, str(tmp_path)).collect()
-    expected = f"""
-        SELECT subsystem, (SELECT count(*) FROM feature_rows WHERE {COMPLETE}),
-               (SELECT count(*) FROM feature_rows f WHERE {COMPLETE} AND EXISTS (
-                    FROM unscheduled e WHERE e.subsystem = busy.subsystem AND e.aircraftid = f.aircraftid
-                                         AND e.timeid BETWEEN f.timeid AND f.timeid + 7))
-        FROM (SELECT subsystem FROM unscheduled WHERE subsystem IS NOT NULL
-              GROUP BY subsystem ORDER BY count(*) DESC, subsystem LIMIT 5) busy"""
-    assert_rows([row[:3] for row in report], sql_rows(odd_fleet, statement(*LABELLED_DAYS, expected)))
+    assert_rows([row[:3] for row in report], sql_rows(odd_fleet, training.SUBSYSTEM_LABEL_COUNTS_SQL))
     for row in report:
         tree = load_tree(spark, modelling.subsystem_model_folder(str(tmp_path), row.subsystem))
         assert (len(tree.leaves), tree.root.positives) == (row.leaves, row.positives)
