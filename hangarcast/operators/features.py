@@ -9,9 +9,8 @@ from hangarcast.domain import AIRCRAFT_DAY, FEATURES, UTILIZATION_FEATURES
 from hangarcast.errors import SourceError
 from hangarcast.functions.measures import all_finite
 from hangarcast.functions.verdicts import label_number
-from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.sensors import daily_means, keyed
-from hangarcast.operators.utilization import utilization_figures
+from hangarcast.operators.utilization import figures_with, utilization_figures
 
 OnMissing = Literal["fail", "skip", "keep"]
 
@@ -25,7 +24,7 @@ class Vectors(NamedTuple):
 
 def feature_rows(readings: DataFrame, utilization: DataFrame) -> DataFrame:
     """Each utilisation row whose day has readings, with that day's sensor mean. Null features stay."""
-    return join_day_facts(utilization_figures(utilization), daily_means(readings))
+    return figures_with(utilization, daily_means(readings))
 
 
 def complete(rows: DataFrame) -> DataFrame:

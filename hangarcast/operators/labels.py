@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
 from hangarcast.functions.measures import is_exactly
 from hangarcast.functions.verdicts import label_text
-from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.sensors import daily_means, keyed
-from hangarcast.operators.utilization import utilization_figures
+from hangarcast.operators.utilization import figures_with, utilization_figures
 
 LOG_COLUMNS = ("aircraftregistration", "subsystem", "starttime", "kind")
 
@@ -70,7 +69,7 @@ def labelled_rows_from_means(
 ) -> DataFrame:
     """Like `labelled_rows`, from daily sensor means that are already at hand."""
     days = means.join(positive_days(log, rule), list(AIRCRAFT_DAY), "left")
-    return join_day_facts(utilization_figures(utilization), days).select(
+    return figures_with(utilization, days).select(
         *AIRCRAFT_DAY, *FEATURES, label_text(is_positive()).alias("label"), is_positive().cast("int").alias("num_label")
     )
 
@@ -110,4 +109,4 @@ def labelled_for_subsystems(
         .agg(*(F.max((F.col("subsystem") == code).cast("int")).alias(name) for name, code in labels.items()))
     )
     days = daily_means(readings).join(covered, list(AIRCRAFT_DAY), "left").fillna(0, list(labels))
-    return join_day_facts(utilization_figures(utilization), days)
+    return figures_with(utilization, days)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, UTILIZATION_FEATURES
+from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.sensors import keyed
 
 UTILIZATION_COLUMNS = (*AIRCRAFT_DAY, *UTILIZATION_FEATURES)
@@ -24,6 +25,15 @@ def utilization_figures(utilization: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def figures_with(utilization: DataFrame, days: DataFrame) -> DataFrame:
+    """The figures of each utilisation row whose aircraft-day is in `days`, with that day's columns.
+
+    The join is never a broadcast. Both sides grow with the fleet, and Spark would judge the figures
+    by their size on disk, where millions of repeated rows take a few megabytes.
+    """
+    return join_day_facts(utilization_figures(utilization), days.hint("merge"))
+
+
 def key_conflicts(utilization: DataFrame) -> DataFrame:
     """The aircraft-days with several rows, and how many different `versions` of the figures they hold."""
     return (

@@ -41,6 +41,11 @@ def test_labelling_reads_only_what_it_needs(spark, sample_fleet):
     assert "partial_avg(value" in plan
 
 
+def test_the_utilization_table_is_not_broadcast_however_small_its_file(spark, sample_fleet):
+    fleet = Fleet(spark, sample_fleet)
+    assert "Broadcast" not in plan_of(feature_rows(fleet.readings, fleet.utilization))
+
+
 @pytest.mark.parametrize(
     ("query", "large_table"),
     [
