@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,21 +98,21 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. Nothing is ever replaced."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears either whole or not at all."""
-    filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
-    try:
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another run")
+    publish(spark, draft, path)

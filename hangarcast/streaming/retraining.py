@@ -17,7 +17,7 @@ from hangarcast.streaming.verdicts import LiveVerdicts
 
 
 class LiveRetraining:
-    """Saves a new model version whenever the readings have brought more days to learn from.
+    """Saves a new model version after each micro-batch of readings, fitted on all days whose label is final.
 
     It keeps daily means of its own at `path`, so it never rereads old readings and can run at a much
     slower pace than the scoring stream. The two share only the model folder: scoring picks up a new
