@@ -18,15 +18,16 @@ from hangarcast.model.store import load_tree, save_spark_ml_model, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import with_num_label
-from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows, without_open_look_ahead
+from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows_from_means, without_open_look_ahead
 from hangarcast.operators.scoring import SCORED, answer_cases, parse_requests
+from hangarcast.operators.sensors import daily_means, keyed
 from hangarcast.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VALIDATION, random_part
 from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
 from hangarcast.plans.ingest import audit_sensor_folder
 from hangarcast.runtime import cached, small_frame
 from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
-from hangarcast.sources.tables import Source, read_columns, write_table
+from hangarcast.sources.tables import ParquetSource, Source, read_columns, write_table
 from hangarcast.sources.training_set import FileFormat, read_training_set, write_training_set
 
 logger = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ REQUEST_COLUMNS = ("request_id", "aircraftid", "date_text")
 # Up to this many requested aircraft, their sensor files are picked by name. Beyond it, the whole folder is read.
 FEW_AIRCRAFT = 200
 
+_MEANS_SCHEMA = "aircraftid string, timeid date, avg_sensor_val double"
 _TRAINING_REPORT = (
     "used_rows bigint, skipped_rows bigint, train_rows bigint, validation_rows bigint, "
     "roc_raw double, pr_raw double, roc_prob double, pr_prob double"
@@ -62,20 +64,25 @@ def build_training_set(
     single_file: bool = False,
     strict_header: bool = False,
     settled_only: bool = False,
+    means_table: str | None = None,
 ) -> JobResult:
     """Job 1: write the labelled training set, replacing any earlier one, and return it as read back.
 
     With `strict_header`, a sensor file with an unexpected header stops the job instead of being read
     by position. With `settled_only`, days whose look-ahead runs past the end of the log are left out.
+    With `means_table`, the daily sensor means are stored there on the way.
     """
     started = time.monotonic()
-    readings, entries = read_sensor_readings(spark, sensor_folder), read_columns(spark, log, LOG_COLUMNS)
-    rows = labelled_rows(readings, read_columns(spark, utilization, UTILIZATION_COLUMNS), entries, rule)
+    means = daily_means(keyed(read_sensor_readings(spark, sensor_folder)))
+    figures, entries = read_columns(spark, utilization, UTILIZATION_COLUMNS), read_columns(spark, log, LOG_COLUMNS)
     if strict_header:
         audit_sensor_folder(spark, sensor_folder, strict=True)
-    if settled_only:
-        rows = without_open_look_ahead(rows, entries, rule.horizon_days)
     with many_small_files(spark):
+        if means_table:
+            means = write_table(means, means_table)
+        rows = labelled_rows_from_means(means, figures, entries, rule)
+        if settled_only:
+            rows = without_open_look_ahead(rows, entries, rule.horizon_days)
         write_training_set(rows, training_folder, file_format, single_file)
     return _finished(f"Wrote the training set to {training_folder}", read_training_set(spark, training_folder), started)
 
@@ -140,17 +147,28 @@ def classify_case(
 
 
 def classify_requests(
-    spark: SparkSession, sensor_folder: str, utilization: Source, model_path: str, requests: Source, answers_table: str
+    spark: SparkSession,
+    sensor_folder: str,
+    utilization: Source,
+    model_path: str,
+    requests: Source,
+    answers_table: str,
+    means_table: str | None = None,
 ) -> JobResult:
     """Job 3 for a table of requests: write an answer to each and return the answers as read back.
 
-    If the requests name few aircraft, only the sensor files of those are opened.
+    If the requests name few aircraft, only the sensor files of those are opened. Given the `means_table`
+    that job 1 has just stored, none are.
     """
     started = time.monotonic()
     tree = load_tree(spark, model_path)
     asked = read_columns(spark, requests, REQUEST_COLUMNS)
     figures = read_columns(spark, utilization, UTILIZATION_COLUMNS)
-    readings = read_sensor_readings(spark, sensor_folder, _aircraft_if_few(asked))
+    if means_table:
+        # A day's mean, taken as its only reading, gives the same answer as all of them.
+        readings = ParquetSource(means_table, _MEANS_SCHEMA).read(spark).withColumnRenamed(SENSOR_FEATURE, "value")
+    else:
+        readings = read_sensor_readings(spark, sensor_folder, _aircraft_if_few(asked))
     with many_small_files(spark):
         answers = write_answers(asked, readings, figures, tree, answers_table)
     return _finished(f"Wrote the answers to {answers_table}", answers, started)

@@ -1,6 +1,7 @@
 """Runs the three core jobs by their codes, each from the stored output of the one before."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,19 +67,15 @@ class Workflow:
 
     def run(self, code: str | int) -> jobs.JobResult:
         """Run job 1 (build the training set), 2 (train) or 3 (classify); other codes raise `ValueError`."""
-        runners = {BUILD: self._build, TRAIN: self._train, CLASSIFY: self._classify}
-        if str(code) not in runners:
+        if str(code) not in JOB_CODES:
             raise ValueError(f"There is no job {code!r}; choose one of {', '.join(JOB_CODES)}")
-        self._check_sources(str(code))
-        return runners[str(code)]()
+        return self._run([str(code)])[str(code)]
 
     def run_all(self, resume: bool = True) -> dict[str, jobs.JobResult]:
         """Run the jobs in order. With `resume`, go on from the last complete output."""
         codes = self.pending() if resume else JOB_CODES
-        for code in codes:
-            self._check_sources(code)
         logger.info("Jobs to run: %s", ", ".join(codes) or "none, all outputs are complete")
-        return {code: self.run(code) for code in codes}
+        return self._run(codes)
 
     def pending(self) -> tuple[str, ...]:
         """The first job whose output is missing, partial or older than its input, and all later jobs."""
@@ -96,7 +93,19 @@ class Workflow:
         """The answers that job 3 stored."""
         return self.spark.read.parquet(self.answers_table)
 
-    def _build(self) -> jobs.JobResult:
+    def _run(self, codes: Sequence[str]) -> dict[str, jobs.JobResult]:
+        for code in codes:
+            self._check_sources(code)
+        # The sensor folder is by far the largest input. Within one run, job 3 takes over job 1's daily means.
+        means_table = f"{self.output}/daily_means" if BUILD in codes and CLASSIFY in codes else None
+        runners = {
+            BUILD: lambda: self._build(means_table),
+            TRAIN: self._train,
+            CLASSIFY: lambda: self._classify(means_table),
+        }
+        return {code: runners[code]() for code in codes}
+
+    def _build(self, means_table: str | None) -> jobs.JobResult:
         return jobs.build_training_set(
             self.spark,
             self.sensor_folder,
@@ -108,6 +117,7 @@ class Workflow:
             single_file=self.single_file,
             strict_header=self.strict_header,
             settled_only=self.settled_only,
+            means_table=means_table,
         )
 
     def _train(self) -> jobs.JobResult:
@@ -120,10 +130,9 @@ class Workflow:
             spark_ml_folder=self.spark_ml_folder,
         )
 
-    def _classify(self) -> jobs.JobResult:
-        return jobs.classify_requests(
-            self.spark, self.sensor_folder, self.utilization, self.model_folder, self.requests, self.answers_table
-        )
+    def _classify(self, means_table: str | None) -> jobs.JobResult:
+        inputs = self.sensor_folder, self.utilization, self.model_folder, self.requests
+        return jobs.classify_requests(self.spark, *inputs, self.answers_table, means_table)
 
     def _check_sources(self, code: str) -> None:
         if missing := [name for name in _SOURCES_OF_JOB[code] if getattr(self, name) is None]:

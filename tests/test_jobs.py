@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -74,6 +75,13 @@ def test_the_workflow_goes_from_raw_sources_to_verdicts_and_resumes(spark, workf
     assert workflow.pending() == ("1", "2", "3")
 
 
+def test_a_whole_run_reads_the_sensor_folder_once(workflow):
+    with patch.object(jobs, "read_sensor_readings", wraps=jobs.read_sensor_readings) as read_folder:
+        answers = workflow.run_all()["3"].rows.collect()
+    read_folder.assert_called_once()
+    assert_rows(workflow.run(3).rows, answers)
+
+
 def test_jobs_refuse_to_start_without_their_input(workflow):
     with pytest.raises(MissingInputError, match="no training set"):
         workflow.run(2)
