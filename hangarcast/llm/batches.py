@@ -1,6 +1,6 @@
 """Arrow functions over texts, fed in batches of about equal size in bytes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,18 +15,26 @@ BATCH_BYTES = 512 * 1024
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str, batch_bytes: int = BATCH_BYTES
+    compute: Callable[..., pa.Array],
+    text: Column | str,
+    return_type: str,
+    batch_bytes: int = BATCH_BYTES,
+    beside: Sequence[Column] = (),
 ) -> Column:
     """Apply `compute`, which gives one value for each of an array of texts, to a column. Null counts as empty.
 
-    Its working memory follows `batch_bytes` or the longest text, not the size of Spark's batches.
+    It also gets an array for each column `beside` the text. Results leave batch by batch, so working
+    memory follows `batch_bytes` or the longest text, not the size of Spark's batches.
     """
 
-    def in_batches(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([compute(texts[batch]) for batch in balanced_batches(sizes, batch_bytes)])
+    def in_batches(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in map(pa.StructArray.flatten, rows):
+            for batch in balanced_batches(pc.binary_length(columns[0]).to_numpy(), batch_bytes):
+                yield compute(*(column[batch] for column in columns))
+        # The worker waits for its next task, and shouldn't hold on to this one's buffers meanwhile.
+        pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(in_batches, return_type)(whole_text(text))
+    return F.arrow_udf(in_batches, return_type)(F.struct(whole_text(text), *beside))
 
 
 def balanced_batches(sizes: np.ndarray, batch_size: int) -> list[slice]:

@@ -21,8 +21,8 @@ from hangarcast.llm.suffix_array import Patterns
 # The larger a batch, the more of its stretches are repeats that needn't be encoded again.
 BATCH_BYTES = 8 * 1024 * 1024
 
-_INDEX_BYTES = 256 * 1024
-_DECODED_IDS = 1024 * 1024
+_INDEX_BYTES = 128 * 1024
+_DECODED_IDS = 256 * 1024
 # This byte occurs in no UTF-8 text, and so in no piece.
 _STRETCH_END = 0xFF
 
@@ -43,6 +43,16 @@ class PieceCodec:
         """
         return text_function(_Encoder(self._processor), text, "array<int>", batch_bytes)
 
+    def encode_verified(self, text: Column | str = "text", batch_bytes: int = BATCH_BYTES) -> Column:
+        """A struct of the `ids` that `encode` gives, and `round_trip`: whether decoding them restores the text."""
+        encoder, decoder = _Encoder(self._processor), _Decoder(self._processor)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(decoder(ids), texts)], ["ids", "round_trip"])
+
+        return text_function(there_and_back, text, "ids array<int>, round_trip boolean", batch_bytes)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of these ids; empty for an empty or null array.
 
@@ -52,11 +62,10 @@ class PieceCodec:
         """
         decoder = _Decoder(self._processor)
 
-        def in_batches(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            return pa.concat_arrays([decoder(lists[at], sizes[at]) for at in balanced_batches(sizes, _DECODED_IDS)])
+        def texts(lists: pa.Array) -> pa.Array:
+            return decoder(lists)
 
-        return F.arrow_udf(in_batches, "string")(ids)
+        return F.arrow_udf(texts, "string")(ids)
 
 
 class _Encoder:
@@ -129,7 +138,11 @@ class _Decoder:
         self.unknown = processor.unk_id()
         self.added_prefix = b" " if processor.normalize("a").startswith("▁") else b""
 
-    def __call__(self, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return pa.concat_arrays([self._decode(lists[at], sizes[at]) for at in balanced_batches(sizes, _DECODED_IDS)])
+
+    def _decode(self, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
         ids = lists.flatten().fill_null(self.unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown)
         data, piece_offsets = joined_bytes(self.surfaces.take(ids))

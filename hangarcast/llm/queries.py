@@ -95,11 +95,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives back its text."""
     codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    # Through a generator the ids are computed once. A projection would encode again for the decoder.
-    ids = F.stack(F.lit(1), codec.encode()).alias("ids")
-    encoded = Corpus(spark, data_dir).table("documents").select("doc_id", "text", ids)
-    round_trip = (codec.decode("ids") == whole_text()).alias("round_trip")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+    encoded = Corpus(spark, data_dir).table("documents").select("doc_id", codec.encode_verified().alias("of"))
+    return encoded.select("doc_id", "of.ids", F.size("of.ids").cast("long").alias("n_tokens"), "of.round_trip")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

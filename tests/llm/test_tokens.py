@@ -110,5 +110,5 @@ def test_repeated_rows_extra_columns_broken_bytes_and_empty_tables(spark, codec,
 def test_the_sample_documents_are_encoded_once_and_come_back(spark, corpus, library):
     texts = corpus.table("documents").select("doc_id", "text").collect()
     result = piece_encodings(spark, corpus.folder)
-    assert "in_batches(in_batches(" not in plan_of(result)
+    assert plan_of(result).count("in_batches(") == 1
     assert_rows(result, [(doc_id, ids := library.encode(text), len(ids), True) for doc_id, text in texts])
