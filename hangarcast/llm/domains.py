@@ -14,6 +14,7 @@ from hangarcast.llm.words import SparseRows, hashed_counts, plain_words, word_sh
 
 UNKNOWN_DOMAIN = "unknown"
 MAX_DOMAINS = 128
+PROFILE = "n_tokens long, posteriors array<double>"
 
 _HASH_BITS = 16
 _SMOOTHING = 0.2
@@ -34,16 +35,16 @@ class DomainClassifier:
 
         An empty or null text has no tokens, and the priors as its posteriors.
         """
-
-        def profiles(texts: pa.Array) -> pa.Array:
-            counts, n_tokens = _features(texts)
-            tempering = _MAX_EVIDENCE / np.maximum(counts.sums(), _MAX_EVIDENCE)
-            logits = self.log_priors + np.column_stack([counts.dot(row) * tempering for row in self.log_likelihoods])
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            posteriors = matrix_rows(odds / odds.sum(axis=1, keepdims=True))
-            return pa.StructArray.from_arrays([n_tokens, posteriors], ["n_tokens", "posteriors"])
-
-        return text_function(profiles, text, "n_tokens long, posteriors array<double>")
+        return text_function(self.profiles, text, PROFILE)
+
+    def profiles(self, texts: pa.Array) -> pa.Array:
+        """`profile` for an array of texts, within a task."""
+        counts, n_tokens = _features(texts)
+        tempering = _MAX_EVIDENCE / np.maximum(counts.sums(), _MAX_EVIDENCE)
+        logits = self.log_priors + np.column_stack([counts.dot(row) * tempering for row in self.log_likelihoods])
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        posteriors = matrix_rows(odds / odds.sum(axis=1, keepdims=True))
+        return pa.StructArray.from_arrays([n_tokens, posteriors], ["n_tokens", "posteriors"])
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DomainClassifier:

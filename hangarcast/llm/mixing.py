@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.llm.batches import as_matrix
-from hangarcast.llm.domains import DomainClassifier
+from hangarcast.llm.batches import as_matrix, text_function
+from hangarcast.llm.domains import PROFILE, DomainClassifier
 from hangarcast.llm.frames import stored, unused_name
 
 MAX_SOURCES = 10_000
@@ -65,25 +65,26 @@ class Mixture:
         `copies` is the rate rounded up or down by a hash of the id, the text and `seed`. It is right on
         average, and the same for repeated rows and on every retry.
         """
-        profiled = docs.select("doc_id", "source", _draw(seed).alias("draw"), self.classifier.profile().alias("of"))
-        rated = profiled.withColumn("rate", self._rate(F.col("of.posteriors")))
+        rated = docs.select("doc_id", "source", _draw(seed).alias("draw"), self._rated_profile().alias("of"))
         posteriors = F.map_from_arrays(F.lit(list(self.classifier.domains)), "of.posteriors").alias("posteriors")
-        copies = F.floor(F.col("rate") + F.col("draw")).cast("int").alias("copies")
-        return rated.select("doc_id", "source", "of.n_tokens", posteriors, "rate", copies)
+        copies = F.floor(F.col("of.rate") + F.col("draw")).cast("int").alias("copies")
+        return rated.select("doc_id", "source", "of.n_tokens", posteriors, "of.rate", copies)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The rows of `docs`, unchanged, each as often as `rates` gives it copies."""
-        copies = F.floor(self._rate(self.classifier.profile()["posteriors"]) + _draw(seed)).cast("int")
+        copies = F.floor(self._rated_profile()["rate"] + _draw(seed)).cast("int")
         copy = unused_name(docs, "copy")
         return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
 
-    def _rate(self, posteriors: Column) -> Column:
+    def _rated_profile(self) -> Column:
         replay = _Replay(len(self.classifier.domains), self.sources, self.targets, self.steps)
 
-        def rates(lists: pa.Array, sources: pa.Array) -> pa.Array:
-            return pa.array(replay.rates(*replay.memberships(lists, sources)))
+        def rated(texts: pa.Array, sources: pa.Array) -> pa.Array:
+            n_tokens, posteriors = self.classifier.profiles(texts).flatten()
+            rates = replay.rates(*replay.memberships(posteriors, sources))
+            return pa.StructArray.from_arrays([n_tokens, posteriors, rates], ["n_tokens", "posteriors", "rate"])
 
-        return F.arrow_udf(rates, "double")(posteriors, F.col("source").cast("string"))
+        return text_function(rated, "text", f"{PROFILE}, rate double", beside=[F.col("source").cast("string")])
 
 
 def fit_mixture(
