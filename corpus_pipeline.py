@@ -8,6 +8,7 @@ so a lost executor costs no more than a part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.llm.batches import limit_arrow_batches
 from hangarcast.llm.corpus import MIXTURE, PIECE_MODEL, TOXIC_THRESHOLD, Corpus
 from hangarcast.llm.frames import stored
 from hangarcast.llm.mixing import fit_mixture
@@ -20,11 +21,13 @@ from hangarcast.llm.toxicity import drop_toxic
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic. All other rows stay, empty and repeated ones too."""
+    limit_arrow_batches(spark)
     return drop_toxic(docs, Corpus(spark, sf_dir).toxicity_chain(), ["toxic"], TOXIC_THRESHOLD)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of near copies. Texts without words are no copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
@@ -35,11 +38,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat rows, so that sources and domains get their target shares. Null is a source too."""
+    limit_arrow_batches(spark)
     return fit_mixture(docs, Corpus(spark, sf_dir).domain_classifier(), MIXTURE).sample(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: `doc_id`, `lang`, `source`, its token `ids` and `n_tokens`; no ids for an empty or null text."""
+    limit_arrow_batches(spark)
     ids = PieceCodec(tokenizer_file(PIECE_MODEL)).encode()
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 

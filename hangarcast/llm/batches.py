@@ -6,13 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.llm.frames import whole_text
 
 BATCH_BYTES = 512 * 1024
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand rows to Python in small batches, unless it is configured otherwise.
+
+    By default a batch has up to 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
 
 def text_function(
     compute: Callable[..., pa.Array],
@@ -32,7 +44,8 @@ def text_function(
             for batch in balanced_batches(pc.binary_length(columns[0]).to_numpy(), batch_bytes):
                 yield compute(*(column[batch] for column in columns))
         # The worker waits for its next task, and shouldn't hold on to this one's buffers meanwhile.
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(in_batches, return_type)(F.struct(whole_text(text), *beside))
 

@@ -21,6 +21,7 @@ from hangarcast.llm.suffix_array import Patterns
 # The larger a batch, the more of its stretches are repeats that needn't be encoded again.
 BATCH_BYTES = 8 * 1024 * 1024
 
+_PART_BYTES = 256 * 1024
 _INDEX_BYTES = 128 * 1024
 _DECODED_IDS = 256 * 1024
 # This byte occurs in no UTF-8 text, and so in no piece.
@@ -86,20 +87,28 @@ class _Encoder:
         self.is_cut[_byte_pairs(bytes([_STRETCH_END]).join(piece.encode() for piece in pieces))] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        parts = balanced_batches(pc.binary_length(texts).to_numpy(), _PART_BYTES)
+        chunks, first_stretches = zip(*(self._stretches(texts[part]) for part in parts), strict=True)
+        distinct = pa.chunked_array(chunks).unique()
+        batches = balanced_batches(pc.binary_length(distinct).to_numpy(), _INDEX_BYTES)
+        encodings = pa.concat_arrays([self._encode(distinct[batch]) for batch in batches])
+
+        numbers, results = pc.index_in(pa.chunked_array(chunks), distinct), []
+        for firsts in first_stretches:
+            encoded, numbers = encodings.take(numbers[: firsts[-1]].combine_chunks()), numbers[firsts[-1] :]
+            results.append(self._with_single_unknowns(encoded.offsets.to_numpy()[firsts], encoded.values.to_numpy()))
+        return pa.concat_arrays(results)
+
+    def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The normalised texts cut wherever no piece holds the two adjacent bytes, and each text's first stretch."""
         normal = [self.processor.normalize(text).replace("▁", " ") for text in texts.tolist()]
         data, text_offsets = joined_bytes(pa.array(normal, pa.large_string()))
         is_start = np.zeros(len(data) + 1, bool)
         is_start[1:-1] = self.is_cut[_byte_pairs(data)]
         is_start[text_offsets] = True
-        starts = np.flatnonzero(is_start)
+        starts = np.flatnonzero(is_start).astype(np.int32)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-
-        batches = balanced_batches(pc.binary_length(stretches.dictionary).to_numpy(), _INDEX_BYTES)
-        encoded = pa.concat_arrays([self._encode(stretches.dictionary[batch]) for batch in batches])
-        encoded = encoded.take(stretches.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(starts, text_offsets)]
-        return self._with_single_unknowns(offsets, encoded.values.to_numpy())
+        return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), np.searchsorted(starts, text_offsets)
 
     def _encode(self, stretches: pa.Array) -> pa.Array:
         data, offsets = joined_bytes(stretches)
