@@ -2,12 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.errors import OutputError
+from hangarcast.runtime import fresh_folder, small_frame
+
+NAMES_PER_PAGE = 100_000
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -44,15 +48,44 @@ def uri_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getRawPath().rstrip("/")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, empty files included; none if there is no such folder."""
+def name_pages(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """The names in a folder, empty files included, a bounded page at a time; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
-        return []
+        return
     entries = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
-    # Joined in the JVM, because fetching the entries one by one takes longer than listing them.
-    joined = _java_class(spark, "scala.Predef").genericWrapArray(entries).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    paths = _java_class(spark, "scala.Predef").genericWrapArray(entries)
+    for start in range(0, paths.length(), NAMES_PER_PAGE):
+        # Joined in the JVM, because fetching the entries one by one takes longer than listing them.
+        joined = paths.slice(start, start + NAMES_PER_PAGE).mkString("\0")
+        yield [path.rpartition("/")[2] for path in joined.split("\0")]
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of few entries."""
+    return sorted(name for page in name_pages(spark, folder) for name in page)
+
+
+def name_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The names in a folder of any size as `file_name`, stored page by page. Spark's scans pass over empty files."""
+    schema, table = "file_name string", fresh_folder(spark, "file-names")
+    make_folder(spark, table)
+    for page in name_pages(spark, folder):
+        small_frame(spark, zip(page), schema).write.mode("append").parquet(table)
+    return spark.read.schema(schema).parquet(table)
+
+
+def stored_columns(rows: DataFrame) -> set[str] | None:
+    """The lower-case columns that the first and the last file of a Parquet scan both have; None without files."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+
+    def columns_of(uri: str) -> set[str]:
+        location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
+        reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+        return {schema.getFieldName(position).lower() for position in range(schema.getFieldCount())}
+
+    return set.intersection(*(columns_of(files[at]) for at in {0, len(files) - 1})) if len(files) else None
 
 
 def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str]) -> None:
@@ -65,7 +98,7 @@ def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str]
         return
     if not filesystem.isDirectory(location):
         raise OutputError(f"{path} is a file, not the folder of an earlier output")
-    for name in list_names(spark, path):
+    for name in chain.from_iterable(name_pages(spark, path)):
         if not re.fullmatch("|".join(["[._].*", *own_names]), name):
             raise OutputError(f"{path} holds {name}, which is not part of an earlier output")
 
@@ -89,10 +122,24 @@ def has_file_ending(spark: SparkSession, folder: str, suffix: str) -> bool:
     return False
 
 
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When the file or folder was last changed, in epoch milliseconds; None if there is none."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime() if filesystem.exists(location) else None
+
+
 def completed_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark finished writing the folder, in epoch milliseconds; None if it never did."""
-    filesystem, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return filesystem.getFileStatus(marker).getModificationTime() if filesystem.exists(marker) else None
+    return changed_at(spark, f"{folder}/_SUCCESS")
+
+
+def outline(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """The number of files at `path`, their bytes and its last change: enough to notice that files came or went."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return ()
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength(), changed_at(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
