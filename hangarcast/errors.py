@@ -1,5 +1,7 @@
 """The failures that a job reports in its own words."""
 
+from collections.abc import Sequence
+
 
 class HangarcastError(Exception):
     """Base class of the errors below."""
@@ -9,10 +11,22 @@ class SourceError(HangarcastError):
     """An input can't be read or isn't shaped as expected. The original error is kept as the cause."""
 
 
+class FaultyFeaturesError(SourceError):
+    """Training stopped because rows lack a feature. `check` has the rows of its input check."""
+
+    def __init__(self, message: str, check: Sequence) -> None:
+        super().__init__(message)
+        self.check = check
+
+
 class MissingInputError(HangarcastError):
     """A job can't start because its sensor files, training set or model don't exist."""
 
 
+class BatchOrderError(HangarcastError):
+    """A batch can't be merged now, because a later one is merged already or an earlier one is unfinished."""
+
+
 class OutputError(HangarcastError):
     """A job would replace something that isn't an earlier output."""
 

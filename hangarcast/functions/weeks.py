@@ -1,4 +1,4 @@
-"""Calendar weeks, the unit in which stored tables are rewritten and history is skipped."""
+"""Calendar weeks, the unit in which tables are stored, and filters that skip the history outside some days."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -21,23 +21,35 @@ def distinct_weeks(rows: DataFrame) -> list[str]:
     return sorted(rows.agg(F.collect_set(week_of("timeid")).cast("array<string>")).first()[0])
 
 
+def distinct_days(rows: DataFrame) -> list[str]:
+    """Like `distinct_weeks`, for the days themselves."""
+    return sorted(rows.agg(F.collect_set("timeid").cast("array<string>")).first()[0])
+
+
 def around_weeks(column: str, weeks: Iterable[str] | None) -> Column:
     """A filter on a date or timestamp column that passes at least the given weeks; for None, everything.
 
     It consists of a few plain ranges, which sources use to skip files and row groups. When the
     weeks are too scattered for that, the narrowest gaps between them are passed as well.
     """
-    if weeks is None:
-        return F.lit(True)
-    mondays = sorted(date.fromisoformat(week) for week in weeks)
-    if not mondays:
+    return F.lit(True) if weeks is None else _around(column, weeks, _WEEK)
+
+
+def around_days(column: str, days: Iterable[str]) -> Column:
+    """Like `around_weeks`, for single days."""
+    return _around(column, days, timedelta(days=1))
+
+
+def _around(column: str, first_days: Iterable[str], length: timedelta) -> Column:
+    starts = sorted(map(date.fromisoformat, first_days))
+    if not starts:
         return F.lit(False)
-    gaps = [(before, after) for before, after in pairwise(mondays) if after - before > _WEEK]
+    gaps = [(before, after) for before, after in pairwise(starts) if after - before > length]
     skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    firsts = [mondays[0], *(after for _, after in skipped)]
-    lasts = [*(before for before, _ in skipped), mondays[-1]]
+    firsts = [starts[0], *(after for _, after in skipped)]
+    lasts = [*(before for before, _ in skipped), starts[-1]]
     ranges = (
-        f"(`{column}` >= DATE '{first}' AND `{column}` < date_add(DATE '{last}', 7))"
+        f"(`{column}` >= DATE '{first}' AND `{column}` < date_add(DATE '{last}', {length.days}))"
         for first, last in zip(firsts, lasts, strict=True)
     )
     return F.expr(" OR ".join(ranges))

@@ -1,10 +1,13 @@
 """The join on aircraft and day, in a form that stays balanced when one key holds many rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Only a hash of each key is broadcast, so this is some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_day_facts(rows: DataFrame, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
     """Attach `facts`, which has one row per key, to `rows`, in which a key may repeat without limit.
@@ -20,3 +23,15 @@ def join_day_facts(rows: DataFrame, facts: DataFrame, how: str = "inner", also_o
         .join(facts.withColumn("day_number", day_number).drop("timeid"), ["aircraftid", "day_number", *also_on], how)
         .drop("day_number")
     )
+
+
+def day_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a shuffle the rows of other aircraft-days than those of `wanted`. It may let some pass.
+
+    `wanted` is counted here. If it is too large to broadcast, the step passes every row.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    key = F.xxhash64("aircraftid", F.to_date("timeid"))
+    keys = F.broadcast(wanted.select(key.alias("wanted_key")))
+    return lambda rows: rows.join(keys, key == F.col("wanted_key"), "semi")

@@ -14,7 +14,7 @@ from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
 from hangarcast.functions.measures import is_exactly
 from hangarcast.functions.verdicts import label_text
 from hangarcast.operators.sensors import daily_means, keyed
-from hangarcast.operators.utilization import figures_with, utilization_figures
+from hangarcast.operators.utilization import figures_by_day, figures_with
 
 LOG_COLUMNS = ("aircraftregistration", "subsystem", "starttime", "kind")
 
@@ -88,8 +88,7 @@ def positive_days_by_subsystem(utilization: DataFrame, log: DataFrame, rule: Lab
         .groupBy(*AIRCRAFT_DAY, "subsystem")
         .agg(F.count_distinct("eventid").alias("interruptions"), F.min("days_ahead").alias("days_ahead"))
     )
-    known_days = utilization_figures(utilization).select(*AIRCRAFT_DAY).distinct()
-    return covered.join(known_days, list(AIRCRAFT_DAY))
+    return covered.join(figures_by_day(utilization), list(AIRCRAFT_DAY)).drop("utilization_rows")
 
 
 def busiest_subsystems(log: DataFrame, count: int, kinds: Sequence[str] = DEFAULT_RULE.kinds) -> list[str]:

@@ -12,7 +12,7 @@ from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.reach import LeafReach
 from hangarcast.operators.running import BIT_OR, SLICE, SUM, with_running
 from hangarcast.operators.sensors import TOTALS, daily_means, daily_totals, keyed, mean_of_totals
-from hangarcast.operators.utilization import utilization_figures
+from hangarcast.operators.utilization import figures_by_day, utilization_figures
 
 SCORED = "scored"
 
@@ -32,11 +32,7 @@ def explained_warnings(rows: DataFrame, tree: Tree) -> DataFrame:
 
 def daily_reach(utilization: DataFrame, reach: LeafReach) -> DataFrame:
     """Per aircraft-day, its number of `utilization_rows` and the leaves that their figures allow."""
-    return (
-        utilization_figures(utilization)
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(F.count("*").alias("utilization_rows"), *reach.aggregates())
-    )
+    return figures_by_day(utilization, *reach.aggregates())
 
 
 def day_risks(readings: DataFrame, utilization: DataFrame, tree: Tree) -> DataFrame:
@@ -62,7 +58,7 @@ def answer_cases(cases: DataFrame, readings: DataFrame, utilization: DataFrame,
     """
     reach = LeafReach(tree)
     days = daily_totals(readings).join(daily_reach(utilization, reach), list(AIRCRAFT_DAY), "left")
-    return _with_verdicts(join_day_facts(cases, _findings(days, reach, *AIRCRAFT_DAY), "left"))
+    return _with_verdicts(join_day_facts(cases, _findings(days, reach, *AIRCRAFT_DAY).hint("merge"), "left"))
 
 
 def answer_cases_as_asked(cases: DataFrame, readings: DataFrame, utilization: DataFrame, tree: Tree) -> DataFrame:

@@ -11,7 +11,7 @@ from hangarcast.operators.joins import join_day_facts
 from hangarcast.operators.labels import covered_days, is_positive, positive_days, relevant_entries
 from hangarcast.operators.metrics import approximate_roc_area
 from hangarcast.operators.sensors import daily_means, keyed
-from hangarcast.operators.utilization import utilization_figures
+from hangarcast.operators.utilization import figures_by_day
 
 ANY_KIND = "any"
 NO_LATER_INTERRUPTION = -1
@@ -36,7 +36,7 @@ def label_balance(
         .groupBy(*AIRCRAFT_DAY)
         .agg(*nearest, F.min("days_ahead").alias(distance_of[ANY_KIND]))
     )
-    rows_per_day = utilization_figures(utilization).groupBy(*AIRCRAFT_DAY).agg(F.count("*").alias("row_count"))
+    rows_per_day = figures_by_day(utilization).withColumnRenamed("utilization_rows", "row_count")
     days = rows_per_day.join(readings.select(*AIRCRAFT_DAY).distinct(), list(AIRCRAFT_DAY))
     cases = [
         F.struct(
@@ -48,7 +48,7 @@ def label_balance(
         for kind, distance in distance_of.items()
     ]
     return (
-        days.join(distances, list(AIRCRAFT_DAY), "left")
+        days.join(distances.hint("merge"), list(AIRCRAFT_DAY), "left")
         .agg(total("row_count").alias("row_count"), F.array(*cases).alias("cases"))
         .select("row_count", F.inline("cases"))
         .select("horizon_days", "kind", "row_count", "positives")

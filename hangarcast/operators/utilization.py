@@ -1,6 +1,6 @@
 """The warehouse's daily utilisation figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, UTILIZATION_FEATURES
@@ -34,6 +34,15 @@ def figures_with(utilization: DataFrame, days: DataFrame) -> DataFrame:
     return join_day_facts(utilization_figures(utilization), days.hint("merge"))
 
 
+def figures_by_day(utilization: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per aircraft-day, its number of `utilization_rows` and the `aggregates` of their figures.
+
+    The result is marked for sort-merge joins, since it grows with the fleet whatever its size on disk.
+    """
+    days = utilization_figures(utilization).groupBy(*AIRCRAFT_DAY)
+    return days.agg(F.count("*").alias("utilization_rows"), *aggregates).hint("merge")
+
+
 def key_conflicts(utilization: DataFrame) -> DataFrame:
     """The aircraft-days with several rows, and how many different `versions` of the figures they hold."""
     return (

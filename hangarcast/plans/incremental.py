@@ -2,6 +2,7 @@
 
 Batches are numbered in rising order. Merging one a second time changes nothing, so after a stop
 the whole run can simply be repeated: it goes on with the first batch that is not yet merged.
+A new batch with a lower number than the last one raises `BatchOrderError`.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, SENSOR_FEATURE, LabelRule
-from hangarcast.errors import HangarcastError
+from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
+from hangarcast.errors import BatchOrderError
 from hangarcast.functions.verdicts import label_text
-from hangarcast.operators.joins import join_day_facts
+from hangarcast.operators.joins import day_filter, join_day_facts
 from hangarcast.operators.labels import covered_days, relevant_entries
 from hangarcast.operators.sensors import (
     TOTALS_SCHEMA,
@@ -22,7 +23,7 @@ from hangarcast.operators.sensors import (
     keyed,
     mean_of_totals,
 )
-from hangarcast.operators.utilization import utilization_figures
+from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
 from hangarcast.sources.weekly_table import WeeklyTable
 
 
@@ -40,12 +41,13 @@ class DailyMeansTable:
     """Daily sensor means that late readings correct. Sums and counts are stored, and the mean is derived."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = WeeklyTable(spark, path, f"{TOTALS_SCHEMA}, last_received_at timestamp_ntz, batches int")
+        schema = f"{TOTALS_SCHEMA}, last_received_at timestamp_ntz, batches int"
+        self._table = WeeklyTable(spark, path, schema, self._combine)
 
     def merge(self, batch: int, readings: DataFrame) -> None:
         """Add a batch of data-link readings. Those without an aircraft or a day are ignored."""
         changes = daily_totals(keyed(readings), F.max("received_at").alias("last_received_at"))
-        self._table.upsert(batch, changes.withColumn("batches", F.lit(1)), self._combine)
+        self._table.upsert(batch, changes.withColumn("batches", F.lit(1)))
 
     def read(self) -> DataFrame:
         """One row per aircraft-day with its mean, its latest arrival and the number of batches that fed it."""
@@ -73,31 +75,31 @@ class TrainingTable:
 
     def __init__(self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE) -> None:
         self._rule = rule
-        self._days = WeeklyTable(
-            spark,
-            f"{path}/days",
-            f"{TOTALS_SCHEMA}, sensed_in bigint, flown_in bigint, positive_in bigint, touched_in bigint",
-        )
-        self._rows = WeeklyTable(
-            spark,
-            f"{path}/rows",
+        days = f"{TOTALS_SCHEMA}, sensed_in bigint, flown_in bigint, positive_in bigint, touched_in bigint"
+        rows = (
             "aircraftid string, timeid date, flighthours double, flightcycles int, delays int, "
-            "avg_sensor_val double, label string, listed_in bigint, positive_in bigint",
+            "avg_sensor_val double, label string, listed_in bigint, positive_in bigint, touched_in bigint"
         )
+        self._days = WeeklyTable(spark, f"{path}/days", days, self._combine_days)
+        self._rows = WeeklyTable(spark, f"{path}/rows", rows, self._latest_rows)
 
     def merge(self, batch: int, readings: DataFrame, utilization: DataFrame, log: DataFrame) -> None:
-        """Add the rows that arrived in one batch, recomputing only the aircraft-days they touch."""
+        """Add the rows that arrived in one batch, recomputing and writing only the aircraft-days they touch."""
         if self._rows.has_batch(batch):
             return
-        begun = self._days.last_batch()
-        if begun not in (batch, self._rows.last_batch()):
-            raise HangarcastError(f"Batch {begun} was stopped halfway; merge it again before batch {batch}")
+        begun, finished = self._days.last_batch(), self._rows.last_batch()
+        if begun not in (batch, finished):
+            raise BatchOrderError(f"Batch {begun} was stopped halfway; merge it again before batch {batch}")
         figures = keyed(utilization_figures(utilization))
-        self._days.upsert(batch, self._day_changes(batch, readings, figures, log), self._combine_days)
-        weeks = self._days.weeks_written_by(batch)
-        touched = self._days.read(weeks).where(F.col("touched_in") == batch)
-        rows = self._rows.read(weeks).unionByName(figures, allowMissingColumns=True)
-        self._rows.replace_weeks(batch, weeks, self._refreshed(rows, touched))
+        self._days.upsert(batch, self._day_changes(batch, readings, figures, log))
+        weeks = self._days.weeks_written_since(finished)
+        days, rows = self._days.layers(weeks), self._rows.layers(weeks)
+        if finished is not None:
+            of_touched_days = day_filter(days.where(F.col("touched_in") == batch))
+            days, rows = self._combine_days(of_touched_days(days)), of_touched_days(rows)
+        touched = days.where(F.col("touched_in") == batch)
+        all_figures = self._latest_rows(rows).select(*UTILIZATION_COLUMNS).unionByName(figures)
+        self._rows.upsert(batch, join_day_facts(all_figures, self._day_facts(touched).hint("merge")))
 
     def read(self) -> DataFrame:
         """The rows with their `label`, and the `previous_label` their day had before the last batch, if any."""
@@ -131,17 +133,18 @@ class TrainingTable:
         )
 
     @staticmethod
-    def _refreshed(rows: DataFrame, touched_days: DataFrame) -> DataFrame:
-        derived = {
-            SENSOR_FEATURE: mean_of_totals(),
-            "label": label_text(F.col("positive_in").isNotNull()),
-            "listed_in": F.when(F.col("sensed_in").isNotNull(), F.greatest("sensed_in", "flown_in")),
-            "positive_in": F.col("positive_in"),
-        }
-        fresh = F.struct(*(value.alias(name) for name, value in derived.items())).alias("fresh")
-        is_touched = F.col("fresh").isNotNull()
-        return (
-            join_day_facts(rows, touched_days.select(*AIRCRAFT_DAY, fresh), "left")
-            .withColumns({name: F.when(is_touched, F.col(f"fresh.{name}")).otherwise(F.col(name)) for name in derived})
-            .drop("fresh")
+    def _day_facts(days: DataFrame) -> DataFrame:
+        return days.select(
+            *AIRCRAFT_DAY,
+            mean_of_totals(),
+            label_text(F.col("positive_in").isNotNull()).alias("label"),
+            F.when(F.col("sensed_in").isNotNull(), F.greatest("sensed_in", "flown_in")).alias("listed_in"),
+            "positive_in",
+            "touched_in",
         )
+
+    @staticmethod
+    def _latest_rows(layers: DataFrame) -> DataFrame:
+        """A batch writes all rows of each day that it touches, so those of the day's last batch count."""
+        last = layers.groupBy(*AIRCRAFT_DAY).agg(F.max("touched_in").alias("touched_in"))
+        return join_day_facts(layers, last.hint("merge"), also_on=["touched_in"])

@@ -12,7 +12,7 @@ from hangarcast.plans.incremental import DailyMeansTable, TrainingTable, arrival
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import DAY_RISKS, EVENTS, LABELLED_DAYS, VERDICT, answers, statement
 from hangarcast.runtime import fresh_folder
-from hangarcast.streaming.daily_means import ClosedDayMeans
+from hangarcast.streaming.closed_days import ClosedDayMeans
 from hangarcast.streaming.labels import LiveLabels
 from hangarcast.streaming.requests import LiveAnswers
 from hangarcast.streaming.running import await_all
@@ -76,7 +76,7 @@ def stream_closed_day_means(
 ) -> DataFrame:
     """Append each daily mean once, when a one-day watermark closes the day; late readings are set aside.
 
-    Files are taken in the order of their arrival. Days that are still open wait in the stream's state.
+    No day is closed before all present files are read, in whatever order. Open days wait in the stream's state.
     """
     closed = ClosedDayMeans(spark, table or fresh_folder(spark, "closed-days"))
     closed.run(Fleet(spark, data_dir).stream("sensor_readings", batch_bytes), interval)

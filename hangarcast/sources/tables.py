@@ -8,10 +8,11 @@ from typing import Protocol
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.errors import SourceError
-from hangarcast.functions.weeks import week_of
 from hangarcast.sources import filesystem
 
 SCHEMAS = {
@@ -34,6 +35,11 @@ SCHEMAS = {
     "stored_tree": "node string, feature string, threshold double, negatives bigint, positives bigint",
 }
 
+# No job reads these, so a table may lack them.
+_OPTIONAL_COLUMNS = ("cancellations", "remarks")
+# How Spark's errors say that a file or a database failed while it was being read.
+_READ_FAILURES = ("FAILED_READ_FILE", "FAILED_JDBC", "JDBCRDD")
+
 # By default, a stream passes over a file that is a week older than the newest one it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -53,10 +59,13 @@ class ParquetSource:
     schema: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now."""
-        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        """The table as it is now. A declared column that the files lack is missing, not filled with nulls."""
         with failures_of(self):
-            return reader.parquet(self.path)
+            if not self.schema:
+                return spark.read.parquet(self.path)
+            table = spark.read.schema(self.schema).parquet(self.path)
+            stored = filesystem.stored_columns(table)
+        return table if stored is None else table.drop(*(name for name in table.columns if name.lower() not in stored))
 
     def __str__(self) -> str:
         return self.path
@@ -71,6 +80,17 @@ def failures_of(source: Source) -> Iterator[None]:
         raise SourceError(f"Cannot read {source}") from cause
 
 
+@contextmanager
+def failures_while_reading(*sources: Source | str) -> Iterator[None]:
+    """Like `failures_of`, around an action that also computes and writes. Its other errors pass as they are."""
+    try:
+        yield
+    except (PySparkException, Py4JError) as cause:
+        if not any(sign in str(cause) for sign in _READ_FAILURES):
+            raise
+        raise SourceError(f"Cannot read one of {', '.join(map(str, sources))}") from cause
+
+
 def read_columns(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
     """The named columns of a source; raises `SourceError` if it is unreadable or lacks one."""
     table = source.read(spark)
@@ -96,12 +116,16 @@ class FleetTables:
         return ParquetSource(self.path(name), SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now."""
-        return self.source(name).read(self.spark)
+        """The table as it is now; raises `SourceError` if it is unreadable or lacks a column."""
+        table = self.source(name).read(self.spark)
+        if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - {*table.columns, *_OPTIONAL_COLUMNS}:
+            raise SourceError(f"{self.path(name)} lacks the columns {sorted(missing)}")
+        return table
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """The table's present and future files as a stream, oldest first; a backlog in batches of the given size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        has_begun = filesystem.exists(self.spark, self.path(name))
+        reader = self.spark.readStream.schema(self.read(name).schema if has_begun else SCHEMAS[name])
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A stream's path must be a folder or a pattern; as a pattern it matches a single file too.
@@ -119,9 +143,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_by_aircraft(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with few files, each ordered by aircraft and day.
 
-    An aircraft's week stays together, so lookups skip most of the table, while a high-rate recorder
-    spreads over its weeks. Rebalancing merges small partitions and splits oversized ones; unlike a
-    global sort it needs no sampling pass.
+    Each file has a range of keys to itself, so a lookup skips the others by their statistics. Only
+    an aircraft-day with very many rows is divided, by a hash of the row.
     """
-    balanced = rows.withColumn("week", week_of("timeid")).hint("rebalance", "aircraftid", "week").drop("week")
-    return write_table(balanced.sortWithinPartitions(*AIRCRAFT_DAY), path)
+    in_ranges = rows.repartitionByRange(*AIRCRAFT_DAY, F.xxhash64(*rows.columns))
+    return write_table(in_ranges.sortWithinPartitions(*AIRCRAFT_DAY), path)

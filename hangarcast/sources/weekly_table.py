@@ -1,42 +1,41 @@
 """Upserts into a Parquet table of aircraft-days that survive a stop at any point."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.errors import BatchOrderError
 from hangarcast.functions.weeks import distinct_weeks, week_of
 from hangarcast.runtime import cached, small_frame
 from hangarcast.sources import filesystem
 
+MAX_LAYERS = 16
+
 # Commit files are kept in numbered folders, so that finding the newest stays quick after years of batches.
 _COMMITS_PER_FOLDER = 1000
 
 
-class _LiveWeek(NamedTuple):
-    slot: int
-    batch: int
-
-
 @dataclass(frozen=True)
 class WeeklyTable:
     """A table partitioned by the week of `timeid` and updated by one writer in numbered batches.
 
-    A batch rewrites only the weeks it touches. Each week has two folders, `slot=0` and `slot=1`:
-    the batch overwrites the idle one, and then a small commit file names the live slot of every
-    week. A batch that stops earlier leaves the table as it was, a committed one is never applied
-    again, and the table never takes more than twice its size.
+    A batch writes only its own changes, as one more layer of each week that it touches, and then a small
+    commit file names the layers of every week. A batch that stops earlier leaves the table as it was, and
+    a committed one is never applied again. `fold` reduces the rows of several layers to the current ones.
+    Readers apply it, and so does the batch that finds a week with `MAX_LAYERS`, to compact them into one.
 
+    A week's layers take turns in a ring of folders, which bounds its size without deleting anything.
     A week is named by its Monday as text. In place of a list of weeks, None stands for all of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    fold: Callable[[DataFrame], DataFrame]
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
@@ -47,79 +46,86 @@ class WeeklyTable:
         return None
 
     def has_batch(self, batch: int) -> bool:
-        """Whether this batch is already part of the table."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
-    def weeks_written_by(self, batch: int) -> list[str]:
-        """The weeks that this batch was the last to write."""
-        return [week for week, live in self._live_weeks().items() if live.batch == batch]
+        """Whether this batch is already part of the table. Raises `BatchOrderError` if a later one is instead."""
+        if filesystem.exists(self.spark, self._commit_file(batch)):
+            return True
+        if (last := self.last_batch()) is not None and batch < last:
+            raise BatchOrderError(f"Batch {batch} comes after batch {last} in {self.path}; give it a higher number")
+        return False
+
+    def weeks_written_since(self, batch: int | None) -> list[str]:
+        """The weeks whose layers are no longer those of this committed batch; for None, all weeks."""
+        before = self._slots_after(batch)
+        return [week for week, slots in self._slots().items() if slots != before.get(week)]
 
     def read(self, weeks: Sequence[str] | None = None) -> DataFrame:
-        """The committed rows of these weeks.
-
-        The result stays readable during and after the next batch; the one after that may overwrite it.
-        """
-        live = self._live_weeks()
-        wanted = live if weeks is None else live.keys() & set(weeks)
-        folders = [f"{self.path}/data/week={week}/slot={live[week].slot}" for week in sorted(wanted)]
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def upsert(self, batch: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge `changes` into the table. Their `timeid` must not be null.
-
-        `merge` gets the changes together with the stored rows of their weeks, and reduces them to
-        one row per key.
-        """
-        if self.has_batch(batch):
-            return
-        with self.weeks_touched_by(changes) as weeks:
-            self.replace_weeks(batch, weeks, merge(self.read(weeks).unionByName(changes)))
+        """The current rows of these weeks. The result stays readable during the next `MAX_LAYERS` batches."""
+        slots = self._slots(weeks)
+        layered = {week: of_week for week, of_week in slots.items() if len(of_week) > 1}
+        compact = self._scan({week: of_week for week, of_week in slots.items() if week not in layered})
+        return compact.unionByName(self.fold(self._scan(layered))) if layered else compact
+
+    def layers(self, weeks: Sequence[str] | None = None) -> DataFrame:
+        """The rows of these weeks before the fold, for those who need only some of the keys."""
+        return self._scan(self._slots(weeks))
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Add `changes`, which are folded among themselves and have a `timeid`, unless the batch is merged already."""
+        if not self.has_batch(batch):
+            with self.weeks_touched_by(changes) as weeks:
+                self.commit(batch, weeks, changes)
 
     @contextmanager
     def weeks_touched_by(self, changes: DataFrame) -> Iterator[list[str] | None]:
-        """The weeks to rewrite for `changes`, which are kept for the length of the block to be read again.
+        """The weeks of `changes`, which are kept for the length of the block to be read again.
 
-        An empty table has no week to spare. Its first batch, as a rule by far the largest, therefore
-        goes straight through in one pass.
+        An empty table has nothing to look up or compact. Its first batch, as a rule by far the largest,
+        therefore goes straight through in one pass.
         """
-        if not self._live_weeks():
+        if not self._slots():
             yield None
             return
         with cached(changes):
             yield distinct_weeks(changes)
 
-    def replace_weeks(self, batch: int, weeks: Sequence[str] | None, rows: DataFrame) -> None:
-        """Commit `rows` as the new content of `weeks`. A week that has rows can't be emptied."""
-        live = self._live_weeks()
-        idle_slots = {week: 1 - current.slot for week, current in live.items()}
+    def commit(self, batch: int, weeks: Sequence[str] | None, changes: DataFrame) -> None:
+        """Add `changes`, which have rows in exactly the `weeks` that `weeks_touched_by` gave."""
+        slots = self._slots()
+        full = {week: slots[week] for week in weeks or () if len(slots.get(week, ())) >= MAX_LAYERS}
+        free = {week: (slots[week][-1] + 1) % (2 * MAX_LAYERS) for week in weeks or () if week in slots}
         if weeks is None or weeks:
-            self._write(rows, second_slots=[week for week, slot in idle_slots.items() if slot == 1])
-        for name in filesystem.list_names(self.spark, f"{self.path}/data"):
-            column, _, week = name.partition("=")
-            if column == "week" and (weeks is None or week in weeks):
-                live[week] = _LiveWeek(idle_slots.get(week, 0), batch)
-        filesystem.publish_text(self.spark, self._commit_file(batch), json.dumps(live, sort_keys=True))
-
-    def _write(self, rows: DataFrame, second_slots: list[str]) -> None:
+            self._write(self.fold(self._scan(full).unionByName(changes)) if full else changes, free)
+        if weeks is None:
+            names = filesystem.list_names(self.spark, f"{self.path}/data")
+            weeks = [name.removeprefix("week=") for name in names if name.startswith("week=")]
+        for week in weeks:
+            slots[week] = [*(() if week in full else slots.get(week, ())), free.get(week, 0)]
+        filesystem.publish_text(self.spark, self._commit_file(batch), json.dumps(slots, sort_keys=True))
+
+    def _write(self, rows: DataFrame, free_slots: Mapping[str, int]) -> None:
+        slot_of = F.from_json(F.lit(json.dumps(free_slots)), "map<string, int>")
         (
             rows.withColumn("week", week_of("timeid"))
             .hint("rebalance", "week")
-            .withColumn("slot", F.col("week").cast("string").isin(second_slots).cast("int"))
+            .withColumn("slot", F.coalesce(slot_of[F.col("week").cast("string")], F.lit(0)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week", "slot")
             .parquet(f"{self.path}/data")
         )
 
-    def _live_weeks(self) -> dict[str, _LiveWeek]:
-        last = self.last_batch()
-        if last is None:
-            return {}
-        commit = json.loads(filesystem.read_text(self.spark, self._commit_file(last)))
-        return {week: _LiveWeek(*live) for week, live in commit.items()}
+    def _scan(self, slots: Mapping[str, Sequence[int]]) -> DataFrame:
+        folders = [f"{self.path}/data/week={week}/slot={slot}" for week in sorted(slots) for slot in slots[week]]
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _slots(self, weeks: Sequence[str] | None = None) -> dict[str, list[int]]:
+        slots = self._slots_after(self.last_batch())
+        return slots if weeks is None else {week: slots[week] for week in weeks if week in slots}
+
+    def _slots_after(self, batch: int | None) -> dict[str, list[int]]:
+        return {} if batch is None else json.loads(filesystem.read_text(self.spark, self._commit_file(batch)))
 
     def _commit_file(self, batch: int) -> str:
         return f"{self.path}/commits/{batch // _COMMITS_PER_FOLDER:016d}/{batch}.json"

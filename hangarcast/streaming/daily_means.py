@@ -1,40 +1,25 @@
-"""Daily sensor means from a stream: revised for ever, or emitted once when the day is closed."""
+"""Daily sensor means of a growing folder, revised for ever."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
-from hangarcast.errors import SourceError
+from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.operators.sensors import TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
-from hangarcast.runtime import session_settings
 from hangarcast.sources.sensor_folder import many_small_files, stream_sensor_readings
-from hangarcast.sources.tables import SCHEMAS
 from hangarcast.sources.weekly_table import WeeklyTable
 from hangarcast.streaming.running import await_all, start_stream
 
-# The open days of a whole fleet, let alone those of a backlog, don't fit into the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# A watermark needs an instant, and counting from a fixed day gives one without the session's time zone.
-# Spark drops instants below zero, so that day lies 2,000 years before 1970; progress reports show 2024 as 4024.
-_CLOCK_ZERO = "-0030-01-01"
-
 
 class SensorFolderMeans:
     """Watches the sensor folder and keeps a table of daily means current.
 
     A file may come however late, so no day can ever be forgotten. The running totals therefore live
-    in the table, where they cost nothing until their week is touched, and not in streaming state.
+    in the table, where a batch only adds its own, and not in streaming state.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = WeeklyTable(spark, path, TOTALS_SCHEMA)
+        self._table = WeeklyTable(spark, path, TOTALS_SCHEMA, _combine)
 
     def start(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Count the folder's files that have not been counted yet."""
@@ -52,81 +37,8 @@ class SensorFolderMeans:
         return self._table.read().select(*AIRCRAFT_DAY, F.col("readings").alias("line_count"), mean_of_totals())
 
     def _upsert(self, readings: DataFrame, batch: int) -> None:
-        self._table.upsert(
-            batch, daily_totals(keyed(readings)), lambda days: days.groupBy(*AIRCRAFT_DAY).agg(*added_totals())
-        )
-
-
-class ClosedDayMeans:
-    """Appends each aircraft's daily mean once, when the watermark closes the day and releases its state.
-
-    A reading is accepted if it reached the ground at most `delay_hours` after it was measured. That
-    depends on the reading alone, so the result doesn't depend on how the stream is batched. As long
-    as the stream is in arrival order, an accepted reading is never behind the watermark. All other
-    readings go to a side table, with the reason.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, delay_hours: int = 24) -> None:
-        self._spark = spark
-        self._means, self._set_aside = f"{path}/means", f"{path}/set_aside"
-        self._delay = f"{delay_hours:d} hours"
-
-    def start(
-        self, readings: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> tuple[StreamingQuery, StreamingQuery]:
-        """Start the stream of means and that of the side table.
-
-        The first start fixes `state_partitions` for good. By default there is one per core.
-        """
-        judged = readings.withColumn("reason", self._reason_to_set_aside())
-        means = self._daily_means(judged.where("reason IS NULL"))
-        set_aside = judged.where("reason IS NOT NULL")
-        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
-        with session_settings(self._spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
-            return _append(means, self._means, interval), _append(set_aside, self._set_aside, interval)
-
-    def run(self, readings: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> None:
-        """Like `start`, but wait for the streams to end.
-
-        Spark silently drops a reading whose day is closed already. That can only happen to a stream
-        that is out of arrival order, and here it raises `SourceError`.
-        """
-        means, set_aside = self.start(readings, interval, state_partitions)
-        await_all(means, set_aside, check=lambda: _require_arrival_order(means))
-
-    def read(self) -> DataFrame:
-        """One row per aircraft and closed day."""
-        schema = "aircraftid string, timeid date, readings bigint, avg_sensor_val double"
-        return self._spark.read.schema(schema).parquet(self._means)
-
-    def read_set_aside(self) -> DataFrame:
-        """The readings that weren't accepted, with the `reason`: `no_key`, `clock_ahead` or `late`."""
-        return self._spark.read.schema(SCHEMAS["sensor_readings"] + ", reason string").parquet(self._set_aside)
-
-    def _reason_to_set_aside(self) -> Column:
-        return (
-            F.when(F.expr("aircraftid IS NULL OR read_at IS NULL"), "no_key")
-            .when(F.expr("received_at < read_at"), "clock_ahead")
-            .when(F.expr(f"received_at > read_at + INTERVAL {self._delay}"), "late")
-        )
-
-    def _daily_means(self, accepted: DataFrame) -> DataFrame:
-        instant = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{_CLOCK_ZERO}', read_at))")
-        day = F.expr(f"date_add(DATE '{_CLOCK_ZERO}', int(unix_seconds(window.start) DIV 86400))")
-        return (
-            accepted.select("aircraftid", "value", instant.alias("measured"))
-            .withWatermark("measured", self._delay)
-            .groupBy("aircraftid", F.window("measured", "1 day"))
-            .agg(F.count("*").alias("readings"), F.avg("value").alias(SENSOR_FEATURE))
-            .select("aircraftid", day.alias("timeid"), "readings", SENSOR_FEATURE)
-        )
-
-
-def _append(rows: DataFrame, table: str, interval: str | None) -> StreamingQuery:
-    return start_stream(rows.writeStream.format("parquet").option("path", table), table, interval)
+        self._table.upsert(batch, daily_totals(keyed(readings)))
 
 
-def _require_arrival_order(means: StreamingQuery) -> None:
-    for progress in means.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise SourceError(f"Micro-batch {progress.batchId} is out of arrival order: it has readings of closed days")
+def _combine(days: DataFrame) -> DataFrame:
+    return days.groupBy(*AIRCRAFT_DAY).agg(*added_totals())

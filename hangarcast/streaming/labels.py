@@ -22,9 +22,8 @@ class LiveLabels:
 
     def __init__(self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE) -> None:
         self._rule = rule
-        self._table = WeeklyTable(
-            spark, path, "aircraftid string, timeid date, loaded boolean, first_recorded_at timestamp_ntz, label string"
-        )
+        schema = "aircraftid string, timeid date, loaded boolean, first_recorded_at timestamp_ntz, label string"
+        self._table = WeeklyTable(spark, path, schema, _combine)
 
     def start(self, utilization: DataFrame, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert what the two streams bring."""
@@ -40,7 +39,7 @@ class LiveLabels:
         return self._table.read().where("loaded").select(*AIRCRAFT_DAY, "label", "first_recorded_at")
 
     def _upsert(self, facts: DataFrame, batch: int) -> None:
-        self._table.upsert(batch, _combine(facts), _combine)
+        self._table.upsert(batch, _combine(facts))
 
 
 def _combine(facts: DataFrame) -> DataFrame:

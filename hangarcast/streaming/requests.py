@@ -1,13 +1,16 @@
 """The classifier as a service: a stream of requests in, a growing table of answers out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hangarcast.functions.weeks import around_weeks, distinct_weeks
+from hangarcast.functions.weeks import around_days, distinct_days
 from hangarcast.model.store import ModelInService
+from hangarcast.operators.joins import day_filter
 from hangarcast.operators.scoring import answer_cases_as_asked, parse_requests
 from hangarcast.operators.sensors import with_day
+from hangarcast.runtime import cached
 from hangarcast.sources.filesystem import completed_at
 from hangarcast.sources.tables import Source, write_table
 from hangarcast.streaming.running import start_stream
@@ -22,7 +25,8 @@ class LiveAnswers:
     """Answers each request once, from the data that had arrived when it was asked.
 
     An answer thus doesn't depend on when it is computed. Every micro-batch appends a folder of its
-    own, and one that is repeated after a stop replaces only that folder.
+    own, and one that is repeated after a stop replaces only that folder. It reads only the requested
+    days, up to its latest request, and drops the other aircraft before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -40,14 +44,18 @@ class LiveAnswers:
             if completed_at(self._spark, folder):
                 return
             model.refresh()
-            weeks = distinct_weeks(cases)
-            answers = answer_cases_as_asked(
-                cases,
-                with_day(readings.read(self._spark).where(around_weeks("read_at", weeks))),
-                utilization.read(self._spark).where(around_weeks("timeid", weeks)),
-                model.tree,
-            )
-            write_table(answers.select(self._schema.names), folder)
+            with cached(cases):
+                days, of_cases = distinct_days(cases), day_filter(cases)
+                last_asked = F.lit(cases.agg(F.max("requested_at").cast("string")).first()[0]).cast("timestamp_ntz")
+                sensed = readings.read(self._spark).where(around_days("read_at", days))
+                flown = utilization.read(self._spark).where(around_days("timeid", days))
+                answers = answer_cases_as_asked(
+                    cases,
+                    of_cases(with_day(sensed.where(F.col("received_at") <= last_asked))),
+                    of_cases(flown.where(F.col("loaded_at") <= last_asked)),
+                    model.tree,
+                )
+                write_table(answers.select(self._schema.names), folder)
 
         writer = parse_requests(requests).drop("date_text").writeStream.foreachBatch(append)
         return start_stream(writer, self._path, interval)

@@ -1,6 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,13 +26,9 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
             query.stop()
 
 
-def await_all(*queries: StreamingQuery, check: Callable[[], None] = lambda: None) -> None:
-    """Wait until all the streams have ended, calling `check` every few seconds and at the end.
-
-    If a stream or the check fails, all streams are stopped and the error is raised.
-    """
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all the streams have ended. If one fails, all are stopped and its error is raised."""
     with stopping(*queries):
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-            check()

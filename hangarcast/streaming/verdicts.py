@@ -1,6 +1,6 @@
 """Verdicts that follow the live sensor stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from hangarcast.domain import AIRCRAFT_DAY, SENSOR_FEATURE
 from hangarcast.functions.verdicts import is_warned, label_text
 from hangarcast.functions.weeks import around_weeks
 from hangarcast.model.store import ModelInService
+from hangarcast.operators.joins import day_filter
 from hangarcast.operators.reach import LeafReach
 from hangarcast.operators.scoring import daily_reach
 from hangarcast.operators.sensors import TOTALS, TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
@@ -26,8 +27,8 @@ class LiveVerdicts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        schema = f"{TOTALS_SCHEMA}, probability double, model_version int, verdict string"
-        self._table = WeeklyTable(spark, path, schema)
+        schema = f"{TOTALS_SCHEMA}, probability double, model_version int, verdict string, batch bigint"
+        self._table = WeeklyTable(spark, path, schema, _latest)
 
     def start(
         self, readings: DataFrame, utilization: Source, model_path: str, interval: str | None = None
@@ -41,8 +42,14 @@ class LiveVerdicts:
             model.refresh()
             changes = daily_totals(new_readings)
             with self._table.weeks_touched_by(changes) as weeks:
+                stored = self._table.layers(weeks)
                 figures = utilization.read(self._spark).where(around_weeks("timeid", weeks))
-                self._table.replace_weeks(batch, weeks, _revised(self._table.read(weeks), changes, figures, model))
+                if weeks:
+                    unscored = stored.where("probability IS NULL").select(*AIRCRAFT_DAY)
+                    of_due_days = day_filter(changes.select(*AIRCRAFT_DAY).union(unscored))
+                    stored, figures = of_due_days(stored), of_due_days(figures)
+                revised = _revised(_latest(stored), changes, figures, model)
+                self._table.commit(batch, weeks, revised.withColumn("batch", F.lit(batch).cast("bigint")))
 
         writer = keyed(readings).select(*AIRCRAFT_DAY, "value").writeStream.foreachBatch(upsert)
         return start_stream(writer, self._table.path, interval)
@@ -53,10 +60,16 @@ class LiveVerdicts:
         return scored.select(*AIRCRAFT_DAY, mean_of_totals(), "probability", "verdict", "model_version")
 
 
+def _latest(layers: DataFrame) -> DataFrame:
+    """A layer holds the whole state of its days, so the newest one counts."""
+    age = F.row_number().over(Window.partitionBy(*AIRCRAFT_DAY).orderBy(F.desc("batch")))
+    return layers.withColumn("age", age).where("age = 1").drop("age")
+
+
 def _revised(stored: DataFrame, changes: DataFrame, utilization: DataFrame, model: ModelInService) -> DataFrame:
-    """Add the changes to the stored totals, and score the days that changed or still lack a verdict."""
+    """The new state of the days that changed, and of those that can now be scored for the first time."""
     reach = LeafReach(model.tree)
-    is_due = F.col("changed") | F.col("probability").isNull()
+    is_due = F.col("changed") | (F.col("probability").isNull() & reach.can_score())
     fresh = {
         "probability": F.when(reach.can_score(), reach.highest_probability()),
         "model_version": F.lit(model.version).cast("int"),
@@ -64,11 +77,12 @@ def _revised(stored: DataFrame, changes: DataFrame, utilization: DataFrame, mode
     days = (
         stored.unionByName(changes.withColumn("changed", F.lit(True)), allowMissingColumns=True)
         .groupBy(*AIRCRAFT_DAY)
-        .agg(*added_totals(), *(F.max(name).alias(name) for name in (*fresh, "changed")))
+        .agg(*added_totals(), *(F.max(name).alias(name) for name in ("probability", "changed")))
     )
     return (
         days.join(daily_reach(utilization, reach), list(AIRCRAFT_DAY), "left")
         .withColumn(SENSOR_FEATURE, mean_of_totals())
-        .withColumns({name: F.when(is_due, value).otherwise(F.col(name)) for name, value in fresh.items()})
+        .where(is_due)
+        .withColumns(fresh)
         .select(*AIRCRAFT_DAY, *TOTALS, *fresh, label_text(is_warned()).alias("verdict"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from hangarcast.sources.tables import SCHEMAS
@@ -33,6 +34,11 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def stored_rows(folder: Path) -> int:
+    """The rows in all Parquet files under a folder, whether or not they are still current."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:

@@ -6,21 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hangarcast.errors import HangarcastError
+from hangarcast.errors import BatchOrderError
+from hangarcast.operators import joins
 from hangarcast.operators.labels import labelled_rows
 from hangarcast.plans.incremental import DailyMeansTable, TrainingTable
 from hangarcast.runtime import small_frame
+from hangarcast.sources import weekly_table
 from hangarcast.sources.weekly_table import WeeklyTable
 from tests.builders import AIRCRAFT, day, entry, flown, moment, reading, table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, stored_rows
 from tests.stops import Stop, stopped_before_commit
 
 TALLY = "timeid date, tally bigint"
 
 
+def tally_table(spark, path: Path) -> WeeklyTable:
+    return WeeklyTable(spark, str(path), TALLY, lambda rows: rows.groupBy("timeid").agg(F.sum("tally").alias("tally")))
+
+
 def add_tallies(tallies: WeeklyTable, batch: int, *days: int) -> None:
-    changes = small_frame(tallies.spark, [(day(number), 1) for number in days], TALLY)
-    tallies.upsert(batch, changes, lambda rows: rows.groupBy("timeid").agg(F.sum("tally").alias("tally")))
+    tallies.upsert(batch, small_frame(tallies.spark, [(day(number), 1) for number in days], TALLY))
 
 
 def arrivals(spark, readings=(), utilization=(), log=()):
@@ -32,7 +37,7 @@ def arrivals(spark, readings=(), utilization=(), log=()):
 
 
 def test_a_batch_leaves_the_files_of_other_weeks_alone(spark, tmp_path):
-    tallies = WeeklyTable(spark, str(tmp_path), TALLY)
+    tallies = tally_table(spark, tmp_path)
     add_tallies(tallies, 0, 0, 7)
     first_week = Path(tmp_path, "data", f"week={day(0)}")
     files = sorted(first_week.rglob("*"))
@@ -44,7 +49,7 @@ def test_a_batch_leaves_the_files_of_other_weeks_alone(spark, tmp_path):
 
 
 def test_a_stopped_batch_is_invisible_and_counts_once_when_repeated(spark, tmp_path):
-    tallies = WeeklyTable(spark, str(tmp_path), TALLY)
+    tallies = tally_table(spark, tmp_path)
     add_tallies(tallies, 0, 0)
     with pytest.raises(Stop), stopped_before_commit():
         add_tallies(tallies, 1, 0, 7)
@@ -55,7 +60,7 @@ def test_a_stopped_batch_is_invisible_and_counts_once_when_repeated(spark, tmp_p
 
 
 def test_a_stopped_first_batch_and_distant_batch_numbers_count_once(spark, tmp_path):
-    tallies = WeeklyTable(spark, str(tmp_path), TALLY)
+    tallies = tally_table(spark, tmp_path)
     for committed, batch in pairwise([None, 999, 20_000]):
         with pytest.raises(Stop), stopped_before_commit():
             add_tallies(tallies, batch, 0)
@@ -64,6 +69,41 @@ def test_a_stopped_first_batch_and_distant_batch_numbers_count_once(spark, tmp_p
     assert_rows(tallies.read(), [(day(0), 2)])
 
 
+def test_a_batch_out_of_order_is_refused_and_not_dropped(spark, tmp_path):
+    tallies = tally_table(spark, tmp_path)
+    for batch in (0, 2, 0):
+        add_tallies(tallies, batch, 0)
+    with pytest.raises(BatchOrderError, match="Batch 1 comes after batch 2"):
+        add_tallies(tallies, 1, 0)
+    assert_rows(tallies.read(), [(day(0), 2)])
+
+
+def test_a_week_is_compacted_now_and_then_and_reuses_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weekly_table, "MAX_LAYERS", 2)
+    tallies = tally_table(spark, tmp_path)
+    for batch in range(6):
+        if batch == 4:
+            with pytest.raises(Stop), stopped_before_commit():
+                add_tallies(tallies, batch, 0)
+        add_tallies(tallies, batch, 0)
+        assert tallies.layers().count() == 1 + batch % 2
+    assert_rows(tallies.read(), [(day(0), 6)])
+    assert len(list(Path(tmp_path, "data", f"week={day(0)}").iterdir())) == 4
+
+
+def test_one_late_reading_writes_one_row_per_table_however_large_its_week(spark, tmp_path):
+    fleet = [f"AA-{number:03d}" for number in range(200)]
+    first = arrivals(spark, [reading(0, aircraft=one) for one in fleet], [flown(0, aircraft=one) for one in fleet])
+    late = arrivals(spark, [reading(0, 70.0, aircraft=fleet[7])])
+    means, training = DailyMeansTable(spark, f"{tmp_path}/means"), TrainingTable(spark, f"{tmp_path}/training")
+    for number, batch in enumerate([first, late]):
+        means.merge(number, batch[0])
+        training.merge(number, *batch)
+    assert [stored_rows(tmp_path / name) for name in ("means", "training/days", "training/rows")] == [201] * 3
+    for stored in (means, training):
+        assert_rows(stored.read().groupBy("avg_sensor_val").count(), [(60.0, 199), (65.0, 1)])
+
+
 def test_late_readings_correct_an_old_day(spark, tmp_path):
     batches = [[reading(0, 60.0), reading(0, 60.0), reading(1, None)], [reading(0, 66.0, received=40), reading(None)]]
     for number, rows in [*enumerate(batches), *enumerate(batches)]:
@@ -74,7 +114,10 @@ def test_late_readings_correct_an_old_day(spark, tmp_path):
     )
 
 
-def test_the_training_table_equals_a_rebuild_after_every_batch(spark, tmp_path):
+@pytest.mark.parametrize(("most_keys", "most_layers"), [(1000, 16), (0, 2)], ids=["small batches", "large batches"])
+def test_the_training_table_equals_a_rebuild_after_every_batch(spark, tmp_path, monkeypatch, most_keys, most_layers):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr(weekly_table, "MAX_LAYERS", most_layers)
     batches = [
         ([reading(0, 60.0), reading(6)], [flown(0), flown(5)], []),
         ([reading(0, 70.0), reading(5)], [flown(0, 9.0)], [entry(7)]),
@@ -101,7 +144,7 @@ def test_a_refresh_stopped_between_its_two_tables_must_be_repeated(spark, tmp_pa
     with pytest.raises(Stop), stopped_before_commit(f"{tmp_path}/rows"):
         training.merge(1, *late)
     assert_rows(training.read().select("avg_sensor_val", "label"), [(60.0, "NonMaintenance")])
-    with pytest.raises(HangarcastError, match="stopped halfway"):
+    with pytest.raises(BatchOrderError, match="stopped halfway"):
         training.merge(2, *arrivals(spark))
     for _ in range(2):
         training.merge(1, *late)

@@ -3,16 +3,19 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from hangarcast.domain import AIRCRAFT_DAY, LabelRule
 from hangarcast.errors import HangarcastError
 from hangarcast.functions.weeks import around_weeks
 from hangarcast.operators.features import feature_rows
-from hangarcast.operators.scoring import answer_cases, answer_cases_as_asked, parse_requests
-from hangarcast.queries import evaluation, labels, scoring, sensors, training
+from hangarcast.operators.scoring import answer_cases, answer_cases_as_asked, day_risks, parse_requests
+from hangarcast.queries import evaluation, labels, monitoring, scoring, sensors, training
 from hangarcast.queries.fleet import Fleet
 from hangarcast.runtime import session_settings, shared_folder
 from tests.builders import SMALL_TREE
+from tests.compare import assert_rows
 from tests.plans import plan_of
 
 # Thresholds at which a few thousand rows count as large.
@@ -46,6 +49,29 @@ def test_the_utilization_table_is_not_broadcast_however_small_its_file(spark, sa
     assert "Broadcast" not in plan_of(feature_rows(fleet.readings, fleet.utilization))
 
 
+def test_no_daily_aggregate_of_the_utilization_table_is_broadcast(spark, sample_fleet):
+    fleet = Fleet(spark, sample_fleet)
+    cases = parse_requests(fleet.read("scoring_requests"))
+    for rows in (
+        labels.labels_by_subsystem(spark, sample_fleet),
+        labels.label_balance_by_horizon(spark, sample_fleet),
+        monitoring.stuck_sensor_verdicts(spark, sample_fleet),
+        day_risks(fleet.readings, fleet.utilization, SMALL_TREE),
+        answer_cases(cases, fleet.readings, fleet.utilization, SMALL_TREE),
+    ):
+        assert "Broadcast" not in plan_of(rows)
+
+
+def test_labelled_days_replace_the_table_with_ordered_files_of_separate_ranges(spark, larger_fleet, tmp_path):
+    labels.labelled_days(spark, larger_fleet, LabelRule("7200"), str(tmp_path))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(labels.labelled_days(spark, larger_fleet, table=str(tmp_path)), Fleet(spark, larger_fleet).labelled)
+    tables = (pq.read_table(path, columns=list(AIRCRAFT_DAY)) for path in tmp_path.glob("*.parquet"))
+    files = sorted([tuple(row.values()) for row in table.to_pylist()] for table in tables)
+    keys = [key for file in files for key in file]
+    assert len(files) == 8 and keys == sorted(keys)
+
+
 @pytest.mark.parametrize(
     ("query", "large_table"),
     [
