@@ -29,6 +29,7 @@ QUERY_OPTIONS = {
     "table": (str, "where to keep the query's table; streams and merges resume from it"),
     "interval": (str, "streams: keep running and look this often, such as '1 minute'"),
     "batch_bytes": (int, "streams: read at most this many bytes per micro-batch"),
+    "stuck_values": (lambda text: list(map(float, text.split(","))), "what stuck sensors report, such as 0,999.9"),
 }
 
 
@@ -49,6 +50,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         strict_header=options.strict_header,
         settled_only=options.settled_only,
         spark_ml_folder=options.spark_ml_model,
+        on_missing=options.on_missing,
     )
     if options.job == ALL_JOBS:
         workflow.run_all(resume=not options.restart)
@@ -89,7 +91,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Save a new model version whenever new readings have arrived."""
+    """Retrain as readings arrive, and save each tree that beats the model in service."""
     fleet = Fleet(spark, options.data)
     readings = with_day(fleet.stream("sensor_readings"))
     sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")

@@ -11,6 +11,7 @@ from hangarcast.domain import DEFAULT_RULE
 from hangarcast.model.store import MAX_DEPTH
 from hangarcast.model.training import DEFAULT_SETTINGS, MAX_BINS
 from hangarcast.operators.splits import DEFAULT_SEED
+from hangarcast.plans.jobs import ON_MISSING
 from hangarcast.plans.workflow import JOB_CODES
 from hangarcast.queries.catalog import QUERIES, purpose_of
 from hangarcast.sources.database import JdbcSource
@@ -56,7 +57,7 @@ def _run_options(options: argparse.ArgumentParser) -> None:
         "job", choices=[*JOB_CODES, ALL_JOBS], help="1 builds the training set, 2 trains the model, 3 answers requests"
     )
     options.add_argument("--output", required=True, help="folder for the training set, the model and the answers")
-    options.add_argument("--restart", action="store_true", help="with 'all': run every job instead of resuming")
+    options.add_argument("--restart", action="store_true", help="with 'all': don't resume an unfinished run")
     options.add_argument("--sensors", help=f"jobs 1 and 3: {_SENSORS}")
     options.add_argument("--utilization", type=_table, help=f"jobs 1 and 3: {_UTILIZATION}")
     options.add_argument("--interruptions", type=_table, help=f"job 1: {_INTERRUPTIONS}")
@@ -78,6 +79,7 @@ def _run_options(options: argparse.ArgumentParser) -> None:
     ):
         shown = f"{allowed[0]}..{allowed[-1]}"
         train.add_argument(name, type=int, choices=allowed, default=default, metavar=shown, help=meaning)
+    train.add_argument("--on-missing", choices=ON_MISSING, default="skip", help="what to do if a row lacks a feature")
     train.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the 70/30 split")
     train.add_argument("--spark-ml-model", help="fit a Spark ML DecisionTreeClassificationModel and save it here too")
 

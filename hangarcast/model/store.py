@@ -4,6 +4,7 @@ import logging
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from hangarcast.errors import InvalidModelError, MissingInputError
 from hangarcast.model.spark_ml import as_tree
@@ -19,20 +20,27 @@ _VERSION = "version="
 _SPARK_ML_PARTS = ("data", "metadata")
 
 
-def save_tree(spark: SparkSession, tree: Tree, folder: str) -> int:
-    """Make `tree` the folder's current model in place of any earlier one, and return its version.
+def save_tree(spark: SparkSession, tree: Tree, folder: str, origin: str | None = None) -> int | None:
+    """Make `tree` the folder's current model in place of any earlier one, and return the version in service.
 
     Earlier versions are not touched, so a stop while saving leaves the previous model in service
-    and running streams never see half a model. A tree fitted on no rows replaces nothing.
+    and running streams never see half a model. A tree fitted on no rows would clear every aircraft,
+    and is never saved. `origin` is kept with the version, to say what made it.
     """
-    if tree.root.size == 0 and (current := current_version(spark, folder)) is not None:
-        logger.warning("The new tree was fitted on no rows; version %d in %s stays in service", current, folder)
-        return current
+    if tree.root.size == 0:
+        logger.warning("The new tree was fitted on no rows; %s stays as it is", folder)
+        return current_version(spark, folder)
     version = max(_versions(spark, folder), default=0) + 1
-    tree.to_frame(spark).coalesce(1).write.parquet(version_path(folder, version))
+    nodes = tree.to_frame(spark).withColumns({"origin": F.lit(origin)} if origin else {})
+    nodes.coalesce(1).write.parquet(version_path(folder, version))
     return version
 
 
+def origin_of(spark: SparkSession, folder: str, version: int) -> str | None:
+    """What `save_tree` was told of this version's origin."""
+    return spark.read.schema("origin string").parquet(version_path(folder, version)).first().origin
+
+
 def save_spark_ml_model(spark: SparkSession, model: DecisionTreeClassificationModel, folder: str) -> None:
     """Save a model in Spark ML's own format, in place of an earlier one. Anything else there raises `OutputError`."""
     filesystem.require_replaceable(spark, folder, _SPARK_ML_PARTS)
@@ -104,4 +112,7 @@ def _read_nodes(spark: SparkSession, path: str) -> Tree:
         raise MissingInputError(f"There is no saved model at {path}; train one first (job 2)")
     if len(rows) > MAX_NODES:
         raise InvalidModelError(f"{path} holds more than the {MAX_NODES} nodes of a tree of depth {MAX_DEPTH}")
-    return Tree(Node(*row) for row in rows)
+    tree = Tree(Node(*row) for row in rows)
+    if tree.root.size == 0:
+        raise InvalidModelError(f"The model at {path} was fitted on no rows")
+    return tree

@@ -67,18 +67,27 @@ def fit_trees(examples: DataFrame, labels: Sequence[str], settings: TreeSettings
 
 def fit_spark_models(examples: DataFrame, labels: Sequence[str], settings: TreeSettings) -> list[SparkTree]:
     """Like `fit_trees`, but as Spark ML models. There are none if there are no examples."""
+    cells = weighted_cells(examples, labels, settings)
+    return concurrently(examples.sparkSession, lambda of_label: _estimator(settings).fit(of_label), cells)
+
+
+def weighted_cells(examples: DataFrame, labels: Sequence[str], settings: TreeSettings) -> list[DataFrame]:
+    """For each of `labels`, the counted cells as `features`, `label` and `weight`; none if there are no examples."""
     levels = _feature_levels(examples, settings.max_bins)
     if not levels or not labels:
         return []
     borders = {name: [(low + high) / 2 for low, high in pairwise(values)] for name, values in levels.items()}
-    cells = materialize(count_cells(examples, binned_features(borders, levels), labels))
-    vectors = with_feature_vector(cells)
+    vectors = with_feature_vector(materialize(count_cells(examples, binned_features(borders, levels), labels)))
+    classes = (f"stack(2, 0D, size - `{label}`, 1D, `{label}`) AS (label, weight)" for label in labels)
+    return [vectors.selectExpr("features", of_label).where("weight > 0") for of_label in classes]
 
-    def fit(label: str) -> SparkTree:
-        classes = F.expr(f"stack(2, 0D, size - `{label}`, 1D, `{label}`)").alias("label", "weight")
-        return _estimator(settings).fit(vectors.select("features", classes).where("weight > 0"))
 
-    return concurrently(examples.sparkSession, fit, labels)
+def cell_options(settings: TreeSettings) -> dict[str, str | int]:
+    """The options with which a tree estimator of Spark ML fits `weighted_cells`."""
+    # Spark ML looks for thresholds in maxBins^2 rows. The cells are binned already, so a high
+    # maxBins adds no threshold; it only makes sure that every cell is looked at.
+    weighted_rows = 2 * settings.max_bins ** len(FEATURES)
+    return {"weightCol": "weight", "maxDepth": settings.max_depth, "maxBins": math.isqrt(weighted_rows) + 1}
 
 
 def _feature_levels(examples: DataFrame, bins: int) -> dict[str, list[float]]:
@@ -107,10 +116,6 @@ def _separable(values: Sequence[float]) -> list[float]:
 
 
 def _estimator(settings: TreeSettings) -> DecisionTreeClassifier | DecisionTreeRegressor:
-    # Spark ML looks for thresholds in maxBins^2 rows. The cells are binned already, so a high
-    # maxBins adds no threshold; it only makes sure that every cell is looked at.
-    weighted_rows = 2 * settings.max_bins ** len(FEATURES)
-    options = {"weightCol": "weight", "maxDepth": settings.max_depth, "maxBins": math.isqrt(weighted_rows) + 1}
     if settings.merge_leaves:
-        return DecisionTreeClassifier(impurity="gini", **options)
-    return DecisionTreeRegressor(impurity="variance", **options)
+        return DecisionTreeClassifier(impurity="gini", **cell_options(settings))
+    return DecisionTreeRegressor(impurity="variance", **cell_options(settings))

@@ -2,10 +2,10 @@
 
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import AIRCRAFT_DAY, FEATURES, UTILIZATION_FEATURES
+from hangarcast.domain import AIRCRAFT_DAY, FEATURES, NEGATIVE_LABEL, POSITIVE_LABEL, UTILIZATION_FEATURES
 from hangarcast.errors import SourceError
 from hangarcast.functions.measures import all_finite
 from hangarcast.functions.verdicts import label_number
@@ -60,6 +60,27 @@ def feature_vectors(training_set: DataFrame, on_missing: OnMissing = "fail") ->
     return Vectors(with_num_label(training_set).withColumn("features", F.array(*values)), incomplete)
 
 
+def input_faults(training_set: DataFrame) -> DataFrame:
+    """Per feature and for `label`: the `row_count`, the `faulty_rows`, and the least `row_id` of those if there is one.
+
+    A feature is faulty unless it is finite, and a label unless it is exactly one of the two texts.
+    """
+    sound = {name: all_finite(name) for name in FEATURES}
+    sound["label"] = F.col("label").isin(POSITIVE_LABEL, NEGATIVE_LABEL)
+    row_id = F.col("row_id") if "row_id" in training_set.columns else F.lit(None).cast("bigint")
+
+    def faults(name: str) -> Column:
+        is_faulty = ~sound[name].eqNullSafe(True)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_faulty).alias("faulty_rows"),
+            F.min(F.when(is_faulty, row_id)).alias("first_row_id"),
+        )
+
+    return training_set.agg(F.array(*map(faults, sound)).alias("columns")).select(F.inline("columns"))
+
+
 def join_coverage(readings: DataFrame, utilization: DataFrame) -> DataFrame:
     """Per aircraft, the days that both sources cover, that only one covers, and that lack a feature."""
     sensor_days = keyed(readings).groupBy(*AIRCRAFT_DAY).agg((F.count("value") > 0).alias("has_value"))

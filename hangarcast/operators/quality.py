@@ -20,16 +20,20 @@ STUCK_VALUES = (-40.0, 0.0, 999.9)
 def unknown_registrations(tables: Mapping[str, DataFrame], fleet: DataFrame) -> DataFrame:
     """Per table, each `aircraftid` that is not a well-formed registration of `fleet`, and its `row_count`.
 
-    Ids match exactly, so these rows drop out of the joins. `suggestion` is the fleet's registration
-    that differs from the id only in case, spaces or punctuation, if there is one.
+    Ids match exactly, so these rows drop out of the joins, unless the same mistyped text stands `in_warehouse`
+    too. `suggestion` is the fleet's registration that differs from the id only in case, spaces or
+    punctuation, if there is one.
     """
-    known = fleet.where(is_registration(F.col("aircraftid"))).selectExpr("aircraftid AS suggestion").distinct()
+    loaded = fleet.select("aircraftid").distinct().hint("merge")
+    known = loaded.where(is_registration(F.col("aircraftid"))).selectExpr("aircraftid AS suggestion")
     return (
         _stacked({name: rows.select("aircraftid") for name, rows in tables.items()})
         .groupBy("table_name", "aircraftid")
         .agg(F.count("*").alias("row_count"))
         .join(known, as_registration(F.col("aircraftid")) == F.col("suggestion"), "left")
         .where("suggestion IS NULL OR suggestion != aircraftid")
+        .join(loaded.selectExpr("aircraftid AS loaded_id"), F.expr("aircraftid = loaded_id"), "left")
+        .selectExpr("table_name", "aircraftid", "row_count", "suggestion", "loaded_id IS NOT NULL AS in_warehouse")
     )
 
 

@@ -5,19 +5,20 @@ import time
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from typing import NamedTuple
+from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, SENSOR_FEATURE, LabelRule
+from hangarcast.errors import FaultyFeaturesError, MissingInputError
 from hangarcast.functions.measures import all_finite
-from hangarcast.functions.weeks import around_weeks, distinct_weeks
+from hangarcast.functions.weeks import around_days, distinct_days
 from hangarcast.model.spark_ml import as_tree
 from hangarcast.model.store import load_tree, save_spark_ml_model, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_spark_models
 from hangarcast.model.tree import Tree
-from hangarcast.operators.features import with_num_label
+from hangarcast.operators.features import input_faults, with_num_label
 from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows_from_means, without_open_look_ahead
 from hangarcast.operators.scoring import SCORED, answer_cases, parse_requests
 from hangarcast.operators.sensors import daily_means, keyed
@@ -26,8 +27,9 @@ from hangarcast.operators.tree_reports import raw_and_probability_areas
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
 from hangarcast.plans.ingest import audit_sensor_folder
 from hangarcast.runtime import cached, small_frame
+from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
-from hangarcast.sources.tables import ParquetSource, Source, read_columns, write_table
+from hangarcast.sources.tables import ParquetSource, Source, failures_while_reading, read_columns, write_table
 from hangarcast.sources.training_set import FileFormat, read_training_set, write_training_set
 
 logger = logging.getLogger(__name__)
@@ -35,8 +37,9 @@ logger = logging.getLogger(__name__)
 ANSWER_COLUMNS = ("status", SENSOR_FEATURE, "probability", "prediction", "verdict")
 REQUEST_COLUMNS = ("request_id", "aircraftid", "date_text")
 
-# Up to this many requested aircraft, their sensor files are picked by name. Beyond it, the whole folder is read.
-FEW_AIRCRAFT = 200
+# What training does with a row that lacks a feature.
+OnMissing = Literal["skip", "fail"]
+ON_MISSING = get_args(OnMissing)
 
 _MEANS_SCHEMA = "aircraftid string, timeid date, avg_sensor_val double"
 _TRAINING_REPORT = (
@@ -46,10 +49,11 @@ _TRAINING_REPORT = (
 
 
 class JobResult(NamedTuple):
-    """What a finished job produced, and how long it took."""
+    """What a finished job produced, how long it took, and what it found if it checked its input."""
 
     rows: DataFrame
     seconds: float
+    check: Sequence[Row] = ()
 
 
 def build_training_set(
@@ -70,14 +74,15 @@ def build_training_set(
 
     With `strict_header`, a sensor file with an unexpected header stops the job instead of being read
     by position. With `settled_only`, days whose look-ahead runs past the end of the log are left out.
-    With `means_table`, the daily sensor means are stored there on the way.
+    With `means_table`, the daily sensor means are stored there on the way. A source that is unreadable
+    or lacks a column raises `SourceError`.
     """
     started = time.monotonic()
     means = daily_means(keyed(read_sensor_readings(spark, sensor_folder)))
     figures, entries = read_columns(spark, utilization, UTILIZATION_COLUMNS), read_columns(spark, log, LOG_COLUMNS)
     if strict_header:
         audit_sensor_folder(spark, sensor_folder, strict=True)
-    with many_small_files(spark):
+    with many_small_files(spark), failures_while_reading(sensor_folder, utilization, log):
         if means_table:
             means = write_table(means, means_table)
         rows = labelled_rows_from_means(means, figures, entries, rule)
@@ -89,24 +94,33 @@ def build_training_set(
 
 def train_model(
     spark: SparkSession,
-    training_folder: str,
+    training_set: str | DataFrame,
     model_folder: str,
     settings: TreeSettings = DEFAULT_SETTINGS,
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
     spark_ml_folder: str | None = None,
+    on_missing: OnMissing = "skip",
 ) -> JobResult:
     """Job 2: split the training set at random, fit and save the tree, and report its validation areas.
 
-    Rows with a missing feature are skipped and counted. With `spark_ml_folder`, the tree is fitted as
-    a `DecisionTreeClassificationModel` and saved there too, for programs that load it with Spark ML.
+    The set is job 1's folder, or rows with the same columns. With `on_missing="skip"`, rows with a missing
+    feature are left out and counted. With `"fail"`, the input is checked first, and such a row raises
+    `FaultyFeaturesError`. A run that stops or has no rows leaves the saved model as it is.
+
+    With `spark_ml_folder`, the tree is fitted as a `DecisionTreeClassificationModel` and saved there
+    too, for programs that load it with Spark ML.
     """
     started = time.monotonic()
+    if on_missing not in ON_MISSING:
+        raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
+    if not isinstance(training_set, DataFrame):
+        training_set = read_training_set(spark, training_set)
+    check = _require_features(training_set) if on_missing == "fail" else ()
     if spark_ml_folder:
         settings = replace(settings, merge_leaves=True)
     part = F.when(all_finite(*FEATURES), random_part(weights, seed))
-    training_set = with_num_label(read_training_set(spark, training_folder))
-    with cached(training_set.select(*FEATURES, "num_label", part.alias("part"))) as rows:
+    with cached(with_num_label(training_set).select(*FEATURES, "num_label", part.alias("part"))) as rows:
         models = fit_spark_models(rows.where(F.col("part") == TRAIN), ["num_label"], settings)
         tree = as_tree(models[0]) if models else Tree.untrained()
         validation = raw_and_probability_areas(rows.where(F.col("part") == VALIDATION), tree)
@@ -118,10 +132,10 @@ def train_model(
     counts = (tree.root.size + prob.row_count, skipped, tree.root.size, prob.row_count)
     report = small_frame(spark, [(*counts, raw.roc_area, raw.pr_area, prob.roc_area, prob.pr_area)], _TRAINING_REPORT)
     summary = (
-        f"Saved {tree} to {model_folder}; {skipped} rows skipped; validation ROC area {prob.roc_area} and "
+        f"Fitted {tree} for {model_folder}; {skipped} rows skipped; validation ROC area {prob.roc_area} and "
         f"precision-recall area {prob.pr_area} (by raw leaf count: {raw.roc_area} and {raw.pr_area})"
     )
-    return _finished(summary, report, started)
+    return _finished(summary, report, started)._replace(check=check)
 
 
 def classify_case(
@@ -129,10 +143,13 @@ def classify_case(
 ) -> JobResult:
     """Job 3 for one case: the verdict on an aircraft and day, or the `status` that says what is missing.
 
-    Only that aircraft's sensor files are opened, and the case is pushed down to `utilization`.
+    Only that aircraft's sensor files are opened, and the case is pushed down to `utilization`;
+    a database is asked over a single connection.
     """
     started = time.monotonic()
     tree = load_tree(spark, model_path)
+    if isinstance(utilization, JdbcSource):
+        utilization = replace(utilization, connections=1, predicates=())
     is_case = (F.col("aircraftid") == aircraft) & (F.col("timeid") == day)
     answer = answer_cases(
         small_frame(spark, [(aircraft, day)], "aircraftid string, timeid date"),
@@ -150,26 +167,26 @@ def classify_requests(
     spark: SparkSession,
     sensor_folder: str,
     utilization: Source,
-    model_path: str,
+    model_path: str | None,
     requests: Source,
     answers_table: str,
     means_table: str | None = None,
 ) -> JobResult:
     """Job 3 for a table of requests: write an answer to each and return the answers as read back.
 
-    If the requests name few aircraft, only the sensor files of those are opened. Given the `means_table`
-    that job 1 has just stored, none are.
+    Given the `means_table` that job 1 has just stored, no sensor file is opened. A `model_path` of None
+    says that there was nothing to train on, which will do only if there is nothing to score either.
     """
     started = time.monotonic()
-    tree = load_tree(spark, model_path)
+    tree = Tree.untrained() if model_path is None else load_tree(spark, model_path)
     asked = read_columns(spark, requests, REQUEST_COLUMNS)
     figures = read_columns(spark, utilization, UTILIZATION_COLUMNS)
     if means_table:
         # A day's mean, taken as its only reading, gives the same answer as all of them.
         readings = ParquetSource(means_table, _MEANS_SCHEMA).read(spark).withColumnRenamed(SENSOR_FEATURE, "value")
     else:
-        readings = read_sensor_readings(spark, sensor_folder, _aircraft_if_few(asked))
-    with many_small_files(spark):
+        readings = read_sensor_readings(spark, sensor_folder)
+    with many_small_files(spark), failures_while_reading(sensor_folder, utilization, requests):
         answers = write_answers(asked, readings, figures, tree, answers_table)
     return _finished(f"Wrote the answers to {answers_table}", answers, started)
 
@@ -179,17 +196,21 @@ def write_answers(
 ) -> DataFrame:
     """Replace `table` with one answer per request. A bad request gets a status and never stops the job.
 
-    Requests are mostly about recent days, so history outside the requested weeks is skipped at the source.
+    Requests are mostly about recent days, so history outside the requested days is skipped at the source.
     """
     cases = parse_requests(requests)
-    is_wanted = around_weeks("timeid", distinct_weeks(cases))
+    is_wanted = around_days("timeid", distinct_days(cases))
     answers = answer_cases(cases, readings.where(is_wanted), utilization.where(is_wanted), tree)
+    if not tree.root.size and not answers.where(F.col("status") == SCORED).isEmpty():
+        raise MissingInputError("There is no saved model to score the requests with, since training had no rows")
     return write_table(answers.select("request_id", *AIRCRAFT_DAY, *ANSWER_COLUMNS), table)
 
 
-def _aircraft_if_few(requests: DataFrame) -> list[str] | None:
-    found = requests.select("aircraftid").dropna().distinct().take(FEW_AIRCRAFT + 1)
-    return [row.aircraftid for row in found] if len(found) <= FEW_AIRCRAFT else None
+def _require_features(training_set: DataFrame) -> list[Row]:
+    check = input_faults(training_set).collect()
+    if faulty := {row.column_name: row.faulty_rows for row in check if row.faulty_rows and row.column_name in FEATURES}:
+        raise FaultyFeaturesError(f"Training stopped; rows without a finite value, by feature: {faulty}", check)
+    return check
 
 
 def _finished(summary: str, rows: DataFrame, started: float) -> JobResult:

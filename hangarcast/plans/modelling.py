@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from statistics import fmean
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -35,16 +36,41 @@ def holdout_predictions(examples: DataFrame, settings: TreeSettings = DEFAULT_SE
 
 
 def fit_final_tree(examples: DataFrame, model_folder: str, settings: TreeSettings = DEFAULT_SETTINGS) -> Tree:
-    """Fit on all examples, save the tree, and return it as loaded again."""
+    """Fit on all examples, save the tree, and return it as loaded again. Without examples, nothing is saved."""
     spark = examples.sparkSession
     fitted = fit_tree(examples, settings)
+    if not fitted.root.size:
+        return fitted
     save_tree(spark, fitted, model_folder)
     reloaded = load_tree(spark, model_folder)
-    if fitted.root.size and reloaded != fitted:
+    if reloaded != fitted:
         raise InvalidModelError(f"The model loaded from {model_folder} is not the one just saved")
     return reloaded
 
 
+class Challenge(NamedTuple):
+    """A new tree, and its ROC area and that of the stored tree on the same held-out rows; None without both classes."""
+
+    tree: Tree
+    validation_rows: int
+    new_area: float | None
+    stored_area: float | None
+
+    @property
+    def is_won(self) -> bool:
+        """Whether the new tree is strictly better."""
+        return self.new_area is not None and self.new_area > self.stored_area
+
+
+def challenge(rows: DataFrame, in_service: Tree, settings: TreeSettings = DEFAULT_SETTINGS) -> Challenge:
+    """Fit a tree on the examples whose `part` is for training, and hold it against `in_service` on the others."""
+    tree = fit_tree(_part(rows, TRAIN), settings)
+    scores = {"new": tree.probability(), "stored": in_service.probability()}
+    new, stored = sorted(compare_scores(with_classes(_part(rows, VALIDATION)), scores).collect())
+    logger.info("ROC area on %d held-out rows: new %s, stored %s", new.row_count, new.roc_area, stored.roc_area)
+    return Challenge(tree, new.row_count, new.roc_area, stored.roc_area)
+
+
 def retrain_and_promote(
     examples: DataFrame, in_service: Tree, model_folder: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -53,16 +79,14 @@ def retrain_and_promote(
     The new tree must be strictly better. Returns one row for the `stored` and one for the `new` model.
     """
     spark = examples.sparkSession
-    rows = examples.withColumn("part", part_by_row_number())
-    trees = {"new": fit_tree(_part(rows, TRAIN), settings), "stored": in_service}
-    scores = {name: tree.probability() for name, tree in trees.items()}
-    new, stored = sorted(compare_scores(with_classes(_part(rows, VALIDATION)), scores).collect())
-    winner = new if new.roc_area is not None and new.roc_area > stored.roc_area else stored
-    save_tree(spark, trees[winner.name], model_folder)
-    logger.info("ROC area: new %s, stored %s; the %s model is current", new.roc_area, stored.roc_area, winner.name)
+    contest = challenge(examples.withColumn("part", part_by_row_number()), in_service, settings)
+    save_tree(spark, contest.tree if contest.is_won else in_service, model_folder)
     return small_frame(
         spark,
-        [(model.name, model.row_count, model.roc_area, model is winner) for model in (stored, new)],
+        [
+            ("stored", contest.validation_rows, contest.stored_area, not contest.is_won),
+            ("new", contest.validation_rows, contest.new_area, contest.is_won),
+        ],
         "model string, validation_rows bigint, roc_area double, is_current boolean",
     )
 

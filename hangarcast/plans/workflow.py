@@ -1,5 +1,6 @@
 """Runs the three core jobs by their codes, each from the stored output of the one before."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,8 +13,8 @@ from hangarcast.model.store import saved_at
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.operators.splits import DEFAULT_SEED
 from hangarcast.plans import jobs
-from hangarcast.sources.filesystem import completed_at
-from hangarcast.sources.tables import Source
+from hangarcast.sources import filesystem
+from hangarcast.sources.tables import ParquetSource, Source
 from hangarcast.sources.training_set import FileFormat
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ class Workflow:
     strict_header: bool = False
     settled_only: bool = False
     spark_ml_folder: str | None = None
+    on_missing: jobs.OnMissing = "skip"
 
     @property
     def training_folder(self) -> str:
@@ -72,22 +74,22 @@ class Workflow:
         return self._run([str(code)])[str(code)]
 
     def run_all(self, resume: bool = True) -> dict[str, jobs.JobResult]:
-        """Run the jobs in order. With `resume`, go on from the last complete output."""
+        """Run the jobs in order. With `resume`, an unfinished run goes on from its last complete output."""
         codes = self.pending() if resume else JOB_CODES
-        logger.info("Jobs to run: %s", ", ".join(codes) or "none, all outputs are complete")
+        logger.info("Jobs to run: %s", ", ".join(codes))
         return self._run(codes)
 
     def pending(self) -> tuple[str, ...]:
-        """The first job whose output is missing, partial or older than its input, and all later jobs."""
-        finished = (
-            completed_at(self.spark, self.training_folder),
-            saved_at(self.spark, self.model_folder),
-            completed_at(self.spark, self.answers_table),
-        )
-        for position, moment in enumerate(finished):
-            if moment is None or (position > 0 and moment < finished[position - 1]):
+        """The jobs that an unfinished run with these options and files still lacks; otherwise all three.
+
+        A finished run is never taken for current, since the sources may have changed in any way.
+        """
+        for position, code in enumerate((BUILD, TRAIN)):
+            if not filesystem.exists(self.spark, self._receipt(code)):
                 return JOB_CODES[position:]
-        return ()
+        answered = filesystem.completed_at(self.spark, self.answers_table)
+        is_finished = answered is not None and answered >= filesystem.changed_at(self.spark, self._receipt(TRAIN))
+        return JOB_CODES if is_finished else (CLASSIFY,)
 
     def answers(self) -> DataFrame:
         """The answers that job 3 stored."""
@@ -101,9 +103,34 @@ class Workflow:
         runners = {
             BUILD: lambda: self._build(means_table),
             TRAIN: self._train,
-            CLASSIFY: lambda: self._classify(means_table),
+            CLASSIFY: lambda: self._classify(means_table, has_trained=TRAIN in codes),
         }
-        return {code: runners[code]() for code in codes}
+        results = {}
+        for code in codes:
+            inputs = self._inputs(code)
+            results[code] = runners[code]()
+            if code != CLASSIFY and not filesystem.exists(self.spark, receipt := self._receipt(code, inputs)):
+                filesystem.publish_text(self.spark, receipt, "")
+        return results
+
+    def _inputs(self, code: str) -> tuple:
+        """What the output of job 1 or 2 depends on. Of a database table, only the name is known."""
+        if code != BUILD:
+            built = filesystem.completed_at(self.spark, self.training_folder)
+            return built, self.settings, self.seed, self.spark_ml_folder, self.on_missing
+        sources = [self.sensor_folder, self.utilization, self.interruptions]
+        files = [filesystem.outline(self.spark, str(one)) for one in sources if isinstance(one, str | ParquetSource)]
+        options = self.rule, self.file_format, self.single_file, self.strict_header, self.settled_only
+        return *map(str, sources), files, options
+
+    def _receipt(self, code: str, inputs: tuple | None = None) -> str:
+        """The file that exists if the present output of job 1 or 2 was made from these inputs."""
+        made = filesystem.completed_at(self.spark, self.training_folder), code == TRAIN and self._model_saved_at()
+        digest = hashlib.sha256(repr((made, inputs or self._inputs(code))).encode()).hexdigest()
+        return f"{self.output}/receipts/job-{code}-{digest}"
+
+    def _model_saved_at(self) -> int | None:
+        return saved_at(self.spark, self.model_folder)
 
     def _build(self, means_table: str | None) -> jobs.JobResult:
         return jobs.build_training_set(
@@ -128,10 +155,12 @@ class Workflow:
             self.settings,
             seed=self.seed,
             spark_ml_folder=self.spark_ml_folder,
+            on_missing=self.on_missing,
         )
 
-    def _classify(self, means_table: str | None) -> jobs.JobResult:
-        inputs = self.sensor_folder, self.utilization, self.model_folder, self.requests
+    def _classify(self, means_table: str | None, has_trained: bool) -> jobs.JobResult:
+        had_no_rows = has_trained and self._model_saved_at() is None
+        inputs = self.sensor_folder, self.utilization, None if had_no_rows else self.model_folder, self.requests
         return jobs.classify_requests(self.spark, *inputs, self.answers_table, means_table)
 
     def _check_sources(self, code: str) -> None:

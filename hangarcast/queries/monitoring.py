@@ -1,5 +1,7 @@
 """Checks to run beside the model in service: is its input still sound, and still like what it was trained on?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ ids AS (
     UNION ALL SELECT 'operationinterruption', aircraftregistration FROM operationinterruption)
 SELECT table_name, aircraftid, count(*) AS row_count,
        (SELECT registration FROM known
-        WHERE replace(registration, '-', '') = upper(regexp_replace(aircraftid, '[^\\pL\\pN]', '', 'g'))) AS suggestion
+        WHERE replace(registration, '-', '') = upper(regexp_replace(aircraftid, '[^\\pL\\pN]', '', 'g'))) AS suggestion,
+       EXISTS (FROM aircraftutilization u WHERE u.aircraftid = ids.aircraftid) AS in_warehouse
 FROM ids ANTI JOIN known ON registration = aircraftid GROUP BY table_name, aircraftid"""
 
 
@@ -66,10 +69,16 @@ SELECT table_name, lag_days, count(*) AS row_count,
 FROM lags WHERE lag_days IS NOT NULL GROUP BY table_name, lag_days"""
 
 
-def stuck_sensor_verdicts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def stuck_sensor_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    stuck_values: Sequence[float] = quality.STUCK_VALUES,
+) -> DataFrame:
     """Verdicts that rest on a stuck sensor: without its readings, the day would be judged otherwise or not at all."""
     fleet = Fleet(spark, data_dir)
-    return quality.verdicts_from_stuck_values(fleet.readings, fleet.utilization, fleet.load_tree(model_path))
+    tree = fleet.load_tree(model_path)
+    return quality.verdicts_from_stuck_values(fleet.readings, fleet.utilization, tree, stuck_values)
 
 
 STUCK_SENSOR_VERDICTS_SQL = statement(

@@ -2,16 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangarcast.errors import FaultyFeaturesError
 from hangarcast.model.exact import grow_exact_tree
 from hangarcast.model.tree import Tree
 from hangarcast.operators.binning import approximate_borders
 from hangarcast.operators.features import complete
 from hangarcast.operators.thresholds import best_thresholds
-from hangarcast.plans import modelling
+from hangarcast.plans import jobs, modelling
+from hangarcast.plans.comparison import compare_models
 from hangarcast.plans.export import export_spark_ml_model
 from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import COMPLETE, EXAMPLES, FEATURE_VALUES, LABELLED_DAYS, statement
-from hangarcast.runtime import fresh_folder
+from hangarcast.runtime import fresh_folder, small_frame
+
+
+def training_set_gate(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Train only if no row lacks a feature, and report each column's faulty rows and whether training went ahead."""
+    rows, folder = Fleet(spark, data_dir).read("training_rows"), model_folder or fresh_folder(spark, "model")
+    try:
+        check = jobs.train_model(spark, rows, folder, on_missing="fail").check
+        outcome = "trained" if check[0].row_count else "no_rows"
+    except FaultyFeaturesError as stop:
+        check, outcome = stop.check, "stopped"
+    schema = "column_name string, row_count bigint, faulty_rows bigint, first_row_id bigint, outcome string"
+    return small_frame(spark, [(*row, outcome) for row in check], schema)
+
+
+TRAINING_INPUT_FAULTS_SQL = """
+WITH judged AS (
+    SELECT row_id, unnest(['flighthours', 'flightcycles', 'delays', 'avg_sensor_val', 'label']) AS column_name,
+           unnest([isfinite(flighthours), flightcycles IS NOT NULL, delays IS NOT NULL, isfinite(avg_sensor_val),
+                   label IN ('Maintenance', 'NonMaintenance')]) IS NOT TRUE AS faulty
+    FROM training_rows)
+SELECT column_name, count(row_id) AS row_count, count(row_id) FILTER (faulty) AS faulty_rows,
+       min(row_id) FILTER (faulty) AS first_row_id,
+       CASE WHEN count(row_id) = 0 THEN 'no_rows'
+            WHEN EXISTS (FROM judged j WHERE j.faulty AND j.column_name != 'label') THEN 'stopped'
+            ELSE 'trained' END AS outcome
+FROM (SELECT unnest(['flighthours', 'flightcycles', 'delays', 'avg_sensor_val', 'label']) AS column_name)
+LEFT JOIN judged USING (column_name) GROUP BY column_name"""
 
 
 def split_candidates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +105,11 @@ def retrain_and_promote(
     return modelling.retrain_and_promote(fleet.examples, fleet.load_tree(model_path), folder)
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest, boosted trees and logistic regression score the held-out rows, beside the single tree."""
+    return compare_models(Fleet(spark, data_dir).examples)
+
+
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Choose among the depths 3, 5 and 8 by three-fold cross-validation, and save the winner's tree."""
     return modelling.cross_validate_depth(Fleet(spark, data_dir).examples, model_folder or fresh_folder(spark, "model"))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
-from hangarcast.model.store import current_version, load_tree, save_tree
-from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings, fit_tree
+from hangarcast.model.store import current_version, load_tree, origin_of, save_tree
+from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import complete
 from hangarcast.operators.labels import labelled_rows_from_means, without_open_look_ahead
+from hangarcast.operators.splits import part_by_key
 from hangarcast.plans.incremental import DailyMeansTable
+from hangarcast.plans.modelling import challenge
 from hangarcast.runtime import cached
 from hangarcast.sources.tables import Source
 from hangarcast.streaming.running import start_stream
@@ -17,7 +19,10 @@ from hangarcast.streaming.verdicts import LiveVerdicts
 
 
 class LiveRetraining:
-    """Saves a new model version after each micro-batch of readings, fitted on all days whose label is final.
+    """Fits a tree after each micro-batch of readings, and saves it if it beats the model in service.
+
+    It uses the days whose label is final. The same three tenths of them are held out every time, so
+    that no version has seen the rows on which it is judged.
 
     It keeps daily means of its own at `path`, so it never rereads old readings and can run at a much
     slower pace than the scoring stream. The two share only the model folder: scoring picks up a new
@@ -34,23 +39,28 @@ class LiveRetraining:
     def start(
         self, readings: DataFrame, utilization: Source, log: Source, model_folder: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Retrain after each micro-batch of readings. A tree is saved only if it has seen both classes."""
+        """Retrain after each micro-batch of readings. A batch that is repeated after a stop adds no version."""
 
         def retrain(new_readings: DataFrame, batch: int) -> None:
             self._means.merge(batch, new_readings)
-            tree = self._fit(utilization.read(self._spark), log.read(self._spark))
-            if tree.root.positives and tree.root.negatives:
-                save_tree(self._spark, tree, model_folder)
+            origin, version = f"batch {batch} of {self._path}", current_version(self._spark, model_folder)
+            if version is not None and origin_of(self._spark, model_folder, version) == origin:
+                return
+            # With no model in service, the tree has to beat one that knows nothing.
+            in_service = Tree.untrained() if version is None else load_tree(self._spark, model_folder)
+            with cached(self._settled_examples(utilization.read(self._spark), log.read(self._spark))) as examples:
+                contest = challenge(examples, in_service, self._settings)
+            if contest.is_won:
+                save_tree(self._spark, contest.tree, model_folder, origin)
 
         writer = readings.select(*AIRCRAFT_DAY, "value", "received_at").writeStream.foreachBatch(retrain)
         return start_stream(writer, self._path, interval)
 
-    def _fit(self, utilization: DataFrame, log: DataFrame) -> Tree:
-        """Fit on the days whose whole look-ahead the log covers; later ones could be wrongly negative."""
+    def _settled_examples(self, utilization: DataFrame, log: DataFrame) -> DataFrame:
+        """The days whose whole look-ahead the log covers; later ones could be wrongly negative."""
         labelled = labelled_rows_from_means(self._means.read(), utilization, log, self._rule)
         settled = complete(without_open_look_ahead(labelled, log, self._rule.horizon_days))
-        with cached(settled.select(*FEATURES, "num_label")) as examples:
-            return fit_tree(examples, self._settings)
+        return settled.select(*FEATURES, "num_label", part_by_key().alias("part"))
 
 
 class SelfRefreshingVerdicts:

@@ -4,11 +4,13 @@ import logging
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
 from hangarcast.cli import main
+from hangarcast.domain import LabelRule
 from hangarcast.errors import MissingInputError, OutputError, SourceError
 from hangarcast.model.store import current_version, load_tree, save_tree
 from hangarcast.plans import jobs
@@ -68,13 +70,69 @@ def test_the_workflow_goes_from_raw_sources_to_verdicts_and_resumes(spark, workf
     assert all(result.seconds > 0 for result in results.values())
     assert "validation ROC area 1.0" in caplog.text
     assert_rows(workflow.answers().select("request_id", "status", "verdict"), ANSWERS)
-    assert workflow.run_all() == {}
-    save_tree(spark, SMALL_TREE, workflow.model_folder)
+    assert workflow.pending() == ("1", "2", "3")
+    Path(workflow.answers_table, "_SUCCESS").unlink()
     assert workflow.pending() == ("3",)
+    assert replace(workflow, seed=1).pending() == ("2", "3")
+    assert replace(workflow, rule=LabelRule("7200")).pending() == ("1", "2", "3")
     Path(workflow.training_folder, "_SUCCESS").unlink()
     assert workflow.pending() == ("1", "2", "3")
 
 
+def test_a_rerun_sees_new_files_and_new_requests(raw, workflow, tmp_path):
+    sensors = write_files(tmp_path / "sensors", {"1_AB-CDE.csv": (raw / "sensors" / "dl_AB-CDE.csv").read_text()})
+    asked = ParquetSource(write_tables(tmp_path, scoring_requests=[request(1, 99)]) + "/scoring_requests.parquet")
+    workflow = replace(workflow, sensor_folder=sensors, requests=asked)
+    workflow.run(1)
+    write_files(tmp_path / "sensors", {"2_AB-CDE.csv": f"{HEADER_LINE}{day(99)};egt;60"})
+    assert list(workflow.run_all()) == ["1", "2", "3"]
+    write_tables(tmp_path, scoring_requests=[request(2, 15)])
+    workflow.run_all()
+    assert_rows(workflow.answers().select("request_id", "status"), [(1, "no_kpi"), (2, "scored")])
+
+
+def test_without_training_rows_no_model_is_saved_and_no_aircraft_is_cleared(spark, workflow, tmp_path):
+    no_figures = ParquetSource(write_tables(tmp_path, aircraftutilization=[]) + "/aircraftutilization.parquet")
+    answers = replace(workflow, utilization=no_figures).run_all()["3"].rows
+    assert_rows(answers.select("status"), [("no_kpi",), ("no_kpi",), ("no_sensor",), ("bad_date",)])
+    assert current_version(spark, workflow.model_folder) is None
+    with pytest.raises(MissingInputError, match="no saved model"):
+        replace(workflow, settled_only=True, rule=LabelRule(horizon_days=99)).run_all()
+
+
+def test_a_source_that_lacks_a_column_or_has_a_corrupt_file_is_refused(spark, workflow, tmp_path):
+    fleet, log = Fleet(spark, str(tmp_path)), workflow.interruptions.read(spark)
+    workflow = replace(workflow, interruptions=fleet.source("operationinterruption"))
+    log.drop("kind").write.parquet(fleet.path("operationinterruption"))
+    for reads_the_log in (lambda: workflow.run(1), lambda: fleet.log, lambda: fleet.stream("operationinterruption")):
+        with pytest.raises(SourceError, match="kind"):
+            reads_the_log()
+
+    for _ in range(3):
+        write_tables(tmp_path / "broken", operationinterruption=[entry(20)])
+    broken = Fleet(spark, str(tmp_path / "broken")).source("operationinterruption")
+    # Deliberately corrupted, and the one file that is not looked at before the job runs.
+    Path(urlparse(broken.read(spark).inputFiles()[1]).path).write_bytes(b"not Parquet at all")
+    with pytest.raises(SourceError) as failure:
+        replace(workflow, interruptions=broken).run(1)
+    assert failure.value.__cause__ is not None
+
+
+def test_training_can_be_told_to_stop_on_a_missing_feature(spark, odd_fleet, tmp_path, caplog):
+    write_training_set(Fleet(spark, odd_fleet).read("training_rows"), f"{tmp_path}/training_set")
+    save_tree(spark, SMALL_TREE, f"{tmp_path}/model")
+    assert main(["run", "2", "--output", str(tmp_path), "--on-missing", "fail"]) == 1
+    assert "Training stopped" in caplog.text and "avg_sensor_val" in caplog.text
+    assert current_version(spark, f"{tmp_path}/model") == 1
+
+
+def test_the_partitions_option_holds_while_the_command_runs(spark, raw):
+    seen = []
+    with patch.object(Workflow, "run", lambda *_: seen.append(spark.conf.get("spark.sql.shuffle.partitions"))):
+        main(["--partitions", "3", "run", "2", "--output", str(raw)])
+    assert seen == ["3"]
+
+
 def test_a_whole_run_reads_the_sensor_folder_once(workflow):
     with patch.object(jobs, "read_sensor_readings", wraps=jobs.read_sensor_readings) as read_folder:
         answers = workflow.run_all()["3"].rows.collect()
@@ -127,9 +185,7 @@ def test_a_strict_build_writes_nothing_if_a_header_is_swapped(workflow, tmp_path
     assert not Path(workflow.training_folder).exists()
 
 
-@pytest.mark.parametrize("few_aircraft", [0, 1])
-def test_answers_are_the_same_whether_files_are_picked_or_all_read(spark, workflow, monkeypatch, few_aircraft):
-    monkeypatch.setattr(jobs, "FEW_AIRCRAFT", few_aircraft)
+def test_requests_are_answered_from_the_sensor_folder(spark, workflow):
     save_tree(spark, SMALL_TREE, workflow.model_folder)
     assert_rows(workflow.run(3).rows.select("request_id", "status", "verdict"), ANSWERS)
 
@@ -197,7 +253,8 @@ def test_the_command_line_retrains_and_scores_with_the_new_model(spark, tmp_path
     assert main(["follow", *data, "--model-path", model, "--output", f"{tmp_path}/live"]) == 0
     live = SelfRefreshingVerdicts(spark, f"{tmp_path}/live")
     assert_rows(live.read().where("verdict = 'Maintenance'").select("timeid"), warned)
-    assert current_version(spark, live.model_folder) == 2
+    # The same readings give the same tree again, and only a better one would replace it.
+    assert current_version(spark, live.model_folder) == 1
     assert main(["report", "daily_features", *data, "--model-path", model]) == 1
     assert "daily_features doesn't take --model-path" in caplog.text
 

@@ -73,6 +73,15 @@ def test_a_tree_fitted_on_nothing_replaces_no_model(spark, tmp_path):
     assert load_tree(spark, str(tmp_path)) == SMALL_TREE
 
 
+def test_a_tree_fitted_on_nothing_is_neither_saved_nor_loaded(spark, tmp_path):
+    assert save_tree(spark, Tree.untrained(), f"{tmp_path}/model") is None
+    with pytest.raises(MissingInputError):
+        load_tree(spark, f"{tmp_path}/model")
+    write_tables(tmp_path, stored_tree=Tree.untrained().nodes.values())
+    with pytest.raises(InvalidModelError, match="no rows"):
+        load_tree(spark, f"{tmp_path}/stored_tree.parquet")
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     write_tables(tmp_path, stored_tree=[])
     Path(version_path(str(tmp_path / "unfinished"), 1)).mkdir(parents=True)

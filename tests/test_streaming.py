@@ -2,17 +2,20 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hangarcast.errors import SourceError
-from hangarcast.model.store import current_version, load_tree, save_tree
+from hangarcast.model.store import current_version, load_tree, origin_of, save_tree
+from hangarcast.model.training import TreeSettings
 from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.sensors import with_day
 from hangarcast.queries import upkeep
 from hangarcast.queries.fleet import Fleet
-from hangarcast.streaming.daily_means import ClosedDayMeans, SensorFolderMeans
+from hangarcast.streaming import requests
+from hangarcast.streaming.closed_days import ClosedDayMeans
+from hangarcast.streaming.daily_means import SensorFolderMeans
 from hangarcast.streaming.retraining import LiveRetraining
 from hangarcast.streaming.running import await_all, stopping
 from hangarcast.streaming.verdicts import LiveVerdicts
@@ -26,12 +29,14 @@ from tests.builders import (
     flown,
     moment,
     reading,
+    request,
     write_files,
     write_tables,
 )
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows, stored_rows
 from tests.odd_fleet import odd_tables
-from tests.stops import stopped_before_commit
+from tests.plans import plan_of
+from tests.stops import Stop, stopped_before_commit
 
 MICROSECOND = 1 / 86_400_000_000
 TREE_ROWS = list(SMALL_TREE.nodes.values())
@@ -48,11 +53,11 @@ def output(tmp_path) -> str:
 
 
 def forget_last_commit(tmp_path) -> None:
-    """Leave the checkpoint as if the process had ended just after the sink had done its work."""
-    commits = tmp_path / "output" / "_checkpoint" / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    """Leave every checkpoint as if the process had ended just after the sink had done its work."""
+    for commits in (tmp_path / "output").rglob("_checkpoint/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def test_each_sensor_file_counts_once_however_late(spark, tmp_path, inbox, output):
@@ -96,18 +101,56 @@ def test_a_day_is_emitted_once_when_the_watermark_closes_it(spark, inbox, output
 
 def test_closed_days_release_their_state(spark, inbox, output):
     fleet = Fleet(spark, write_tables(inbox, sensor_readings=[reading(number) for number in range(30)]))
-    means, side = ClosedDayMeans(spark, output).start(fleet.stream("sensor_readings"), state_partitions=2)
-    await_all(means, side)
-    (state,) = means.lastProgress.stateOperators
+    (state,) = ClosedDayMeans(spark, output).catch_up(fleet.stream("sensor_readings"), 2).lastProgress.stateOperators
     assert (state.numRowsTotal, state.numShufflePartitions) == (2, 2)
 
 
-def test_a_reading_of_a_closed_day_is_not_dropped_in_silence(spark, inbox, output):
-    data_dir = write_tables(inbox, sensor_readings=[reading(0), reading(9)])
-    upkeep.stream_closed_day_means(spark, data_dir, output)
-    write_tables(inbox, sensor_readings=[reading(0.5)])
-    with pytest.raises(SourceError, match="out of arrival order"):
-        upkeep.stream_closed_day_means(spark, data_dir, output)
+def test_a_reading_of_a_closed_day_is_set_aside_by_the_next_turn(spark, inbox, output):
+    fleet, closed = Fleet(spark, str(inbox)), ClosedDayMeans(spark, output)
+    write_tables(inbox, sensor_readings=[reading(0), reading(9)])
+    deliveries = [[reading(0.5), reading(8 - MICROSECOND), reading(8), reading(10)]]
+
+    def deliver_or_stop(seconds: float) -> None:
+        if not deliveries:
+            raise Stop(seconds)
+        write_tables(inbox, sensor_readings=deliveries.pop())
+
+    with patch("hangarcast.streaming.closed_days.time", sleep=deliver_or_stop), pytest.raises(Stop, match="120"):
+        closed.run(fleet.stream("sensor_readings"), "2 minutes", state_partitions=1)
+    assert_rows(closed.read().select("timeid", "readings"), [(day(0), 1), (day(8), 1)])
+    set_aside = [(moment(0.5), "day_closed"), (moment(8 - MICROSECOND), "day_closed")]
+    assert_rows(closed.read_set_aside().select("read_at", "reason"), set_aside)
+
+
+def test_files_split_by_aircraft_close_the_same_days_one_file_at_a_time(spark, sample_fleet, inbox, output):
+    for part in range(4):
+        rows = sql_rows(sample_fleet, f"FROM sensor_readings WHERE hash(aircraftid) % 4 = {part}")
+        data_dir = write_tables(inbox, sensor_readings=rows)
+    means = upkeep.stream_closed_day_means(spark, data_dir, output, batch_bytes=1)
+    assert_matches_sql(means, data_dir, upkeep.CLOSED_DAY_MEANS_SQL)
+    assert len(list(Path(output, "accepted").glob("batch=*"))) == 4
+
+
+def test_a_late_reading_rewrites_one_verdict_however_large_its_week(spark, inbox, output):
+    fleet = [f"AA-{number:03d}" for number in range(200)]
+    figures = [flown(0, aircraft=one) for one in fleet[:150]]
+    write_tables(inbox, aircraftutilization=figures, stored_tree=TREE_ROWS)
+    for delivery in ([reading(0, aircraft=one) for one in fleet], [reading(0, 80.0, fleet[7])]):
+        verdicts = upkeep.stream_daily_score(spark, write_tables(inbox, sensor_readings=delivery), output)
+    assert stored_rows(Path(output)) == 201
+    assert_rows(verdicts.groupBy("verdict").count(), [("NonMaintenance", 149), ("Maintenance", 1)])
+
+
+def test_requests_read_only_their_days_and_drop_other_aircraft_before_the_shuffle(spark, inbox, output):
+    tables = {"sensor_readings": [reading(1)], "aircraftutilization": [flown(1)], "stored_tree": TREE_ROWS}
+    data_dir, plans = write_tables(inbox, scoring_requests=[request(1, 1, asked=3)], **tables), []
+    with patch.object(requests, "write_table", lambda answers, _: plans.append(plan_of(answers))):
+        upkeep.stream_request_scoring(spark, data_dir, output)
+    above_scan, _, scan = plans[0].partition("sensor_readings.parquet")
+    pushed = scan.splitlines()[0]
+    assert f"GreaterThanOrEqual(read_at,{day(1)}T00:00), LessThan(read_at,{day(2)}T00:00)" in pushed
+    assert f"LessThanOrEqual(received_at,{day(3)}T00:00)" in pushed
+    assert "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]
 
 
 def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, inbox, output):
@@ -142,8 +185,7 @@ def test_deliveries_and_repeated_batches_do_not_change_the_result(
     by_arrival = sorted(tables.pop(streamed), key=lambda row: row[-1])
     data_dir = write_tables(inbox, **tables, **{streamed: by_arrival[: len(by_arrival) // 2]})
     query(spark, data_dir, output)
-    if query is not upkeep.stream_closed_day_means:
-        forget_last_commit(tmp_path)
+    forget_last_commit(tmp_path)
     write_tables(inbox, **{streamed: by_arrival[len(by_arrival) // 2 :]})
     assert_matches_sql(query(spark, data_dir, output), data_dir, statement)
 
@@ -184,18 +226,24 @@ def test_a_running_stream_switches_to_each_saved_model(spark, tmp_path, inbox, o
     assert_rows(verdicts.read().select("timeid", "probability", "model_version"), expected)
 
 
-def test_retraining_learns_from_settled_days_once_it_has_seen_both_classes(spark, tmp_path, inbox, output):
+def test_retraining_saves_only_a_tree_that_is_better_on_held_out_days(spark, tmp_path, inbox, output):
     fleet, models = Fleet(spark, str(inbox)), str(tmp_path / "models")
     sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")
-    deliveries = [
-        ([reading(n, 60.0) for n in range(10)], [flown(n) for n in range(30)], [entry(16, "Inspection")]),
-        ([reading(n, 70.0) for n in range(10, 30)], [], [entry(17), entry(24, "Inspection")]),
-    ]
-    versions = []
-    for readings, utilization, log in deliveries:
+
+    def version_after(readings=(), utilization=(), log=(), **options) -> int | None:
         write_tables(inbox, sensor_readings=readings, aircraftutilization=utilization, operationinterruption=log)
-        await_all(LiveRetraining(spark, output).start(with_day(fleet.stream("sensor_readings")), *sources, models))
-        versions.append(current_version(spark, models))
-    assert versions == [None, 1]
-    root = Node("T", "avg_sensor_val", 65.0, 10, 8)
-    assert load_tree(spark, models) == Tree([root, Node.leaf("TL", 10, 0), Node.leaf("TR", 0, 8)])
+        stream = with_day(fleet.stream("sensor_readings"))
+        await_all(LiveRetraining(spark, output, **options).start(stream, *sources, models))
+        return current_version(spark, models)
+
+    assert version_after(map(reading, range(10)), map(flown, range(30)), [entry(16, "Inspection")]) is None
+    assert version_after([reading(n, 70.0) for n in range(10, 30)], [], [entry(17), entry(24, "Inspection")]) == 1
+    # Days 0 to 17 are settled, and some of each class are held out.
+    tree = load_tree(spark, models)
+    negatives, positives = tree.root.negatives, tree.root.positives
+    assert 0 < negatives < 10 and 0 < positives < 8
+    root = Node("T", "avg_sensor_val", 65.0, negatives, positives)
+    assert tree == Tree([root, Node.leaf("TL", negatives, 0), Node.leaf("TR", 0, positives)])
+    assert origin_of(spark, models, 1) == f"batch 1 of {output}"
+    forget_last_commit(tmp_path)
+    assert version_after([reading(3)], settings=TreeSettings(max_depth=0)) == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import FEATURES
 from hangarcast.model.exact import grow_exact_tree
 from hangarcast.model.spark_ml import as_tree
-from hangarcast.model.store import load_tree
+from hangarcast.model.store import current_version, load_tree
 from hangarcast.model.training import TreeSettings, fit_tree
 from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.features import training_examples
@@ -23,7 +23,7 @@ from hangarcast.queries.fleet import Fleet
 from hangarcast.queries.shared_sql import COMPLETE, LABELLED_DAYS, statement
 from tests import brute_force
 from tests.brute_force import impurity, read_examples, roc_area, sides, walk
-from tests.builders import table
+from tests.builders import table, write_tables
 from tests.compare import assert_rows, sql_rows
 
 
@@ -211,3 +211,30 @@ def test_each_busy_subsystem_gets_its_own_labels_and_model(spark, odd_fleet, tmp
 )
 def test_training_without_examples_does_not_fail(spark, empty_fleet, query, rows):
     assert len(query(spark, empty_fleet).collect()) == rows
+
+
+def test_the_gate_trains_despite_faulty_labels_and_stops_on_a_faulty_feature(spark, tmp_path):
+    rows = [(number, 5.0, 2, 0, 60.0 + number % 2, "Maintenance" if number % 2 else "odd") for number in range(40)]
+    data_dir, models = write_tables(tmp_path, training_rows=rows), f"{tmp_path}/model"
+    sound = [(name, 40, 0, None, "trained") for name in FEATURES]
+    assert_rows(training.training_set_gate(spark, data_dir, models), [*sound, ("label", 40, 20, 0, "trained")])
+    write_tables(tmp_path, training_rows=[(77, float("inf"), 2, None, 60.0, "Maintenance")])
+    faulty = training.training_set_gate(spark, data_dir, models).where("first_row_id = 77")
+    assert_rows(faulty, [(name, 41, 1, 77, "stopped") for name in ("flighthours", "delays")])
+    assert current_version(spark, models) == 1
+
+
+def test_four_models_score_the_same_held_out_rows_and_rival_the_sensor(spark, larger_fleet):
+    held_out = [row for row in read_examples(larger_fleet) if row.row_id % 10 >= 7]
+    scores = training.compare_classifiers(spark, larger_fleet).collect()
+    assert len(scores) == 4 * len(held_out)
+    for model in ("tree", "forest", "boosted", "logistic"):
+        _, ids, labels, probabilities, areas = zip(*(row for row in scores if row.model == model), strict=True)
+        assert_rows(zip(ids, labels, strict=True), [(row.row_id, row.num_label) for row in held_out])
+        assert list(set(areas)) == pytest.approx([roc_area(probabilities, labels)])
+        assert areas[0] > sensor_area(held_out) - 0.05 and 0 <= min(probabilities) <= max(probabilities) <= 1
+
+
+def test_no_models_are_compared_if_training_lacks_a_class(spark, tmp_path):
+    rows = [(number, 5.0, 2, 0, 60.0, "Maintenance" if number == 7 else None) for number in range(10)]
+    assert training.compare_classifiers(spark, write_tables(tmp_path, training_rows=rows)).isEmpty()
