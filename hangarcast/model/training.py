@@ -15,7 +15,6 @@ from itertools import pairwise
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
 from hangarcast.model.spark_ml import SparkTree, as_tree, with_feature_vector

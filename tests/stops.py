@@ -1,11 +1,17 @@
-"""Stopping a job at the worst moment: its rows are written, but not yet committed."""
+"""Disturbing a job: stopping it when its rows are written but not yet committed, or losing its executors."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 from hangarcast.sources import filesystem
 
+# Spark gives up on a stage at its fourth failure in a row.
+LOSSES = 3
+SECONDS_BETWEEN_LOSSES = 0.6
+
 
 class Stop(Exception):
     """Stands for the end of the process."""
@@ -23,3 +29,25 @@ def stopped_before_commit(table: str = "") -> Iterator[None]:
 
     with patch.object(filesystem, "publish_text", publish_or_stop):
         yield
+
+
+@contextmanager
+def losing_executors(spark) -> Iterator[None]:
+    """Within the block, shuffle output and cached blocks vanish a few times."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        for _ in range(LOSSES):
+            if done.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+        losses.result()
