@@ -61,9 +61,10 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
         .where(is_first | F.col("code").isNotNull())
         .select(*names, "text_hash", "code", F.when(is_first, F.col("exact")).alias("exact"))
         .groupBy("text_hash", *names)
-        .agg(F.first("exact", ignorenulls=True).alias("exact"), F.collect_list("code").alias("codes"))
+        .agg(F.first("exact", ignorenulls=True).alias("exact"), F.collect_set("code").alias("codes"))
     )
-    own_terms = F.when(F.size("codes") > 0, F.sort_array(F.array_distinct("codes")))
+    own_terms = F.when(F.size("codes") > 0, F.sort_array("codes"))
+    # Four bytes can't tell all texts without terms apart, so their whole hash seeds their signatures.
     return (
         reduced.withColumn("codes", own_terms.otherwise(F.array(F.hash("text_hash"))))
         .withColumn("seed", F.when(F.col("codes") == F.array(F.hash("text_hash")), F.col("text_hash")))
