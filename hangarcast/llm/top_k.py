@@ -6,11 +6,12 @@ Neighbor Search Algorithm by Nonlinear Embedding", 2012). These statistics keep
 same sum bounds the inner product from above. Only pairs that survive every resolution are scored exactly.
 
 Queries and candidates are dealt into blocks, and each pair of blocks is one task. Neither side is
-broadcast, and no task grows with the tables.
+broadcast, and no task grows with the tables. Copies of a vector that `k` smaller ids outrank are not scored.
 """
 
 import math
-from typing import Literal
+from collections.abc import Iterator
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from hangarcast.llm.batches import as_matrix
 
 BLOCK_VALUES = 2 * 1024 * 1024
 
-_QUERY_TILE = 256
-_CANDIDATE_TILE = 4096
+# Bounds are computed for this many queries and candidates at a time, and exact scores for this many pairs.
+_QUERY_TILE = 128
+_CANDIDATE_TILE = 1024
+_SCORED_TOGETHER = 1024
+# Single precision is the fastest type to multiply, and holds every integer up to here.
+_EXACT_IN_SINGLE_PRECISION = 2**24
 # Bounds are widened by this share of the squared norms, so that rounding can't prune a true result.
 _ROUNDING = 1e-9
 
@@ -116,39 +121,104 @@ def _dealt(vectors: DataFrame, width: int, own: str, own_blocks: int, other: str
     )
 
 
+class _Hits(NamedTuple):
+    """Scored pairs, as positions among a block's queries and candidates."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Hits":
+        return _Hits(*(values[which] for values in self))
+
+
+def _joined(parts: list[_Hits]) -> _Hits:
+    return _Hits(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _search_block(
     asked: pa.Table, offered: pa.Table, width: int, k: int, by_distance: bool, exclude_own_id: bool
 ) -> pa.Table:
     """Both metrics maximise a gain: the inner product, or twice that less the candidate's squared norm."""
     query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
     queries, vectors = as_matrix(asked["embedding"], width), as_matrix(offered["embedding"], width)
-    query_norms, norms = (np.einsum("ij,ij->i", side, side) for side in (queries, vectors))
+    # One of the earlier copies may be the query itself.
+    can_win = _earlier_copies(vectors) <= k
+    ids, vectors = ids[can_win], vectors[can_win]
+    query_norms, norms = _products(queries, queries), _products(vectors, vectors)
     queries, costs = (2 * queries, norms) if by_distance else (queries, np.zeros_like(norms))
-    levels = list(zip(segment_statistics(queries), segment_statistics(vectors), strict=True))
-    slack = _ROUNDING * (query_norms + norms.max(initial=0))
-
-    best, gains = [ids[:0]] * len(queries), [norms[:0]] * len(queries)
-    to_beat = np.full(len(queries), -np.inf)
-    # A small first tile gives every query a score to beat.
-    for tile in np.split(np.arange(len(ids)), range(8 * k, len(ids), _CANDIDATE_TILE)):
-        for rows in np.split(np.arange(len(queries)), range(_QUERY_TILE, len(queries), _QUERY_TILE)):
-            columns, alive = tile, ~((query_ids[rows, None] == ids[tile]) & exclude_own_id)
-            for of_queries, of_vectors in levels:
-                alive &= of_queries[rows] @ of_vectors[columns].T - costs[columns] >= to_beat[rows, None]
-                live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-                rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows][:, live_columns]
-            for row, survives in zip(rows, alive, strict=True):
-                new = columns[survives]
-                new_gains = vectors[new] @ queries[row] - costs[new]
-                contends = new_gains >= to_beat[row]
-                all_ids = np.append(best[row], ids[new[contends]])
-                all_gains = np.append(gains[row], new_gains[contends])
-                order = np.lexsort((all_ids, -all_gains))[:k]
-                best[row], gains[row] = all_ids[order], all_gains[order]
-                if len(order) == k:
-                    to_beat[row] = gains[row][-1] - slack[row]
-
-    rows = np.repeat(np.arange(len(queries)), [len(of_query) for of_query in best])
-    all_gains = np.concatenate([norms[:0], *gains])
-    scores = np.maximum(query_norms[rows] - all_gains, 0) if by_distance else all_gains
-    return pa.table({"query_id": query_ids[rows], "vec_id": np.concatenate([ids[:0], *best]), "score": scores})
+    # With the cost as one more component, a bound on the gain is a plain product.
+    levels = [
+        (np.column_stack([of_queries, np.ones(len(queries))]), np.column_stack([of_vectors, -costs]))
+        for of_queries, of_vectors in zip(segment_statistics(queries), segment_statistics(vectors), strict=True)
+    ]
+    # No sum on the way to a query's gain exceeds its reach.
+    reach = query_norms + norms.max(initial=0)
+    if vectors.dtype.kind == "i" and reach.max(initial=0) <= _EXACT_IN_SINGLE_PRECISION:
+        queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
+    to_beat, no_hits = np.full(len(queries), -np.inf), _Hits(np.arange(0), np.arange(0), norms[:0])
+
+    def contenders(rows: np.ndarray, columns: np.ndarray) -> _Hits:
+        gains = -costs[columns]
+        for start in range(0, len(rows), _SCORED_TOGETHER):
+            some = slice(start, start + _SCORED_TOGETHER)
+            gains[some] += _products(queries.take(rows[some], 0), vectors.take(columns[some], 0)).astype(gains.dtype)
+        hits = _Hits(rows, columns, gains).take(gains >= to_beat[rows])
+        return hits.take(query_ids[hits.rows] != ids[hits.columns]) if exclude_own_id else hits
+
+    def best_for(query_tile: np.ndarray) -> _Hits:
+        best = no_hits
+        # Small first tiles soon give every query a score to beat.
+        for tile in _tiles(len(ids), _CANDIDATE_TILE, first_size=2 * k):
+            hits = _joined([best, contenders(*_survivors(levels, query_tile, tile, to_beat))])
+            hits = hits.take(np.lexsort((hits.columns, -hits.gains, hits.rows)))
+            places = _places(hits.rows)
+            best, last = hits.take(places < k), hits.take(places == k - 1)
+            to_beat[last.rows] = last.gains - _ROUNDING * reach[last.rows]
+        return best
+
+    rows, columns, gains = _joined([no_hits, *map(best_for, _tiles(len(queries), _QUERY_TILE))])
+    scores = np.maximum(query_norms[rows] - gains, 0) if by_distance else gains
+    return pa.table({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
+
+
+def _survivors(
+    levels: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, columns: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose bound reaches the query's score to beat at every resolution.
+
+    A query or candidate that has no pair left takes no part in the finer resolutions.
+    """
+    alive = np.ones((len(rows), len(columns)), bool)
+    for of_queries, of_vectors in levels:
+        live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
+        if not (live_rows.all() and live_columns.all()):
+            rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows].compress(live_columns, 1)
+        alive &= of_queries[rows] @ of_vectors[columns].T >= to_beat[rows, None]
+    at_rows, at_columns = np.unravel_index(np.flatnonzero(alive), alive.shape)
+    return rows[at_rows], columns[at_columns]
+
+
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many before it have the same bytes."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+    kinds = np.unique(whole, return_inverse=True)[1]
+    order = np.argsort(kinds, kind="stable")
+    return _places(kinds[order])[np.argsort(order)]
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each item's position within its group, given the groups in ascending order."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _tiles(count: int, full_size: int, first_size: int | None = None) -> Iterator[np.ndarray]:
+    """The positions below `count` in consecutive tiles, which double from `first_size` to `full_size`."""
+    start, size = 0, min(first_size or full_size, full_size)
+    while start < count:
+        yield np.arange(start, min(start + size, count))
+        start, size = start + size, min(2 * size, full_size)
+
+
+def _products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", first, second)

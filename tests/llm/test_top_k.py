@@ -54,11 +54,39 @@ def test_odd_vectors_repeated_rows_and_extra_columns(spark):
     assert_rows(top_k(asked, rows, 1, exclude_own_id=False), [(1, 1, 1, 5.0)])
 
 
+@pytest.mark.parametrize("exclude_own_id", [True, False])
+def test_of_many_copies_the_least_ids_win_for_every_query(spark, exclude_own_id):
+    rows = table(spark, [(number, [2, 1]) for number in range(3000)], "int")
+    expected = []
+    for query in (0, 2, 3, 2999):
+        others = [other for other in range(4) if other != query or not exclude_own_id]
+        expected += [(query, rank, other, 5) for rank, other in enumerate(others[:3], 1)]
+    assert_rows(top_k(rows.where("vec_id IN (0, 2, 3, 2999)"), rows, 3, exclude_own_id=exclude_own_id), expected)
+
+
+def test_tiles_that_the_coarsest_bound_rules_out_lose_no_neighbour(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.integers(-2, 3, (3000, 40)) + 50 * (np.arange(3000)[:, None] // 500 % 5)
+    expected = []
+    for query in range(3):
+        distances = ((vectors - vectors[query]) ** 2).sum(axis=1).tolist()
+        best = sorted((distance, other) for other, distance in enumerate(distances) if other != query)
+        expected += [(query, rank, other, distance) for rank, (distance, other) in enumerate(best[:8], 1)]
+    rows = table(spark, enumerate(vectors.tolist()), "int")
+    assert_rows(top_k(rows.where("vec_id < 3"), rows, 8, "euclidean"), expected)
+
+
 def test_empty_sides_give_no_rows(spark):
     some, none = table(spark, [(1, [1.0])]), table(spark, [])
     assert [top_k(*sides, 3).count() for sides in [(some, none), (none, some), (none, none), (some, some)]] == [0] * 4
 
 
+@pytest.mark.parametrize("size", [2896, 2897, 4097])
+def test_scores_are_exact_on_both_sides_of_single_precision(spark, size):
+    rows = table(spark, [(1, [size, 1]), (2, [size, 0]), (3, [size, 1])], "int")
+    assert_rows(top_k(rows.where("vec_id = 1"), rows, 2), [(1, 1, 3, size**2 + 1), (1, 2, 2, size**2)])
+
+
 def test_large_integers_are_exact_or_refused(spark):
     rows = table(spark, [(1, [2**30, 1]), (2, [2**30, 0]), (3, [2**30, 1])], "long")
     assert_rows(top_k(rows.where("vec_id = 1"), rows, 1), [(1, 1, 3, 2**60 + 1)])
