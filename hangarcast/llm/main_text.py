@@ -6,18 +6,26 @@ The best container is kept, with those of its siblings that read like more of th
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, islice
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from hangarcast.llm.batches import text_function
-from hangarcast.llm.page_tree import PROSE_TAGS, Block, Element, read_page
+from hangarcast.llm.page_clutter import clutter_flags
+from hangarcast.llm.page_tree import (
+    HEADING_TAGS,
+    LONG_PARAGRAPH_CHARS,
+    PROSE_TAGS,
+    Block,
+    Element,
+    Totals,
+    covered_by,
+    read_page,
+)
 
 # The share of a paragraph's points that reaches its container, and the containers above that one.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
-_MAX_CLIMB = 32
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 _HEADLINE_POINTS = 10
@@ -25,7 +33,6 @@ _CONTENT_POINTS = 5
 _ARTICLE_POINTS = 15
 _MIN_SIBLING_SCORE = 10
 _MIN_SIBLING_SHARE = 0.2
-_LONG_PARAGRAPH_CHARS = 80
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.6
 _MENU_TAGS = ("div", "ol", "section", "table", "ul")
@@ -48,7 +55,7 @@ def article_of(html: str) -> str:
     if not (scores := page.scores()):
         return ""
     best = max(scores, key=scores.get)
-    best = next((element for element in _upward(best) if element.tag == "article"), best)
+    best = next((element for element in best.upward() if element.tag == "article"), best)
     while best.tag != "article" and best.parent and page.chars(best.parent) == page.chars(best):
         best = best.parent
 
@@ -60,15 +67,18 @@ def article_of(html: str) -> str:
         if not page.chars(sibling) or page.link_density(sibling) > _PROSE_LINK_DENSITY:
             return False
         if sibling.tag == "p":
-            return page.chars(sibling) >= _LONG_PARAGRAPH_CHARS or page.blocks[sibling.stop - 1].text[-1] in ".!?"
+            return page.chars(sibling) >= LONG_PARAGRAPH_CHARS or page.blocks[sibling.stop - 1].text[-1] in ".!?"
         is_twin = (sibling.tag, sibling.css_class) == (best.tag, best.css_class)
         return sibling.tag in PROSE_TAGS or (is_twin and (best.tag == "section" or bool(best.css_class)))
 
     top_score = max(scores.values())
     kept = [one for one in page.elements if one is best or (one.parent is best.parent and belongs(one))]
     menus = [one for one in page.elements if page.is_menu(one) and not one.first <= best.first < best.stop <= one.stop]
-    verdicts = zip(page.blocks, page.covered_by(kept), page.is_clutter, page.covered_by(menus), strict=True)
-    return "\n".join(block.text for block, is_kept, *objections in verdicts if is_kept and not any(objections))
+    if best.tag != "article":
+        kept += page.headline_above(kept[0])
+    is_kept, is_menu = (covered_by(elements, len(page.blocks)) for elements in (kept, menus))
+    verdicts = zip(page.blocks, is_kept, page.is_clutter, is_menu, strict=True)
+    return "\n".join(block.text for block, stays, *objections in verdicts if stays and not any(objections))
 
 
 class _Page:
@@ -76,36 +86,23 @@ class _Page:
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self.elements, self.blocks = elements, blocks
-        prose = _totals(len(block.text) - block.link_chars for block in blocks)
-        landmarks = {element.first for element in elements if element.tag in ("h1", "main")}
-        headlines = _totals(position in landmarks for position in range(len(blocks)))
-
-        # Layouts wrap whole pages in a form, or in a class such as "with-sidebar".
-        def wraps_article(element: Element) -> bool:
-            share = _within(prose, element) / max(prose[-1], 1)
-            return element.tag in ("html", "body") or (_within(headlines, element) > 0 and share > 0.5)
-
-        def heads_article(element: Element) -> bool:
-            return element.parent.tag == "article" and _within(headlines, element) > 0
-
-        suspects = (element for element in elements if element.looks_like_clutter)
-        self.is_clutter = self.covered_by(one for one in suspects if not (wraps_article(one) or heads_article(one)))
+        self.is_clutter = clutter_flags(elements, blocks)
         counted = list(zip(blocks, self.is_clutter, strict=True))
-        self._chars = _totals(0 if is_clutter else len(block.text) for block, is_clutter in counted)
-        self._link_chars = _totals(0 if is_clutter else block.link_chars for block, is_clutter in counted)
-
-    def covered_by(self, elements: Iterable[Element]) -> list[bool]:
-        changes = [0] * (len(self.blocks) + 1)
-        for element in elements:
-            changes[element.first] += 1
-            changes[element.stop] -= 1
-        return [depth > 0 for depth in accumulate(changes[:-1])]
+        self._chars = Totals(0 if is_clutter else len(block.text) for block, is_clutter in counted)
+        self._link_chars = Totals(0 if is_clutter else block.link_chars for block, is_clutter in counted)
 
     def chars(self, element: Element) -> int:
-        return _within(self._chars, element)
+        return self._chars.within(element)
 
     def link_density(self, element: Element) -> float:
-        return _within(self._link_chars, element) / max(self.chars(element), 1)
+        return self._link_chars.within(element) / max(self.chars(element), 1)
+
+    def headline_above(self, element: Element) -> list[Element]:
+        """The headline right before an element that has no heading of its own. A site's name would be a link."""
+        if not 0 < element.first < element.stop or self.blocks[element.first].element.tag in HEADING_TAGS:
+            return []
+        before = self.blocks[element.first - 1]
+        return [before.element] if before.element.tag == "h1" and not before.link_chars else []
 
     def is_menu(self, element: Element) -> bool:
         return element.tag in _MENU_TAGS and self.link_density(element) > _MENU_LINK_DENSITY
@@ -133,21 +130,4 @@ def _containers(block: Block) -> Iterator[Element]:
     element = block.element
     # A division that holds nothing but this text is its paragraph, not its container.
     is_paragraph = element.tag == "div" and element.stop - element.first == 1 and not element.looks_like_content
-    return (above for above in _upward(element.parent if is_paragraph else element) if above.tag not in PROSE_TAGS)
-
-
-def _upward(element: Element) -> Iterator[Element]:
-    def ancestors(current: Element | None) -> Iterator[Element]:
-        while current:
-            yield current
-            current = current.parent
-
-    return islice(ancestors(element), _MAX_CLIMB)
-
-
-def _totals(amounts: Iterable[int]) -> list[int]:
-    return list(accumulate(amounts, initial=0))
-
-
-def _within(totals: list[int], element: Element) -> int:
-    return totals[element.stop] - totals[element.first]
+    return (above for above in (element.parent if is_paragraph else element).upward() if above.tag not in PROSE_TAGS)

@@ -2,14 +2,21 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
+
+LONG_PARAGRAPH_CHARS = 80
+
+_MAX_CLIMB = 32
 
 # Tags that group other blocks, tags that are blocks of running text, and tags whose text isn't prose.
 CONTAINER_TAGS = frozenset("article body center div html main section td".split())
 CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
-PROSE_TAGS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
 _SILENT_TAGS = frozenset(
@@ -35,6 +42,8 @@ _CLUTTER_WORDS = re.compile(
     r"|respond|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)\b"
 )
 _CONTENT_WORDS = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
+# A class such as "has-sidebar", "tag-search" or "comments-open" tells a state or a topic, not what its element is.
+_STATE_NAME = re.compile(r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled)", re.IGNORECASE)
 _WORD_BORDER = re.compile(r"(?<=[a-z])(?=[A-Z])|[\d_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,6 +60,14 @@ class Element:
     first: int = 0
     stop: int = 0
 
+    def upward(self) -> Iterator["Element"]:
+        """This element and the nearest of those that hold it."""
+        current = self
+        for _ in range(_MAX_CLIMB):
+            yield current
+            if not (current := current.parent):
+                return
+
 
 @dataclass
 class Block:
@@ -60,6 +77,35 @@ class Block:
     link_chars: int
     element: Element
 
+    @property
+    def prose_chars(self) -> int:
+        """The characters outside links."""
+        return len(self.text) - self.link_chars
+
+
+class Totals:
+    """Running totals of one amount per block, which measure any stretch of a page at once."""
+
+    def __init__(self, amounts: Iterable[int]) -> None:
+        self._before = list(accumulate(amounts, initial=0))
+
+    def between(self, first: int, stop: int) -> int:
+        """The sum over the blocks from `first` up to `stop`."""
+        return self._before[stop] - self._before[first]
+
+    def within(self, element: Element) -> int:
+        """The sum over an element's blocks."""
+        return self.between(element.first, element.stop)
+
+
+def covered_by(elements: Iterable[Element], block_count: int) -> list[bool]:
+    """For each block of a page, whether one of the elements holds it."""
+    changes = [0] * (block_count + 1)
+    for element in elements:
+        changes[element.first] += 1
+        changes[element.stop] -= 1
+    return [depth > 0 for depth in accumulate(changes[:-1])]
+
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The page's block elements, the root first, and its non-empty blocks, both in page order."""
@@ -99,10 +145,11 @@ class _PageReader(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-        names = _WORD_BORDER.sub(" ", names).lower()
+        given = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values).split()
+        names = _WORD_BORDER.sub(" ", " ".join(name for name in given if not _STATE_NAME.fullmatch(name))).lower()
         is_clutter = tag in CLUTTER_TAGS or bool(_CLUTTER_WORDS.search(names))
-        is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        is_marked_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+        is_hidden = is_marked_hidden or bool(_INVISIBLE.search(values.get("style", "")))
         element = outer.element
         if is_block:
             is_content = tag in ("article", "main") or bool(_CONTENT_WORDS.search(names))

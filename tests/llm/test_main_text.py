@@ -17,6 +17,9 @@ PARAGRAPHS = [f"<p>{line}</p>" for line in LINES]
 BODY, ARTICLE = "".join(PARAGRAPHS), "\n".join(["Title", *LINES])
 NOISE = f"<p>{prose('noise', 25)}</p>"
 LINKS = "<ul>" + "<li><a href='/more'>Another story, and a long one, that you may like</a>" * 12 + "</ul>"
+REMARKS = [f"<p>{prose(f'remark {number}', 60).replace('. ', ', ')}</p>" for number in range(12)]
+THREAD = "".join(f"<div class=u><div>reader{at}, 3 May</div>{remark}</div>" for at, remark in enumerate(REMARKS))
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <b> </b> <nav> <form> <h1> <![x <!-- < & &#0; x é Comments Anzeige"
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><h1>Title</h1>{BODY}</article>"
@@ -34,6 +37,22 @@ LAYOUTS = {
     f"<div class=sidebar>{NOISE}</div></div></form>",
     "table and breaks": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br><br>'.join(LINES)}<tr><td>All rights</table>",
     "divisions as paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1><div>{'</div><div>'.join(LINES)}</div></div>",
+    "classes that tell a state": f"<div class='page has-sidebar'><div class='post category-social tag-search "
+    f"comments-open'><h2>Title</h2>{BODY}</div></div><div id=comments>{NOISE * 30}</div>",
+    "a form around everything": f"<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div><footer>{NOISE}</footer>",
+    "a wrapper beside long comments": f"<div class=sidebar-layout><div><h1>Title</h1>{BODY}</div></div>"
+    f"<div class=comments>{NOISE * 30}</div>",
+    "a thread without hints": f"<div class=a><h1>Title</h1>{BODY}</div><div class=b><h3>Voices</h3>{THREAD}</div>",
+    "a thread within": f"<div class=a><h1>Title</h1>{BODY}{THREAD}</div>",
+    "a thread of articles": f"<div><h1>Title</h1>{BODY}</div><div>{THREAD.replace('div', 'article')}</div>",
+    "headed comments": f"<div><h1>Title</h1>{BODY}</div><div><h3>12 Comments</h3>{''.join(REMARKS)}</div>",
+    "headed parts within": f"<article><h1>Title</h1><div><p>Advertisement</p>{NOISE}</div>{BODY}"
+    f"<section><h2>Kommentare (1)</h2>{NOISE}</section><div aria-hidden=true>{NOISE}</div></article>",
+    "a headline above the text": f"<div class=a><div class=b><h1>Title</h1></div><div class=c>"
+    f"<div class=d>{BODY}</div><div class=e>{LINKS}</div></div></div>",
+    "a header in a division": f"<header><h1>Site</h1></header><div class=post><header class=entry-header>"
+    f"<h1>Title</h1></header><div class=entry-content>{BODY}</div></div>",
+    "a teaser beside": f"<div><h1>Title</h1>{BODY}</div><div><article><h3><a href=/x>Next</a></h3>{NOISE}</article>",
     "unclosed tags": f"<div class=ad>Buy</div><ARTICLE><H1>Title</H1><p><b>{'<br><p>'.join(LINES)}",
 }
 
@@ -57,12 +76,28 @@ def test_short_blocks_lists_links_and_references_of_the_article_stay():
     assert article_of(page) == "A &amp; B <i>\nOk.\nunbelievable link\none\ntwo\nOnly a link\na b\nOk."
 
 
+def test_repeated_parts_of_an_article_are_no_thread():
+    steps = "".join(f"<section><h2>Step {at}</h2>{paragraph}</section>" for at, paragraph in enumerate(PARAGRAPHS))
+    rows = "".join(f"<tr><td>Step {at}<td>{line}" for at, line in enumerate(LINES))
+    cards = "".join(f"<div class=u><div>Step {at}</div>{paragraph}</div>" for at, paragraph in enumerate(PARAGRAPHS))
+    expected = [text for at, line in enumerate(LINES) for text in (f"Step {at}", line)]
+    for parts in (steps, f"<table>{rows}</table>"):
+        assert article_of(f"<article><h1>Title</h1>{BODY}{parts}</article>") == "\n".join([ARTICLE, *expected])
+    assert article_of(f"<article><h1>Title</h1>{cards}</article>") == "\n".join(["Title", *expected])
+    assert article_of(f"<div><h1>Title</h1>{BODY}{cards}{BODY}</div>") == "\n".join([ARTICLE, *expected, *LINES])
+
+
+def test_a_page_of_nothing_but_clutter_has_no_article():
+    page = f"<header><h1>Site</h1></header><form>{NOISE * 9}</form><div id=comments>{THREAD}</div><footer>Us</footer>"
+    assert article_of(page) == ""
+
+
 def test_the_first_of_equal_containers_wins():
     assert article_of("<div class=a><p>First text</p></div><div class=b><p>Other text</p></div>") == "First text"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <nav> <h1> <![x <!-- < & &#0; x é".split())))
-@settings(database=None, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS.split())))
+@settings(database=None, deadline=None, max_examples=500)
 def test_broken_markup_gives_trimmed_lines(parts):
     text = article_of("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
