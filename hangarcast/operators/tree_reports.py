@@ -14,7 +14,7 @@ from hangarcast.functions.literals import double_sql
 from hangarcast.functions.measures import gini_decrease, ratio, total
 from hangarcast.model.tree import Tree
 from hangarcast.operators.binning import binned_features
-from hangarcast.operators.metrics import areas, class_counts, for_each_of, regrouped, with_classes
+from hangarcast.operators.metrics import areas, class_counts, for_each_of, regrouped
 
 # Below this total decrease in impurity, a tree separates nothing.
 _NO_SEPARATION = 1e-9
@@ -58,8 +58,18 @@ def raw_and_probability_areas(examples: DataFrame, tree: Tree) -> DataFrame:
     `raw` is what Spark ML's `BinaryClassificationEvaluator` reports by default. It favours large
     leaves, so `prob` is the one to judge a model by.
     """
-    scores = {"raw": F.expr(tree.to_sql(lambda leaf: double_sql(leaf.positives))), "prob": tree.probability()}
-    return compare_scores(with_classes(examples), scores).withColumnRenamed("name", "score")
+    return leaf_score_areas(leaf_score_counts(examples, tree))
+
+
+def leaf_score_counts(examples: DataFrame, tree: Tree, *by: Column | str) -> DataFrame:
+    """Class counts per group and pair of scores, `raw` and `prob`. A group has at most one row per leaf."""
+    raw = F.expr(tree.to_sql(lambda leaf: double_sql(leaf.positives)))
+    return class_counts(examples, *by, raw.alias("raw"), tree.probability().alias("prob"))
+
+
+def leaf_score_areas(counts: DataFrame) -> DataFrame:
+    """`raw_and_probability_areas` of the examples that `leaf_score_counts` has counted."""
+    return compare_scores(counts, {name: F.col(name) for name in ("raw", "prob")}).withColumnRenamed("name", "score")
 
 
 def node_drift(examples: DataFrame, tree: Tree) -> DataFrame:

@@ -23,7 +23,7 @@ from hangarcast.operators.labels import LOG_COLUMNS, labelled_rows_from_means, w
 from hangarcast.operators.scoring import SCORED, answer_cases, parse_requests
 from hangarcast.operators.sensors import daily_means, keyed
 from hangarcast.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VALIDATION, random_part
-from hangarcast.operators.tree_reports import raw_and_probability_areas
+from hangarcast.operators.tree_reports import leaf_score_areas, leaf_score_counts
 from hangarcast.operators.utilization import UTILIZATION_COLUMNS, utilization_figures
 from hangarcast.plans.ingest import audit_sensor_folder
 from hangarcast.runtime import cached, small_frame
@@ -123,9 +123,11 @@ def train_model(
     with cached(with_num_label(training_set).select(*FEATURES, "num_label", part.alias("part"))) as rows:
         models = fit_spark_models(rows.where(F.col("part") == TRAIN), ["num_label"], settings)
         tree = as_tree(models[0]) if models else Tree.untrained()
-        validation = raw_and_probability_areas(rows.where(F.col("part") == VALIDATION), tree)
-        prob, raw = sorted(validation.collect())
-        skipped = rows.where("part IS NULL").count()
+        unfitted = leaf_score_counts(rows.where(~F.col("part").eqNullSafe(TRAIN)), tree, "part")
+        by_leaf = unfitted.collect()
+    skipped = sum(leaf.positives + leaf.negatives for leaf in by_leaf if leaf.part is None)
+    validation = small_frame(spark, (leaf for leaf in by_leaf if leaf.part == VALIDATION), unfitted.schema)
+    prob, raw = sorted(leaf_score_areas(validation).collect())
     save_tree(spark, tree, model_folder)
     if spark_ml_folder and models:
         save_spark_ml_model(spark, models[0], spark_ml_folder)
