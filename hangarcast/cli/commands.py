@@ -95,13 +95,14 @@ def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     fleet = Fleet(spark, options.data)
     readings = with_day(fleet.stream("sensor_readings"))
     sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")
-    await_all(LiveRetraining(spark, options.table).start(readings, *sources, options.model_folder, options.interval))
+    retraining = LiveRetraining(spark, options.table, history_weeks=options.history_weeks)
+    await_all(retraining.start(readings, *sources, options.model_folder, options.interval))
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score new readings and retrain on them side by side, switching to each new model."""
     fleet = Fleet(spark, options.data)
-    streams = SelfRefreshingVerdicts(spark, options.output).start(
+    streams = SelfRefreshingVerdicts(spark, options.output, history_weeks=options.history_weeks).start(
         with_day(fleet.stream("sensor_readings")),
         fleet.source("aircraftutilization"),
         fleet.source("operationinterruption"),

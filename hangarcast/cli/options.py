@@ -17,12 +17,14 @@ from hangarcast.queries.catalog import QUERIES, purpose_of
 from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.tables import ParquetSource, Source
 from hangarcast.sources.training_set import FILE_FORMATS
+from hangarcast.streaming.retraining import HISTORY_WEEKS
 
 _SENSORS = "folder of sensor CSV files"
 _UTILIZATION = "table of daily utilisation figures"
 _INTERRUPTIONS = "table of the maintenance log"
 _RESULT = f"write the whole result here as Parquet, instead of printing its first {SHOWN_ROWS} rows"
 _DATA = "folder that holds the fleet tables"
+_HISTORY = "how many of the latest weeks with final labels a new tree learns from"
 _INTERVAL = "keep running and look this often, such as '1 minute'"
 
 
@@ -120,6 +122,7 @@ def _retrain_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--data", required=True, help=_DATA)
     options.add_argument("--table", required=True, help="folder for the daily means, from which a later run resumes")
     options.add_argument("--model-folder", required=True, help="where to save the model versions")
+    options.add_argument("--history-weeks", type=_positive_count, default=HISTORY_WEEKS, help=_HISTORY)
     options.add_argument("--interval", help=_INTERVAL)
 
 
@@ -129,6 +132,7 @@ def _follow_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--model-path", help="the model to begin with, if not the folder's stored_tree")
     options.add_argument("--interval", help=f"scoring: {_INTERVAL}")
     options.add_argument("--retrain-interval", help=f"retraining: {_INTERVAL}")
+    options.add_argument("--history-weeks", type=_positive_count, default=HISTORY_WEEKS, help=_HISTORY)
 
 
 def _report_options(options: argparse.ArgumentParser) -> None:
@@ -153,6 +157,12 @@ def _table(path: str) -> Source:
     return _database_table(path) if path.endswith(".json") else ParquetSource(path)
 
 
+def _positive_count(text: str) -> int:
+    if not (text.isdecimal() and int(text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of one or more")
+    return int(text)
+
+
 def _count(text: str) -> int:
     if not text.isdecimal():
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of zero or more")

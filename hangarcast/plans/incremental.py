@@ -49,9 +49,17 @@ class DailyMeansTable:
         changes = daily_totals(keyed(readings), F.max("received_at").alias("last_received_at"))
         self._table.upsert(batch, changes.withColumn("batches", F.lit(1)))
 
-    def read(self) -> DataFrame:
-        """One row per aircraft-day with its mean, its latest arrival and the number of batches that fed it."""
-        return self._table.read().select(*AIRCRAFT_DAY, "readings", mean_of_totals(), "last_received_at", "batches")
+    def weeks(self) -> list[str]:
+        """The Mondays of the weeks that have readings, as text and in order."""
+        return sorted(self._table.weeks_written_since(None))
+
+    def read(self, weeks: Sequence[str] | None = None) -> DataFrame:
+        """One row per aircraft-day with its mean, its latest arrival and the number of batches that fed it.
+
+        With `weeks`, the files of other weeks aren't opened.
+        """
+        days = self._table.read(weeks)
+        return days.select(*AIRCRAFT_DAY, "readings", mean_of_totals(), "last_received_at", "batches")
 
     @staticmethod
     def _combine(days: DataFrame) -> DataFrame:

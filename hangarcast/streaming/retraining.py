@@ -1,14 +1,16 @@
 """Retraining that goes on beside the scoring stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY, DEFAULT_RULE, FEATURES, LabelRule
+from hangarcast.functions.weeks import around_weeks
 from hangarcast.model.store import current_version, load_tree, origin_of, save_tree
 from hangarcast.model.training import DEFAULT_SETTINGS, TreeSettings
 from hangarcast.model.tree import Tree
 from hangarcast.operators.features import complete
-from hangarcast.operators.labels import labelled_rows_from_means, without_open_look_ahead
+from hangarcast.operators.labels import labelled_rows_from_means
 from hangarcast.operators.splits import part_by_key
 from hangarcast.plans.incremental import DailyMeansTable
 from hangarcast.plans.modelling import challenge
@@ -17,12 +19,15 @@ from hangarcast.sources.tables import Source
 from hangarcast.streaming.running import start_stream
 from hangarcast.streaming.verdicts import LiveVerdicts
 
+HISTORY_WEEKS = 52
+
 
 class LiveRetraining:
     """Fits a tree after each micro-batch of readings, and saves it if it beats the model in service.
 
-    It uses the days whose label is final. The same three tenths of them are held out every time, so
-    that no version has seen the rows on which it is judged.
+    It uses the days whose label is final, in the latest `history_weeks` weeks that have readings, so a fit
+    costs no more as the years go by. The same three tenths of the days are held out every time, so that
+    no version has seen the rows on which it is judged.
 
     It keeps daily means of its own at `path`, so it never rereads old readings and can run at a much
     slower pace than the scoring stream. The two share only the model folder: scoring picks up a new
@@ -30,10 +35,17 @@ class LiveRetraining:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE, settings: TreeSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: LabelRule = DEFAULT_RULE,
+        settings: TreeSettings = DEFAULT_SETTINGS,
+        history_weeks: int = HISTORY_WEEKS,
     ) -> None:
+        if history_weeks < 1:
+            raise ValueError(f"Retraining needs at least one week of history, not {history_weeks}")
         self._spark, self._path = spark, path
-        self._rule, self._settings = rule, settings
+        self._rule, self._settings, self._history_weeks = rule, settings, history_weeks
         self._means = DailyMeansTable(spark, path)
 
     def start(
@@ -57,9 +69,13 @@ class LiveRetraining:
         return start_stream(writer, self._path, interval)
 
     def _settled_examples(self, utilization: DataFrame, log: DataFrame) -> DataFrame:
-        """The days whose whole look-ahead the log covers; later ones could be wrongly negative."""
-        labelled = labelled_rows_from_means(self._means.read(), utilization, log, self._rule)
-        settled = complete(without_open_look_ahead(labelled, log, self._rule.horizon_days))
+        """The recent days whose whole look-ahead the log covers; later ones could be wrongly negative."""
+        last_day = log.agg(F.date_sub(F.max("starttime"), self._rule.horizon_days).cast("string")).first()[0]
+        weeks = [week for week in self._means.weeks() if last_day and week <= last_day][-self._history_weeks :]
+        means = self._means.read(weeks).where(F.col("timeid") <= F.lit(last_day).cast("date"))
+        recent_log = log.where(F.col("starttime") >= F.lit(min(weeks, default=None)).cast("date"))
+        recent_figures = utilization.where(around_weeks("timeid", weeks))
+        settled = complete(labelled_rows_from_means(means, recent_figures, recent_log, self._rule))
         return settled.select(*FEATURES, "num_label", part_by_key().alias("part"))
 
 
@@ -67,11 +83,16 @@ class SelfRefreshingVerdicts:
     """Scoring and retraining side by side on one stream of readings, with all that they store under `path`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE, settings: TreeSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: LabelRule = DEFAULT_RULE,
+        settings: TreeSettings = DEFAULT_SETTINGS,
+        history_weeks: int = HISTORY_WEEKS,
     ) -> None:
         self._spark = spark
         self._verdicts = LiveVerdicts(spark, f"{path}/verdicts")
-        self._retraining = LiveRetraining(spark, f"{path}/retraining", rule, settings)
+        self._retraining = LiveRetraining(spark, f"{path}/retraining", rule, settings, history_weeks)
         self.model_folder = f"{path}/model"
 
     def start(

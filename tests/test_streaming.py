@@ -247,3 +247,20 @@ def test_retraining_saves_only_a_tree_that_is_better_on_held_out_days(spark, tmp
     assert origin_of(spark, models, 1) == f"batch 1 of {output}"
     forget_last_commit(tmp_path)
     assert version_after([reading(3)], settings=TreeSettings(max_depth=0)) == 1
+
+
+def test_retraining_learns_only_from_the_latest_weeks_with_final_labels(spark, tmp_path, inbox, output):
+    fleet, models = Fleet(spark, str(inbox)), str(tmp_path / "models")
+    # Before the first interruption the sensor fell, and before the second one it rose. Days up to 48 are settled.
+    values = dict.fromkeys(range(70), 60.0) | dict.fromkeys(range(10, 18), 40.0) | dict.fromkeys(range(38, 46), 70.0)
+    write_tables(
+        inbox,
+        sensor_readings=[reading(*of_day) for of_day in values.items()],
+        aircraftutilization=map(flown, values),
+        operationinterruption=[entry(17), entry(45), entry(55, "Inspection")],
+    )
+    sources = fleet.source("aircraftutilization"), fleet.source("operationinterruption")
+    stream = with_day(fleet.stream("sensor_readings"))
+    await_all(LiveRetraining(spark, output, history_weeks=3).start(stream, *sources, models))
+    tree = load_tree(spark, models)
+    assert tree.thresholds("avg_sensor_val") == [65.0] and tree.root.size < 21
