@@ -29,7 +29,14 @@ from hangarcast.plans.ingest import audit_sensor_folder
 from hangarcast.runtime import cached, small_frame
 from hangarcast.sources.database import JdbcSource
 from hangarcast.sources.sensor_folder import many_small_files, read_sensor_readings
-from hangarcast.sources.tables import ParquetSource, Source, failures_while_reading, read_columns, write_table
+from hangarcast.sources.tables import (
+    ParquetSource,
+    Source,
+    failures_while_reading,
+    read_columns,
+    require_in_every_file,
+    write_table,
+)
 from hangarcast.sources.training_set import FileFormat, read_training_set, write_training_set
 
 logger = logging.getLogger(__name__)
@@ -80,6 +87,7 @@ def build_training_set(
     started = time.monotonic()
     means = daily_means(keyed(read_sensor_readings(spark, sensor_folder)))
     figures, entries = read_columns(spark, utilization, UTILIZATION_COLUMNS), read_columns(spark, log, LOG_COLUMNS)
+    require_in_every_file(entries, log)
     if strict_header:
         audit_sensor_folder(spark, sensor_folder, strict=True)
     with many_small_files(spark), failures_while_reading(sensor_folder, utilization, log):

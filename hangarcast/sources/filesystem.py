@@ -78,14 +78,16 @@ def name_table(spark: SparkSession, folder: str) -> DataFrame:
 def stored_columns(rows: DataFrame) -> set[str] | None:
     """The lower-case columns that the first and the last file of a Parquet scan both have; None without files."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    return set.intersection(*(file_columns(spark, files[at]) for at in {0, len(files) - 1})) if len(files) else None
 
-    def columns_of(uri: str) -> set[str]:
-        location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
-        reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-        schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
-        return {schema.getFieldName(position).lower() for position in range(schema.getFieldCount())}
 
-    return set.intersection(*(columns_of(files[at]) for at in {0, len(files) - 1})) if len(files) else None
+def file_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The lower-case columns of one Parquet file, with those by which its folders are partitioned."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    names = [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", uri)]
+    return {name.lower() for name in names}
 
 
 def require_replaceable(spark: SparkSession, path: str, own_names: Sequence[str]) -> None:

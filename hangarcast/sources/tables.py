@@ -100,6 +100,23 @@ def read_columns(spark: SparkSession, source: Source, columns: Sequence[str]) ->
         raise SourceError(f"{source} needs the columns {list(columns)} but has {table.columns}") from cause
 
 
+def require_in_every_file(rows: DataFrame, source: Source) -> None:
+    """Raise `SourceError` if any Parquet file of the source lacks a column of `rows`. This scans those columns.
+
+    Such a file reads as nulls, so only files in which a column is null throughout are asked for their
+    columns. That is worth a scan for the log, where lost entries would pass for days without trouble.
+    """
+    if filesystem.count_input_files(rows) < 2:
+        return
+    has_empty_column = F.array_contains(F.array(*map(F.count, rows.columns)), 0).alias("is_suspect")
+    with failures_of(source):
+        suspects = rows.groupBy("_metadata.file_path").agg(has_empty_column).where("is_suspect")
+        for uri, _ in suspects.toLocalIterator():
+            stored = filesystem.file_columns(rows.sparkSession, uri)
+            if missing := [name for name in rows.columns if name.lower() not in stored]:
+                raise SourceError(f"{uri} lacks the columns {missing}")
+
+
 @dataclass(frozen=True)
 class FleetTables:
     """A folder that holds each fleet table as `<name>.parquet`, in the layout of `SCHEMAS`."""
@@ -120,6 +137,8 @@ class FleetTables:
         table = self.source(name).read(self.spark)
         if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - {*table.columns, *_OPTIONAL_COLUMNS}:
             raise SourceError(f"{self.path(name)} lacks the columns {sorted(missing)}")
+        if name == "operationinterruption":
+            require_in_every_file(table.drop(*_OPTIONAL_COLUMNS), self.source(name))
         return table
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:

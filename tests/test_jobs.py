@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
@@ -118,6 +119,26 @@ def test_a_source_that_lacks_a_column_or_has_a_corrupt_file_is_refused(spark, wo
     assert failure.value.__cause__ is not None
 
 
+def test_a_single_log_file_without_a_column_is_refused_but_one_full_of_nulls_is_not(spark, workflow, tmp_path):
+    fleet = Fleet(spark, str(tmp_path / "fleet"))
+    for kind in ("Safety", None, "Delay"):
+        write_tables(tmp_path / "fleet", operationinterruption=[entry(20, kind)])
+    assert fleet.read("operationinterruption").count() == 3
+
+    middle = urlparse(fleet.read("operationinterruption").inputFiles()[1]).path
+    pq.write_table(pq.read_table(middle).drop_columns("kind"), middle)
+    workflow = replace(workflow, interruptions=ParquetSource(fleet.path("operationinterruption")))
+    for reads_the_log in (lambda: workflow.run(1), lambda: fleet.log):
+        with pytest.raises(SourceError, match="kind"):
+            reads_the_log()
+
+
+def test_a_column_by_which_a_table_is_partitioned_is_not_missing(spark, odd_fleet, tmp_path):
+    log, fleet = Fleet(spark, odd_fleet).read("operationinterruption"), Fleet(spark, str(tmp_path))
+    log.write.partitionBy("kind").parquet(fleet.path("operationinterruption"))
+    assert fleet.log.where("kind = 'Safety'").count() == log.where("kind = 'Safety'").count() > 0
+
+
 def test_training_can_be_told_to_stop_on_a_missing_feature(spark, odd_fleet, tmp_path, caplog):
     write_training_set(Fleet(spark, odd_fleet).read("training_rows"), f"{tmp_path}/training_set")
     save_tree(spark, SMALL_TREE, f"{tmp_path}/model")
