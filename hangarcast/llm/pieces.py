@@ -5,6 +5,8 @@ indexed in a suffix array, and a binary search for every piece gives the edges o
 sorted by position and relaxed. The sentencepiece library only reads the model and normalises the texts.
 """
 
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,8 @@ BATCH_BYTES = 8 * 1024 * 1024
 
 _PART_BYTES = 256 * 1024
 _INDEX_BYTES = 128 * 1024
+# A stretch can be of any length, such as a run of spaces, so no more than this is indexed at a time.
+_WINDOW_BYTES = 2 * _INDEX_BYTES
 _DECODED_IDS = 256 * 1024
 # This byte occurs in no UTF-8 text, and so in no piece.
 _STRETCH_END = 0xFF
@@ -113,9 +117,8 @@ class _Encoder:
     def _encode(self, stretches: pa.Array) -> pa.Array:
         data, offsets = joined_bytes(stretches)
         text = np.insert(np.frombuffer(data, np.uint8), offsets[1:], _STRETCH_END)
-        starts, pieces = self.patterns.occurrences(text.tobytes())
-        edges = np.sort((starts + np.array(self.lattice.widths)[pieces]) << 32 | pieces)
-        last = self.lattice.relax(zip(memoryview(edges >> 32), memoryview(edges & 0xFFFFFFFF), strict=True), len(text))
+        windows = (self._edges(text, start) for start in range(0, len(text), _WINDOW_BYTES))
+        last = self.lattice.relax(chain.from_iterable(windows), len(text))
 
         # A byte that no piece covers is a step of its own.
         steps, ends, end = [*self.lattice.widths, 1], [], len(text)
@@ -128,6 +131,14 @@ class _Encoder:
         closing = np.flatnonzero(final_bytes == _STRETCH_END)
         return list_array(np.append(0, closing - np.arange(len(closing))), np.delete(ids, closing))
 
+    def _edges(self, text: np.ndarray, start: int) -> Iterator[tuple[int, int]]:
+        """The sorted edges (end, piece) that end in the window at `start`. They may begin before it."""
+        origin = max(start - self.patterns.width, 0)
+        starts, pieces = self.patterns.occurrences(text[origin : start + _WINDOW_BYTES].tobytes())
+        edges = np.sort((origin + starts + np.array(self.lattice.widths)[pieces]) << 32 | pieces)
+        edges = edges[np.searchsorted(edges, (start + 1) << 32) :]
+        return zip(memoryview(edges >> 32), memoryview(edges & 0xFFFFFFFF), strict=True)
+
     def _with_single_unknowns(self, offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
         unknown = np.flatnonzero(ids == self.processor.unk_id())
         repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)

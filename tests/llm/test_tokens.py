@@ -82,6 +82,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
     encoded.unpersist()
 
 
+def test_a_stretch_of_several_index_windows_keeps_the_pieces_across_their_borders(spark, codec, library):
+    texts = ["international" * 45_000, "привет" * 25_000, "=" * 262_147]
+    assert values(documents(spark, texts), codec.encode()) == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_path_of_the_highest_score(spark, tmp_path):
     path = tmp_path / "unigram.model"
     path.write_bytes(tokenizer_file(PIECE_MODEL).read_bytes().replace(*AS_UNIGRAM))
