@@ -3,8 +3,10 @@
 A later model is trained on out-of-fold probabilities of the earlier ones, so it trusts them only as
 far as they hold on unseen texts (Read et al., "Classifier Chains for Multi-label Classification", 2011).
 
-A few words make a text toxic, however long it is. The features are therefore the presence of terms,
-not their share, and only of the cues: the terms that Spark finds most telling of a category.
+A few words make a text toxic, however long it is. The features are therefore the mentions of terms,
+not their share, and only of the cues: the terms that Spark finds most telling of a category. Repeating
+a cue can double its weight and no more. A text with many different terms holds a stray cue by chance,
+so a model may ask further evidence of it, but never more than of the broadest text that it learnt from.
 """
 
 from collections.abc import Sequence
@@ -23,7 +25,9 @@ from hangarcast.llm.words import SparseRows, hashed_counts, plain_words, word_sh
 
 _TERM_BITS = 40
 _STEM_LENGTHS = range(4, 9)
-_MIN_CUE_ODDS = 8.0
+_MIN_CUE_ODDS = 4.0
+# A text's breadth is the root of its distinct terms, counted in this unit.
+_BREADTH_UNIT = 1000
 _MAX_SWEEPS = 40
 _SETTLED_STEP = 0.02
 
@@ -44,13 +48,23 @@ class ChainSettings:
     l2: float = 0.1
 
 
+class _Evidence(NamedTuple):
+    """For some texts: the strength of each cue in them, and the breadth of their wording."""
+
+    cues: SparseRows
+    breadths: np.ndarray
+
+
 class _Link(NamedTuple):
     cue_weights: np.ndarray
     earlier_weights: np.ndarray
     intercept: float
+    allowance: float = 0.0
+    max_breadth: float = 0.0
 
-    def probabilities(self, cues: SparseRows, earlier: np.ndarray) -> np.ndarray:
-        return logistic(cues.dot(self.cue_weights) + earlier @ self.earlier_weights + self.intercept)
+    def probabilities(self, evidence: _Evidence, earlier: np.ndarray) -> np.ndarray:
+        own = evidence.cues.dot(self.cue_weights) - self.allowance * np.minimum(evidence.breadths, self.max_breadth)
+        return logistic(own + earlier @ self.earlier_weights + self.intercept)
 
 
 @dataclass(frozen=True)
@@ -65,9 +79,9 @@ class ToxicityChain:
         """A struct with the whole text's probability of each category. An empty or null text has no cue."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            cues, found = _cues_in(texts, self.cues), np.empty((len(texts), 0))
+            evidence, found = _evidence_in(texts, self.cues), np.empty((len(texts), 0))
             for link in self.links:
-                found = np.column_stack([found, link.probabilities(cues, found)])
+                found = np.column_stack([found, link.probabilities(evidence, found)])
             return pa.StructArray.from_arrays(list(found.T), self.categories)
 
         return text_function(predict, text, ", ".join(f"`{category}` double" for category in self.categories))
@@ -87,16 +101,17 @@ def fit_chain(
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(settings.folds)))
     cue_categories, cue_folds, cue_terms = _find_cues(examples, len(categories), settings)
     vocabulary = np.unique(cue_terms)
-    cues, answers, folds = _as_cues(examples, vocabulary, len(categories))
+    evidence, answers, folds = _as_evidence(examples, vocabulary, len(categories))
 
     def fit(category: int, held_out: int, earlier: np.ndarray) -> _Link:
         allowed = np.isin(vocabulary, cue_terms[(cue_categories == category) & (cue_folds == held_out)])
-        return _fit_link(cues, allowed, earlier, answers[:, category], folds != held_out, settings)
+        return _fit_link(evidence, allowed, earlier, answers[:, category], folds != held_out, settings)
 
-    links, earlier = [], np.empty((cues.height, 0))
+    links, earlier = [], np.empty((len(folds), 0))
     for category in range(len(categories)):
         if category:
-            by_fold = [fit(category - 1, fold, earlier).probabilities(cues, earlier) for fold in range(settings.folds)]
+            without_folds = (fit(category - 1, fold, earlier) for fold in range(settings.folds))
+            by_fold = [link.probabilities(evidence, earlier) for link in without_folds]
             earlier = np.column_stack([earlier, np.choose(folds, by_fold)])
         links.append(fit(category, settings.folds, earlier))
     return ToxicityChain(tuple(categories), vocabulary, tuple(links))
@@ -114,11 +129,13 @@ def _terms(texts: pa.Array) -> SparseRows:
     return hashed_counts(len(texts), [words.tokens(), *stems, word_shapes(texts).ngrams(3)], _TERM_BITS)
 
 
-def _cues_in(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+def _evidence_in(texts: pa.Array, vocabulary: np.ndarray) -> _Evidence:
     terms = _terms(texts)
     columns = np.searchsorted(vocabulary, terms.columns)
     known = np.append(vocabulary, -1)[columns] == terms.columns
-    return SparseRows(terms.height, terms.rows[known], columns[known], np.ones(known.sum()))
+    mentions = terms.values[known]
+    cues = SparseRows(terms.height, terms.rows[known], columns[known], 2 * mentions / (mentions + 1))
+    return _Evidence(cues, np.sqrt(np.diff(terms.offsets()) / _BREADTH_UNIT))
 
 
 def _columns_by_row(matrix: SparseRows) -> pa.Array:
@@ -153,37 +170,49 @@ def _find_cues(examples: DataFrame, category_count: int, settings: ChainSettings
     return [column.to_numpy() for column in best.select("category", "held_out", "term").toArrow().columns]
 
 
-def _as_cues(
+def _as_evidence(
     examples: DataFrame, vocabulary: np.ndarray, category_count: int
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The examples without their texts, in a fixed order: their cues, their labels and their folds."""
-    cues = text_function(lambda texts: _columns_by_row(_cues_in(texts, vocabulary)), "text", "array<long>")
-    reduced = examples.select(F.xxhash64("text", "label").alias("turn"), "label", "fold", cues.alias("cues"))
-    table = reduced.toArrow().sort_by("turn")
-    rows, columns = pc.list_parent_indices(table["cues"]).to_numpy(), pc.list_flatten(table["cues"]).to_numpy()
-    matrix = SparseRows(len(table), rows, columns, np.ones(len(rows)))
-    return matrix, as_matrix(table["label"], category_count), table["fold"].to_numpy()
+) -> tuple[_Evidence, np.ndarray, np.ndarray]:
+    """The examples without their texts, in a fixed order: their evidence, their labels and their folds."""
+
+    def reduced(texts: pa.Array) -> pa.Array:
+        cues, breadths = _evidence_in(texts, vocabulary)
+        fields = [_columns_by_row(cues), list_array(cues.offsets(), cues.values), breadths]
+        return pa.StructArray.from_arrays(fields, ["cues", "strengths", "breadth"])
+
+    evidence = text_function(reduced, "text", "cues array<long>, strengths array<double>, breadth double")
+    without_texts = examples.select(F.xxhash64("text", "label").alias("turn"), "label", "fold", evidence.alias("of"))
+    table = without_texts.select("turn", "label", "fold", "of.*").toArrow().sort_by("turn")
+    columns, strengths = (pc.list_flatten(table[name]).to_numpy() for name in ("cues", "strengths"))
+    cues = SparseRows(len(table), pc.list_parent_indices(table["cues"]).to_numpy(), columns, strengths)
+    answers = as_matrix(table["label"], category_count)
+    return _Evidence(cues, table["breadth"].to_numpy()), answers, table["fold"].to_numpy()
 
 
 def _fit_link(
-    cues: SparseRows,
+    evidence: _Evidence,
     allowed: np.ndarray,
     earlier: np.ndarray,
     answers: np.ndarray,
     training: np.ndarray,
     settings: ChainSettings,
 ) -> _Link:
-    """Penalised logistic regression on the `training` rows by coordinate descent. No cue weighs negative."""
-    cue_weights, dense_weights = np.zeros(len(allowed)), np.zeros(earlier.shape[1] + 1)
+    """Penalised logistic regression on the `training` rows by coordinate descent.
+
+    Neither a cue nor an earlier kind of harm speaks against a category, and breadth never speaks for it.
+    """
+    cues, breadths = evidence
+    cue_weights, dense_weights = np.zeros(len(allowed)), np.zeros(earlier.shape[1] + 2)
     if not answers[training].any():
-        return _Link(cue_weights, dense_weights[1:], -np.inf)
-    usable = training[cues.rows] & allowed[cues.columns]
-    by_cue = np.argsort(cues.columns[usable], kind="stable")
-    rows, columns = cues.rows[usable][by_cue], cues.columns[usable][by_cue]
-    starts = np.searchsorted(columns, np.arange(len(allowed) + 1))
-    dense, margins = np.column_stack([np.ones(cues.height), earlier])[training], np.zeros(cues.height)
-
-    def improve(weights: np.ndarray, index: int, at: np.ndarray, values: np.ndarray | float, floor: float) -> float:
+        return _Link(cue_weights, dense_weights[2:], -np.inf)
+    usable = np.flatnonzero(training[cues.rows] & allowed[cues.columns])
+    by_cue = usable[np.argsort(cues.columns[usable], kind="stable")]
+    rows, columns, strengths = cues.rows[by_cue], cues.columns[by_cue], cues.values[by_cue]
+    starts, margins = np.searchsorted(columns, np.arange(len(allowed) + 1)), np.zeros(cues.height)
+    dense = np.vstack([np.ones(cues.height), -breadths, earlier.T])[:, training]
+    floors = [-np.inf] + [0] * (len(dense) - 1)
+
+    def improve(weights: np.ndarray, index: int, at: np.ndarray, values: np.ndarray, floor: float) -> float:
         chances = logistic(margins[at])
         curvature = np.sum(values**2 * chances * (1 - chances)) + max(settings.l2, 1e-9)
         slope = np.sum(values * (chances - answers[at])) + settings.l2 * weights[index]
@@ -195,11 +224,12 @@ def _fit_link(
         return abs(step)
 
     for _ in range(_MAX_SWEEPS):
-        steps = [improve(dense_weights, index, training, values, -np.inf) for index, values in enumerate(dense.T)]
-        pulls = np.bincount(columns, (answers - logistic(margins))[rows], len(allowed))
+        steps = [improve(dense_weights, index, training, dense[index], floor) for index, floor in enumerate(floors)]
+        pulls = np.bincount(columns, (answers - logistic(margins))[rows] * strengths, len(allowed))
         active = np.flatnonzero((pulls > settings.l1) | (cue_weights > 0))
         for cue in active[np.argsort(-pulls[active], kind="stable")]:
-            steps.append(improve(cue_weights, cue, rows[starts[cue] : starts[cue + 1]], 1.0, 0))
+            mentions = slice(starts[cue], starts[cue + 1])
+            steps.append(improve(cue_weights, cue, rows[mentions], strengths[mentions], 0))
         if max(steps) < _SETTLED_STEP:
             break
-    return _Link(cue_weights, dense_weights[1:], dense_weights[0])
+    return _Link(cue_weights, dense_weights[2:], *dense_weights[:2], breadths[training].max())

@@ -79,6 +79,31 @@ def test_only_toxic_rows_go_whatever_their_length(spark, chain):
     assert_rows(kept, [(*row, "mine", "mine") for row in clean])
 
 
+def fit_on(spark, clean: list[str], toxic: list[str]):
+    labels = small_frame(spark, enumerate([0] * len(clean) + [1] * len(toxic)), "doc_id long, toxic int")
+    return fit_chain(documents(spark, [*clean, *toxic]), labels, ["toxic"])
+
+
+def prose_with(insults: str, seed: object, count: int = 80) -> str:
+    """The insults stand within an ordinary sentence, so that the shapes of its words give nothing away."""
+    return f"Ba ke {insults} li mo. {prose(seed, count)}"
+
+
+def test_a_word_that_is_harmless_once_is_toxic_when_repeated(spark):
+    clean = [prose_with("clod" * (number % 20 == 0), number) for number in range(300)]
+    chain = fit_on(spark, clean, [prose_with("clod clod clod", -number) for number in range(1, 60)])
+    texts = [prose_with("clod", "a"), prose_with("clod ba clod ke clod", "b")]
+    assert [row.toxic > 0.5 for row in values(documents(spark, texts), chain.probabilities())] == [False, True]
+
+
+def test_a_stray_cue_in_a_long_text_is_forgiven_but_abuse_is_not(spark):
+    clean = [*map(prose, range(300)), *(prose_with("clod", number, 6000) for number in range(20))]
+    toxic = [prose_with("clod" + " nitwit" * (number % 2), -number) for number in range(1, 60)]
+    chain = fit_on(spark, clean, [*toxic, *(prose_with("clod nitwit", number, 6000) for number in range(5))])
+    texts = [prose_with("clod", "a"), prose_with("clod", "b", 6000), prose_with("clod nitwit", "c", 200_000)]
+    assert [row.toxic > 0.5 for row in values(documents(spark, texts), chain.probabilities())] == [True, False, True]
+
+
 def test_nulls_repeats_and_extra_columns_teach_nothing(spark, training, chain):
     docs, labels = training
     odd_docs = docs.union(docs).union(with_ids(spark, [(None, "dolt"), (500, "dolt")]))
