@@ -20,6 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
 
 
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`. A node without links is its own."""
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("component").alias("least"))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hangarcast.llm.components import with_components
 from hangarcast.llm.frames import look_up
 
 # Below its region, a path has this many labels of one byte, packed into a long.
@@ -101,7 +102,7 @@ def hub_pairs(members: DataFrame) -> DataFrame:
 
 def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members, each with its `component`, of the regions that still hold more than one component."""
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = with_components(members, components)
     regions = labelled.groupBy("region").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     return look_up(labelled, regions.where("is_mixed").drop("is_mixed"), "region")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hangarcast.llm.components import connected_components
 from hangarcast.llm.frames import broadcast_if_few, look_up, stored, unused_name
 from hangarcast.llm.lsh_forest import Forest, hub_pairs, unsettled
+from hangarcast.llm.prefix_filter import pairs_with_smallest, prefix_postings, remaining_pairs
 from hangarcast.llm.shingles import shingle_set, sketch
 
 _DIGESTS = ["digest", "second_digest"]
@@ -61,7 +62,9 @@ def near_duplicate_groups(
     crowded = members.where(F.col("size") > forest.leaf_size).drop("component")
     if crowded_count := crowded.count():
         shingles = shingles_of(crowded.select("node"), crowded_count)
-        components = joined_by(_prefix_pairs(shingles, components, min_percent), components, shingles)
+        postings = prefix_postings(shingles, components, min_percent)
+        for pairs in (pairs_with_smallest, remaining_pairs):
+            components = joined_by(pairs(postings, components, min_percent), components, shingles)
 
     component_of_set = sets.join(components, "node", "left").select(*_DIGESTS, "component", "node")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
@@ -96,38 +99,3 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, min_percent: int) -> DataF
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
     return both.where(common * (100 + min_percent) >= sizes * min_percent).select("node", "other")
-
-
-def _prefix_pairs(shingles: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair of these sets, from different components, that could be linked (Xiao et al., PPJoin, 2008).
-
-    Take the rarest shingle that a pair has in common. All its other common shingles are more frequent,
-    so the overlap is at most the `room`: that shingle's rank from the frequent end of either set. Texts
-    that share only boilerplate have too little room, and drop out before any pair is formed.
-    """
-    sets = shingles.join(components, "node", "left").selectExpr(
-        "node", "coalesce(component, node) AS component", "bigint(size(shingles)) AS size", "shingles"
-    )
-    mentions = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    counts = mentions.groupBy("shingle").agg(F.expr("count(*) AS count"), F.expr("min(component) != max(component)"))
-    bridging = counts.toDF("shingle", "count", "bridges").where("bridges").drop("bridges")
-    room = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
-    postings = look_up(mentions, bridging, "shingle").withColumn("room", room).drop("count")
-    postings = stored(postings.where(f"100 * room >= {min_percent} * size"), "postings")
-
-    # Every pair has a side outside the shingle's largest component, so that one needn't meet itself.
-    shares = postings.groupBy("shingle", "component").agg(F.expr("count(*) AS count"), F.expr("min(size) AS size"))
-    lists = shares.groupBy("shingle").agg(
-        F.expr("max(struct(count, component)).component AS largest"), F.expr("min(size) AS least_size")
-    )
-    outsiders = look_up(postings, lists, "shingle").where(
-        f"component != largest AND {100 + min_percent} * room >= {min_percent} * (size + least_size)"
-    )
-    return (
-        outsiders.alias("one")
-        .join(postings.alias("two").hint("merge"), "shingle")
-        .where("one.component != two.component")
-        .where(f"{100 + min_percent} * least(one.room, two.room) >= {min_percent} * (one.size + two.size)")
-        .selectExpr("greatest(one.node, two.node) AS node", "least(one.node, two.node) AS other")
-        .distinct()
-    )
