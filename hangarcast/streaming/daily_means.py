@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.domain import AIRCRAFT_DAY
 from hangarcast.operators.sensors import TOTALS_SCHEMA, added_totals, daily_totals, keyed, mean_of_totals
-from hangarcast.sources.sensor_folder import many_small_files, stream_sensor_readings
+from hangarcast.sources.sensor_folder import many_small_files, stream_sensor_readings, watching
 from hangarcast.sources.weekly_table import WeeklyTable
 from hangarcast.streaming.running import await_all, start_stream
 
@@ -29,7 +29,7 @@ class SensorFolderMeans:
 
     def run(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> None:
         """Like `start`, but wait for the stream to end, with the session tuned for small files meanwhile."""
-        with many_small_files(self._table.spark):
+        with many_small_files(self._table.spark), watching(self._table.spark, folder):
             await_all(self.start(folder, interval, files_per_batch))
 
     def read(self) -> DataFrame:

@@ -13,6 +13,7 @@ from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.sensors import with_day
 from hangarcast.queries import upkeep
 from hangarcast.queries.fleet import Fleet
+from hangarcast.sources import sensor_folder
 from hangarcast.streaming import requests
 from hangarcast.streaming.closed_days import ClosedDayMeans
 from hangarcast.streaming.daily_means import SensorFolderMeans
@@ -60,6 +61,16 @@ def forget_last_commit(tmp_path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def downloads(numbers: range) -> dict[str, str]:
+    """Made-up sensor files, each with its number as its only value."""
+    return {f"{number}_AB-CDE.csv": f"{HEADER_LINE}{day(0)};egt;{number}" for number in numbers}
+
+
+def listing_jobs(spark) -> int:
+    """How many jobs have so far collected the status of files from the executors."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT().getCount()
+
+
 def test_each_sensor_file_counts_once_however_late(spark, tmp_path, inbox, output):
     content = f"\r\n{HEADER_LINE}{day(0)};egt;60\r\n{day(0)};egt;\r\n;egt;1\r\n"
     folder = write_files(inbox, {"1_AB-CDE.csv": content, "2 %_AB-CDE.csv": content, "3_AB-CDE.csv.tmp": content})
@@ -81,6 +92,32 @@ def test_brackets_in_a_name_double_no_file_and_subfolders_are_not_read(spark, tm
     assert_rows(means.read(), [(AIRCRAFT, day(0), 3, 60.0)])
 
 
+def test_no_job_collects_the_files_of_a_mounted_folder_even_after_a_restart(spark, inbox, output):
+    means, before = SensorFolderMeans(spark, output), listing_jobs(spark)
+    for delivery in (range(50), range(50, 100)):
+        means.run(write_files(inbox, downloads(delivery)))
+    assert listing_jobs(spark) == before
+    assert_rows(means.read(), [(AIRCRAFT, day(0), 100, 49.5)])
+
+
+def test_the_files_of_a_remote_folder_are_looked_up_in_parallel(spark, inbox, output):
+    write_files(inbox, downloads(range(50)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.recorders.link./sensors", inbox.as_uri())
+    means, before = SensorFolderMeans(spark, output), listing_jobs(spark)
+    means.run("viewfs://recorders/sensors")
+    assert listing_jobs(spark) == before + 1
+    assert_rows(means.read(), [(AIRCRAFT, day(0), 50, 24.5)])
+
+
+def test_a_backlog_of_sensor_files_is_counted_whole_in_bounded_batches(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(sensor_folder, "FILES_PER_BATCH", 2)
+    means = SensorFolderMeans(spark, output)
+    stream = means.start(write_files(inbox, downloads(range(5))))
+    await_all(stream)
+    assert [progress.numInputRows for progress in stream.recentProgress] == [4, 4, 2]
+    assert_rows(means.read(), [(AIRCRAFT, day(0), 5, 2.0)])
+
+
 def test_a_day_before_1970_is_closed_like_any_other(spark, inbox, output):
     data_dir = write_tables(inbox, sensor_readings=[reading(-30_000.5), reading(0)])
     assert_rows(upkeep.stream_closed_day_means(spark, data_dir, output), [(AIRCRAFT, day(-30_001), 1, 60.0)])
