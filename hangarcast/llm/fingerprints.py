edited_fingerprints: stop sorting a row for every known term

Symptom: Fingerprinting 0.51 GB of documents spilled 325 MB to disk, 638 MB per input GB.
Evidence: All of it came from the collect_set after the lexicon join, which fell back to sorting 108.7 million rows, one per text and known term, and held up to 453 MB in a task.
Fix: Terms too common for the lexicon are dropped before the join, a text keeps its codes in one row, and only the few terms that the lexicon lacks are regrouped and struck out. A corpus with many rare terms is regrouped as before. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 698 -> 635 s, shuffle 0.78 -> 0.78 GB, spill 1.47 -> 0.00 GB, read 1.21 -> 1.22 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 153 -> 151 MB; at 6 GB of input CPU 4789 -> 4420 s, shuffle 7.43 -> 7.43 GB, spill 15.12 -> 0.00 GB, read 12.12 -> 12.13 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 186 -> 184 MB; with hot keys, at 0.6 GB of input CPU 372 -> 386 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 83 -> 82 MB.

@@ -8,7 +8,7 @@ of that set, so it is hashed again within several random subsets of the lexicon
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hangarcast.llm.frames import broadcast_if_few, stored, whole_text
@@ -19,6 +19,9 @@ WIDE_SUBSETS = 4
 # any length has some in which it has only a term or two.
 NARROW_SUBSETS = 96
 _SUBSETS_PER_HALVING = 8
+# Stop terms are those too common for the lexicon. They become literals of the plan, so a longer list isn't used.
+_MAX_STOP_TERMS = 10_000
+_STOP_TERMS = "stop_terms"
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 10.0) -> DataFrame:
@@ -26,12 +29,26 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 10.0) ->
 
     The band is rounded outward to whole numbers of rows, so that a tiny corpus has a lexicon too.
     Whatever the number of rows, there are about exp(`max_idf`) times the terms of a mean text at most.
+
+    If the lexicon covers most of what the texts hold besides stop terms, as in prose, the column's metadata
+    lists those terms; exp(`min_idf`) bounds them likewise. That spares `fingerprints` memory and changes no result.
     """
     total = docs.count()
     fewest, most = math.floor(total * math.exp(-max_idf)), math.ceil(total * math.exp(-min_idf))
     mentions = docs.select(F.explode_outer(_terms(whole_text())).alias("word")).where("word IS NOT NULL")
     counts = mentions.groupBy(F.xxhash64("word").alias("term")).count()
-    return stored(counts.where(F.col("count").between(fewest, most)).select("term"), "lexicon")
+    count, observation = F.col("count"), Observation()
+    counts = counts.observe(
+        observation,
+        F.sum(F.when(count <= most, count)).alias("uncommon"),
+        F.sum(F.when(count.between(fewest, most), count)).alias("covered"),
+        F.collect_set(F.when(count > most, F.col("term"))).alias(_STOP_TERMS),
+    )
+    lexicon = stored(counts.where(count.between(fewest, most)).select("term"), "lexicon")
+    seen = observation.get
+    if seen["covered"] and seen["covered"] / seen["uncommon"] > 2 / 3 and len(seen[_STOP_TERMS]) <= _MAX_STOP_TERMS:
+        return lexicon.withMetadata("term", {_STOP_TERMS: seen[_STOP_TERMS]})
+    return lexicon
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -52,17 +69,8 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
         F.struct(F.length(text).cast("long").alias("n_chars"), F.sha2(text, 256).alias("sha256")).alias("exact"),
         _terms(text).alias("words"),
     )
-    mentions = texts.select(*names, "text_hash", "exact", F.posexplode_outer("words").alias("position", "word"))
-    codes = lexicon.select("term", F.shiftright("term", 32).cast("int").alias("code"))
-    # A text's first mention stays in any case, to carry its digest. Only the four-byte codes are shuffled.
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    reduced = (
-        mentions.join(broadcast_if_few(codes), F.xxhash64("word") == F.col("term"), "left")
-        .where(is_first | F.col("code").isNotNull())
-        .select(*names, "text_hash", "code", F.when(is_first, F.col("exact")).alias("exact"))
-        .groupBy("text_hash", *names)
-        .agg(F.first("exact", ignorenulls=True).alias("exact"), F.collect_set("code").alias("codes"))
-    )
+    reduce = _strike_unknown_terms if _STOP_TERMS in lexicon.schema["term"].metadata else _gather_known_terms
+    reduced = reduce(texts, lexicon, ["text_hash", *names])
     own_terms = F.when(F.size("codes") > 0, F.sort_array("codes"))
     # Four bytes can't tell all texts without terms apart, so their whole hash seeds their signatures.
     return (
@@ -98,6 +106,54 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
+def _code(term: Column | str) -> Column:
+    return F.shiftright(term, 32).cast("int")
+
+
+def _gather_known_terms(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per text, `exact` and the distinct `codes` of its words in the lexicon. A task sorts a row for each such word."""
+    mentions = texts.select(*keys, "exact", F.posexplode_outer("words").alias("position", "word"))
+    codes = lexicon.select("term", _code("term").alias("code"))
+    # A text's first mention stays in any case, to carry its digest. Only the four-byte codes are shuffled.
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    return (
+        mentions.join(broadcast_if_few(codes), F.xxhash64("word") == F.col("term"), "left")
+        .where(is_first | F.col("code").isNotNull())
+        .select(*keys, "code", F.when(is_first, F.col("exact")).alias("exact"))
+        .groupBy(*keys)
+        .agg(F.first("exact", ignorenulls=True).alias("exact"), F.collect_set("code").alias("codes"))
+    )
+
+
+def _strike_unknown_terms(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as `_gather_known_terms`, but a task sorts a row only for each text and each of its rare words."""
+    stop_terms = set(lexicon.schema["term"].metadata[_STOP_TERMS])
+    # A lexicon that was extended, say by a union, may since have gained some of its stop terms.
+    size, gained = lexicon.agg(F.count("*"), F.collect_set(F.when(lexicon.term.isin(stop_terms), lexicon.term))).first()
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    # A text's first mention stays in any case, to carry its digest and all its codes.
+    is_first, carried = F.coalesce("position", F.lit(0)) == 0, ["exact", "codes"]
+    mentions = (
+        texts.withColumn("terms", F.filter(hashes, lambda term: ~term.isin(stop_terms - set(gained))))
+        .withColumn("codes", F.transform("terms", _code))
+        .select(*keys, *carried, F.posexplode_outer("terms").alias("position", "mentioned"))
+        .withColumns({name: F.when(is_first, F.col(name)) for name in carried})
+    )
+    known_at = F.array_except(F.transform("codes", lambda _, position: position), "unknown_at")
+    known_codes = F.array_distinct(F.transform(known_at, lambda position: F.get("codes", position)))
+    return (
+        mentions.join(broadcast_if_few(lexicon.select("term"), size), F.col("mentioned") == F.col("term"), "left")
+        .where(is_first | F.isnull("term"))
+        .select(*keys, *carried, F.when(F.isnull("term"), F.col("position")).alias("unknown_at"))
+        .groupBy(*keys)
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
+            F.collect_set("unknown_at").alias("unknown_at"),
+        )
+        .select(*keys, "exact", known_codes.alias("codes"))
+    )
+
+
 def _narrow_subset(code: Column) -> Column:
     """The subset never rises with the code, so each is a contiguous part of a sorted array of codes."""
     share_below = (code.cast("double") + 2**31 + 0.5) / 2**32

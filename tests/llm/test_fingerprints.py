@@ -13,7 +13,7 @@ from hangarcast.llm.fingerprints import fingerprints, idf_lexicon, likeness
 from hangarcast.runtime import small_frame
 from tests.compare import assert_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose, values, with_clashes, with_ids
-from tests.plans import plan_of
+from tests.plans import plan_of, rows_into
 
 
 def terms(number: int, numbers: range) -> str:
@@ -87,3 +87,34 @@ def test_a_shuffled_lexicon_gives_the_same_and_no_plan_uses_python(spark, corpus
     shuffled = fingerprints(docs, lexicon)
     assert "Broadcast" not in plan_of(shuffled)
     assert_rows(shuffled, broadcast)
+
+
+@pytest.mark.parametrize("rare_terms", [2, 400], ids=["prose", "mostly serial numbers"])
+def test_only_the_fewer_of_known_and_rare_terms_are_regrouped(spark, rare_terms):
+    common = terms(0, range(30))
+    texts = [f"{common} {terms(1 + at // 4, range(50))} {terms(100 + at, range(rare_terms))}" for at in range(40)]
+    docs = documents(spark, texts)
+    printed = fingerprints(docs, idf_lexicon(docs, min_idf=1, max_idf=math.log(40 / 2.5)))
+    assert rows_into(printed, "partial_collect_set") <= len(texts) * (1 + min(50, rare_terms))
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_the_list_of_stop_terms_changes_no_fingerprint(spark, request, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+    texts = [*(f"the {prose(number // 3)}" for number in range(90)), *ODD_TEXTS, "the", "the typo"]
+    texts += [f"first {prose(1)}", f"{prose(1)} last"]
+    docs = with_ids(spark, [*enumerate(texts), (0, texts[0]), (0, texts[9]), (None, texts[9]), *[(None, None)] * 2])
+    lexicon = idf_lexicon(docs, min_idf=1, max_idf=math.log(docs.count() / 2.5))
+    assert lexicon.schema["term"].metadata
+    for chosen in (lexicon, lexicon.union(idf_lexicon(docs, min_idf=0)), lexicon.where("term > 0"), lexicon.limit(0)):
+        assert_rows(fingerprints(docs, chosen), fingerprints(docs, chosen.withMetadata("term", {})))
+
+
+def test_a_rare_term_does_not_take_a_known_one_with_the_same_code_along(spark):
+    known, rare = "w5558", "w108515"
+    assert len(set(values(documents(spark, [known, rare]), F.shiftright(F.xxhash64("text"), 32)))) == 1
+    docs = documents(spark, [f"{rare} alpha {known}", f"alpha {known}", *["the"] * 38])
+    printed = fingerprints(docs, idf_lexicon(docs, min_idf=2, max_idf=math.log(40 / 2.5)))
+    first, second, *_ = values(printed, F.struct("fingerprint", "signatures"))
+    assert first == second

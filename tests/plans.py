@@ -1,4 +1,4 @@
-"""Access to a DataFrame's physical plan as text."""
+"""Access to a DataFrame's physical plan: its text and its counts of rows."""
 
 import io
 from contextlib import redirect_stdout
@@ -15,3 +15,19 @@ def plan_of(rows: DataFrame) -> str:
         with redirect_stdout(io.StringIO()) as text:
             rows.explain()
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def rows_into(rows: DataFrame, step: str) -> int:
+    """Compute the rows, and count what reached the one step of the plan whose text holds `step`."""
+    rows.collect()
+    node = rows._jdf.queryExecution().executedPlan().executedPlan()
+    while step not in node.simpleString(100):
+        node = _first_input(node)
+    node = _first_input(node)
+    while not node.metrics().contains("numOutputRows"):
+        node = _first_input(node)
+    return node.metrics().apply("numOutputRows").value()
+
+
+def _first_input(node):
+    return node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
