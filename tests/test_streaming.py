@@ -13,7 +13,7 @@ from hangarcast.model.tree import Node, Tree
 from hangarcast.operators.sensors import with_day
 from hangarcast.queries import upkeep
 from hangarcast.queries.fleet import Fleet
-from hangarcast.sources import sensor_folder
+from hangarcast.sources import filesystem, sensor_folder
 from hangarcast.streaming import requests
 from hangarcast.streaming.closed_days import ClosedDayMeans
 from hangarcast.streaming.daily_means import SensorFolderMeans
@@ -159,6 +159,53 @@ def test_a_reading_of_a_closed_day_is_set_aside_by_the_next_turn(spark, inbox, o
     assert_rows(closed.read_set_aside().select("read_at", "reason"), set_aside)
 
 
+def test_a_turn_runs_no_job_besides_its_two_streams(spark, inbox, output):
+    fleet, closed = Fleet(spark, str(inbox)), ClosedDayMeans(spark, output)
+
+    def jobs_outside_streams() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    before = jobs_outside_streams()
+    for delivery in ([reading(0), reading(2)], [reading(4)]):
+        write_tables(inbox, sensor_readings=delivery)
+        closed.catch_up(fleet.stream("sensor_readings"), 1)
+    assert not jobs_outside_streams() - before
+    assert_rows(closed.read().select("timeid"), [(day(0),), (day(2),)])
+
+
+@pytest.mark.parametrize("unrecorded", ["hours_reached", "closings", "both"])
+def test_the_same_days_close_after_a_stop_between_totals_and_their_record(spark, inbox, output, unrecorded):
+    fleet, closed = Fleet(spark, str(inbox)), ClosedDayMeans(spark, output)
+
+    def turn(*delivery: tuple) -> None:
+        write_tables(inbox, sensor_readings=delivery)
+        closed.catch_up(fleet.stream("sensor_readings"), 1)
+
+    if unrecorded == "both":
+        with patch.object(filesystem, "publish_text"), patch.object(closed, "_announce_closing", side_effect=Stop):
+            pytest.raises(Stop, turn, reading(0), reading(9))
+    else:
+        turn(reading(0))
+        with pytest.raises((Stop, StreamingQueryException)), stopped_before_commit(f"{output}/{unrecorded}"):
+            turn(reading(9))
+    turn(reading(0.5))
+    turn(reading(7.5), reading(8))
+    assert_rows(closed.read().select("timeid", "readings"), [(day(0), 2)])
+    assert_rows(closed.read_set_aside().select("read_at", "reason"), [(moment(7.5), "day_closed")])
+
+
+@pytest.mark.parametrize("start", [13, -30_000], ids=["change of the clocks", "before 1970"])
+def test_only_an_accepted_reading_a_whole_delay_past_midnight_closes_a_day(spark, inbox, output, start):
+    fleet, closed = Fleet(spark, str(inbox)), ClosedDayMeans(spark, output, delay_hours=6)
+    eve, keyless = reading(start - 0.5, None), [reading(start + 9, aircraft=None), reading(None)]
+    for delivery in ([], keyless * 2, [reading(start + 0.2499)], [eve, eve, reading(start + 0.25)], [eve]):
+        write_tables(inbox, sensor_readings=delivery)
+        closed.catch_up(fleet.stream("sensor_readings"), 1)
+    assert_rows(closed.read(), [(AIRCRAFT, day(start - 1), 2, None)])
+    assert_rows(closed.read_set_aside().groupBy("reason").count(), [("no_key", 4), ("day_closed", 1)])
+
+
 def test_files_split_by_aircraft_close_the_same_days_one_file_at_a_time(spark, sample_fleet, inbox, output):
     for part in range(4):
         rows = sql_rows(sample_fleet, f"FROM sensor_readings WHERE hash(aircraftid) % 4 = {part}")
