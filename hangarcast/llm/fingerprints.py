edited_fingerprints: keep the session usable for Spark ML

Symptom: After a lexicon was built, scoring with a random forest in the same session failed to serialize its task.
Evidence: The lexicon's sums came from an Observation, whose manager stays in the session and is not serializable. A model's training summary holds that session.
Fix: The term counts are stored with all rare terms added up in one row, and the sums come from a plain aggregate over them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 698 -> 635 s, shuffle 0.78 -> 0.78 GB, spill 1.47 -> 0.00 GB, read 1.21 -> 1.22 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 153 -> 151 MB; at 6 GB of input CPU 4789 -> 4420 s, shuffle 7.43 -> 7.43 GB, spill 15.12 -> 0.00 GB, read 12.12 -> 12.13 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 186 -> 184 MB; with hot keys, at 0.6 GB of input CPU 372 -> 386 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 83 -> 82 MB.

@@ -8,7 +8,7 @@ of that set, so it is hashed again within several random subsets of the lexicon
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.llm.frames import broadcast_if_few, stored, whole_text
@@ -37,15 +37,16 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 10.0) ->
     fewest, most = math.floor(total * math.exp(-max_idf)), math.ceil(total * math.exp(-min_idf))
     mentions = docs.select(F.explode_outer(_terms(whole_text())).alias("word")).where("word IS NOT NULL")
     counts = mentions.groupBy(F.xxhash64("word").alias("term")).count()
-    count, observation = F.col("count"), Observation()
-    counts = counts.observe(
-        observation,
-        F.sum(F.when(count <= most, count)).alias("uncommon"),
-        F.sum(F.when(count.between(fewest, most), count)).alias("covered"),
-        F.collect_set(F.when(count > most, F.col("term"))).alias(_STOP_TERMS),
-    )
-    lexicon = stored(counts.where(count.between(fewest, most)).select("term"), "lexicon")
-    seen = observation.get
+    term, count = F.col("term"), F.col("count")
+    # All rare terms are added up in one row without a term, so what is stored doesn't grow with the corpus.
+    counts = counts.groupBy(F.when(count >= fewest, term).alias("term")).agg(F.sum(count).alias("count"))
+    counts, in_band = stored(counts, "lexicon"), term.isNotNull() & (count <= most)
+    seen = counts.agg(
+        F.sum(F.when(in_band | term.isNull(), count)).alias("uncommon"),
+        F.sum(F.when(in_band, count)).alias("covered"),
+        F.collect_set(F.when(count > most, term)).alias(_STOP_TERMS),
+    ).first()
+    lexicon = counts.where(in_band).select("term")
     if seen["covered"] and seen["covered"] / seen["uncommon"] > 2 / 3 and len(seen[_STOP_TERMS]) <= _MAX_STOP_TERMS:
         return lexicon.withMetadata("term", {_STOP_TERMS: seen[_STOP_TERMS]})
     return lexicon
